@@ -9,13 +9,13 @@ ColumnLike = Column | str
 
 
 def column(value: ColumnLike) -> Column:
-    """A column given by name or as an expression."""
-    return F.col(value) if isinstance(value, str) else value
+    """A column given as such, by name, or as a SQL expression."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def flag(condition: Column) -> Column:
+def flag(condition: ColumnLike) -> Column:
     """1 where the condition holds; 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+    return F.when(column(condition), 1).otherwise(0)
 
 
 def ratio_to_positive(amount: ColumnLike, base: ColumnLike) -> Column:

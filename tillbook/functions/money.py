@@ -38,9 +38,9 @@ def total_or_null(amount: ColumnLike, over: WindowSpec | None = None) -> Column:
 
 def total(amount: ColumnLike, over: WindowSpec | None = None) -> Column:
     """As :func:`total_or_null`, but the total of nothing is 0."""
-    return F.coalesce(total_or_null(amount, over), F.lit(0.0))
+    return F.zeroifnull(total_or_null(amount, over))
 
 
-def total_where(condition: Column, amount: ColumnLike) -> Column:
+def total_where(condition: ColumnLike, amount: ColumnLike) -> Column:
     """The total over those rows of a group that meet ``condition``."""
-    return total(F.when(condition, column(amount)))
+    return total(F.when(column(condition), column(amount)))

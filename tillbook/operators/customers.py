@@ -67,13 +67,13 @@ def ltv_history(orders: DataFrame, through: date, trailing_days: int = 90) -> Da
 
 
 def ltv_deciles(snapshot: DataFrame) -> DataFrame:
-    """Revenue by tenth of the identified customers, the most valuable tenth first.
+    """Revenue by tenth of the identified customers, the most valuable tenth first, for each as-of date.
 
     Customers of equal value are interchangeable here, so nobody is ranked: each distinct value covers a run of
     positions, and the run is shared out among the deciles that it overlaps.
     """
-    customers = snapshot.where(F.col("user_id").isNotNull()).withColumn("cohort", F.lit("all"))
-    positions = ranks.value_positions(customers, ["cohort"], "ltv_to_date").withColumns(
+    customers = snapshot.where(F.col("user_id").isNotNull())
+    positions = ranks.value_positions(customers, ["as_of_date"], "ltv_to_date").withColumns(
         {"ahead": F.col("population") - F.col("through"), "last": F.expr("population - through + ties")}
     )
     overlapped = F.expr("sequence((10 * ahead + 9) div population + 1, (10 * last - 1) div population + 1)")
@@ -82,7 +82,7 @@ def ltv_deciles(snapshot: DataFrame) -> DataFrame:
         positions.withColumn("decile", F.explode(overlapped))
         .withColumn("customers", overlap)
         .where("customers > 0")
-        .groupBy("cohort", F.col("decile").cast("int").alias("decile"))
+        .groupBy("as_of_date", F.col("decile").cast("int").alias("decile"))
         .agg(
             F.sum("customers").alias("customers"),
             F.min("ltv_to_date").alias("min_ltv"),
@@ -91,10 +91,10 @@ def ltv_deciles(snapshot: DataFrame) -> DataFrame:
             F.max("value_total").alias("total"),
         )
     )
-    so_far = money.total("revenue", Window.partitionBy("cohort").orderBy("decile"))
+    so_far = money.total("revenue", Window.partitionBy("as_of_date").orderBy("decile"))
     return deciles.withColumns(
         {"revenue_share": F.try_divide("revenue", "total"), "cumulative_share": F.try_divide(so_far, "total")}
-    ).drop("cohort", "total")
+    ).drop("total")
 
 
 def churn_indicators(orders: DataFrame, as_of: date) -> DataFrame:

@@ -18,7 +18,7 @@ def members_and_others(snapshot: DataFrame) -> DataFrame:
     medians = (
         ranks.value_positions(customers, ["loyalty_flag"], "ltv_to_date")
         .groupBy("loyalty_flag")
-        .agg(ranks.median(F.col("ltv_to_date")).alias("median_ltv"))
+        .agg(ranks.median("ltv_to_date").alias("median_ltv"))
     )
     totals = customers.groupBy("loyalty_flag").agg(
         F.count("*").alias("customers"),

@@ -1,5 +1,6 @@
 """Net revenue per order, the table that nearly everything else is derived from."""
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,12 +8,22 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions import money
-from tillbook.operators.cleaning import clean_items, clean_options, has_line_key
+from tillbook.operators.cleaning import clean_items, clean_options
 from tillbook.operators.skew import KeySpread
 
-# How the values of an order's rows combine. Each rule gives the same answer in any order and can be applied
-# to its own partial results, so batch jobs, upserts and streams all share them. Where lines disagree, the
-# smallest id and the earliest day win.
+# What a typed item or option row gives to the columns of its order.
+LINE_VALUES = {
+    "user_id": "user_id",
+    "restaurant_id": "restaurant_id",
+    "order_date": "order_date",
+    "order_loyalty_flag": "try_cast(is_loyalty AS int)",
+    "gross_item_revenue": "item_revenue",
+}
+OPTION_VALUES = {"option_revenue": "option_revenue", "has_discount": "is_discount_option"}
+
+# How those values combine. Each rule gives the same answer in any order and can be applied to its own partial
+# results, so batch jobs, upserts and streams all share them. Where lines disagree, the smallest id and the
+# earliest day win.
 LINE_RULES = {
     "user_id": F.min,
     "restaurant_id": F.min,
@@ -23,42 +34,37 @@ LINE_RULES = {
 OPTION_RULES = {"option_revenue": money.total, "has_discount": F.max}
 
 
-def line_values() -> dict[str, Column]:
-    """What a typed item row gives to each column of ``LINE_RULES``."""
-    return {
-        "user_id": F.col("user_id"),
-        "restaurant_id": F.col("restaurant_id"),
-        "order_date": F.col("order_date"),
-        "order_loyalty_flag": F.col("is_loyalty").try_cast("int"),
-        "gross_item_revenue": F.col("item_revenue"),
-    }
+def combined(rules: Mapping[str, Callable], values: Mapping[str, str] | None = None) -> list[Column]:
+    """The rules as aggregates over the given SQL expressions, or else over the columns of their own names."""
+    return [rule(F.expr(values[name]) if values else name).alias(name) for name, rule in rules.items()]
 
 
-def option_values() -> dict[str, Column]:
-    """What a typed option row gives to each column of ``OPTION_RULES``."""
-    return {"option_revenue": F.col("option_revenue"), "has_discount": F.col("is_discount_option")}
+def order_lines(items: DataFrame) -> DataFrame:
+    """One row per order with what its lines say: customer, restaurant, day, loyalty and gross revenue."""
+    return clean_items(items).groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES))
 
 
-def order_lines(items: DataFrame) -> DataFrame:
-    """One row per order with all that its lines say: customer, restaurant, day, loyalty and gross revenue."""
-    return _per_order(clean_items(items))
+def counted_order_lines(items: DataFrame) -> DataFrame:
+    """:func:`order_lines` with ``lineitems_count``, the number of distinct lines.
+
+    For a distinct count Spark shuffles every line twice, by line and then by order. That is right when an order
+    is too large for a task. When a quick look at the ids shows that none is, one shuffle serves both steps.
+    """
+    lines = clean_items(items)
+    if not KeySpread.measure(items.where(F.col("order_id").isNotNull()), "order_id").hot_hashes:
+        lines = lines.repartition("order_id")
+    count = F.count_distinct("lineitem_id").alias("lineitems_count")
+    return lines.groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES), count)
 
 
 def order_options(options: DataFrame) -> DataFrame:
     """One row per order with the revenue of its options, and what its discounts took off."""
-    values = option_values()
-    return (
-        clean_options(options)
-        .groupBy("order_id")
-        .agg(
-            *(rule(values[name]).alias(name) for name, rule in OPTION_RULES.items()),
-            money.total_where(values["has_discount"] == 1, -values["option_revenue"]).alias("discount_amount"),
-        )
-    )
+    discount = money.total("-option_revenue * is_discount_option").alias("discount_amount")
+    return clean_options(options).groupBy("order_id").agg(*combined(OPTION_RULES, OPTION_VALUES), discount)
 
 
 def order_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
-    """One row per order that has a line, with the columns of the fact table and ``discount_amount``.
+    """One row per order that has a line, with its gross, option and net revenue and ``discount_amount``.
 
     Options count toward their order even if they name an unknown line. Both sides are reduced to one row per
     order before they meet, so the join needs no shuffle of its own and no order can skew it.
@@ -67,23 +73,16 @@ def order_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def order_fact(items: DataFrame, options: DataFrame, as_of: date) -> DataFrame:
-    """The fact table of one as-of date: all orders of the extract, including undated and later ones.
-
-    Counting distinct lines makes Spark shuffle every line twice, by line and then by order. That is right
-    when one order is too large for a task. When a quick look at the ids shows that none is, a single shuffle
-    by order serves both steps.
-    """
-    lines = clean_items(items)
-    if not KeySpread.measure(items.where(has_line_key()), "order_id").hot_hashes:
-        lines = lines.repartition("order_id")
-    orders = _with_options(_per_order(lines), options)
+    """The fact table of one as-of date: all orders of the extract, including undated and later ones."""
+    orders = _with_options(counted_order_lines(items), options)
     return orders.select(*schemas.ORDER_REVENUE.names, F.lit(as_of).alias("as_of_date"))
 
 
 def with_net_revenue(orders: DataFrame) -> DataFrame:
     """Add ``net_order_revenue``; an order without options gets no option revenue and no discount."""
-    net = money.to_the_cent(F.col("gross_item_revenue") + F.col("option_revenue"))
-    return orders.fillna(0, list(OPTION_RULES)).withColumn("net_order_revenue", net)
+    of_options = [name for name in (*OPTION_RULES, "discount_amount") if name in orders.columns]
+    net = money.to_the_cent("gross_item_revenue + option_revenue")
+    return orders.fillna(0, of_options).withColumn("net_order_revenue", net)
 
 
 def dated_through(orders: DataFrame, day: date) -> DataFrame:
@@ -91,15 +90,6 @@ def dated_through(orders: DataFrame, day: date) -> DataFrame:
     return orders.where(F.col("order_date") <= day)
 
 
-def _per_order(lines: DataFrame) -> DataFrame:
-    values = line_values()
-    return lines.groupBy("order_id").agg(
-        *(rule(values[name]).alias(name) for name, rule in LINE_RULES.items()),
-        F.count_distinct("lineitem_id").alias("lineitems_count"),
-    )
-
-
 def _with_options(orders: DataFrame, options: DataFrame) -> DataFrame:
     # Both sides leave their aggregation partitioned by order; a broadcast would only add a step.
-    joined = orders.join(order_options(options).hint("merge"), "order_id", "left")
-    return with_net_revenue(joined).fillna(0, ["discount_amount"])
+    return with_net_revenue(orders.join(order_options(options).hint("merge"), "order_id", "left"))

@@ -176,9 +176,9 @@ def repeated_lines(items: DataFrame) -> DataFrame:
 def value_outliers(orders: DataFrame, spreads: int = 3) -> DataFrame:
     """Orders more than ``spreads`` interquartile ranges outside their restaurant's exact quartiles."""
     values = materialize(orders.select("order_id", "restaurant_id", "net_order_revenue"))
-    value = F.col("net_order_revenue")
+    value = "net_order_revenue"
     quartiles = materialize(
-        ranks.value_positions(values, ["restaurant_id"], "net_order_revenue")
+        ranks.value_positions(values, ["restaurant_id"], value)
         .groupBy("restaurant_id")
         .agg(
             ranks.quantile(value, 1, 4).alias("lower_quartile"),

@@ -59,12 +59,11 @@ def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataF
     )
 
 
-def quantile(value: Column, part: int, of: int) -> Column:
+def quantile(value: str, part: int, of: int) -> Column:
     """Aggregate over :func:`value_positions`: the value at position ``population * part / of``, rounded up."""
-    return F.min(F.when(F.col("through") * of >= F.col("population") * part, value))
+    return F.expr(f"min({value}) FILTER (WHERE through * {of} >= population * {part})")
 
 
-def median(value: Column) -> Column:
+def median(value: str) -> Column:
     """Aggregate over :func:`value_positions`: the middle value, or the mean of the two middle ones."""
-    upper = F.min(F.when(F.col("through") * 2 > F.col("population"), value))
-    return (quantile(value, 1, 2) + upper) / 2
+    return (quantile(value, 1, 2) + F.expr(f"min({value}) FILTER (WHERE through * 2 > population)")) / 2

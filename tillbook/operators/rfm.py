@@ -3,11 +3,13 @@
 Every function takes customer snapshots of one date or of many. Each date is its own population.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.columns import flag, rows_of
+from tillbook.functions.columns import rows_of
 from tillbook.operators import ranks
 
 # The three measures, and the snapshot column that each is taken from.
@@ -19,7 +21,7 @@ MEASURES = {
 TOP_SCORE = 5
 QUINTILES = range(1, TOP_SCORE)
 
-# The segments in order of precedence, each with the scores that it requires.
+# The segments in order of precedence, each with the range that it requires of the scores.
 LOW, HIGH = (1, 2), (4, 5)
 SEGMENTS = {
     "VIP": {"r_score": HIGH, "f_score": HIGH, "m_score": HIGH},
@@ -42,31 +44,28 @@ def cutoffs(snapshots: DataFrame, rank_error: float = EXACT) -> DataFrame:
     """
     if not 0 <= rank_error < 1:
         raise ValueError(f"rank_error must be at least 0 and below 1, got {rank_error}")
-    values = {measure: F.col(source).cast("double") for measure, source in MEASURES.items()}
+    values = {measure: f"double({source})" for measure, source in MEASURES.items()}
     if rank_error > EXACT:
-        shares = [quintile / TOP_SCORE for quintile in QUINTILES]
+        shares, accuracy = [quintile / TOP_SCORE for quintile in QUINTILES], math.ceil(1 / rank_error)
         return snapshots.groupBy("as_of_date").agg(
             F.count("*").alias("customers"),
             *(
-                F.percentile_approx(value, shares, round(1 / rank_error)).alias(f"{measure}_cutoffs")
+                F.percentile_approx(F.expr(value), shares, accuracy).alias(f"{measure}_cutoffs")
                 for measure, value in values.items()
             ),
         )
 
-    stacked = snapshots.select(
-        "as_of_date", rows_of(*({"measure": measure, "value": value} for measure, value in values.items()))
-    )
-
-    def exact_quintiles(measure: str) -> Column:
-        value = F.when(F.col("measure") == measure, F.col("value"))
+    def exact_quintiles(number: int) -> Column:
+        value = f"if(measure = {number}, value, NULL)"
         return F.array(*(ranks.quantile(value, quintile, TOP_SCORE) for quintile in QUINTILES))
 
+    stacked = snapshots.select("as_of_date", F.posexplode(F.array(*map(F.expr, values.values()))))
     return (
-        ranks.value_positions(stacked, ["as_of_date", "measure"], "value")
+        ranks.value_positions(stacked.toDF("as_of_date", "measure", "value"), ["as_of_date", "measure"], "value")
         .groupBy("as_of_date")
         .agg(
             F.max("population").alias("customers"),
-            *(exact_quintiles(measure).alias(f"{measure}_cutoffs") for measure in MEASURES),
+            *(exact_quintiles(number).alias(f"{measure}_cutoffs") for number, measure in enumerate(MEASURES)),
         )
     )
 
@@ -89,7 +88,7 @@ def with_rfm(snapshots: DataFrame, rank_error: float = EXACT) -> DataFrame:
     """
 
     def exceeded(measure: str) -> Column:
-        return sum(flag(F.col(measure) > F.get(f"{measure}_cutoffs", quintile - 1)) for quintile in QUINTILES)
+        return F.expr(" + ".join(f"int({measure} > {measure}_cutoffs[{quintile - 1}])" for quintile in QUINTILES))
 
     scores = {
         "r_score": TOP_SCORE - exceeded("recency_days"),
@@ -113,10 +112,8 @@ def customer_rfm(snapshots: DataFrame, rank_error: float = EXACT) -> DataFrame:
 
 def segment() -> Column:
     """The first segment whose requirements the ``r_score``, ``f_score`` and ``m_score`` columns meet."""
-    candidates = []
-    for name, requirements in SEGMENTS.items():
-        met = F.lit(True)
-        for score, allowed in requirements.items():
-            met &= F.col(score).isin(*allowed)
-        candidates.append(F.when(met, name))
-    return F.coalesce(*candidates)
+    conditions = {
+        name: " AND ".join(f"{score} BETWEEN {low} AND {high}" for score, (low, high) in required.items())
+        for name, required in SEGMENTS.items()
+    }
+    return F.coalesce(*(F.when(F.expr(condition or "true"), name) for name, condition in conditions.items()))

@@ -9,13 +9,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS = 20_000
+# The sketch tracks so many keys and reports the heaviest; any other key has under a thousandth of the rows.
+TRACKED_KEYS = 16_384
 MAX_HOT_KEYS = 1_000
+# A hot key is cut into pieces well below a fair share, since several pieces may hash to one partition.
+SALTS_PER_SHARE = 8
 MAX_SALTS = 4_096
-TRACKED_KEYS = 16_384
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +28,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def fair_share(spark: SparkSession, rows: int) -> float:
+    """The most rows that a key may have without being hot: half of an average shuffle partition."""
+    return max(MIN_HOT_ROWS, rows / (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 @dataclass(frozen=True)
 class KeySpread:
     """How the rows of a table spread over a key. It steers where rows are processed, never the result."""
@@ -42,10 +50,9 @@ class KeySpread:
             .selectExpr("count(*) AS rows", f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_KEYS}) AS top")
             .first()
         )
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fair_share = max(MIN_HOT_ROWS, found.rows / (2 * partitions))
-        hot = {key["item"]: key["count"] for key in found.top if key["count"] > fair_share}
-        salts = min(MAX_SALTS, 8 * math.ceil(max(hot.values(), default=0) / fair_share))
+        limit = fair_share(rows.sparkSession, found.rows)
+        hot = {key["item"]: key["count"] for key in found.top if key["count"] > limit}
+        salts = min(MAX_SALTS, SALTS_PER_SHARE * math.ceil(max(hot.values(), default=0) / limit))
         return cls(keys, found.rows, tuple(hot), salts)
 
     def is_hot(self) -> Column:

@@ -22,6 +22,7 @@ from tillbook.sources.lake import (
     Lake,
     raw,
 )
+from tillbook.sources.literal import literal_table
 
 RAW = tuple(raw(table) for table in SOURCE_TABLES)
 
@@ -41,11 +42,13 @@ def audit_curated(lake: Lake, as_of: DateLike) -> DataFrame:
     return cross_checks(*tables)
 
 
-def require_passed(checks: DataFrame) -> None:
-    """Raise an error that names every failed check of :func:`audit_curated`."""
-    failed = checks.where(~F.col("passed")).orderBy("check_name").collect()
-    if failed:
-        raise AuditError("; ".join(f"{row.check_name}: expected {row.expected}, found {row.actual}" for row in failed))
+def require_passed(checks: DataFrame) -> DataFrame:
+    """Return the eight checks of :func:`audit_curated` if all passed; else raise an error naming the others."""
+    results = checks.orderBy("check_name").collect()
+    failures = [f"{row.check_name}: expected {row.expected}, found {row.actual}" for row in results if not row.passed]
+    if failures:
+        raise AuditError("; ".join(failures))
+    return literal_table(checks.sparkSession, results, checks.schema)
 
 
 def control_totals(lake: Lake, days: Sequence[date], datasets: Sequence[Dataset] = (*RAW, *CURATED)) -> DataFrame:

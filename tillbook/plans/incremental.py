@@ -33,7 +33,8 @@ class CurrentOrders:
 
     def start(self, items: DataFrame, options: DataFrame) -> None:
         """Store the orders of the full copy, unless the table exists."""
-        self.table.create(self.copied_on.toordinal(), changes.order_versions(changes.order_parts(items, options)))
+        if self.last_applied() is None:
+            self.table.create(self.copied_on.toordinal(), changes.initial_states(items, options))
 
     def catch_up(self, item_changes: DataFrame, option_changes: DataFrame, through: DateLike) -> None:
         """Apply each day after the last one applied, in turn. A day's rows must be complete before it is."""
@@ -51,7 +52,8 @@ class CurrentOrders:
             )
         )
         for day in each_day(last + timedelta(1), through):
-            self.table.merge(day.toordinal(), changes.arrived(versions, day, after), changes.merge_versions)
+            of_the_day = changes.arrived(versions, day, after)
+            self.table.merge(day.toordinal(), of_the_day, changes.merge_versions, keep_replaced=True)
             after = day
 
     def read(self, day: DateLike | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import customers, households, loyalty, retention, rfm, segments, sketches
-from tillbook.operators.snapshots import customer_snapshot
 from tillbook.queries.inputs import AS_OF, order_lines_in, orders_in, snapshot_in
 from tillbook.sources.folder import FolderSource
 
@@ -17,7 +16,7 @@ def customer_ltv_history(spark: SparkSession, folder: str, as_of: date = AS_OF)
 
 def ltv_deciles(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue by tenth of the customer base."""
-    return customers.ltv_deciles(customer_snapshot(orders_in(spark, folder), as_of, windows=[]))
+    return customers.ltv_deciles(snapshot_in(spark, folder, as_of)).drop("as_of_date")
 
 
 def rfm_cell_profile(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

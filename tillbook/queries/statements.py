@@ -1,25 +1,24 @@
 """The results of the queries stated in plain SQL (DuckDB dialect), over views named after the source tables.
 
 The statements use decimal money and the most direct formulation, whatever it costs. They share no code with
-the Spark queries, which the tests compare with them. In a statement, ``$name`` stands for the subquery in
-``sql/shared/<name>.sql``.
+the Spark queries, which the tests compare with them.
 """
 
+import re
 from pathlib import Path
-from string import Template
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-class _SharedSubqueries(dict):
-    def __missing__(self, name: str) -> str:
-        return f"(\n{_expanded(SQL_FOLDER / 'shared' / f'{name}.sql')})"
-
-
 def statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """Each ``<name>.sql`` of a folder as a complete statement."""
-    return {file.stem: _expanded(file) for file in sorted(folder.glob("*.sql"))}
+    return {file.stem: _read(file) for file in sorted(folder.glob("*.sql"))}
+
+
+def expand(statement: str) -> str:
+    """Put the subquery of ``sql/shared/<name>.sql`` in the place of each ``$name``."""
+    return re.sub(r"\$(\w+)", lambda found: f"(\n{_read(SQL_FOLDER / 'shared' / (found[1] + '.sql'))})", statement)
 
 
-def _expanded(file: Path) -> str:
-    return Template(file.read_text(encoding="utf-8")).substitute(_SharedSubqueries())
+def _read(file: Path) -> str:
+    return expand(file.read_text(encoding="utf-8"))

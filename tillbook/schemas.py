@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -112,4 +111,6 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFr
 def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """Exactly the declared columns, in the declared order and types."""
     require_columns(rows, schema.names, table)
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    return rows.selectExpr(
+        *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    )

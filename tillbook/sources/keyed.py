@@ -1,9 +1,9 @@
 """A Parquet table that takes upserts without being rewritten for each.
 
 Every upsert is a numbered version with its own folder, holding only the keys that it changed. A version
-counts once Spark has committed its write, so a job that stops midway leaves the table as it was, and a version
-that is offered again is skipped. Readers take each key from its newest version. From time to time the versions
-are folded into a new base, which keeps reading cheap.
+counts once Spark has committed its write, so a job that stops midway leaves the table as it was. Readers take
+each key from its newest version. From time to time the versions are folded into a new base, which keeps reading
+cheap.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,8 @@ from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import cached
 
 BASE, CHANGES = "base", "changes"
+# Up to this many arriving keys are broadcast, which spares shuffling the stored rows to look them up.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class KeyedTable:
@@ -29,7 +31,7 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], fold_after: int = 32
+        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], fold_after: int = 24
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -39,34 +41,26 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The newest committed version, or None if there is none."""
-        return max(self._versions(BASE) + self._versions(CHANGES), default=None)
+        return max((version for _, version in self._layers()), default=None)
 
     def has(self, version: int) -> bool:
         """Whether the table has got as far as ``version``."""
         newest = self.version()
         return newest is not None and newest >= version
 
-    def read(self, version: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as of a version (by default the newest), or only the keys that occur in ``keys_of``."""
-        base = max(self._versions(BASE, version), default=None)
-        later = [each for each in self._versions(CHANGES, version) if base is None or each > base]
-
-        def wanted(kind: str, versions: list[int]) -> DataFrame:
-            rows = self._load(kind, versions).where("sign = 1")
-            return rows if keys_of is None else join_null_safe(rows, keys_of.select(self.key), self.key, "semi")
-
-        settled = wanted(BASE, [] if base is None else [base])
-        if not later:
-            return settled.select(self.schema.names)
-        changed = wanted(CHANGES, later)
-        newest = F.max("version").over(Window.partitionBy(self.key))
-        current = changed.withColumn("newest", newest).where("version = newest").drop("newest")
-        unchanged = join_null_safe(settled, changed.select(self.key), self.key, "anti")
-        return unchanged.unionByName(current if len(later) > 1 else changed).select(self.schema.names)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the newest."""
+        layers = self._layers(version)
+        rows = self._load(layers[:1]).where("sign = 1")
+        if len(layers) > 1:
+            changed = self._load(layers[1:]).where("sign = 1")
+            unchanged = join_null_safe(rows, changed.select(self.key), self.key, "anti")
+            rows = unchanged.unionByName(self._newest(changed) if len(layers) > 2 else changed)
+        return rows.select(self.schema.names)
 
     def movements(self, version: int) -> DataFrame:
-        """What a :meth:`merge` did: the rows that it replaced with ``sign`` -1, and their successors with +1."""
-        return self._load(CHANGES, [version]).drop("version")
+        """The rows that a version wrote, with ``sign`` +1, and those that it recorded as replaced, with -1."""
+        return self._load([(CHANGES, version)]).select(*self.schema.names, "sign")
 
     def create(self, version: int, rows: DataFrame) -> None:
         """Store the first content, unless the table has one."""
@@ -78,35 +72,68 @@ class KeyedTable:
         self._store(CHANGES, version, rows.withColumn("sign", F.lit(1)))
         self._fold_if_due(version)
 
-    def merge(self, version: int, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of the arrivals and the stored rows of their keys, once per version."""
+    def merge(
+        self,
+        version: int,
+        arrivals: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        keep_replaced: bool = False,
+    ) -> None:
+        """Upsert what ``combine`` makes of the arrivals and the stored rows of their keys, once per version.
+
+        With ``keep_replaced``, the version also records those stored rows, for :meth:`movements`.
+        """
         if self.has(version):
             return
         with cached(schemas.conform(arrivals, self.schema, self.folder)) as arrivals:
-            replaced = self.read(keys_of=arrivals)
-            successors = combine(replaced.unionByName(arrivals)).select(self.schema.names)
-            signed = successors.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-            self._store(CHANGES, version, signed)
+            inputs = self._newest(self._look_up(arrivals).unionByName(arrivals, allowMissingColumns=True))
+            rows = combine(inputs).withColumn("sign", F.lit(1))
+            if keep_replaced:
+                replaced = inputs.where("version IS NOT NULL").withColumn("sign", F.lit(-1))
+                rows = rows.unionByName(replaced, allowMissingColumns=True)
+            self._store(CHANGES, version, rows)
         self._fold_if_due(version)
 
+    def _look_up(self, arrivals: DataFrame) -> DataFrame:
+        """The stored rows of the arrivals' keys, in all versions.
+
+        Only the arrivals' range of the first key column is read. Where that column grows with time, as order
+        ids and dates do, Parquet's statistics let the scan skip the older part of the table.
+        """
+        lead, keys = F.col(self.key[0]), arrivals.select(self.key)
+        count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+        stored = self._load(self._layers()).where("sign = 1").where(lead.between(lowest, highest) | lead.isNull())
+        return join_null_safe(stored, F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, self.key, "semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows of its newest version, and any rows that have no version yet."""
+        newest = F.max("version").over(Window.partitionBy(self.key))
+        return rows.withColumn("newest", newest).where("version IS NULL OR version = newest").drop("newest")
+
     def _fold_if_due(self, version: int) -> None:
-        base = max(self._versions(BASE), default=None)
-        if sum(base is None or each > base for each in self._versions(CHANGES)) >= self.fold_after:
-            self._store(BASE, version, self.read(version).withColumn("sign", F.lit(1)))
+        if len(self._layers()) > self.fold_after:
+            self._store(BASE, version, self.read(version).withColumn("sign", F.lit(1)).orderBy(self.key))
+
+    def _layers(self, through: int | None = None) -> list[tuple[str, int]]:
+        """The folders that make up the table, oldest first: the newest base, and the changes after it."""
+
+        def committed(kind: str) -> list[int]:
+            versions = map(int, files.finished_partitions(self.spark, f"{self.folder}/layer={kind}", "version"))
+            return sorted(each for each in versions if through is None or each <= through)
 
-    def _versions(self, kind: str, through: int | None = None) -> list[int]:
-        committed = map(int, files.finished_partitions(self.spark, f"{self.folder}/{kind}", "version"))
-        return sorted(each for each in committed if through is None or each <= through)
+        base = committed(BASE)[-1:]
+        later = [each for each in committed(CHANGES) if not base or each > base[0]]
+        return [(BASE, each) for each in base] + [(CHANGES, each) for each in later]
 
     def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}/version={version}"
+        return f"{self.folder}/layer={kind}/version={version}"
 
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
-        schema = schemas.struct(self.schema, sign=schemas.INT, version=schemas.BIGINT)
-        if not versions:
+    def _load(self, layers: list[tuple[str, int]]) -> DataFrame:
+        schema = schemas.struct(self.schema, sign=schemas.INT, layer=schemas.STRING, version=schemas.BIGINT)
+        if not layers:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
-        return reader.parquet(*(self._path(kind, version) for version in versions))
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(self._path(*layer) for layer in layers))
 
     def _store(self, kind: str, version: int, rows: DataFrame) -> None:
         rows = schemas.conform(rows, schemas.struct(self.schema, sign=schemas.INT), self.folder)

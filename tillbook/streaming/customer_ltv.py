@@ -43,7 +43,8 @@ class LiveCustomerValue(StreamingJob):
         days = self._table("customer_days", CUSTOMER_DAY, ["user_id"])
 
         def store(version: int, parts: DataFrame) -> None:
-            orders.merge(version, changes.order_versions(parts, whole=False), changes.merge_versions)
+            arrivals = changes.order_versions(parts, whole=False)
+            orders.merge(version, arrivals, changes.merge_versions, keep_replaced=True)
             sign = F.col("sign")
             moved = dated_through(changes.standing_orders(orders.movements(version)), through).select(
                 "user_id",
@@ -53,7 +54,7 @@ class LiveCustomerValue(StreamingJob):
                 (sign * flag(F.col("order_loyalty_flag") == 1)).alias("loyal_orders"),
             )
             days.merge(version, _per_day(moved), _per_day)
-            self.table.upsert(version, _per_customer(days.movements(version).where(sign == 1)))
+            self.table.upsert(version, _per_customer(days.movements(version)))
 
         return self._for_each_batch(changes.order_parts(items, options), store)
 

@@ -48,3 +48,15 @@ class StreamingJob:
         writer = self._writer(stream).outputMode("update")
         with session_settings(self.spark, STATE_SETTINGS):
             return writer.foreachBatch(lambda rows, batch: store(batch + 1, rows)).start()
+
+
+def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until the queries of a job have ended. If one fails, stop the others and raise its error."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook import schemas
 from tillbook.operators.changes import order_parts, standing_orders
 from tillbook.operators.cleaning import LINE_KEY, has_line_key
-from tillbook.operators.orders import LINE_RULES, OPTION_RULES, with_net_revenue
+from tillbook.operators.orders import LINE_RULES, OPTION_RULES, combined
 from tillbook.sources.keyed import KeyedTable
 from tillbook.streaming.job import StreamingJob
 
@@ -29,12 +29,9 @@ class LiveOrderRevenue(StreamingJob):
             order_parts(items, options)
             .unionByName(first_seen.select("order_id", F.lit(1).alias("new_line")), allowMissingColumns=True)
             .groupBy("order_id")
-            .agg(
-                *(rule(name).alias(name) for name, rule in (LINE_RULES | OPTION_RULES).items()),
-                F.count("new_line").alias("lineitems_count"),
-            )
+            .agg(*combined(LINE_RULES | OPTION_RULES), F.count("new_line").alias("lineitems_count"))
         )
-        return self._for_each_batch(standing_orders(with_net_revenue(totals)), self.table.upsert)
+        return self._for_each_batch(standing_orders(totals), self.table.upsert)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -10,7 +10,7 @@ from tillbook.schemas import BIGINT, DATE, DOUBLE, STRING, struct
 from tillbook.sources.keyed import KeyedTable
 from tillbook.streaming.job import StreamingJob
 
-KEY = ("restaurant_id", "order_date")
+KEY = ("order_date", "restaurant_id")
 DAILY_TOTALS = struct(
     restaurant_id=STRING,
     order_date=DATE,
@@ -42,10 +42,11 @@ class LiveRestatements(StreamingJob):
 
     def start(self, item_changes: DataFrame, option_changes: DataFrame) -> StreamingQuery:
         if not self.table.has(0):
-            raise RuntimeError("load the full copy before streaming its changes")
+            raise ValueError("load the full copy before streaming its changes")
 
         def store(version: int, parts: DataFrame) -> None:
-            self.orders.merge(version, changes.order_versions(parts, whole=False), changes.merge_versions)
+            arrivals = changes.order_versions(parts, whole=False)
+            self.orders.merge(version, arrivals, changes.merge_versions, keep_replaced=True)
             moved = _daily_totals(self.orders.movements(version), before=F.lit(0), after=F.col("sign"))
             self.table.merge(version, moved, _added_up)
 
