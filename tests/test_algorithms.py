@@ -13,7 +13,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.customers import ltv_deciles
 from tillbook.operators.households import household_value
 from tillbook.operators.snapshots import customer_snapshot
-from tillbook.schemas import BIGINT, DOUBLE, STRING, struct
+from tillbook.schemas import BIGINT, CUSTOMER_SNAPSHOT, DOUBLE, STRING, struct
 from tillbook.sources.literal import literal_table
 
 
@@ -43,7 +43,8 @@ def test_positions_and_quantiles_equal_those_of_a_sorted_list(spark):
 
 @pytest.mark.parametrize("customers", [1, 3, 10, 27])
 def test_equal_customers_are_shared_out_among_the_deciles(spark, customers):
-    snapshot = literal_table(spark, [(f"u{n}", 0.0) for n in range(customers)], struct(user_id=STRING, ltv_to_date=DOUBLE))
+    rows = [{"user_id": f"u{n}", "ltv_to_date": 0.0, "as_of_date": DAY} for n in range(customers)]
+    snapshot = frame(spark, rows, CUSTOMER_SNAPSHOT)
     sizes = Counter(-(-10 * position // customers) for position in range(1, customers + 1))
     assert keyed(ltv_deciles(snapshot), "decile", "customers", "revenue_share") == {
         decile: (size, None) for decile, size in sizes.items()
