@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnLike
+from tillbook.functions.columns import ColumnLike, column
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -13,21 +13,12 @@ def utc_instant(text: ColumnLike) -> Column:
     """Read ``YYYY-MM-DD[(T| )HH:MM:SS[.fraction][Z|+HH:MM|-HH:MM]]``; unreadable text gives null.
 
     No zone means UTC and no time means midnight. The zone is spelled out before the cast, which would
-    otherwise assume the session's. The shape check keeps out what the cast would complete by guessing, such
-    as a bare year or a time of day. Neither step needs a regular expression, which would double the cost.
+    otherwise assume the session's. Most tills send it anyway, and their text goes to the cast untouched.
     """
-    text = F.trim(text)
-    length = F.octet_length(text)
-    starts_with_date = (
-        (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-") & ~text.startswith("0000")
-    )
-    has_offset = (length > len("YYYY-MM-DD HH:MM:SS")) & F.substring(text, -6, 1).isin("+", "-")
-    zoned = (
-        F.when(text.endswith("Z") | has_offset, text)
-        .when(length == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
-    return F.when(starts_with_date, zoned.try_cast("timestamp"))
+    text = column(text)
+    trimmed = F.trim(text)
+    zoned = F.when(text.endswith("Z") & _starts_with_year(text), text)
+    return zoned.when(_starts_with_year(trimmed), _with_zone(trimmed)).try_cast("timestamp")
 
 
 def period_number(instant: ColumnLike, seconds: int) -> Column:
@@ -53,3 +44,15 @@ def month_start(day: ColumnLike) -> Column:
 def months_apart(later: ColumnLike, earlier: ColumnLike) -> Column:
     """Calendar months from one date's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+def _starts_with_year(text: Column) -> Column:
+    """Keeps out what a cast would complete by guessing, such as a time of day, and the year zero."""
+    return (F.instr(text, "-") == len("YYYY-")) & ~text.startswith("0000")
+
+
+def _with_zone(text: Column) -> Column:
+    length = F.octet_length(text)
+    has_offset = (length > len("YYYY-MM-DD HH:MM:SS")) & F.substring(text, -6, 1).isin("+", "-")
+    ending = F.when(text.endswith("Z") | has_offset, "").when(length == len("YYYY-MM-DD"), "T00:00:00Z")
+    return F.concat(text, ending.otherwise("Z"))

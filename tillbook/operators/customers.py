@@ -16,9 +16,6 @@ from tillbook.operators.orders import dated_through
 from tillbook.operators.skew import KeySpread
 from tillbook.sources.scratch import materialize
 
-# Order ids are unique, so a block of ids that share all but their last 16 bits holds at most 65,536 orders.
-ORDER_BLOCK_BITS = 16
-
 
 def customer_orders(orders: DataFrame, through: date) -> DataFrame:
     """The orders of identified customers, dated through a day."""
@@ -146,9 +143,13 @@ def _running_figures(steps: DataFrame, tie_break: str, trailing_days: int) -> Da
 
 
 def _running_figures_by_block(history: DataFrame, trailing_days: int) -> DataFrame:
-    """The same figures per order in two levels: over a customer's blocks of orders, then within each block."""
+    """The same figures per order in two levels: over a customer's blocks of orders, then within each block.
+
+    A block is one day's part of a range partition, so it fits a task however the days and ids are spread.
+    """
     block = ["user_id", "order_date", "block"]
-    history = history.withColumn("block", F.shiftright("order_id", ORDER_BLOCK_BITS))
+    ranges = history.repartitionByRange("user_id", "order_date", "order_id")
+    history = materialize(ranges.withColumn("block", F.spark_partition_id()))
     totals = history.groupBy(block).agg(F.count("*").alias("orders"), money.total("revenue").alias("revenue"))
     openings = _running_figures(totals, "block", trailing_days).select(
         *block,

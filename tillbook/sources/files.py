@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a partition's folder is complete; a write to several marks only the folder above them."""
+    store, marker = hadoop_path(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
+    store.create(marker).close()
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When the last write to a folder was committed, in milliseconds since 1970; None if none was."""
     store, marker = hadoop_path(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

@@ -67,11 +67,11 @@ class Lake:
         return f"{self.root}/{relative}"
 
     def write(self, dataset: Dataset, day: date, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
-        """Replace one date's rows, also with no rows, which a dynamic partition overwrite would not do."""
-        if dataset.schema is not None:
-            rows = schemas.conform(rows, dataset.file_schema, dataset.name)
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
-        writer.parquet(self.path(dataset.partition(day)), partitionBy=list(subfolders) or None)
+        """Replace one date's rows. A declared table keeps its old ones readable until the new ones are complete."""
+        if dataset.schema is not None and self.finished_at(dataset, day) is not None:
+            self.write_dates(dataset, [day], rows.withColumn(dataset.date_column, F.lit(day)))
+        else:
+            self._write_folder(dataset, day, rows, subfolders)
 
     def store(self, dataset: Dataset, day: date, rows: DataFrame) -> DataFrame:
         """Write one date and return it as stored, so that further steps do not compute it again."""
@@ -79,17 +79,23 @@ class Lake:
         return self.read(dataset, day)
 
     def write_dates(self, dataset: Dataset, days: Sequence[date], rows: DataFrame) -> None:
-        """Replace several dates in one pass over ``rows``, which hold no other dates."""
+        """Replace several dates of a declared table in one pass over ``rows``, which hold no other dates."""
         written = Observation()
-        rows = schemas.conform(rows, dataset.schema, dataset.name)
+        dates_seen = F.collect_set(F.col(dataset.date_column).cast("date")).alias("days")
         (
-            rows.observe(written, F.collect_set(dataset.date_column).alias("days"))
+            schemas.conform(rows, dataset.schema, dataset.name)
+            .observe(written, dates_seen)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(dataset.folder), partitionBy=dataset.date_column)
         )
-        for day in sorted(set(days) - set(written.get["days"])):
-            self.write(dataset, day, rows.limit(0))
+        replaced = set(written.get["days"])
+        for day in days:
+            if day in replaced:
+                files.mark_finished(self.spark, self.path(dataset.partition(day)))
+            else:
+                # A dynamic overwrite leaves the old rows of a date for which it has no new ones.
+                self._write_folder(dataset, day, rows.limit(0))
 
     def read(self, dataset: Dataset, *days: DateLike) -> DataFrame:
         """The rows of the given dates, whose folders alone are listed; without dates, the whole table."""
@@ -110,3 +116,9 @@ class Lake:
         """Whether that date is complete and newer than each of the given :meth:`finished_at` moments."""
         finished = self.finished_at(dataset, day)
         return finished is not None and all(moment is None or finished > moment for moment in moments)
+
+    def _write_folder(self, dataset: Dataset, day: date, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
+        if dataset.schema is not None:
+            rows = schemas.conform(rows, dataset.file_schema, dataset.name)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
+        writer.parquet(self.path(dataset.partition(day)), partitionBy=list(subfolders) or None)

@@ -9,7 +9,7 @@ from tillbook.functions.times import utc_hour
 from tillbook.operators.cleaning import clean_items
 from tillbook.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from tillbook.sources.keyed import KeyedTable
-from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.job import StreamingJob, first_appearances
 
 KEY = ("restaurant_id", "hour_start")
 HOURLY_SALES = struct(
@@ -29,8 +29,7 @@ class LiveHourlySales(StreamingJob):
 
     def start(self, items: DataFrame) -> StreamingQuery:
         lines = clean_items(items).withColumn("hour_start", utc_hour("creation_ts")).dropna(subset=["hour_start"])
-        # Streams cannot count distinct values, but they can count the first appearance of each.
-        first_seen = lines.select(*KEY, "order_id").dropDuplicates()
+        first_seen = first_appearances(lines.select(*KEY, "order_id"))
         totals = (
             lines.select(*KEY, F.lit(1).alias("is_line"), "item_quantity", "item_revenue")
             .unionByName(first_seen, allowMissingColumns=True)

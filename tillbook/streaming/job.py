@@ -5,8 +5,9 @@ time. Each writes batch number N as version N + 1 of its tables. A batch that Sp
 therefore replaces or skips its own version, and never counts twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -50,6 +51,20 @@ class StreamingJob:
             return writer.foreachBatch(lambda rows, batch: store(batch + 1, rows)).start()
 
 
+def first_appearances(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Counting these gives a running distinct count.
+
+    A stream has no partial aggregation for this: every copy goes to the task that holds the row's state. So
+    copies are first dropped within each Arrow batch, and a row that a till repeats without end floods no task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
+
+
 def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait until the queries of a job have ended. If one fails, stop the others and raise its error."""
     queries = [started] if isinstance(started, StreamingQuery) else started

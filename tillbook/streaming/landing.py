@@ -24,8 +24,8 @@ class RawLanding(StreamingJob):
         landed = typed_items(items).select(
             *items.columns, F.current_timestamp().alias("extracted_at_utc"), "order_date"
         )
-        # Ranges give each quiet day a single file, and still spread today's rows over many tasks.
-        by_day = landed.where(has_line_key()).repartitionByRange("order_date", "order_id", "lineitem_id")
+        # Rebalancing gives each quiet day a single file, and still spreads a busy day's rows over many tasks.
+        by_day = landed.where(has_line_key()).hint("rebalance", "order_date")
         return [
             self._writer(by_day, RAW).partitionBy("order_date").start(f"{self.folder}/{RAW}", "parquet"),
             self._writer(landed.where(~has_line_key()), QUARANTINE).start(f"{self.folder}/{QUARANTINE}", "parquet"),

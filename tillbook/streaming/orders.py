@@ -9,7 +9,7 @@ from tillbook.operators.changes import order_parts, standing_orders
 from tillbook.operators.cleaning import LINE_KEY, has_line_key
 from tillbook.operators.orders import LINE_RULES, OPTION_RULES, combined
 from tillbook.sources.keyed import KeyedTable
-from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.job import StreamingJob, first_appearances
 
 
 class LiveOrderRevenue(StreamingJob):
@@ -24,7 +24,7 @@ class LiveOrderRevenue(StreamingJob):
         return self._table("orders", schemas.ORDER_REVENUE, ["order_id"])
 
     def start(self, items: DataFrame, options: DataFrame) -> StreamingQuery:
-        first_seen = items.where(has_line_key()).select(*LINE_KEY).dropDuplicates()
+        first_seen = first_appearances(items.where(has_line_key()).select(*LINE_KEY))
         totals = (
             order_parts(items, options)
             .unionByName(first_seen.select("order_id", F.lit(1).alias("new_line")), allowMissingColumns=True)
