@@ -36,14 +36,20 @@ def utc_hour(instant: ColumnLike) -> Column:
     return F.timestamp_seconds(period_number(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def wall_clock(instant: ColumnLike, zone: str) -> Column:
+    """What a clock in ``zone`` shows at an instant, to the second, as a time without a zone."""
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def month_start(day: ColumnLike) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
 
 
-def months_apart(later: ColumnLike, earlier: ColumnLike) -> Column:
-    """Calendar months from one date's month to another's."""
-    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+def month_number(day: ColumnLike) -> Column:
+    """A running number of a date's month, so that months can be subtracted."""
+    return F.year(day) * 12 + F.month(day)
 
 
 def _starts_with_year(text: Column) -> Column:

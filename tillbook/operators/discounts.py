@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.columns import flag, rows_of
+from tillbook.functions.text import menu_name
 from tillbook.functions.times import month_start
+from tillbook.operators.cleaning import clean_options
 from tillbook.operators.customers import customer_days
 from tillbook.operators.orders import dated_through
 from tillbook.operators.segments import UNSCORED
+from tillbook.operators.skew import balanced_join
+from tillbook.sources.scratch import materialize
 
 # Upper limits of the depth bands, as percentages of an order's gross item revenue.
 DEPTH_LIMITS = (10, 25, 50)
@@ -35,6 +39,33 @@ def depth_by_location(orders: DataFrame) -> DataFrame:
     )
 
 
+def offer_performance(options: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, customers and cost of each named discount, whatever the orders' dates; unnamed ones share a row.
+
+    An order counts under every offer that it used. It is stacked if other offers took something off as well,
+    and free if nothing was left to pay.
+    """
+    uses = materialize(
+        clean_options(options)
+        .where("is_discount_option = 1")
+        .groupBy("order_id", menu_name("option_name").alias("offer"))
+        .agg(money.total("-option_revenue").alias("taken_off"))
+    )
+    return (
+        balanced_join(uses, orders, ["order_id"])
+        .groupBy("offer")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_distinct("user_id").alias("customers"),
+            F.count_if(F.col("discount_amount") > F.col("taken_off")).alias("stacked_orders"),
+            F.count_if(F.col("net_order_revenue") <= 0).alias("free_orders"),
+            money.total("taken_off").alias("discount_amount"),
+            money.total("net_order_revenue").alias("net_revenue"),
+        )
+        .withColumn("aov", F.col("net_revenue") / F.col("orders"))
+    )
+
+
 def repeat_rate(orders: DataFrame, as_of: date, follow_up_days: int = 30) -> DataFrame:
     """How often, how soon and with what spend orders are followed by more, by month and discount.
 

@@ -1,4 +1,4 @@
-"""Households: accounts that are connected through shared loyalty cards."""
+"""Accounts that belong together: households that share loyalty cards, and several spellings of one id."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.operators.cleaning import has_line_key
 from tillbook.operators.components import connected_components
+from tillbook.operators.rfm import CHURN_RISK
 from tillbook.operators.skew import balanced_join
 from tillbook.sources.scratch import materialize
 
@@ -53,3 +54,25 @@ def card_links(items: DataFrame, accounts: DataFrame, max_cards: int = MAX_PERSO
     )
     first_holders = held.groupBy("loyalty_card").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
     return balanced_join(held, first_holders.where("holders > 1"), ["loyalty_card"]).select("node", "other")
+
+
+def split_accounts(scored: DataFrame) -> DataFrame:
+    """Ids that differ only in case or outer spaces, from one date of ``rfm.with_rfm``; one row per customer.
+
+    The curated tables compare ids exactly, so each spelling is a customer there. The main one has the most
+    orders. ``false_churn_risks`` counts the spellings that look like churn although another one does not.
+    """
+    main = F.min(F.struct((-F.col("orders_to_date")).alias("place"), "user_id", "ltv_to_date"))
+    spellings, at_risk, ltv = F.count("*"), F.count_if(F.col("segment") == CHURN_RISK), money.total("ltv_to_date")
+    return (
+        scored.groupBy(F.lower(F.trim("user_id")).alias("account"))
+        .agg(
+            spellings.alias("spellings"),
+            main["user_id"].alias("main_user_id"),
+            F.sum("orders_to_date").alias("orders"),
+            ltv.alias("ltv"),
+            money.to_the_cent(ltv - main["ltv_to_date"]).alias("ltv_elsewhere"),
+            F.when(at_risk < spellings, at_risk).otherwise(0).alias("false_churn_risks"),
+        )
+        .where("spellings > 1")
+    )

@@ -96,6 +96,31 @@ def feed_gaps(orders: DataFrame, calendar: DataFrame, through: date, min_days: i
     )
 
 
+def unusual_days(orders: DataFrame, calendar: DataFrame, through: date, weeks: int = 8, limit: float = 3) -> DataFrame:
+    """Each restaurant's daily orders against its mean on that weekday, to catch a feed half lost or sent twice.
+
+    Holidays are left out, and so are days without orders, which :func:`feed_gaps` reports. A day is scored if
+    the restaurant traded on its weekday in at least half of the ``weeks`` before. ``surprise`` is in standard
+    deviations of a Poisson count; beyond ``limit``, the ``alert`` is ``spike`` or ``slump``.
+    """
+    ordinary_days = calendar.where(~F.col("is_holiday").eqNullSafe(True)).select(F.col("date_key").alias("order_date"))
+    same_weekday = Window.partitionBy("restaurant_id", "weekday").orderBy("day").rangeBetween(-7 * weeks, -1)
+    surprise = F.col("surprise")
+    return (
+        dated_through(orders, through)
+        .where(F.col("restaurant_id").isNotNull())
+        .groupBy("restaurant_id", "order_date")
+        .agg(F.count("*").alias("orders"))
+        .join(ordinary_days, "order_date", "semi")
+        .withColumns({"weekday": F.weekday("order_date"), "day": F.unix_date("order_date")})
+        .withColumns({"weeks": F.count("*").over(same_weekday), "usual_orders": F.avg("orders").over(same_weekday)})
+        .where(2 * F.col("weeks") >= weeks)
+        .select("restaurant_id", "order_date", "orders", "usual_orders")
+        .withColumn("surprise", 2 * (F.sqrt("orders") - F.sqrt("usual_orders")))
+        .withColumn("alert", F.when(surprise > limit, "spike").when(surprise < -limit, "slump"))
+    )
+
+
 def _totals() -> list[Column]:
     return [
         money.total("net_order_revenue").alias("revenue"),

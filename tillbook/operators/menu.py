@@ -1,12 +1,19 @@
-"""Revenue by menu item."""
+"""What the menu earns, at what prices, and from whom."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.functions.columns import flag
+from tillbook.functions.columns import flag, ratio_to_positive
 from tillbook.functions.text import menu_name
+from tillbook.functions.times import month_start
 from tillbook.operators.cleaning import LINE_KEY, clean_items, clean_options
+from tillbook.operators.customers import customer_orders
+from tillbook.operators.orders import dated_through, order_lines
+from tillbook.operators.skew import balanced_join
+from tillbook.sources.scratch import materialize
 
 
 def item_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
@@ -41,3 +48,77 @@ def item_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
         money.total(F.col("item_revenue") + F.col("option_revenue")).alias("net_revenue"),
         F.avg("has_paid_extra").alias("attach_rate"),
     )
+
+
+def price_history(items: DataFrame, through: date) -> DataFrame:
+    """Each restaurant's list price of each item as validity intervals, which the source does not record.
+
+    A month's list price is the positive price rung up most often. An interval starts with the month in which
+    that changed; ``valid_to`` is inclusive, and null for the current price.
+    """
+    lines = dated_through(_priced_lines(items), through).withColumn("valid_from", month_start("order_date"))
+    in_turn = Window.partitionBy("restaurant_id", "item").orderBy("valid_from")
+    return (
+        _usual_prices(lines.where(F.col("restaurant_id").isNotNull()), "restaurant_id", "item", "valid_from")
+        .withColumn("previous_price", F.lag("usual_price").over(in_turn))
+        .where(~F.col("usual_price").eqNullSafe(F.col("previous_price")))
+        .select(
+            "restaurant_id",
+            "item",
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(in_turn), 1).alias("valid_to"),
+            F.col("usual_price").alias("price"),
+            "previous_price",
+        )
+    )
+
+
+def price_errors(items: DataFrame, factor: int = 5) -> DataFrame:
+    """Item rows with a positive price at least ``factor`` times above or below their item's most common one.
+
+    That is most often a slipped decimal point. ``excess_revenue`` is what the row adds over the usual price.
+    """
+    lines = _priced_lines(items).select(*LINE_KEY, "restaurant_id", "item", "item_price", "item_quantity")
+    price, usual = F.col("item_price"), F.col("usual_price")
+    return (
+        balanced_join(lines, materialize(_usual_prices(lines, "item")), ["item"])
+        .where((price >= usual * factor) | (usual >= price * factor))
+        .select(*lines.columns, usual, money.line_amount(price - usual, "item_quantity").alias("excess_revenue"))
+    )
+
+
+def mix_by_segment(items: DataFrame, rfm: DataFrame, as_of: date) -> DataFrame:
+    """What the identified customers of each segment have bought, by section of the menu.
+
+    ``revenue_share`` is the section's share of the segment's item revenue, and ``affinity`` is that share over
+    the section's share among all these customers.
+    """
+    lines = clean_items(items).select("order_id", "item_category", "item_revenue")
+    buyers = customer_orders(order_lines(items), as_of).select("order_id", "user_id")
+    revenue = money.total("item_revenue").alias("item_revenue")
+    cells = materialize(
+        balanced_join(lines, buyers.hint("merge"), ["order_id"])
+        .groupBy("user_id", "item_category")
+        .agg(revenue)
+        .join(rfm.where(F.col("as_of_date") == as_of).select("user_id", "segment"), "user_id")
+        .groupBy("segment", "item_category")
+        .agg(F.count("*").alias("customers"), revenue)
+    )
+    by_segment = cells.groupBy("segment").agg(money.total("item_revenue").alias("segment_revenue"))
+    section_revenue = money.total("item_revenue", Window.partitionBy("item_category"))
+    usual_share = ratio_to_positive(section_revenue, F.lit(cells.agg(revenue).first().item_revenue))
+    return (
+        cells.join(by_segment, "segment")
+        .withColumn("revenue_share", ratio_to_positive("item_revenue", "segment_revenue"))
+        .select(*cells.columns, "revenue_share", ratio_to_positive("revenue_share", usual_share).alias("affinity"))
+    )
+
+
+def _priced_lines(items: DataFrame) -> DataFrame:
+    return clean_items(items).withColumn("item", menu_name("item_name")).where("item IS NOT NULL AND item_price > 0")
+
+
+def _usual_prices(lines: DataFrame, *groups: str) -> DataFrame:
+    """Each group's most common price as ``usual_price``; the lowest wins a tie."""
+    commonest = F.min(F.struct((-F.col("count")).alias("place"), "item_price"))["item_price"]
+    return lines.groupBy(*groups, "item_price").count().groupBy(*groups).agg(commonest.alias("usual_price"))

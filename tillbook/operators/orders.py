@@ -39,9 +39,9 @@ def combined(rules: Mapping[str, Callable], values: Mapping[str, str] | None = N
     return [rule(F.expr(values[name]) if values else name).alias(name) for name, rule in rules.items()]
 
 
-def order_lines(items: DataFrame) -> DataFrame:
-    """One row per order with what its lines say: customer, restaurant, day, loyalty and gross revenue."""
-    return clean_items(items).groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES))
+def order_lines(items: DataFrame, *further: Column) -> DataFrame:
+    """One row per order with its customer, restaurant, day, loyalty, gross revenue and any further aggregates."""
+    return clean_items(items).groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES), *further)
 
 
 def counted_order_lines(items: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.columns import flag, rows_of
-from tillbook.functions.times import month_start, months_apart
+from tillbook.functions.times import month_number, month_start
 from tillbook.operators.customers import customer_days, customer_orders
+from tillbook.operators.orders import dated_through
 
 
 def cohort_retention(orders: DataFrame, through: date) -> DataFrame:
@@ -19,7 +20,7 @@ def cohort_retention(orders: DataFrame, through: date) -> DataFrame:
         .groupBy("user_id", month_start("order_date").alias("month"))
         .agg(money.total("net_order_revenue").alias("revenue"))
         .withColumn("cohort_month", cohort_month)
-        .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))
+        .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("months_since"))
         .agg(F.count("*").alias("active_customers"), money.total("revenue").alias("revenue"))
     )
     so_far = Window.partitionBy("cohort_month").orderBy("months_since")
@@ -68,6 +69,52 @@ def monthly_lifecycle(orders: DataFrame, through: date) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame, through: date) -> DataFrame:
+    """Why each month's revenue differs from the month before: the six causes add up to the difference.
+
+    Customers who ordered in both months spent more (``expansion``) or less (``contraction``). The others are
+    ``new``, ``reactivated`` or ``lapsed``. Guests cannot be followed, and count as one net figure.
+    """
+    month, revenue = F.col("month"), F.col("revenue")
+    now, before = F.col("now"), F.col("before")
+    side_by_side = (
+        dated_through(orders, through)
+        .groupBy("user_id", month_start("order_date").alias("month"))
+        .agg(money.total("net_order_revenue").alias("revenue"))
+        .withColumn("first_month", F.min(month).over(Window.partitionBy("user_id")))
+        .select(
+            "user_id",
+            "first_month",
+            rows_of(
+                {"month_start": month, "now": revenue, "before": None},
+                {"month_start": F.add_months(month, 1), "now": None, "before": revenue},
+            ),
+        )
+        .where(F.col("month_start") <= through)
+        .groupBy("user_id", "first_month", "month_start")
+        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
+    )
+    change = F.zeroifnull(now) - F.zeroifnull(before)
+    # The first that applies.
+    causes = {
+        "guests": F.col("user_id").isNull(),
+        "new": F.col("month_start") == F.col("first_month"),
+        "reactivated": before.isNull(),
+        "lapsed": now.isNull(),
+        "expansion": change > 0,
+        "contraction": change <= 0,
+    }
+    return (
+        side_by_side.withColumn("cause", F.coalesce(*(F.when(applies, name) for name, applies in causes.items())))
+        .groupBy("month_start")
+        .agg(
+            money.total(before).alias("previous_revenue"),
+            *(money.total_where(F.col("cause") == name, change).alias(f"from_{name}") for name in causes),
+            money.total(now).alias("revenue"),
+        )
+    )
+
+
 def second_order_survival(orders: DataFrame, as_of: date) -> DataFrame:
     """Kaplan-Meier curves of the days to a second order day, with and without a discount on the first.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.columns import flag, ratio_to_positive, rows_of
-from tillbook.operators.orders import dated_through
+from tillbook.functions.times import month_number, month_start, wall_clock
+from tillbook.operators.orders import dated_through, order_lines
 
 GRAINS = ("day", "week", "month", "year")
 BASELINE_WEEKS = 4
@@ -99,6 +100,73 @@ def holiday_lift(orders: DataFrame, calendar: DataFrame, through: date) -> DataF
     )
 
 
+def same_store_growth(orders: DataFrame, through: date) -> DataFrame:
+    """Each month against the same month a year before, over only the restaurants that traded in both.
+
+    That takes openings and closures out of the chain's growth. A restaurant must also have traded in the month
+    before the earlier one, lest a partial first month flatter it, and an unfinished month is compared with the
+    same days of the earlier one.
+    """
+    is_compared = F.add_months("order_date", 12) <= through
+    monthly = (
+        dated_through(orders, through)
+        .where(F.col("restaurant_id").isNotNull())
+        .groupBy("restaurant_id", month_start("order_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("orders"),
+            money.total("net_order_revenue").alias("revenue"),
+            F.count_if(is_compared).alias("compared_orders"),
+            money.total_where(is_compared, "net_order_revenue").alias("compared_revenue"),
+        )
+    )
+
+    def months_ago(months: int, figure: str) -> Column:
+        in_turn = Window.partitionBy("restaurant_id").orderBy("month_number")
+        return F.max(figure).over(in_turn.rangeBetween(-months, -months))
+
+    totals = (
+        monthly.withColumn("month_number", month_number("month_start"))
+        .withColumns(
+            {
+                "prior_orders": months_ago(12, "compared_orders"),
+                "prior_revenue": months_ago(12, "compared_revenue"),
+                "was_established": months_ago(13, "orders").isNotNull(),
+            }
+        )
+        .where("was_established AND prior_orders > 0")
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("restaurants"),
+            *(F.sum(name).alias(name) for name in ("orders", "prior_orders")),
+            *(money.total(name).alias(name) for name in ("revenue", "prior_revenue")),
+        )
+    )
+    return totals.withColumns(
+        {
+            "order_growth": (F.col("orders") - F.col("prior_orders")) / F.col("prior_orders"),
+            "revenue_growth": ratio_to_positive(money.to_the_cent("revenue - prior_revenue"), "prior_revenue"),
+        }
+    )
+
+
+def peak_hours(items: DataFrame, through: date, zone: str = "UTC") -> DataFrame:
+    """Each restaurant's orders by weekday (1 is Monday) and hour on the clocks of ``zone``, for planning shifts.
+
+    An order counts at the time of its first line. ``order_share`` and ``busy_rank`` place the hour among the at
+    most 168 of the restaurant's week.
+    """
+    orders = order_lines(items, F.min("creation_ts").alias("ordered_at"))
+    week = Window.partitionBy("restaurant_id")
+    return (
+        dated_through(orders, through)
+        .withColumn("clock", wall_clock("ordered_at", zone))
+        .groupBy("restaurant_id", (F.weekday("clock") + 1).alias("weekday"), F.hour("clock").alias("hour"))
+        .agg(F.count("*").alias("orders"), money.total("gross_item_revenue").alias("gross_item_revenue"))
+        .withColumn("order_share", F.col("orders") / F.sum("orders").over(week))
+        .withColumn("busy_rank", F.rank().over(week.orderBy(F.desc("orders"))))
+    )
+
+
 def _period_start(grain: str) -> Column:
     """The first day of the order's period; weeks start on Monday."""
     return F.col("order_date") if grain == "day" else F.trunc("order_date", grain)

@@ -49,6 +49,32 @@ def transitions(rfm: DataFrame, earlier: date, later: date) -> DataFrame:
     )
 
 
+def outcomes(scored: DataFrame, earlier: date, later: date) -> DataFrame:
+    """What the identified customers of each segment did next, from two dates of ``rfm.with_rfm``.
+
+    This tests the rules behind the segments: few of those at risk should have ordered again, and most VIPs.
+    """
+    is_later = F.col("as_of_date") == later
+    customers = (
+        scored.where(F.col("user_id").isNotNull() & F.col("as_of_date").isin(earlier, later))
+        .groupBy("user_id")
+        .agg(
+            F.max(F.when(~is_later, F.col("segment"))).alias("segment"),
+            F.bool_or(is_later & (F.col("recency_days") < (later - earlier).days)).alias("returned"),
+            money.total(F.when(is_later, 1).otherwise(-1) * F.col("ltv_to_date")).alias("revenue"),
+        )
+        .where(F.col("segment").isNotNull())
+    )
+    size, returned, revenue = F.count("*"), F.count_if("returned"), money.total("revenue")
+    return customers.groupBy("segment").agg(
+        size.alias("customers"),
+        returned.alias("returned"),
+        (returned / size).alias("return_rate"),
+        revenue.alias("revenue"),
+        (revenue / size).alias("revenue_per_customer"),
+    )
+
+
 def validity_intervals(daily_rfm: DataFrame) -> DataFrame:
     """One row per customer and run of days in one segment, from the RFM rows of consecutive dates.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.dates import each_day
-from tillbook.operators.changes import arrived, effect_of_changes
+from tillbook.operators.changes import arrived, effect_of_changes, horizon_coverage
 from tillbook.operators.cleaning import LINE_KEY
 from tillbook.plans.extract import ChangedSource, extract
 from tillbook.plans.incremental import CurrentOrders, roll_snapshots_forward
@@ -57,6 +57,13 @@ def extract_order_diff(spark: SparkSession, folder: str, day: date = CHANGES_THR
     return effect_of_changes(source.items, source.options, *changes)
 
 
+def restatement_horizon(spark: SparkSession, folder: str, day: date = CHANGES_THROUGH) -> DataFrame:
+    """How many days back a daily restatement must reach to catch the late and corrected orders."""
+    source = FolderSource(spark, folder)
+    changes = [arrived(source.changes(table), day) for table in ORDER_TABLES]
+    return horizon_coverage(effect_of_changes(source.items, source.options, *changes), *changes)
+
+
 def _orders_through(source: FolderSource, lake: Lake, copied_on: date, day: date) -> CurrentOrders:
     orders = CurrentOrders(lake, copied_on)
     orders.start(source.items, source.options)

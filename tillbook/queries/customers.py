@@ -39,6 +39,11 @@ def customer_lifecycle_monthly(spark: SparkSession, folder: str, as_of: date = A
     return retention.monthly_lifecycle(order_lines_in(spark, folder), as_of)
 
 
+def revenue_bridge_monthly(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each month's change in revenue, split among new, returning, growing, shrinking and lost customers."""
+    return retention.revenue_bridge(orders_in(spark, folder), as_of)
+
+
 def second_order_survival(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """How long new customers take to come back, with and without a discount on their first day."""
     return retention.second_order_survival(orders_in(spark, folder), as_of)

@@ -53,5 +53,12 @@ def segment_transitions(spark: SparkSession, folder: str, as_of: date = AS_OF, d
     return segments.transitions(scored, earlier, as_of)
 
 
+def segment_outcomes(spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 90) -> DataFrame:
+    """How many customers of each segment of ``days`` days ago have come back since, and what they spent."""
+    earlier = as_of - timedelta(days)
+    scored = rfm.with_rfm(history.scoring_snapshots(orders_in(spark, folder), [earlier, as_of]))
+    return segments.outcomes(scored, earlier, as_of)
+
+
 def _last_days(as_of: date, days: int) -> list[date]:
     return each_day(as_of - timedelta(days - 1), as_of)

@@ -23,6 +23,16 @@ def holiday_sales_lift(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
     return sales.holiday_lift(orders_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
 
 
+def same_store_sales(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Monthly growth over the year before, free of the effect of openings and closures."""
+    return sales.same_store_growth(orders_in(spark, folder), as_of)
+
+
+def location_peak_hours(spark: SparkSession, folder: str, as_of: date = AS_OF, zone: str = "UTC") -> DataFrame:
+    """Each restaurant's orders by weekday and hour, with the busiest hours ranked first."""
+    return sales.peak_hours(FolderSource(spark, folder).items, as_of, zone)
+
+
 def location_monthly_rank(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The monthly league table of restaurants."""
     return locations.monthly_league(orders_in(spark, folder), as_of)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.dates import month_ends
 from tillbook.operators import baskets, discounts, menu, rfm
+from tillbook.operators.orders import order_revenue
 from tillbook.plans.history import scoring_snapshots
-from tillbook.queries.inputs import AS_OF, TRADE_START, orders_in
+from tillbook.queries.inputs import AS_OF, TRADE_START, orders_in, snapshot_in
 from tillbook.sources.folder import FolderSource
 from tillbook.sources.scratch import materialize
 
@@ -32,12 +33,29 @@ def discount_by_prior_segment(
     return discounts.by_prior_segment(orders, scored, as_of)
 
 
+def offer_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach and cost of each named discount, and how often it was stacked or made an order free."""
+    source = FolderSource(spark, folder)
+    return discounts.offer_performance(source.options, order_revenue(source.items, source.options))
+
+
 def menu_item_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per menu item, including the extras and discounts on its lines."""
     source = FolderSource(spark, folder)
     return menu.item_revenue(source.items, source.options)
 
 
+def menu_price_history(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each restaurant's list price of each item over time, recovered from the prices rung up."""
+    return menu.price_history(FolderSource(spark, folder).items, as_of)
+
+
+def segment_menu_mix(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Which sections of the menu each RFM segment favours."""
+    scored = rfm.with_rfm(snapshot_in(spark, folder, as_of))
+    return menu.mix_by_segment(FolderSource(spark, folder).items, scored, as_of)
+
+
 def frequent_item_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of two to four menu items that are often ordered together."""
     return baskets.frequent_item_sets(FolderSource(spark, folder).items)

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import locations, quality
+from tillbook.operators import households, locations, menu, quality, rfm
 from tillbook.plans.screening import screen
-from tillbook.queries.inputs import AS_OF, open_lake, order_lines_in, orders_in
+from tillbook.queries.inputs import AS_OF, open_lake, order_lines_in, orders_in, snapshot_in
 from tillbook.sources.folder import SOURCE_TABLES, FolderSource
 
 
@@ -46,3 +46,18 @@ def order_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def location_feed_gaps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Stretches of three days or more in which a restaurant sent no orders."""
     return locations.feed_gaps(order_lines_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
+
+
+def location_unusual_days(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each restaurant's daily orders against its usual for the weekday, with an alert for spikes and slumps."""
+    return locations.unusual_days(order_lines_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
+
+
+def price_entry_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines priced far from their item's usual price, and the revenue that this adds or loses."""
+    return menu.price_errors(FolderSource(spark, folder).items)
+
+
+def split_account_audit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Customers whose value is split over ids that differ only in case or outer spaces."""
+    return households.split_accounts(rfm.with_rfm(snapshot_in(spark, folder, as_of)))
