@@ -7,214 +7,108 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillbook import schemas
-from tillbook.dates import as_date, each_day, month_ends
-from tillbook.operators import reports
+from tillbook import commands
+from tillbook.dates import as_date
 from tillbook.operators.rfm import DAILY_RANK_ERROR
-from tillbook.plans import audit, history, scoring
-from tillbook.plans.curate import curate, read_raw_orders
-from tillbook.plans.daily import daily_run
-from tillbook.plans.extract import ChangedSource, extract
-from tillbook.plans.incremental import CurrentOrders, roll_snapshots_forward
-from tillbook.plans.screening import screen
-from tillbook.queries.listing import QUERIES
+from tillbook.plans.audit import AuditError
+from tillbook.queries.listing import QUERIES, describe_queries
 from tillbook.session import build_session
-from tillbook.sources.catalog import CuratedCatalog
-from tillbook.sources.folder import CALENDAR, ITEMS, OPTIONS, FolderSource, Source
-from tillbook.sources.jdbc import JdbcSource
-from tillbook.sources.lake import CUSTOMER_RFM, LOCATION_PERFORMANCE, ORDER_FACT, Lake, raw
-from tillbook.sources.streams import file_stream
-from tillbook.streaming.customer_ltv import LiveCustomerValue
-from tillbook.streaming.hourly_sales import LiveHourlySales
-from tillbook.streaming.job import wait_for
-from tillbook.streaming.landing import RawLanding
-from tillbook.streaming.orders import LiveOrderRevenue
-from tillbook.streaming.restatements import LiveRestatements
-from tillbook.streaming.spells import LiveActiveSpells
-
-Arguments = argparse.Namespace
-
-REPORTS = {
-    "kpi_summary": (reports.kpi_summary, ORDER_FACT),
-    "segment_distribution": (reports.segment_distribution, CUSTOMER_RFM),
-    "churn_risk_list": (reports.churn_risk_list, CUSTOMER_RFM),
-    "top_locations": (reports.top_locations, LOCATION_PERFORMANCE),
-    "discount_effectiveness": (reports.discount_effectiveness, ORDER_FACT),
-}
-ITEM_STREAM = {ITEMS: schemas.ORDER_ITEMS}
-ORDER_STREAMS = {**ITEM_STREAM, OPTIONS: schemas.ORDER_OPTIONS}
-CHANGE_STREAMS = {f"{ITEMS}_delta": schemas.ORDER_ITEM_CHANGES, f"{OPTIONS}_delta": schemas.ORDER_OPTION_CHANGES}
-STREAMING_JOBS = {
-    "landing": (RawLanding, ITEM_STREAM),
-    "order-revenue": (LiveOrderRevenue, ORDER_STREAMS),
-    "customer-value": (LiveCustomerValue, ORDER_STREAMS),
-    "hourly-sales": (LiveHourlySales, ITEM_STREAM),
-    "active-spells": (LiveActiveSpells, ITEM_STREAM),
-    "restatements": (LiveRestatements, CHANGE_STREAMS),
-}
-
-
-def run_extract(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Copy the source tables into the raw layer."""
-    return extract(_source(spark, args), Lake(spark, args.root), args.date, resume=args.resume)
-
-
-def run_curate(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Build the four curated tables from the raw extract of --date."""
-    return curate(Lake(spark, args.root), args.date, args.as_of, args.rank_error, args.resume)
-
-
-def run_daily(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Extract, curate, register and validate one date, and show its reports."""
-    lake = Lake(spark, args.root)
-    return daily_run(_source(spark, args), lake, args.date, args.namespace, args.rank_error, args.resume)
-
-
-def run_register(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Declare the curated tables in the catalog, discover their dates, and show the fact rows of each."""
-    catalog = CuratedCatalog(Lake(spark, args.root), args.namespace)
-    catalog.declare()
-    catalog.discover_partitions()
-    return reports.partition_counts(catalog.table(ORDER_FACT))
-
-
-def run_report(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show one dashboard report from the curated tables."""
-    report, dataset = REPORTS[args.name]
-    return report(Lake(spark, args.root).read(dataset, args.date), args.date)
-
-
-def run_audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check the curated tables against their schemas and each other; fails if they disagree."""
-    return audit.require_passed(audit.audit_curated(Lake(spark, args.root), args.date))
-
-
-def run_screen(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Split a raw extract into accepted and quarantined rows, and count the defects."""
-    lake = Lake(spark, args.root)
-    defects = screen(*read_raw_orders(lake, args.date), lake, args.date)
-    return defects.groupBy("source_table", "reason", "dropped").count().orderBy("source_table", "reason")
-
-
-def run_backfill(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fill in earlier dates of a table from the stored fact table of --date."""
-    lake = Lake(spark, args.root)
-    orders = lake.read(ORDER_FACT, args.date)
-    dates = (month_ends if args.month_ends else each_day)(args.since, args.date)
-    if args.table == "locations":
-        calendar = lake.read(raw(CALENDAR), args.date)
-        written = history.backfill_locations(orders, calendar.where(calendar.date_key.isin(dates)), lake, args.date)
-    else:
-        written = {"snapshots": history.backfill_snapshots, "rfm": history.backfill_rfm}[args.table](orders, lake, dates)
-    return reports.partition_counts(written)
-
-
-def run_catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Upsert each day's changes into the current order table, and roll the customer snapshot forward."""
-    lake, export = Lake(spark, args.root), FolderSource(spark, args.folder)
-    orders = CurrentOrders(lake, args.copied_on)
-    orders.start(export.items, export.options)
-    orders.catch_up(export.changes(ITEMS), export.changes(OPTIONS), args.date)
-    roll_snapshots_forward(orders, lake)
-    return orders.read().groupBy("changed_on").count().orderBy("changed_on")
-
-
-def run_score(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Learn a customer model from the stored fact table, store its scores, and show the means of its test."""
-    lake = Lake(spark, args.root)
-    job = {"churn": scoring.score_churn, "spend": scoring.score_spend}[args.model]
-    return job(lake.read(ORDER_FACT, args.date), lake, args.date).groupBy().avg()
-
-
-def run_stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job over the Parquet files that arrive in <inbox>/<table>/."""
-    job_class, inputs = STREAMING_JOBS[args.name]
-    job = job_class(spark, Lake(spark, args.root).path(f"streams/{args.name}"), args.every)
-    if args.full_copy and isinstance(job, LiveRestatements):
-        export = FolderSource(spark, args.full_copy)
-        job.load_full_copy(export.items, export.options)
-    wait_for(job.start(*(file_stream(spark, f"{args.inbox}/{table}", schema) for table, schema in inputs.items())))
-
-
-def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a ready-made query over a folder of source tables."""
-    result = QUERIES[args.name](spark, args.folder)
-    if args.output:
-        result.write.mode("errorifexists").parquet(args.output)
-        return spark.read.parquet(args.output)
-    return result
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command; the exit status is 1 if input is missing or wrong, or an audit fails."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    try:
+        result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (AuditError, FileNotFoundError, ValueError) as problem:
+        print(f"tillbook: {problem}", file=sys.stderr)
+        return 1
+    if result is not None:
+        result.show(args.rows, truncate=False)
+    return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to show")
-    command = partial(_command, parser.add_subparsers(required=True, metavar="COMMAND"))
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
+    _add_daily_jobs(command)
+    _add_further_jobs(command)
+    _add_questions(command)
+    return parser
+
 
-    extracting, curating, daily = command(run_extract), command(run_curate), command(run_daily)
-    for option in (extracting, daily):
+def _add_daily_jobs(command: Callable) -> None:
+    extract, curate, daily = map(command, (commands.run_extract, commands.run_curate, commands.run_daily))
+    register = command(commands.run_register, dated=False)
+    for option in (extract, daily):
         option("--folder", help="read the source tables from this folder")
         option("--copied-on", type=as_date, help="date of the folder's full copy; merges in its later changes")
         option("--jdbc-url", help="read the source tables from this database")
+        option("--schema", default="dbo", help="database schema of the source tables")
         option("--user", default="", help="database user")
         option("--password-file", type=Path, help="file that holds the database password")
         option("--connections", type=int, default=8, help="parallel connections per table")
-    for option in (extracting, curating, daily):
+        option("--jdbc-property", **_repeated_pairs("an option of Spark's JDBC reader"))
+    for option in (extract, curate, daily):
         option("--resume", action="store_true", help="keep the tables that a stopped run had finished")
-    for option in (curating, daily):
+    for option in (curate, daily):
         option("--rank-error", type=float, default=DAILY_RANK_ERROR, help="of the RFM cut-offs; 0 is exact")
-    for option in (daily, command(run_register, dated=False)):
+    for option in (daily, register):
         option("--namespace", help="catalog namespace; by default one derived from the root")
-    curating("--as-of", type=as_date, help="restate this date instead of curating --date itself")
+    curate("--as-of", type=as_date, help="restate this date instead of curating --date itself")
 
-    command(run_report)("name", choices=REPORTS)
-    command(run_audit)
-    command(run_screen)
-    command(run_score)("model", choices=["churn", "spend"])
 
-    option = command(run_backfill)
+def _add_further_jobs(command: Callable) -> None:
+    command(commands.run_audit)
+    command(commands.run_screen)
+    command(commands.run_track_segments)
+    command(commands.run_score)("model", choices=commands.MODELS)
+
+    option = command(commands.run_backfill)
     option("table", choices=["snapshots", "rfm", "locations"])
     option("--since", type=as_date, required=True, help="first date to fill in")
     option("--month-ends", action="store_true", help="fill in only the last day of each month")
 
-    option = command(run_catch_up)
+    option = command(commands.run_catch_up)
     option("--folder", required=True, help="folder with the full copy and its changes")
     option("--copied-on", type=as_date, required=True, help="date of the full copy")
 
-    option = command(run_stream, dated=False)
-    option("name", choices=STREAMING_JOBS)
+    option = command(commands.run_stream, dated=False)
+    option("name", choices=commands.STREAMING_JOBS)
     option("--inbox", required=True, help="folder with one subfolder per input table")
     option("--every", help='keep running with this interval, such as "1 minute"')
     option("--full-copy", help="for the first start of restatements: folder with the full copy")
 
-    option = command(run_query, dated=False, rooted=False)
-    option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    option("--folder", required=True, help="folder of source tables")
-    option("--output", help="write the result to this new folder, as Parquet")
-    return parser
 
+def _add_questions(command: Callable) -> None:
+    command(commands.run_report)("name", choices=commands.REPORTS)
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if input is missing or wrong, or an audit fails."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tillbook").setLevel(logging.INFO)
-    try:
-        result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (audit.AuditError, FileNotFoundError, ValueError) as problem:
-        print(f"tillbook: {problem}", file=sys.stderr)
-        return 1
-    if result is not None:
-        result.show(args.rows, truncate=False)
-    return 0
+    option = command(commands.run_sql, dated=False)
+    option("statement")
+    option("--namespace", help="catalog namespace; by default one derived from the root")
 
+    option = command(commands.run_query, dated=False, rooted=False, epilog=describe_queries())
+    option("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    option("--folder", required=True, help="folder of source tables")
+    option("--set", **_repeated_pairs("a setting of the query, such as as_of=2026-02-28"))
+    option("--output", help="write the result to this new folder, as Parquet")
 
-def _command(commands, run: Callable, dated: bool = True, rooted: bool = True) -> Callable:
+
+def _add_command(parsers, run: Callable, dated: bool = True, rooted: bool = True, epilog: str = "") -> Callable:
     """Add the command that ``run`` carries out, and return the function that adds options to it."""
-    name = run.__name__.removeprefix("run_").replace("_", "-")
-    parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    parser = parsers.add_parser(
+        run.__name__.removeprefix("run_").replace("_", "-"),
+        help=run.__doc__,
+        description=run.__doc__,
+        epilog=epilog,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     parser.set_defaults(run=run)
     if rooted:
         parser.add_argument("--root", required=True, help="root folder of the lake")
@@ -223,11 +117,9 @@ def _command(commands, run: Callable, dated: bool = True, rooted: bool = True) -
     return parser.add_argument
 
 
-def _source(spark: SparkSession, args: Arguments) -> Source:
-    if bool(args.folder) == bool(args.jdbc_url):
-        raise ValueError("give either --folder or --jdbc-url")
-    if args.jdbc_url:
-        password = args.password_file.read_text(encoding="utf-8").rstrip("\r\n") if args.password_file else ""
-        return JdbcSource(spark, args.jdbc_url, args.user, password, connections=args.connections)
-    export = FolderSource(spark, args.folder)
-    return ChangedSource(export, args.copied_on, args.date) if args.copied_on else export
+def _repeated_pairs(meaning: str) -> dict:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    return {"type": pair, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": f"{meaning}; repeatable"}

@@ -20,6 +20,7 @@ from tillbook.functions.text import menu_name
 from tillbook.operators.cleaning import has_line_key
 from tillbook.operators.customers import customer_orders
 from tillbook.operators.orders import order_lines
+from tillbook.operators.ranks import numbered
 from tillbook.operators.skew import balanced_join
 from tillbook.schemas import INT, STRING, struct
 from tillbook.sources.literal import literal_table
@@ -61,8 +62,9 @@ def backtest(items: DataFrame, cutoff: date, as_of: date, length: int = 5) -> Da
 
 def suggestions(tried: DataFrame, length: int = 5, max_modelled: int = MAX_MODELLED_ITEMS) -> DataFrame:
     """The ``length`` best untried items of each customer, or all if fewer, from stored distinct purchases."""
-    reach = tried.groupBy("item").agg(F.count("*").alias("customers")).orderBy(F.desc("customers"), "item")
-    leading = reach.take(max_modelled + 1)
+    reach = tried.groupBy("item").agg(F.count("*").alias("customers"))
+    widest_first = [F.desc("customers"), F.asc("item")]
+    leading = reach.orderBy(widest_first).take(max_modelled + 1)
     menu = sorted(leading[:max_modelled])
     names = [row.item for row in menu]
     customers = np.array([row.customers for row in menu], dtype=float)
@@ -96,7 +98,8 @@ def suggestions(tried: DataFrame, length: int = 5, max_modelled: int = MAX_MODEL
 
     ranked = profiles.mapInArrow(best_untried, "user_id string, item_rank int, item string, score double")
     if len(leading) > len(menu):
-        ranked = ranked.unionByName(_beyond_the_model(profiles, tried, reach, len(menu), length))
+        places = materialize(numbered(reach, *widest_first))
+        ranked = ranked.unionByName(_beyond_the_model(profiles, tried, places, len(menu), length))
     return ranked
 
 
@@ -139,10 +142,10 @@ def _learn_tastes(profiles: DataFrame, shares: np.ndarray) -> np.ndarray:
     return (directions * (strength / (1 + strength))) @ directions.T * np.sqrt(shares)
 
 
-def _beyond_the_model(profiles: DataFrame, tried: DataFrame, reach: DataFrame, modelled: int, length: int) -> DataFrame:
+def _beyond_the_model(
+    profiles: DataFrame, tried: DataFrame, places: DataFrame, modelled: int, length: int
+) -> DataFrame:
     """Fill the lists of customers who have tried nearly every modelled item with the most popular other items."""
-    numbered = reach.rdd.zipWithIndex().map(lambda entry: (entry[0].item, entry[1] + 1))
-    places = materialize(numbered.toDF("item string, place bigint"))
     # Among this many of the most popular items, at least ``length`` are untried.
     enough = F.col("tried") + length
     candidates = (
@@ -155,6 +158,7 @@ def _beyond_the_model(profiles: DataFrame, tried: DataFrame, reach: DataFrame, m
     return (
         candidates.withColumn("nth", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
         .where(F.col("nth") <= length)
-        .select("user_id", (F.col("filled") + F.col("nth")).alias("item_rank"), "item", (-1.0 * F.col("place")).alias("score"))
+        .withColumns({"item_rank": F.col("filled") + F.col("nth"), "score": -1.0 * F.col("place")})
         .where(F.col("item_rank") <= length)
+        .select("user_id", "item_rank", "item", "score")
     )

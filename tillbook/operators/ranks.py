@@ -1,11 +1,13 @@
 """Exact positions and quantiles, without sorting a group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
+from tillbook.sources.scratch import materialize
 
 # Values are whole numbers or whole cents, so a band of this width holds at most 6,400 distinct ones.
 BAND_WIDTH = 64
@@ -67,3 +69,12 @@ def quantile(value: str, part: int, of: int) -> Column:
 def median(value: str) -> Column:
     """Aggregate over :func:`value_positions`: the middle value, or the mean of the two middle ones."""
     return (quantile(value, 1, 2) + F.expr(f"min({value}) FILTER (WHERE through * 2 > population)")) / 2
+
+
+def numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """The rows with their ``place`` from 1 in an order without ties. Each task numbers one range of them."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("range").count().collect())
+    rows_before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy(*order)).cast("bigint")
+    return ranges.select(*rows.columns, (F.get(F.lit(rows_before), "range") + in_range).alias("place"))

@@ -32,8 +32,7 @@ def daily_run(
     if not (resume and lake.written_since(EXTRACT_LOG, day, lake.finished_at(CURATE_LOG, day))):
         extract(source, lake, day, resume=resume)
     curate(lake, day, rank_error=rank_error, resume=resume)
-    catalog.declare()
-    catalog.discover_partitions()
+    catalog.register()
 
     fact = catalog.table(ORDER_FACT)
     visible = reports.partition_counts(fact).where(F.col("as_of_date") == day).first()

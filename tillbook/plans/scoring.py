@@ -1,33 +1,72 @@
-"""Jobs that learn a customer model, store today's scores, and return a test of the model on known outcomes."""
+"""Jobs that learn a model and store what it says as of a date, one partition per date."""
 
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillbook.dates import DateLike, as_date
-from tillbook.models import outlook
-from tillbook.schemas import DATE, DOUBLE, STRING, struct
+from tillbook.models import clusters, forecast, outlook, recommend, uplift
+from tillbook.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, struct
 from tillbook.sources.lake import Dataset, Lake
+from tillbook.sources.scratch import materialize
 
-CHURN_SCORES = Dataset("curated/scores/churn", struct(user_id=STRING, churn_probability=DOUBLE, as_of_date=DATE))
-SPEND_SCORES = Dataset("curated/scores/future_spend", struct(user_id=STRING, predicted_spend=DOUBLE, as_of_date=DATE))
+
+def _scores(name: str, **columns: DataType) -> Dataset:
+    return Dataset(f"curated/scores/{name}", struct(**columns, as_of_date=DATE))
+
+
+CHURN_SCORES = _scores("churn", user_id=STRING, churn_probability=DOUBLE)
+SPEND_SCORES = _scores("future_spend", user_id=STRING, predicted_spend=DOUBLE)
+UPLIFT_SCORES = _scores(
+    "uplift", user_id=STRING, expected_spend=DOUBLE, uplift=DOUBLE, discount_cost=DOUBLE, worth_discounting=BOOLEAN
+)
+CLUSTERS = _scores("clusters", user_id=STRING, segment=STRING, cluster=INT, distance=DOUBLE)
+SUGGESTIONS = _scores("suggestions", user_id=STRING, item_rank=INT, item=STRING, score=DOUBLE)
+FORECAST = _scores("revenue_forecast", restaurant_id=STRING, forecast_date=DATE, forecast_revenue=DOUBLE)
 
 
 def score_churn(orders: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
     """Store each customer's chance of 90 days without an order; return the test on the latest 90 days."""
-    tested = _score(orders, lake, as_of, CHURN_SCORES, "churn_probability", outlook.learn_churn)
+    tested = _score_and_test(orders, lake, as_of, CHURN_SCORES, "churn_probability", outlook.learn_churn)
     return tested.select("user_id", "recency_days", "churned", "churn_probability")
 
 
 def score_spend(orders: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
     """Store each customer's expected spend in the next 90 days; return the test on the latest 90 days."""
-    tested = _score(orders, lake, as_of, SPEND_SCORES, "predicted_spend", outlook.learn_spend)
+    tested = _score_and_test(orders, lake, as_of, SPEND_SCORES, "predicted_spend", outlook.learn_spend)
     return tested.select("user_id", "past_spend", "actual_spend", "predicted_spend")
 
 
-def _score(
+def score_uplift(orders: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
+    """Store and return the extra spend that a discount would bring from each customer."""
+    as_of = as_date(as_of)
+    return lake.store(UPLIFT_SCORES, as_of, uplift.discount_uplift(orders, as_of))
+
+
+def assign_clusters(rfm: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
+    """Store and return the learned group of each customer in one date of the RFM table."""
+    as_of = as_date(as_of)
+    return lake.store(CLUSTERS, as_of, clusters.rfm_clusters(rfm.where(F.col("as_of_date") == as_of)))
+
+
+def suggest_items(items: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
+    """Store and return five menu items that each customer has not tried yet."""
+    as_of = as_date(as_of)
+    tried = materialize(recommend.purchases(items, as_of, as_of).select("user_id", "item"))
+    return lake.store(SUGGESTIONS, as_of, recommend.suggestions(tried))
+
+
+def forecast_revenue(orders: DataFrame, calendar: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
+    """Store and return each restaurant's expected revenue on every day of the next four weeks."""
+    as_of = as_date(as_of)
+    daily = materialize(forecast.daily_revenue(orders, as_of - timedelta(forecast.HOLIDAY_MEMORY_DAYS), as_of))
+    return lake.store(FORECAST, as_of, forecast.forecast(daily, calendar, as_of))
+
+
+def _score_and_test(
     orders: DataFrame, lake: Lake, as_of: DateLike, dataset: Dataset, name: str, learn: Callable[[DataFrame], Column]
 ) -> DataFrame:
     """The stored scores come from the very model that is tested, which has seen nothing of the latest 90 days."""

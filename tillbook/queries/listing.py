@@ -1,10 +1,12 @@
 """All ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillbook.dates import as_date
 from tillbook.queries import (
     changes,
     curated,
@@ -24,3 +26,26 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def default_settings(name: str) -> dict[str, object]:
+    """The parameters of a query beyond its session and folder, with their defaults."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def read_settings(name: str, texts: Mapping[str, str]) -> dict[str, object]:
+    """Settings of a query that were given as text, each in the type of its default."""
+    defaults, readers = default_settings(name), {date: as_date, int: int, float: float}
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{name} has no setting {', '.join(unknown)}; it has: {', '.join(defaults) or 'none'}")
+    return {setting: readers.get(type(defaults[setting]), str)(text) for setting, text in texts.items()}
+
+
+def describe_queries() -> str:
+    """Every query with its settings and what it returns, as help text."""
+    entries = []
+    for name, query in QUERIES.items():
+        settings = " ".join(f"{setting}={default}" for setting, default in default_settings(name).items())
+        entries.append(f"{name}  {settings}\n    {query.__doc__}")
+    return "\n".join(entries)

@@ -31,6 +31,20 @@ class CuratedCatalog:
     def table(self, dataset: Dataset) -> DataFrame:
         return self.spark.table(self.name(dataset))
 
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run SQL in which the tables go by their plain names, and ``:name`` stands for a parameter."""
+        earlier = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.namespace)
+        try:
+            return self.spark.sql(statement, parameters)
+        finally:
+            self.spark.catalog.setCurrentDatabase(earlier)
+
+    def register(self) -> None:
+        """Make the tables and all their dates visible. Doing so again changes nothing."""
+        self.declare()
+        self.discover_partitions()
+
     def declare(self) -> None:
         """Create the namespace and the four tables, where they are absent."""
         home = _quoted(self.lake.path(f"catalog/{self.namespace}"))
