@@ -95,8 +95,9 @@ def messy_tables(seed, orders=900):
     days = [day for day in calendar(ago(400), date(2026, 4, 30), holidays) if day["date_key"] != ago(88)]
     for day in chance.sample(days, 20):
         day[chance.choice(["is_holiday", "holiday_name"])] = None
+    absurd_line = item(1, price="99999999.99", quantity=99)
     return {
-        "order_items": [row for order in ids[:-30] for row in lines(order)] + [item(1, price="99999999.99", quantity=99)],
+        "order_items": [row for order in ids[:-30] for row in lines(order)] + [absurd_line],
         "order_item_options": [row for order in ids[:-15] for row in options(order)],
         "order_items_delta": changes(changed_lines),
         "order_item_options_delta": changes(options),

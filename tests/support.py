@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -98,7 +99,7 @@ def keyed(rows: DataFrame, key, *columns):
     """A result as a dictionary from one column to another, or to a tuple of others."""
     collected = rows.collect()
     assert len({row[key] for row in collected}) == len(collected)
-    return {row[key]: row[columns[0]] if len(columns) == 1 else tuple(row[name] for name in columns) for row in collected}
+    return {row[key]: itemgetter(*columns)(row) for row in collected}
 
 
 def tuples(rows: DataFrame, *columns):

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import DAY, frame, item, keyed, orders_of, tuples
 from tillbook.operators import baskets, ranks
@@ -14,6 +15,7 @@ from tillbook.operators.customers import ltv_deciles
 from tillbook.operators.households import household_value
 from tillbook.operators.snapshots import customer_snapshot
 from tillbook.schemas import BIGINT, CUSTOMER_SNAPSHOT, DOUBLE, STRING, struct
+from tillbook.session import session_settings
 from tillbook.sources.literal import literal_table
 
 
@@ -41,6 +43,12 @@ def test_positions_and_quantiles_equal_those_of_a_sorted_list(spark):
     }
 
 
+def test_numbering_runs_on_from_one_range_to_the_next(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        places = keyed(ranks.numbered(spark.range(100), F.desc("id")), "id", "place")
+    assert places == {number: 100 - number for number in range(100)}
+
+
 @pytest.mark.parametrize("customers", [1, 3, 10, 27])
 def test_equal_customers_are_shared_out_among_the_deciles(spark, customers):
     rows = [{"user_id": f"u{n}", "ltv_to_date": 0.0, "as_of_date": DAY} for n in range(customers)]
@@ -53,7 +61,8 @@ def test_equal_customers_are_shared_out_among_the_deciles(spark, customers):
 
 def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     chain, star = list(range(600)), list(range(1000, 1300))
-    links = [*pairwise(chain), *((star[-1], leaf) for leaf in star), (2000, 2001), (2001, 2000), (3000, 3000), (1, None)]
+    odd_links = [(2000, 2001), (2001, 2000), (3000, 3000), (1, None)]
+    links = [*pairwise(chain), *((star[-1], leaf) for leaf in star), *odd_links]
     members = defaultdict(list)
     for row in connected_components(literal_table(spark, links, struct(node=BIGINT, other=BIGINT))).collect():
         members[row.component].append(row.node)

@@ -5,6 +5,8 @@ import pytest
 
 from tests.support import DAY, TABLES, ago, arrow_table, calendar, item, keyed, option, sent, write_source
 from tillbook.cli import main
+from tillbook.plans.scoring import SUGGESTIONS
+from tillbook.sources.lake import Lake
 from tillbook.streaming.hourly_sales import LiveHourlySales
 
 
@@ -22,23 +24,30 @@ def run(spark, capsys):
 def folder(tmp_path):
     return write_source(
         tmp_path / "source",
-        order_items=[item(1, at=ago(100)), item(2, user="v")],
+        order_items=[item(1, at=ago(100), item_name="Soup"), item(2, user="v", item_name="Tea")],
         order_item_options=[option(1, price="-1")],
         order_items_delta=sent(1, item(3)),
         date_dim=calendar(ago(3), DAY),
     )
 
 
-def test_a_day_from_source_to_reports_and_history(run, folder, tmp_path):
+def test_a_day_from_source_to_reports_and_history(spark, run, folder, tmp_path):
     dated = ("--root", tmp_path / "lake", "--date", DAY)
     assert "|kpi_summary|1|NULL|2|19.0|" in run("daily", *dated, "--folder", folder)
     assert "|2|19.0|9.5|" in run("report", "kpi_summary", *dated)
     assert "false" not in run("audit", *dated)
     assert "|2026-03-13|2|" in run("register", *dated[:2])
     assert "reason" in run("screen", *dated)
+    assert "|19.0|" in run("sql", "SELECT sum(ltv_to_date) FROM customer_daily_snapshot", *dated[:2])
     assert "avg(churn_probability)" in run("score", "churn", *dated)
+    for model, figure in {"uplift": "uplift", "clusters": "distance", "forecast": "forecast_revenue"}.items():
+        assert f"avg({figure})" in run("score", model, *dated)
+    run("score", "suggestions", *dated)
+    assert keyed(Lake(spark, dated[1]).read(SUGGESTIONS, DAY), "user_id", "item") == {"u": "tea", "v": "soup"}
     for table in ("snapshots", "rfm", "locations"):
         assert "|2026-03-12|1|" in run("backfill", table, *dated, "--since", ago(1))
+    assert "|NULL|New_or_Returning|1|" in run("track-segments", *dated[:3], ago(1))
+    assert "|New_or_Returning|Regular|1|" in run("track-segments", *dated)
 
 
 def test_a_later_day_from_changes(run, folder, tmp_path):
@@ -53,15 +62,18 @@ def test_a_stream_and_a_query(spark, run, folder, tmp_path):
     inbox.mkdir(parents=True)
     pq.write_table(arrow_table([item(1), item(2)], TABLES["order_items"]), inbox / "1.parquet")
     run("stream", "hourly-sales", "--root", tmp_path / "lake", "--inbox", inbox.parent)
-    assert keyed(LiveHourlySales(spark, tmp_path / "lake/streams/hourly-sales").read(), "restaurant_id", "orders") == {"r": 2}
+    hourly = LiveHourlySales(spark, tmp_path / "lake/streams/hourly-sales").read()
+    assert keyed(hourly, "restaurant_id", "orders") == {"r": 2}
 
     run("query", "top_locations", "--folder", folder, "--output", tmp_path / "out")
     assert pq.read_table(tmp_path / "out")["revenue_to_date"].to_pylist() == [19.0]
+    assert "|r|9.0|1|" in run("query", "top_locations", "--folder", folder, "--set", f"as_of={ago(1)}")
 
 
 def test_mistakes_end_with_a_message(run, tmp_path):
     dated = ("--root", tmp_path, "--date", DAY)
     assert "order_itemshasnotbeenwritten" in run("curate", *dated, status=1)
     assert "--folder" in run("extract", *dated, status=1)
+    assert "ithas:as_of" in run("query", "kpi_summary", "--folder", tmp_path, "--set", "colour=red", status=1)
     with pytest.raises(SystemExit):
         run("curate", "--root", tmp_path, "--date", "13/03/2026")

@@ -98,7 +98,8 @@ def test_a_rank_error_out_of_range_is_refused(spark):
 def test_exact_scores_do_not_depend_on_partitioning(spark, messy):
     results = []
     for partitions in ("1", "37"):
-        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}):
+        fixed_tasks = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with session_settings(spark, fixed_tasks):
             results.append(tuples(rfm.customer_rfm(customer_snapshot(orders_in(spark, messy), DAY))))
     assert results[0] == results[1]
 

@@ -67,6 +67,22 @@ def test_rolling_forward_resumes_after_the_last_finished_day(spark, messy, lake)
     assert_same(lake.read(CUSTOMER_SNAPSHOT, *each_day(ago(-1), ago(-3))), expected)
 
 
+def test_withdrawn_orders_leave_no_trace_in_the_last_order_date(spark, lake):
+    last_orders = {"ahead": ago(-2), "late": DAY, None: DAY, "twice": DAY}
+    items = [item(n, user=user, at=day) for n, (user, day) in enumerate(last_orders.items())]
+    cancellations = sent(1, *(item(row["order_id"], None) for row in items))
+    items += [item(10 + n, user=user, at=ago(200)) for n, user in enumerate(last_orders)] + [item(20, user="twice")]
+    orders = CurrentOrders(lake, DAY)
+    orders.start(frame(spark, items), frame(spark, [], schemas.ORDER_OPTIONS))
+    no_option_changes = frame(spark, [], schemas.ORDER_OPTION_CHANGES)
+    orders.catch_up(frame(spark, cancellations, schemas.ORDER_ITEM_CHANGES), no_option_changes, ago(-2))
+
+    roll_snapshots_forward(orders, lake)
+
+    expected = dict.fromkeys(last_orders, ago(200)) | {"twice": DAY}
+    assert keyed(lake.read(CUSTOMER_SNAPSHOT, ago(-2)), "user_id", "last_order_date") == expected
+
+
 def test_segment_history_closes_and_opens_intervals_once_and_allows_no_gap(spark, lake):
     segments = {"steady": "AAA", None: "ABA", "newcomer": "  B"}
     rows = [

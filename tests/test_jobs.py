@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import DAY, ago, assert_same, file_states, item, keyed, option, orders_of, tuples, write_source
 from tillbook.dates import as_date
 from tillbook.operators import reports
+from tillbook.operators.orders import order_fact
 from tillbook.plans import history
 from tillbook.plans.audit import AuditError, audit_curated, require_passed
 from tillbook.plans.curate import curate
@@ -91,6 +92,19 @@ def test_restating_a_date_replaces_all_of_it_and_nothing_else(source, source_of,
     assert [file_states(lake, dataset.partition(ago(1))) for dataset in (*CURATED, CURATE_LOG)] == others
 
 
+def test_a_failed_rewrite_leaves_the_old_rows_readable(spark, source, lake):
+    orders = order_fact(source.items, source.options, DAY)
+    lake.write(ORDER_FACT, DAY, orders)
+    stored, first_finished = file_states(lake, ORDER_FACT.partition(DAY)), lake.finished_at(ORDER_FACT, DAY)
+
+    with pytest.raises(Exception, match="lost midway"):
+        lake.write(ORDER_FACT, DAY, orders.withColumn("user_id", F.raise_error("lost midway")))
+    assert file_states(lake, ORDER_FACT.partition(DAY)) == stored
+
+    assert lake.store(ORDER_FACT, DAY, orders.where("order_id = 1")).count() == 1
+    assert lake.written_since(ORDER_FACT, DAY, first_finished)
+
+
 @pytest.mark.parametrize("tables_written", [1, 6])
 def test_a_stopped_daily_run_leaves_no_log_and_resumes_without_redoing_tables(source, lake, tables_written):
     with stopped_after(lake, tables_written) as failing:
@@ -153,6 +167,9 @@ def test_catalog_tables_are_external_and_see_new_dates_once_discovered(spark, so
         assert visible() == [(DAY, 2), (ago(1), 2)]
         curate(lake, DAY)
 
+    one_date = catalog.sql("SELECT count(*) FROM location_daily_perf WHERE as_of_date = :day", day=ago(1))
+    assert (one_date.first()[0], spark.catalog.currentDatabase()) == (1, "default")
+
     with pytest.raises(ValueError, match="already declared"):
         CuratedCatalog(Lake(spark, tmp_path / "another"), "curated_for_tests").declare()
     stored = file_states(lake, "curated")

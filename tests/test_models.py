@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import CALENDAR, DAY, ago, assert_same, calendar, frame, keyed, sql_result, tuples
 from tillbook import schemas
@@ -84,7 +83,9 @@ def test_spend_is_closer_than_the_median_and_than_past_spend(orders, lake, mediu
     assert_same(lake.read(scoring.SPEND_SCORES, DAY).dropna().select("user_id"), current)
 
 
-@pytest.mark.parametrize("job, score", [(scoring.score_churn, "churn_probability"), (scoring.score_spend, "predicted_spend")])
+@pytest.mark.parametrize(
+    "job, score", [(scoring.score_churn, "churn_probability"), (scoring.score_spend, "predicted_spend")]
+)
 def test_later_orders_change_no_customer_score(orders, lake, job, score):
     with_later, without = (job(rows, lake, DAY) for rows in (orders, dated_through(orders, ago(90))))
     assert keyed(with_later, "user_id", score) == keyed(without, "user_id", score)

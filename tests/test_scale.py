@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, ago, assert_same, sql_result
+from tests.support import DAY, ago, assert_same, item, sql_result, write_source
 from tillbook.operators import reports, skew
 from tillbook.operators.orders import order_fact
 from tillbook.operators.snapshots import customer_snapshot
@@ -43,10 +43,13 @@ def count_nodes(plan, name):
         "frequent_item_sets",
         "linked_account_ltv",
         "location_cross_visits",
+        "offer_performance",
         "order_attribute_conflicts",
         "order_value_outliers",
+        "price_entry_errors",
         "quarantine_raw_rows",
         "raw_extract_merge",
+        "segment_menu_mix",
     ],
 )
 def test_results_stay_the_same_when_keys_count_as_hot_and_nothing_is_broadcast(spark, messy, monkeypatch, name):
@@ -57,9 +60,18 @@ def test_results_stay_the_same_when_keys_count_as_hot_and_nothing_is_broadcast(s
         assert_same(QUERIES[name](spark, messy), sql_result(messy, statements()[name]))
 
 
+def test_running_totals_carry_over_when_one_day_of_one_customer_spans_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "fair_share", lambda *_: 3)
+    folder = write_source(tmp_path, order_items=[item(n << 40, at=ago(n % 2), price=n) for n in range(200)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        history = QUERIES["customer_ltv_history"](spark, folder)
+        assert_same(history, sql_result(folder, statements()["customer_ltv_history"]))
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
-    rows = spark.range(0, 300_000, 1, 64).select(F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(0, 300_000, 1, 64).select(key.alias("key"))
     lookup = rows.distinct().withColumn("found", F.lit(True))
     fixed_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, NO_BROADCASTS | fixed_tasks):

@@ -40,6 +40,19 @@ def test_each_version_counts_once_and_stays_readable(spark, tmp_path, fold_after
     assert len(list(tmp_path.glob("layer=base/version=*"))) == (3 if fold_after == 2 else 1)
 
 
+@pytest.mark.parametrize("fold_after", [2, 24])
+def test_a_backlog_is_merged_in_turn_and_the_ledger_adds_up_to_each_version(spark, tmp_path, fold_after):
+    table = KeyedTable(spark, tmp_path, COUNTER, ["name"], fold_after)
+    table.create(0, counters(spark, a=100, z=100))
+    backlog = counters(spark, a=1, null=1).union(counters(spark, a=2, null=3))
+    for through in (1, 3):
+        table.merge_backlog(backlog, {n: F.col("total") == n for n in range(1, through + 1)}, add_up)
+
+    for version, expected in {1: {"a": 101, "z": 100, None: 1}, 3: {"a": 103, "z": 100, None: 4}}.items():
+        signed = table.ledger(version).withColumn("total", F.col("sign") * F.col("total"))
+        assert keyed(table.read(version), "name", "total") == keyed(add_up(signed), "name", "total") == expected
+
+
 def test_an_uncommitted_version_is_invisible_and_is_written_again(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, COUNTER, ["name"])
     table.create(0, counters(spark, a=1))

@@ -8,7 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import DAY, TABLES, ago, arrow_table, assert_same, item, option, sent, sql_result, tuples, write_source
+from tests.support import (
+    DAY,
+    TABLES,
+    ago,
+    arrow_table,
+    assert_same,
+    item,
+    option,
+    sent,
+    sql_result,
+    tuples,
+    write_source,
+)
 from tillbook.sources.folder import ITEMS, OPTIONS, FolderSource
 from tillbook.sources.streams import file_stream
 from tillbook.streaming.customer_ltv import CUSTOMER_VALUE, LiveCustomerValue

@@ -39,7 +39,7 @@ REPORTS = {
 MODELS = {
     "churn": (scoring.score_churn, ORDER_FACT),
     "spend": (scoring.score_spend, ORDER_FACT),
-    "uplift": (scoring.score_uplift, ORDER_FACT),
+    "uplift": (scoring.score_uplift, raw(ITEMS), raw(OPTIONS)),
     "clusters": (scoring.assign_clusters, CUSTOMER_RFM),
     "suggestions": (scoring.suggest_items, raw(ITEMS)),
     "forecast": (scoring.forecast_revenue, ORDER_FACT, raw(CALENDAR)),

@@ -36,7 +36,8 @@ def discount_uplift(orders: DataFrame, as_of: date) -> DataFrame:
     """
     visits = materialize(_visits(orders, as_of))
     examples = visits.where(F.col("day") <= -FOLLOW_UP_DAYS)
-    cost, outcome_spread = examples.agg(F.avg(F.when(F.col("treated") == 1, F.col("discount"))), F.var_pop("outcome")).first()
+    mean_discount = F.avg(F.when(F.col("treated") == 1, F.col("discount")))
+    cost, outcome_spread = examples.agg(mean_discount, F.var_pop("outcome")).first()
     propensity = fit_classifier(examples, COVARIATES, "treated") if outcome_spread else None
 
     untreated, effect = LinearModel(1.0, {}), LinearModel(0.0, {})

@@ -21,17 +21,11 @@ def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataF
 
     Rows are first counted per value, which absorbs ties and hot groups before the shuffle. The running count
     is then built in two levels, over a group's bands and within each band, so a task sees either one row per
-    band or the values of a single band.
+    band or the values of a single band. Reads its input twice.
     """
-    counts = (
-        rows.groupBy(*groups, value)
-        .agg(F.count("*").alias("ties"))
-        .where(F.col(value).isNotNull())
-        .withColumn("band", F.floor(F.col(value) / BAND_WIDTH))
-    )
-    bands = counts.groupBy(*groups, "band").agg(
-        F.sum("ties").alias("size"), money.total(F.col(value) * F.col("ties")).alias("amount")
-    )
+    banded = rows.where(F.col(value).isNotNull()).withColumn("band", F.floor(F.col(value) / BAND_WIDTH))
+    counts = banded.groupBy(*groups, "band", value).agg(F.count("*").alias("ties"))
+    bands = banded.groupBy(*groups, "band").agg(F.count("*").alias("size"), money.total(value).alias("amount"))
     by_band = Window.partitionBy(*groups).orderBy("band")
     all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Each band gets an opening row without a value, which sorts first and stands for all lower bands.

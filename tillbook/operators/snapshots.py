@@ -15,6 +15,8 @@ from tillbook.dates import DateLike, distinct_dates, each_day
 from tillbook.functions import money
 from tillbook.functions.columns import flag
 from tillbook.operators.orders import dated_through
+from tillbook.operators.skew import join_null_safe
+from tillbook.sources.scratch import materialize
 
 # Lengths of the rolling windows in days. A window reaches that far back, with both of its ends included.
 ROLLING_DAYS = (30, 60, 90)
@@ -66,33 +68,30 @@ def customer_snapshots(
 
 
 def advance_snapshot(
-    previous: DataFrame,
-    movements: DataFrame,
-    orders: DataFrame,
-    day: date,
-    windows: Sequence[int] = ROLLING_DAYS,
+    previous: DataFrame, movements: DataFrame, ledger: DataFrame, day: date, windows: Sequence[int] = ROLLING_DAYS
 ) -> DataFrame:
     """The snapshot of ``day`` from that of the day before.
 
     ``movements`` holds the orders that changed in between, the old version with ``sign`` -1 and the new one
-    with +1; ``orders`` is the order table after the change. It is asked only for the few dates that enter or
-    leave a window overnight, and for the last order of those customers who lost one.
+    with +1; ``ledger`` holds all orders after the change in the same form. It is asked only for the few dates
+    that enter or leave a window overnight, and for those customers who lost an order of their last order day.
     """
     eve = day - timedelta(1)
     sign = F.col("sign")
     moved = dated_through(movements, eve)
     corrections = moved.select(*_shares(sign, lambda days: sign * _in_window(eve, days), windows))
 
-    crossing = orders.where(F.col("order_date").isin(day, *(eve - timedelta(days) for days in windows)))
+    # Signs are netted first, or an order placed ahead and since withdrawn would still set the last order date.
+    crossing = (
+        ledger.where(F.col("order_date").isin(day, *(eve - timedelta(days) for days in windows)))
+        .groupBy("user_id", "order_date", "order_loyalty_flag", "net_order_revenue")
+        .agg(F.sum(sign).alias("sign"))
+    )
     is_new = flag(F.col("order_date") == day)
     ageing = crossing.select(
-        *_shares(is_new, lambda days: _in_window(day, days) - _in_window(eve, days), windows)
+        *_shares(sign * is_new, lambda days: sign * (_in_window(day, days) - _in_window(eve, days)), windows)
     )
-
-    emptier_days = moved.groupBy("user_id", "order_date").agg(F.sum(sign).alias("net")).where("net < 0")
-    latest = dated_through(orders, day).groupBy("user_id").agg(F.max("order_date").alias("confirmed_last"))
-    lost_an_order = emptier_days.select(F.col("user_id").alias("loser"))
-    confirmed = latest.join(lost_an_order, F.col("user_id").eqNullSafe(F.col("loser")), "semi")
+    confirmed = _confirmed_last_orders(previous, moved, dated_through(ledger, day))
 
     totals = (
         previous.select(corrections.columns)
@@ -107,12 +106,26 @@ def advance_snapshot(
     return _finish(totals, F.lit(day), windows)
 
 
+def _confirmed_last_orders(previous: DataFrame, movements: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The last order date, looked up afresh, of the customers whose last order day has lost an order."""
+    customer_day, balance = ["user_id", "order_date"], F.sum("sign").alias("orders")
+    last_days = previous.select("user_id", F.col("last_order_date").alias("order_date"))
+    emptier_days = movements.groupBy(customer_day).agg(balance).where("orders < 0")
+    # Stored, their number is known: if they are few, Spark picks out their orders before it aggregates.
+    in_doubt = materialize(join_null_safe(last_days, emptier_days, customer_day, "semi").select("user_id"))
+    return (
+        join_null_safe(ledger.groupBy(customer_day).agg(balance), in_doubt, ["user_id"], "semi")
+        .groupBy("user_id")
+        .agg(F.max(F.when(F.col("orders") > 0, F.col("order_date"))).alias("confirmed_last"))
+    )
+
+
 def _in_window(as_of: date, days: int) -> Column:
     return flag(F.col("order_date").between(as_of - timedelta(days), as_of))
 
 
 def _shares(lifetime: Column, rolling: Callable[[int], Column], windows: Sequence[int]) -> list[Column]:
-    """What an order adds to each figure, given its weight (-1, 0 or 1) for the lifetime and for each window."""
+    """What an order adds to each figure, given how often it counts for the lifetime and for each window."""
     revenue = F.col("net_order_revenue")
     is_customer = flag(F.col("user_id").isNotNull())
     shares = [

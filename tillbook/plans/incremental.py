@@ -46,15 +46,11 @@ class CurrentOrders:
         # The first day also takes any changes that are dated no later than the full copy.
         after = None if last == self.copied_on else last
         pending = (changes.arrived(rows, through, after) for rows in (item_changes, option_changes))
-        versions = materialize(
-            changes.order_versions(changes.order_parts(*pending, versioned=True)).withColumn(
-                "extract_date", F.coalesce("lines_version", "options_version")
-            )
-        )
-        for day in each_day(last + timedelta(1), through):
-            of_the_day = changes.arrived(versions, day, after)
-            self.table.merge(day.toordinal(), of_the_day, changes.merge_versions, keep_replaced=True)
-            after = day
+        days = each_day(last + timedelta(1), through)
+        versions = changes.order_versions(changes.order_parts(*pending, versioned=True))
+        backlog = materialize(versions.withColumn("due_on", F.greatest(*changes.VERSIONS, F.lit(days[0]))))
+        portions = {day.toordinal(): F.col("due_on") == day for day in days}
+        self.table.merge_backlog(backlog, portions, changes.merge_versions)
 
     def read(self, day: DateLike | None = None) -> DataFrame:
         """The orders after a day (by default the last applied), with the day that each was last sent."""
@@ -66,6 +62,10 @@ class CurrentOrders:
         """The orders that a day withdrew (``sign`` -1) and put in their place (+1)."""
         return changes.standing_orders(self.table.movements(day.toordinal()))
 
+    def ledger(self, day: date) -> DataFrame:
+        """Orders with a ``sign``, which weighted by it add up to the table after a day."""
+        return changes.standing_orders(self.table.ledger(day.toordinal()))
+
 
 def roll_snapshots_forward(orders: CurrentOrders, lake: Lake) -> None:
     """Write the customer snapshot of every day that the order table has reached, each from the day before.
@@ -82,4 +82,4 @@ def roll_snapshots_forward(orders: CurrentOrders, lake: Lake) -> None:
         lake.write(CUSTOMER_SNAPSHOT, finished, customer_snapshot(orders.read(finished), finished))
     for day in each_day(finished + timedelta(1), days[-1]):
         previous = lake.read(CUSTOMER_SNAPSHOT, day - timedelta(1))
-        lake.write(CUSTOMER_SNAPSHOT, day, advance_snapshot(previous, orders.movements(day), orders.read(day), day))
+        lake.write(CUSTOMER_SNAPSHOT, day, advance_snapshot(previous, orders.movements(day), orders.ledger(day), day))

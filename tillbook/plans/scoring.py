@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 
 from tillbook.dates import DateLike, as_date
 from tillbook.models import clusters, forecast, outlook, recommend, uplift
+from tillbook.operators.orders import order_revenue
 from tillbook.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, struct
 from tillbook.sources.lake import Dataset, Lake
 from tillbook.sources.scratch import materialize
@@ -40,10 +41,13 @@ def score_spend(orders: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
     return tested.select("user_id", "past_spend", "actual_spend", "predicted_spend")
 
 
-def score_uplift(orders: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
-    """Store and return the extra spend that a discount would bring from each customer."""
+def score_uplift(items: DataFrame, options: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
+    """Store and return the extra spend that a discount would bring from each customer.
+
+    It starts from raw rows, since the fact table does not say how much a discount took off.
+    """
     as_of = as_date(as_of)
-    return lake.store(UPLIFT_SCORES, as_of, uplift.discount_uplift(orders, as_of))
+    return lake.store(UPLIFT_SCORES, as_of, uplift.discount_uplift(order_revenue(items, options), as_of))
 
 
 def assign_clusters(rfm: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:

@@ -6,9 +6,9 @@ each key from its newest version. From time to time the versions are folded into
 cheap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +16,14 @@ from tillbook import schemas
 from tillbook.operators.skew import join_null_safe
 from tillbook.sources import files
 from tillbook.sources.literal import literal_table
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import cached, materialize
 
 BASE, CHANGES = "base", "changes"
 # Up to this many arriving keys are broadcast, which spares shuffling the stored rows to look them up.
 MAX_BROADCAST_KEYS = 1_000_000
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A version replaces all rows of the keys that it holds. A key may have several rows, but only a few.
@@ -51,9 +53,9 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
         layers = self._layers(version)
-        rows = self._load(layers[:1]).where("sign = 1")
+        rows = self._written(layers[:1])
         if len(layers) > 1:
-            changed = self._load(layers[1:]).where("sign = 1")
+            changed = self._written(layers[1:])
             unchanged = join_null_safe(rows, changed.select(self.key), self.key, "anti")
             rows = unchanged.unionByName(self._newest(changed) if len(layers) > 2 else changed)
         return rows.select(self.schema.names)
@@ -62,6 +64,13 @@ class KeyedTable:
         """The rows that a version wrote, with ``sign`` +1, and those that it recorded as replaced, with -1."""
         return self._load([(CHANGES, version)]).select(*self.schema.names, "sign")
 
+    def ledger(self, version: int) -> DataFrame:
+        """The base and all :meth:`movements` since, which weighted by their signs add up to that version.
+
+        Unlike :meth:`read` this takes no join, but every version must have recorded the rows that it replaced.
+        """
+        return self._load(self._layers(version)).select(*self.schema.names, "sign")
+
     def create(self, version: int, rows: DataFrame) -> None:
         """Store the first content, unless the table has one."""
         if self.version() is None:
@@ -72,26 +81,37 @@ class KeyedTable:
         self._store(CHANGES, version, rows.withColumn("sign", F.lit(1)))
         self._fold_if_due(version)
 
-    def merge(
-        self,
-        version: int,
-        arrivals: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        keep_replaced: bool = False,
-    ) -> None:
+    def merge(self, version: int, arrivals: DataFrame, combine: Combine, keep_replaced: bool = False) -> None:
         """Upsert what ``combine`` makes of the arrivals and the stored rows of their keys, once per version.
 
         With ``keep_replaced``, the version also records those stored rows, for :meth:`movements`.
         """
-        if self.has(version):
-            return
-        with cached(schemas.conform(arrivals, self.schema, self.folder)) as arrivals:
-            inputs = self._newest(self._look_up(arrivals).unionByName(arrivals, allowMissingColumns=True))
-            rows = combine(inputs).withColumn("sign", F.lit(1))
-            if keep_replaced:
-                replaced = inputs.where("version IS NOT NULL").withColumn("sign", F.lit(-1))
-                rows = rows.unionByName(replaced, allowMissingColumns=True)
-            self._store(CHANGES, version, rows)
+        if not self.has(version):
+            with cached(schemas.conform(arrivals, self.schema, self.folder)) as arrivals:
+                self._store_combined(version, self._look_up(arrivals), arrivals, combine, keep_replaced)
+
+    def merge_backlog(self, backlog: DataFrame, portions: Mapping[int, Column], combine: Combine) -> None:
+        """:meth:`merge` several versions in turn, each from the rows of a stored backlog that meet its condition.
+
+        The table is searched once for all of them, and each records the rows that it replaced.
+        """
+        stored = materialize(self._look_up(backlog))
+        for version in sorted(portions):
+            if not self.has(version):
+                arrivals = schemas.conform(backlog.where(portions[version]), self.schema, self.folder)
+                earlier = join_null_safe(stored, arrivals.select(self.key), self.key, "semi")
+                self._store_combined(version, earlier, arrivals, combine, keep_replaced=True)
+                stored = stored.unionByName(self._written([(CHANGES, version)]))
+
+    def _store_combined(
+        self, version: int, earlier: DataFrame, arrivals: DataFrame, combine: Combine, keep_replaced: bool
+    ) -> None:
+        inputs = self._newest(earlier.unionByName(arrivals, allowMissingColumns=True))
+        rows = combine(inputs).withColumn("sign", F.lit(1))
+        if keep_replaced:
+            replaced = inputs.where("version IS NOT NULL").withColumn("sign", F.lit(-1))
+            rows = rows.unionByName(replaced, allowMissingColumns=True)
+        self._store(CHANGES, version, rows)
         self._fold_if_due(version)
 
     def _look_up(self, arrivals: DataFrame) -> DataFrame:
@@ -102,8 +122,9 @@ class KeyedTable:
         """
         lead, keys = F.col(self.key[0]), arrivals.select(self.key)
         count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        stored = self._load(self._layers()).where("sign = 1").where(lead.between(lowest, highest) | lead.isNull())
-        return join_null_safe(stored, F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, self.key, "semi")
+        stored = self._written(self._layers()).where(lead.between(lowest, highest) | lead.isNull())
+        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+        return join_null_safe(stored, wanted, self.key, "semi")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Each key's rows of its newest version, and any rows that have no version yet."""
@@ -128,6 +149,9 @@ class KeyedTable:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/layer={kind}/version={version}"
 
+    def _written(self, layers: list[tuple[str, int]]) -> DataFrame:
+        return self._load(layers).where("sign = 1")
+
     def _load(self, layers: list[tuple[str, int]]) -> DataFrame:
         schema = schemas.struct(self.schema, sign=schemas.INT, layer=schemas.STRING, version=schemas.BIGINT)
         if not layers:
