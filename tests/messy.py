@@ -18,6 +18,8 @@ OPTION_PRICES = [None, "0", "0.35", "1", "-1", "-2.50", "-5", "-10", "-40"]
 QUANTITIES = [None, 0, -1, 1, 1, 1, 1, 2, 3]
 AGES = [-3000, -3, -2, -1, 0, 1, 7, 27, 28, 29, 30, 31, 58, 59, 60, 61, 62, 88, 89, 90, 91, 180, 181, 9000]
 UNREADABLE = [None, "", "n/a", "now", "0000-00-00 00:00:00", "2025-02-30T10:00:00Z", "03/29/2025 11:24", "11:24:50"]
+# What databases put in place of a missing time, and a day that the Gregorian reform skipped.
+PLACEHOLDER_TIMES = ["0001-01-01", "1582-10-10", "1753-01-01 00:00:00", "9999-12-31T23:59:59.9999999Z"]
 SPELLINGS = [
     "{}",
     "{}T00:00:00Z",
@@ -95,11 +97,12 @@ def messy_tables(seed, orders=900):
     days = [day for day in calendar(ago(400), date(2026, 4, 30), holidays) if day["date_key"] != ago(88)]
     for day in chance.sample(days, 20):
         day[chance.choice(["is_holiday", "holiday_name"])] = None
-    absurd_line = item(1, price="99999999.99", quantity=99)
+    absurd = [item(1, price="99999999.99", quantity=99), item(2**63 - 1, quantity=2**31 - 1), item(-(2**63))]
+    misdated = [item(2 + number, user="u1", at=time) for number, time in enumerate(PLACEHOLDER_TIMES)]
     return {
-        "order_items": [row for order in ids[:-30] for row in lines(order)] + [absurd_line],
+        "order_items": [row for order in ids[:-30] for row in lines(order)] + absurd + misdated,
         "order_item_options": [row for order in ids[:-15] for row in options(order)],
-        "order_items_delta": changes(changed_lines),
+        "order_items_delta": changes(changed_lines) + sent(2, *misdated, misdated[0]) + sent(0, item(9)),
         "order_item_options_delta": changes(options),
         "date_dim": days,
     }

@@ -17,8 +17,8 @@ from tillbook.sources.scratch import materialize
 
 def test_merging_day_by_day_equals_merging_at_once(spark, messy):
     source = FolderSource(spark, messy)
-    changes, rows, previous = source.changes(ITEMS), source.items, DAY
-    for day in each_day(ago(-1), ago(-3)):
+    changes, rows, previous = source.changes(ITEMS), source.items, None
+    for day in each_day(DAY, ago(-3)):
         rows, previous = materialize(apply_changes(rows, arrived(changes, day, after=previous), DAY)), day
     assert_same(rows, apply_changes(source.items, arrived(changes, ago(-3)), DAY))
 

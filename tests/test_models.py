@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import CALENDAR, DAY, ago, assert_same, calendar, frame, keyed, sql_result, tuples
+from tests.support import CALENDAR, DAY, ago, assert_same, calendar, frame, item, keyed, sql_result, tuples
 from tillbook import schemas
 from tillbook.models import clusters, forecast, recommend, uplift
 from tillbook.operators.orders import dated_through, order_lines
@@ -91,6 +91,26 @@ def test_later_orders_change_no_customer_score(orders, lake, job, score):
     assert keyed(with_later, "user_id", score) == keyed(without, "user_id", score)
 
 
+def test_the_same_absence_means_churn_for_a_weekly_customer_but_not_for_a_rare_one(spark, lake):
+    chance, rows = random.Random(4), [order(100, -500, "refunded"), order(120, 9e7, "mistyped"), order(95, 10, None)]
+    for number in range(150):
+        left = chance.randrange(120, 330)
+        rows += [order(age, 10, f"weekly{number}") for age in range(number % 7, 500, 7)]
+        rows += [order(age, 10, f"rare{number}") for age in range(number % 70, 500, 70)]
+        rows += [order(age, 10, f"gone{number}") for age in range(left, 500, 7)]
+    habits = frame(spark, rows, ORDERS)
+
+    churn, spend = (job(habits, lake, DAY).toPandas() for job in (scoring.score_churn, scoring.score_spend))
+
+    absent = churn[churn.recency_days.between(31, 69)]
+    assert len(churn) == len(spend) == 452
+    assert area_under_curve(absent.churn_probability, absent.churned) > 0.9
+    error = mean_error(spend.predicted_spend, spend.actual_spend)
+    assert error < mean_error(spend.past_spend, spend.actual_spend)
+    assert error < 0.5 * mean_error(spend.actual_spend.median(), spend.actual_spend)
+    assert (spend.predicted_spend >= 0).all()
+
+
 def test_without_history_to_learn_from_longer_absence_means_more_churn(spark, lake):
     young = frame(spark, [order(95, 10, "recent"), order(170, 10, "absent")], ORDERS)
     chance = keyed(scoring.score_churn(young, lake, DAY), "user_id", "churn_probability")
@@ -163,6 +183,21 @@ def test_suggestions_are_untried_beat_popularity_and_ignore_later_purchases(spar
     assert_same(recommend.backtest(earlier, ago(90), DAY).drop("hit"), tested.drop("hit"))
 
 
+def test_suggestions_follow_a_planted_taste_rather_than_popularity(spark):
+    chance, items = random.Random(6), [item(None, item_name="tea"), item(-1, user=None, item_name="tea"), item(-2)]
+    for number in range(400):
+        taste = "sweet" if number % 3 else "hot"
+        for line, dish in enumerate(chance.sample(range(20), 12)):
+            bought = {"user": f"{taste} {number}", "at": ago(100 if line else 10), "item_name": f" {taste} {dish}"}
+            items += [item(100 * number + line, **bought)] * chance.choice([1, 2])
+
+    tested = recommend.backtest(frame(spark, items), ago(90), DAY).toPandas()
+
+    assert len(tested) == 5 * 400
+    assert (tested["item"].str.split().str[0] == tested.user_id.str.split().str[0]).all()
+    assert tested.hit.sum() > 400 / 2
+
+
 @pytest.mark.parametrize("max_modelled", [2, 100])
 def test_lists_are_full_also_when_the_menu_outgrows_the_model(spark, max_modelled):
     tried = {"all": "abcdef", "most": "abcd", "gaps": "abce", "one": "a"}

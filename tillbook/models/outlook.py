@@ -34,6 +34,9 @@ FEATURES = (
 PRIOR_DAYS = 30
 # While learning, no customer's spend counts for more than this multiple of their usual one.
 MAX_SPEND_MULTIPLE = 10
+# Each order that a customer has placed lets their order value exceed the typical one by this multiple, so that
+# one mistyped price does not imply a fortune to come.
+VALUE_MULTIPLE_PER_ORDER = 3
 
 
 def customer_outlooks(orders: DataFrame, dates: Iterable[date]) -> DataFrame:
@@ -105,7 +108,9 @@ def learn_spend(examples: DataFrame) -> Column:
     The product is scaled so that it adds up to what the examples went on to spend. Being proportional to a
     customer's own pace, it stays right for an account that is a thousand times busier than any other.
     """
-    usual_spend = F.exp("log_pace") * F.expm1("log_order_value")
+    typical_value = F.lit(examples.agg(F.expm1(F.avg("log_order_value"))).first()[0])
+    order_value = F.least(F.expm1("log_order_value"), typical_value * F.col("orders") * VALUE_MULTIPLE_PER_ORDER)
+    usual_spend = F.exp("log_pace") * order_value
     expected = (1 - learn_churn(examples)) * usual_spend
     observed = F.least(F.greatest("actual_spend", F.lit(0.0)), usual_spend * MAX_SPEND_MULTIPLE)
     scale = examples.agg(F.try_divide(F.sum(observed), F.sum(expected))).first()[0]

@@ -47,8 +47,8 @@ class CurrentOrders:
         after = None if last == self.copied_on else last
         pending = (changes.arrived(rows, through, after) for rows in (item_changes, option_changes))
         days = each_day(last + timedelta(1), through)
-        versions = changes.order_versions(changes.order_parts(*pending, versioned=True))
-        backlog = materialize(versions.withColumn("due_on", F.greatest(*changes.VERSIONS, F.lit(days[0]))))
+        due_on = F.greatest(*changes.VERSIONS, F.lit(days[0]))
+        backlog = materialize(changes.sent_versions(*pending).withColumn("due_on", due_on))
         portions = {day.toordinal(): F.col("due_on") == day for day in days}
         self.table.merge_backlog(backlog, portions, changes.merge_versions)
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.dates import each_day
-from tillbook.operators import reports
-from tillbook.operators.orders import order_fact
+from tillbook.operators import changes, reports
 from tillbook.operators.rfm import EXACT
 from tillbook.plans.audit import audit_curated, control_totals
 from tillbook.plans.curate import curate
@@ -18,8 +17,9 @@ from tillbook.plans.extract import ChangedSource, extract
 from tillbook.queries.inputs import AS_OF, CHANGES_THROUGH, open_lake
 from tillbook.session import run_together
 from tillbook.sources.catalog import CuratedCatalog
-from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES, FolderSource
+from tillbook.sources.folder import ORDER_TABLES, FolderSource
 from tillbook.sources.lake import CURATED, LOCATION_PERFORMANCE, ORDER_FACT
+from tillbook.sources.scratch import materialize
 
 
 def extract_raw_tables(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
@@ -93,12 +93,17 @@ def validate_partition_counts(
 ) -> DataFrame:
     """Store the fact table of three days, write the second again, and return the rows per as-of date."""
     lake, export = open_lake(spark, root), FolderSource(spark, folder)
+    days = each_day(first_day, first_day + timedelta(2))
+    sent = [changes.arrived(export.changes(table), days[-1]) for table in ORDER_TABLES]
+    full_copy, versions = run_together(
+        spark,
+        lambda: materialize(changes.initial_states(export.items, export.options)),
+        lambda: materialize(changes.sent_versions(*sent)),
+    )
 
     def store_facts(day: date) -> None:
-        source = ChangedSource(export, first_day, day)
-        lake.write(ORDER_FACT, day, order_fact(source.read(ITEMS), source.read(OPTIONS), day))
+        lake.write(ORDER_FACT, day, changes.orders_after(full_copy, versions, day))
 
-    days = each_day(first_day, first_day + timedelta(2))
     run_together(spark, *(partial(store_facts, day) for day in days))
     store_facts(days[1])
     return reports.partition_counts(lake.read(ORDER_FACT))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillbook import schemas
 from tillbook.operators.skew import join_null_safe
@@ -117,12 +117,16 @@ class KeyedTable:
     def _look_up(self, arrivals: DataFrame) -> DataFrame:
         """The stored rows of the arrivals' keys, in all versions.
 
-        Only the arrivals' range of the first key column is read. Where that column grows with time, as order
-        ids and dates do, Parquet's statistics let the scan skip the older part of the table.
+        If the key starts with a whole number, only the arrivals' range of it is read. Where that number grows
+        with time, as order ids do, Parquet's statistics let the scan skip the older part of the table.
         """
-        lead, keys = F.col(self.key[0]), arrivals.select(self.key)
-        count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        stored = self._written(self._layers()).where(lead.between(lowest, highest) | lead.isNull())
+        keys, stored = arrivals.select(self.key), self._written(self._layers())
+        if isinstance(self.schema[self.key[0]].dataType, IntegralType):
+            lead = F.col(self.key[0])
+            count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+            stored = stored.where(lead.between(lowest, highest) | lead.isNull())
+        else:
+            count = keys.count()
         wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
         return join_null_safe(stored, wanted, self.key, "semi")
 
