@@ -53,6 +53,8 @@ def test_a_day_from_source_to_reports_and_history(spark, run, folder, tmp_path):
 def test_a_later_day_from_changes(run, folder, tmp_path):
     dated, changed = ("--root", tmp_path / "lake", "--date", ago(-1)), ("--folder", folder, "--copied-on", DAY)
     assert "|dbo.order_items|3|" in run("extract", *dated, *changed)
+    assert "|order_items|3|3|true|" in run("verify", *dated, *changed)
+    assert "source:order_items\n" in run("verify", *dated, "--folder", folder, status=1)
     assert "|2026-03-14|2026-03-13|" in run("curate", *dated, "--as-of", DAY)
     assert "|2026-03-14|1|" in run("catch-up", *dated, *changed)
 

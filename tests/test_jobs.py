@@ -5,9 +5,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, ago, assert_same, file_states, item, keyed, option, orders_of, tuples, write_source
+from tests.support import (
+    DAY,
+    ago,
+    assert_same,
+    file_states,
+    frame,
+    item,
+    keyed,
+    option,
+    orders_of,
+    tuples,
+    write_source,
+)
 from tillbook.dates import as_date
 from tillbook.operators import reports
+from tillbook.operators.audit import copy_check
 from tillbook.operators.orders import order_fact
 from tillbook.plans import history
 from tillbook.plans.audit import AuditError, audit_curated, require_passed
@@ -68,6 +81,20 @@ def test_extract_keeps_every_row_and_adds_lineage(spark, messy, lake):
         assert lineage == {("2026-03-13", True): log[f"dbo.{table}"]}
 
 
+@pytest.mark.parametrize(
+    "copied, identical",
+    [
+        ([item(2, user=None), item(1), item(1)], True),
+        ([item(1), item(2, user=None), item(2, user=None)], False),
+        ([item(1), item(1, price="10.01"), item(2, user=None)], False),
+        ([item(1), item(1), item(2, user="r", restaurant=None)], False),
+    ],
+)
+def test_a_copy_of_the_right_size_must_also_hold_the_right_rows(spark, copied, identical):
+    original = frame(spark, [item(1), item(1), item(2, user=None)])
+    assert tuples(copy_check(original, frame(spark, copied))) == {(3, 3, identical): 1}
+
+
 def test_curate_fails_before_writing_if_a_folder_or_column_is_missing(source, lake):
     extract(source, lake, DAY, [ITEMS])
     with pytest.raises(MissingPartitionError, match=OPTIONS):

@@ -43,6 +43,8 @@ def count_nodes(plan, name):
         "frequent_item_sets",
         "linked_account_ltv",
         "location_cross_visits",
+        "location_monthly_rank",
+        "location_top_customers",
         "offer_performance",
         "order_attribute_conflicts",
         "order_value_outliers",

@@ -45,8 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_daily_jobs(command: Callable) -> None:
     extract, curate, daily = map(command, (commands.run_extract, commands.run_curate, commands.run_daily))
-    register = command(commands.run_register, dated=False)
-    for option in (extract, daily):
+    register, verify = command(commands.run_register, dated=False), command(commands.run_verify)
+    for option in (extract, daily, verify):
         option("--folder", help="read the source tables from this folder")
         option("--copied-on", type=as_date, help="date of the folder's full copy; merges in its later changes")
         option("--jdbc-url", help="read the source tables from this database")

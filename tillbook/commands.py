@@ -19,6 +19,7 @@ from tillbook.sources.catalog import CuratedCatalog
 from tillbook.sources.folder import CALENDAR, ITEMS, OPTIONS, FolderSource, Source
 from tillbook.sources.jdbc import JdbcSource
 from tillbook.sources.lake import CUSTOMER_RFM, LOCATION_PERFORMANCE, ORDER_FACT, Lake, raw
+from tillbook.sources.scratch import materialize
 from tillbook.sources.streams import file_stream
 from tillbook.streaming.customer_ltv import LiveCustomerValue
 from tillbook.streaming.hourly_sales import LiveHourlySales
@@ -62,6 +63,14 @@ def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     return extract(_source(spark, args), Lake(spark, args.root), args.date, resume=args.resume)
 
 
+def run_verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a raw extract with its source by checksums; fails if they differ."""
+    checks = materialize(audit.verify_extract(_source(spark, args), Lake(spark, args.root), args.date))
+    if differing := sorted(check.source_table for check in checks.where("NOT identical").collect()):
+        raise audit.AuditError(f"the raw copy differs from its source: {', '.join(differing)}")
+    return checks
+
+
 def run_curate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the four curated tables from the raw extract of --date."""
     return curate(Lake(spark, args.root), args.date, args.as_of, args.rank_error, args.resume)

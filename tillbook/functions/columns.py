@@ -13,6 +13,11 @@ def column(value: ColumnLike) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def by_name(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or any other character."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def flag(condition: ColumnLike) -> Column:
     """1 where the condition holds; 0 where it is false or unknown."""
     return F.when(column(condition), 1).otherwise(0)

@@ -1,4 +1,4 @@
-"""Checks that the four curated tables of one date agree with each other."""
+"""Checks that tables agree: a copy with its source, and the four curated tables of one date with each other."""
 
 from functools import reduce
 
@@ -6,7 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.functions.columns import rows_of
+from tillbook.functions.columns import by_name, rows_of
+
+
+def copy_check(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row with the sizes of both tables, and whether they hold the same rows in the source's columns.
+
+    Each side is reduced to the sum of its rows' hashes, so no row is shuffled and their order does not matter.
+    """
+    columns = [by_name(name) for name in source.columns]
+    # A hash skips nulls, so it would miss a value that has moved to an empty neighbouring column.
+    row_hash = F.xxhash64(*columns, *(each.isNull() for each in columns)).cast("decimal(20)").alias("hash")
+    hashes = source.select(F.lit(1).alias("side"), row_hash).union(copy.select(F.lit(-1), row_hash))
+    source_rows, copied_rows = (F.count_if(F.col("side") == side) for side in (1, -1))
+    same_hashes = F.zeroifnull(F.sum(F.col("side") * F.col("hash"))) == 0
+    return hashes.agg(
+        source_rows.alias("source_rows"),
+        copied_rows.alias("copied_rows"),
+        ((source_rows == copied_rows) & same_hashes).alias("identical"),
+    )
 
 
 def cross_checks(fact: DataFrame, snapshot: DataFrame, rfm: DataFrame, locations: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ between these leaders. The graph is expected to shrink by a constant factor each
 takes a logarithmic number of passes, and all passes together cost a small multiple of the first.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import rows_of
-from tillbook.operators.skew import KeySpread, balanced_join
+from tillbook.operators.skew import KeySpread
 from tillbook.sources.scratch import materialize
 
 
@@ -23,14 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _both_ways(links)
     while (spread := KeySpread.measure(links, "node")).rows:
         leaders = materialize(_leaders(links, seed=len(passes)))
-        passes.append(leaders)
+        # A leader's followers are its neighbours, so only a hot node can be a hot leader.
+        passes.append((leaders, replace(spread, keys=("leader",))))
         for _ in ("node", "other"):
             links = spread.join(links, leaders).select(F.col("other").alias("node"), F.col("leader").alias("other"))
         links = _both_ways(links)
 
-    components = (passes.pop() if passes else links).toDF("node", "component")
-    for leaders in reversed(passes):
-        merged = balanced_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
+    components = (passes.pop()[0] if passes else links).toDF("node", "component")
+    for leaders, spread in reversed(passes):
+        merged = spread.join(leaders, components.withColumnRenamed("node", "leader"), "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

@@ -9,6 +9,7 @@ from tillbook.functions import money
 from tillbook.functions.times import month_start
 from tillbook.operators import ranks
 from tillbook.operators.orders import dated_through
+from tillbook.operators.skew import balanced_join
 from tillbook.sources.scratch import materialize
 
 
@@ -64,7 +65,7 @@ def monthly_league(orders: DataFrame, through: date) -> DataFrame:
     in_turn = Window.partitionBy("restaurant_id").orderBy("month_start")
     traded_last_month = F.lag("month_start").over(in_turn) == F.add_months("month_start", -1)
     change = money.to_the_cent(F.col("revenue") - F.lag("revenue").over(in_turn))
-    return monthly.join(standings, ["month_start", "revenue"]).select(
+    return balanced_join(monthly, standings, ["month_start", "revenue"]).select(
         *monthly.columns,
         "revenue_rank",
         "revenue_share",

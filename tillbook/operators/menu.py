@@ -104,7 +104,8 @@ def mix_by_segment(items: DataFrame, rfm: DataFrame, as_of: date) -> DataFrame:
         .groupBy("segment", "item_category")
         .agg(F.count("*").alias("customers"), revenue)
     )
-    by_segment = cells.groupBy("segment").agg(money.total("item_revenue").alias("segment_revenue"))
+    # One row for each of the four segments.
+    by_segment = F.broadcast(cells.groupBy("segment").agg(money.total("item_revenue").alias("segment_revenue")))
     section_revenue = money.total("item_revenue", Window.partitionBy("item_category"))
     usual_share = ratio_to_positive(section_revenue, F.lit(cells.agg(revenue).first().item_revenue))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.operators.customers import customer_orders
 from tillbook.operators.rfm import CHURN_RISK, SEGMENTS
-from tillbook.operators.skew import balanced_join
+from tillbook.operators.skew import KeySpread, balanced_join
 from tillbook.sources.scratch import materialize
 
 
@@ -33,9 +33,12 @@ def homes(customer_visits: DataFrame) -> DataFrame:
 
 
 def top_customers(orders: DataFrame, rfm: DataFrame, as_of: date, length: int = 10) -> DataFrame:
-    """The customers who spent most at each restaurant, with their chain-wide segment."""
+    """The customers who spent most at each restaurant, with their chain-wide segment, from stored orders."""
     best = _leaders(visits(orders, as_of), "restaurant_id", [F.desc("revenue"), F.asc("user_id")], length)
-    return best.join(rfm.where(F.col("as_of_date") == as_of).select("user_id", "segment"), "user_id").select(
+    segments = rfm.where(F.col("as_of_date") == as_of).select("user_id", "segment")
+    # A kiosk account heads the list of every restaurant, but nobody is on more lists than they have orders.
+    spread = KeySpread.measure(orders, "user_id")
+    return spread.join(best, segments).select(
         "restaurant_id",
         F.col("position").alias("customer_rank"),
         "user_id",
@@ -69,7 +72,7 @@ def cross_visits(orders: DataFrame, through: date) -> DataFrame:
     per pair of them.
     """
     visited = materialize(visits(orders, through).drop("last_order_date"))
-    flows = (
+    flows = materialize(
         balanced_join(visited, homes(visited), ["user_id"])
         .groupBy("home_restaurant_id", F.col("restaurant_id").alias("visited_restaurant_id"))
         .agg(
@@ -78,9 +81,12 @@ def cross_visits(orders: DataFrame, through: date) -> DataFrame:
             money.total("revenue").alias("revenue"),
         )
     )
-    # All customers of a home have ordered there, so its largest flow counts them.
-    home_customers = F.max("customers").over(Window.partitionBy("home_restaurant_id"))
-    return flows.withColumn("customer_share", F.col("customers") / home_customers)
+    # All customers of a home have ordered there, so its flow to itself counts them.
+    home_sizes = flows.where("visited_restaurant_id = home_restaurant_id").select(
+        "home_restaurant_id", F.col("customers").alias("home_customers")
+    )
+    share = (F.col("customers") / F.col("home_customers")).alias("customer_share")
+    return balanced_join(flows, home_sizes, ["home_restaurant_id"]).select(*flows.columns, share)
 
 
 def _leaders(rows: DataFrame, group: str, order: list[Column], length: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.functions import money
-from tillbook.functions.columns import flag, rows_of
+from tillbook.functions.columns import by_name, flag, rows_of
 from tillbook.operators import ranks
 from tillbook.operators.cleaning import LINE_KEY, clean_items, has_line_key, typed_items, typed_options
 from tillbook.operators.skew import KeySpread, balanced_join
@@ -197,7 +197,7 @@ def value_outliers(orders: DataFrame, spreads: int = 3) -> DataFrame:
 
 def _as_text(field: T.StructField) -> Column:
     """A spelling of a column's values in which different values stay different."""
-    value = F.col(f"`{field.name.replace('`', '``')}`")
+    value = by_name(field.name)
     if isinstance(field.dataType, T.TimestampType):
         value = F.unix_micros(value)
     return value.cast("string")

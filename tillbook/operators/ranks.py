@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.sources.scratch import materialize
 
-# Values are whole numbers or whole cents, so a band of this width holds at most 6,400 distinct ones.
+# Values are whole numbers or whole cents, so a band of this width holds at most 6,400 distinct ones. The bands
+# are few as well: a million different ones would take values that add up to over ten trillion in size.
 BAND_WIDTH = 64
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.dates import DateLike
 from tillbook.functions import money
-from tillbook.operators.audit import cross_checks
+from tillbook.operators.audit import copy_check, cross_checks
 from tillbook.schemas import SchemaError
-from tillbook.sources.folder import ITEMS, OPTIONS, SOURCE_TABLES
+from tillbook.sources.folder import ITEMS, OPTIONS, SOURCE_TABLES, Source
 from tillbook.sources.lake import (
     CURATED,
     CUSTOMER_RFM,
@@ -28,7 +28,19 @@ RAW = tuple(raw(table) for table in SOURCE_TABLES)
 
 
 class AuditError(RuntimeError):
-    """Stored tables contradict each other."""
+    """Stored tables contradict each other or their source."""
+
+
+def verify_extract(source: Source, lake: Lake, day: DateLike, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """Read the source again and tell for each table whether its raw copy holds exactly the same rows.
+
+    Equal counts would not show rows that changed while parallel connections were reading them.
+    """
+    checks = (
+        copy_check(source.read(table), lake.read(raw(table), day)).select(F.lit(table).alias("source_table"), "*")
+        for table in tables
+    )
+    return reduce(DataFrame.unionByName, checks)
 
 
 def audit_curated(lake: Lake, as_of: DateLike) -> DataFrame:

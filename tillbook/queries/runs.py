@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.dates import each_day
 from tillbook.operators import changes, reports
 from tillbook.operators.rfm import EXACT
-from tillbook.plans.audit import audit_curated, control_totals
+from tillbook.plans.audit import audit_curated, control_totals, verify_extract
 from tillbook.plans.curate import curate
 from tillbook.plans.daily import daily_run
 from tillbook.plans.drill import stopped_after
@@ -27,6 +27,13 @@ def extract_raw_tables(spark: SparkSession, folder: str, day: date = AS_OF, root
     return extract(FolderSource(spark, folder), open_lake(spark, root), day)
 
 
+def verify_raw_extract(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
+    """Extract one date, and check by checksums that each raw table holds exactly the rows of its source."""
+    source, lake = FolderSource(spark, folder), open_lake(spark, root)
+    extract(source, lake, day)
+    return verify_extract(source, lake, day)
+
+
 def build_curated_layer(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
     """Extract and curate one date, and return the run log with each table's rows and money."""
     lake = open_lake(spark, root)

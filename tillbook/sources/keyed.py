@@ -95,13 +95,13 @@ class KeyedTable:
 
         The table is searched once for all of them, and each records the rows that it replaced.
         """
-        stored = materialize(self._look_up(backlog))
-        for version in sorted(portions):
-            if not self.has(version):
-                arrivals = schemas.conform(backlog.where(portions[version]), self.schema, self.folder)
-                earlier = join_null_safe(stored, arrivals.select(self.key), self.key, "semi")
-                self._store_combined(version, earlier, arrivals, combine, keep_replaced=True)
-                stored = stored.unionByName(self._written([(CHANGES, version)]))
+        found = materialize(self._look_up(backlog))
+        pending = [version for version in sorted(portions) if not self.has(version)]
+        for done, version in enumerate(pending):
+            stored = found.unionByName(self._written([(CHANGES, each) for each in pending[:done]]))
+            arrivals = schemas.conform(backlog.where(portions[version]), self.schema, self.folder)
+            earlier = join_null_safe(stored, arrivals.select(self.key), self.key, "semi")
+            self._store_combined(version, earlier, arrivals, combine, keep_replaced=True)
 
     def _store_combined(
         self, version: int, earlier: DataFrame, arrivals: DataFrame, combine: Combine, keep_replaced: bool
