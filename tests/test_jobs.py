@@ -24,7 +24,7 @@ from tillbook.operators.audit import copy_check
 from tillbook.operators.orders import order_fact
 from tillbook.plans import history
 from tillbook.plans.audit import AuditError, audit_curated, require_passed
-from tillbook.plans.curate import curate
+from tillbook.plans.curate import curate, curate_dates
 from tillbook.plans.daily import daily_run
 from tillbook.plans.drill import stopped_after
 from tillbook.plans.extract import extract
@@ -119,6 +119,19 @@ def test_restating_a_date_replaces_all_of_it_and_nothing_else(source, source_of,
     assert [file_states(lake, dataset.partition(ago(1))) for dataset in (*CURATED, CURATE_LOG)] == others
 
 
+def test_dates_share_their_orders_only_if_they_share_their_extract(source, lake):
+    extract(source, lake, ago(-1), ORDER_TABLES)
+    extract(source, lake, DAY, ORDER_TABLES)
+    assert tuples(curate_dates(lake, DAY, [DAY, ago(1)]), "as_of_date") == {(ago(1),): 4, (DAY,): 4}
+    assert tuples(lake.read(ORDER_FACT), "as_of_date") == {(ago(1),): 2, (DAY,): 2}
+    assert tuples(lake.read(CUSTOMER_RFM), "as_of_date") == {(ago(1),): 1, (DAY,): 2}
+
+    extract(source, lake, DAY, ORDER_TABLES)
+    for extract_date in (ago(-1), DAY):
+        with pytest.raises(ValueError, match="has not been curated from the present extract"):
+            curate(lake, extract_date, facts_from=ago(1))
+
+
 def test_a_failed_rewrite_leaves_the_old_rows_readable(spark, source, lake):
     orders = order_fact(source.items, source.options, DAY)
     lake.write(ORDER_FACT, DAY, orders)

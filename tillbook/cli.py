@@ -61,7 +61,7 @@ def _add_daily_jobs(command: Callable) -> None:
         option("--rank-error", type=float, default=DAILY_RANK_ERROR, help="of the RFM cut-offs; 0 is exact")
     for option in (daily, register):
         option("--namespace", help="catalog namespace; by default one derived from the root")
-    curate("--as-of", type=as_date, help="restate this date instead of curating --date itself")
+    curate("--as-of", type=as_date, nargs="+", help="restate these dates instead of curating --date itself")
 
 
 def _add_further_jobs(command: Callable) -> None:

@@ -9,7 +9,7 @@ from tillbook import schemas
 from tillbook.dates import each_day, month_ends
 from tillbook.operators import reports
 from tillbook.plans import audit, history, scoring
-from tillbook.plans.curate import curate, read_raw_orders
+from tillbook.plans.curate import curate_dates, read_raw_orders
 from tillbook.plans.daily import daily_run
 from tillbook.plans.extract import ChangedSource, extract
 from tillbook.plans.incremental import CurrentOrders, roll_snapshots_forward
@@ -73,7 +73,7 @@ def run_verify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_curate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the four curated tables from the raw extract of --date."""
-    return curate(Lake(spark, args.root), args.date, args.as_of, args.rank_error, args.resume)
+    return curate_dates(Lake(spark, args.root), args.date, args.as_of or [args.date], args.rank_error, args.resume)
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> DataFrame:

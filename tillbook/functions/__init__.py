@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and small helpers that the other packages share."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.columns import rows_of
-from tillbook.operators.skew import join_null_safe
+from tillbook.functions.joins import join_null_safe
 
 UNSCORED = "Unscored"
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.joins import join_null_safe
+
 MIN_HOT_ROWS = 20_000
 # The sketch tracks so many keys and reports the heaviest; any other key has under a thousandth of the rows.
 TRACKED_KEYS = 16_384
@@ -21,13 +23,6 @@ SALTS_PER_SHARE = 8
 MAX_SALTS = 4_096
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
-    theirs = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
-
-
 def fair_share(spark: SparkSession, rows: int) -> float:
     """The most rows that a key may have without being hot: half of an average shuffle partition."""
     return max(MIN_HOT_ROWS, rows / (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tillbook.dates import DateLike, distinct_dates, each_day
 from tillbook.functions import money
 from tillbook.functions.columns import flag
+from tillbook.functions.joins import join_null_safe
 from tillbook.operators.orders import dated_through
-from tillbook.operators.skew import join_null_safe
 from tillbook.sources.scratch import materialize
 
 # Lengths of the rolling windows in days. A window reaches that far back, with both of its ends included.

@@ -5,20 +5,20 @@ tables rest on the very same orders.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillbook import schemas
-from tillbook.dates import DateLike, as_date
+from tillbook.dates import DateLike, as_date, distinct_dates
 from tillbook.operators.cleaning import REQUIRED_ITEM_COLUMNS, REQUIRED_OPTION_COLUMNS
 from tillbook.operators.locations import location_performance
 from tillbook.operators.orders import order_fact
 from tillbook.operators.rfm import DAILY_RANK_ERROR, customer_rfm
 from tillbook.operators.snapshots import customer_snapshot
 from tillbook.session import run_together
-from tillbook.sources.folder import ITEMS, OPTIONS
+from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES
 from tillbook.sources.lake import (
     CURATE_LOG,
     CURATED,
@@ -41,13 +41,19 @@ def curate(
     as_of: DateLike | None = None,
     rank_error: float = DAILY_RANK_ERROR,
     resume: bool = False,
+    facts_from: DateLike | None = None,
 ) -> DataFrame:
     """Build the curated tables of one as-of date, write the run log last, and return that log.
 
-    ``as_of`` is the extract date unless given; an earlier one restates that date with late and corrected
-    orders. ``rank_error`` is that of the RFM cut-offs, 0 for exact ones. A rerun replaces that date's
-    partitions. With ``resume``, a run with the same arguments keeps the tables that a stopped attempt had
-    finished, unless their input has been written again since.
+    A rerun replaces that date's partitions and no others.
+
+    Args:
+        as_of: The extract date unless given. An earlier one restates that date with late and corrected orders.
+        rank_error: That of the RFM cut-offs; 0 makes them exact.
+        resume: Keep the tables that a stopped attempt with the same arguments had finished, unless their input
+            has been written again since.
+        facts_from: Another as-of date that was curated from the same extract. Its orders are the same, so they
+            are copied instead of being built again.
     """
     extract_date = as_date(extract_date)
     day = extract_date if as_of is None else as_date(as_of)
@@ -55,13 +61,18 @@ def curate(
     last_logged = lake.finished_at(CURATE_LOG, day)
 
     def build(dataset: Dataset, rows: Callable[[], DataFrame], *inputs: tuple[Dataset, date]) -> DataFrame:
-        if not (resume and lake.written_since(dataset, day, last_logged, *(lake.finished_at(*i) for i in inputs))):
+        inputs_written = (lake.finished_at(*each) for each in inputs)
+        if not (resume and lake.written_since(dataset, day, last_logged, *inputs_written)):
             lake.write(dataset, day, rows())
             logger.info("wrote %s", dataset.partition(day))
         return lake.read(dataset, day)
 
-    raw_inputs = [(raw(table), extract_date) for table in (ITEMS, OPTIONS)]
-    orders = build(ORDER_FACT, lambda: order_fact(items, options, day), *raw_inputs)
+    def facts() -> DataFrame:
+        if facts_from is None:
+            return order_fact(items, options, day)
+        return _stored_facts(lake, as_date(facts_from), extract_date)
+
+    orders = build(ORDER_FACT, facts, *((raw(table), extract_date) for table in ORDER_TABLES))
 
     def build_customers() -> None:
         snapshot = build(CUSTOMER_SNAPSHOT, lambda: customer_snapshot(orders, day), (ORDER_FACT, day))
@@ -73,8 +84,22 @@ def curate(
     run_together(lake.spark, build_customers, build_locations)
 
     entries = [(dataset.name, dataset.folder, extract_date, day) for dataset in CURATED]
-    lake.write(CURATE_LOG, day, literal_table(lake.spark, entries, CURATE_LOG.schema).coalesce(1))
-    return lake.read(CURATE_LOG, day)
+    return lake.store(CURATE_LOG, day, literal_table(lake.spark, entries, CURATE_LOG.schema).coalesce(1))
+
+
+def curate_dates(
+    lake: Lake,
+    extract_date: DateLike,
+    dates: Iterable[DateLike],
+    rank_error: float = DAILY_RANK_ERROR,
+    resume: bool = False,
+) -> DataFrame:
+    """:func:`curate` several as-of dates from one extract, whose raw rows are read once; returns their logs."""
+    first, *others = distinct_dates(dates)
+    curate(lake, extract_date, first, rank_error, resume)
+    for day in others:
+        curate(lake, extract_date, day, rank_error, resume, facts_from=first)
+    return lake.read(CURATE_LOG, first, *others)
 
 
 def read_raw_orders(lake: Lake, extract_date: DateLike) -> tuple[DataFrame, DataFrame]:
@@ -83,3 +108,11 @@ def read_raw_orders(lake: Lake, extract_date: DateLike) -> tuple[DataFrame, Data
         schemas.require_columns(lake.read(raw(ITEMS), extract_date), REQUIRED_ITEM_COLUMNS, ITEMS),
         schemas.require_columns(lake.read(raw(OPTIONS), extract_date), REQUIRED_OPTION_COLUMNS, OPTIONS),
     )
+
+
+def _stored_facts(lake: Lake, as_of: date, extract_date: date) -> DataFrame:
+    extracted = (lake.finished_at(raw(table), extract_date) for table in ORDER_TABLES)
+    is_current = lake.written_since(CURATE_LOG, as_of, lake.finished_at(ORDER_FACT, as_of), *extracted)
+    if not (is_current and lake.read(CURATE_LOG, as_of).first().extract_date == extract_date):
+        raise ValueError(f"{as_of} has not been curated from the present extract of {extract_date}")
+    return lake.read(ORDER_FACT, as_of)

@@ -10,7 +10,7 @@ from tillbook.dates import each_day
 from tillbook.operators import changes, reports
 from tillbook.operators.rfm import EXACT
 from tillbook.plans.audit import audit_curated, control_totals, verify_extract
-from tillbook.plans.curate import curate
+from tillbook.plans.curate import curate, curate_dates
 from tillbook.plans.daily import daily_run
 from tillbook.plans.drill import stopped_after
 from tillbook.plans.extract import ChangedSource, extract
@@ -56,11 +56,11 @@ def register_curated_tables(
 ) -> DataFrame:
     """Declare the catalog tables over the day before, add ``day``, and return what is then visible by name."""
     lake = open_lake(spark, root)
-    catalog = CuratedCatalog(lake)
+    catalog, eve = CuratedCatalog(lake), day - timedelta(1)
     extract(FolderSource(spark, folder), lake, day, ORDER_TABLES)
-    curate(lake, day, as_of=day - timedelta(1))
+    curate(lake, day, as_of=eve)
     catalog.declare()
-    curate(lake, day)
+    curate(lake, day, facts_from=eve)
     catalog.discover_partitions()
     tables = {dataset.name: catalog.table(dataset) for dataset in CURATED}
     visible = (
@@ -124,8 +124,7 @@ def restate_curated_date(
     extract(export, lake, day, ORDER_TABLES)
     run_together(
         spark,
-        partial(curate, lake, day, as_of=day - timedelta(1)),
-        partial(curate, lake, day),
+        partial(curate_dates, lake, day, [day - timedelta(1), day]),
         partial(extract, ChangedSource(export, day, newer), lake, newer, ORDER_TABLES),
     )
     curate(lake, newer, as_of=day)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillbook import schemas
-from tillbook.operators.skew import join_null_safe
+from tillbook.functions.joins import join_null_safe
 from tillbook.sources import files
 from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import cached, materialize
