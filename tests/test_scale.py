@@ -83,6 +83,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key)
     assert max(loads) < 2 * 300_000 / 16
 
 
+def test_hot_keys_are_found_whether_they_lie_together_or_everywhere(spark):
+    key = F.when(F.col("id") < 40_000, -1).when(F.col("id") % 8 == 0, -2).otherwise(F.col("id"))
+    rows = spark.range(0, 300_000, 1, 64).select(key.alias("key"))
+    spread = skew.KeySpread.measure(rows, "key")
+    assert spread.rows == 300_000
+    assert {row.key for row in rows.where(spread.is_hot()).distinct().collect()} == {-1, -2}
+
+
 def test_orders_take_one_shuffle_per_table_and_read_only_what_they_need(spark, small, plan_of):
     source = FolderSource(spark, small)
     for orders in (orders_in(spark, small), order_fact(source.items, source.options, DAY)):

@@ -6,6 +6,7 @@ split a skewed partition when the other side of the join comes straight from an
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ MIN_HOT_ROWS = 20_000
 # The sketch tracks so many keys and reports the heaviest; any other key has under a thousandth of the rows.
 TRACKED_KEYS = 16_384
 MAX_HOT_KEYS = 1_000
+# A large table has too many tasks for one to merge all their sketches, so they are merged in this many groups.
+SKETCH_GROUPS = 512
 # A hot key is cut into pieces well below a fair share, since several pieces may hash to one partition.
 SALTS_PER_SHARE = 8
 MAX_SALTS = 4_096
@@ -25,7 +28,7 @@ MAX_SALTS = 4_096
 
 def fair_share(spark: SparkSession, rows: int) -> float:
     """The most rows that a key may have without being hot: half of an average shuffle partition."""
-    return max(MIN_HOT_ROWS, rows / (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return max(MIN_HOT_ROWS, rows / (2 * _shuffle_partitions(spark)))
 
 
 @dataclass(frozen=True)
@@ -39,16 +42,24 @@ class KeySpread:
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "KeySpread":
-        """Find the keys that would overload a shuffle partition, in one pass with a sketch of fixed size."""
-        found = (
-            rows.select(F.xxhash64(*keys).alias("key"))
-            .selectExpr("count(*) AS rows", f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_KEYS}) AS top")
-            .first()
+        """Find the keys that would overload a shuffle partition, in one pass with sketches of fixed size."""
+        hashes = rows.select(F.xxhash64(*keys).alias("key"))
+        # Keys far below a fair share of their group are left out, which keeps what is collected small.
+        notable = f"entry -> entry.count * {16 * _shuffle_partitions(rows.sparkSession)} > rows"
+        groups = (
+            hashes.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+            .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_KEYS}) AS top"))
+            .selectExpr("rows", f"map_from_entries(filter(top, {notable})) AS counts")
+            .collect()
         )
-        limit = fair_share(rows.sparkSession, found.rows)
-        hot = {key["item"]: key["count"] for key in found.top if key["count"] > limit}
+        total, counts = 0, Counter()
+        for group in groups:
+            total += group.rows
+            counts.update(group.counts)
+        limit = fair_share(rows.sparkSession, total)
+        hot = {key: count for key, count in counts.most_common(MAX_HOT_KEYS) if count > limit}
         salts = min(MAX_SALTS, SALTS_PER_SHARE * math.ceil(max(hot.values(), default=0) / limit))
-        return cls(keys, found.rows, tuple(hot), salts)
+        return cls(keys, total, tuple(hot), salts)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
@@ -78,3 +89,7 @@ def balanced_join(
 ) -> DataFrame:
     """Measure and join in one step. The key columns of ``rows`` are read twice, so pass a stored table."""
     return KeySpread.measure(rows, *keys).join(rows, lookup, how, null_safe)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
