@@ -76,6 +76,7 @@ def test_mistakes_end_with_a_message(run, tmp_path):
     dated = ("--root", tmp_path, "--date", DAY)
     assert "order_itemshasnotbeenwritten" in run("curate", *dated, status=1)
     assert "--folder" in run("extract", *dated, status=1)
+    assert "Pathdoesnotexist" in run("extract", *dated[:3], "today", "--folder", tmp_path / "absent", status=1)
     assert "ithas:as_of" in run("query", "kpi_summary", "--folder", tmp_path, "--set", "colour=red", status=1)
     with pytest.raises(SystemExit):
         run("curate", "--root", tmp_path, "--date", "13/03/2026")

@@ -2,19 +2,42 @@
 
 import pytest
 
-from tests.support import DAY, ago, assert_same, file_states, frame, item, keyed, option, sent, sql_result, tuples
+from tests.support import (
+    DAY,
+    ago,
+    assert_same,
+    file_states,
+    frame,
+    item,
+    keyed,
+    option,
+    orders_of,
+    sent,
+    sql_result,
+    tuples,
+)
 from tillbook import schemas
 from tillbook.dates import each_day
 from tillbook.operators.changes import apply_changes, arrived
+from tillbook.operators.snapshots import customer_snapshot
 from tillbook.plans.drill import stopped_after
 from tillbook.plans.history import SegmentHistory
-from tillbook.plans.incremental import CurrentOrders, roll_snapshots_forward
+from tillbook.plans.incremental import ROLL_LOG, CurrentOrders, roll_snapshots_forward
 from tillbook.queries.statements import statements
 from tillbook.sources.folder import ITEMS, OPTIONS, FolderSource
 from tillbook.sources.lake import CUSTOMER_SNAPSHOT
 from tillbook.sources.scratch import materialize
 
 
+def current_orders(lake, items, item_changes, through):
+    """An order table without options, caught up with its changes."""
+    spark, orders = lake.spark, CurrentOrders(lake, DAY)
+    orders.start(frame(spark, items), frame(spark, [], schemas.ORDER_OPTIONS))
+    no_option_changes = frame(spark, [], schemas.ORDER_OPTION_CHANGES)
+    orders.catch_up(frame(spark, item_changes, schemas.ORDER_ITEM_CHANGES), no_option_changes, through)
+    return orders
+
+
 def test_merging_day_by_day_equals_merging_at_once(spark, messy):
     source = FolderSource(spark, messy)
     changes, rows, previous = source.changes(ITEMS), source.items, None
@@ -52,11 +75,12 @@ def test_upserts_insert_update_cancel_and_revive_orders(spark, lake):
     }
 
 
-def test_rolling_forward_resumes_after_the_last_finished_day(spark, messy, lake):
+@pytest.mark.parametrize("tables_written", [2, 3, 4])
+def test_rolling_forward_resumes_after_the_last_finished_day(spark, messy, lake, tables_written):
     source, orders = FolderSource(spark, messy), CurrentOrders(lake, DAY)
     orders.start(source.items, source.options)
     orders.catch_up(source.changes(ITEMS), source.changes(OPTIONS), ago(-3))
-    with stopped_after(lake, tables=2) as failing:
+    with stopped_after(lake, tables_written) as failing:
         roll_snapshots_forward(orders, failing)
     finished = file_states(lake, CUSTOMER_SNAPSHOT.folder)
 
@@ -67,22 +91,28 @@ def test_rolling_forward_resumes_after_the_last_finished_day(spark, messy, lake)
     assert_same(lake.read(CUSTOMER_SNAPSHOT, *each_day(ago(-1), ago(-3))), expected)
 
 
-def test_withdrawn_orders_leave_no_trace_in_the_last_order_date(spark, lake):
+def test_withdrawn_orders_leave_no_trace_in_the_last_order_date(lake):
     last_orders = {"ahead": ago(-2), "late": DAY, None: DAY, "twice": DAY}
     items = [item(n, user=user, at=day) for n, (user, day) in enumerate(last_orders.items())]
     cancellations = sent(1, *(item(row["order_id"], None) for row in items))
     items += [item(10 + n, user=user, at=ago(200)) for n, user in enumerate(last_orders)] + [item(20, user="twice")]
-    orders = CurrentOrders(lake, DAY)
-    orders.start(frame(spark, items), frame(spark, [], schemas.ORDER_OPTIONS))
-    no_option_changes = frame(spark, [], schemas.ORDER_OPTION_CHANGES)
-    orders.catch_up(frame(spark, cancellations, schemas.ORDER_ITEM_CHANGES), no_option_changes, ago(-2))
 
-    roll_snapshots_forward(orders, lake)
+    roll_snapshots_forward(current_orders(lake, items, cancellations, through=ago(-2)), lake)
 
     expected = dict.fromkeys(last_orders, ago(200)) | {"twice": DAY}
     assert keyed(lake.read(CUSTOMER_SNAPSHOT, ago(-2)), "user_id", "last_order_date") == expected
 
 
+def test_a_restated_snapshot_is_kept_but_not_rolled_forward(spark, lake):
+    late = item(2, at=ago(5))
+    lake.write(CUSTOMER_SNAPSHOT, DAY, customer_snapshot(orders_of(spark, [item(1), late]), DAY))
+
+    roll_snapshots_forward(current_orders(lake, [item(1)], sent(1, late), through=ago(-2)), lake)
+
+    assert keyed(lake.read(CUSTOMER_SNAPSHOT), "as_of_date", "orders_to_date") == {DAY: 2, ago(-1): 2, ago(-2): 2}
+    assert keyed(lake.read(ROLL_LOG), "as_of_date", "from_previous_day") == {ago(-1): False, ago(-2): True}
+
+
 def test_segment_history_closes_and_opens_intervals_once_and_allows_no_gap(spark, lake):
     segments = {"steady": "AAA", None: "ABA", "newcomer": "  B"}
     rows = [

@@ -4,9 +4,11 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillbook import commands
@@ -24,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (AuditError, FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, AuditError, FileNotFoundError, ValueError) as problem:
         print(f"tillbook: {problem}", file=sys.stderr)
         return 1
     if result is not None:
@@ -113,10 +115,14 @@ def _add_command(parsers, run: Callable, dated: bool = True, rooted: bool = True
     if rooted:
         parser.add_argument("--root", required=True, help="root folder of the lake")
     if dated:
-        parser.add_argument("--date", type=as_date, required=True, help="YYYY-MM-DD")
+        parser.add_argument("--date", type=_run_date, required=True, help="YYYY-MM-DD, or today for the UTC day")
     return parser.add_argument
 
 
+def _run_date(text: str) -> date:
+    return datetime.now(timezone.utc).date() if text == "today" else as_date(text)
+
+
 def _repeated_pairs(meaning: str) -> dict:
     def pair(text: str) -> tuple[str, str]:
         name, value = text.split("=", 1)

@@ -10,9 +10,12 @@ from tillbook.dates import DateLike, as_date, each_day
 from tillbook.operators import changes
 from tillbook.operators.snapshots import advance_snapshot, customer_snapshot
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.lake import CUSTOMER_SNAPSHOT, Lake
+from tillbook.sources.lake import CUSTOMER_SNAPSHOT, Dataset, Lake
+from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import materialize
 
+ROLL_LOG = Dataset("logs/roll_forward", schemas.struct(from_previous_day=schemas.BOOLEAN, as_of_date=schemas.DATE))
+
 
 class CurrentOrders:
     """One order revenue table that starts from the full copy of ``copied_on`` and takes one upsert per day.
@@ -26,21 +29,21 @@ class CurrentOrders:
         folder = lake.path("curated/current/order_revenue")
         self.table = KeyedTable(lake.spark, folder, changes.ORDER_STATE, ["order_id"])
 
-    def last_applied(self) -> date | None:
-        """The last extract date that the table has taken in; None before :meth:`start`."""
+    def last_applied(self) -> date:
+        """The last extract date that the table has taken in."""
         version = self.table.version()
-        return None if version is None else date.fromordinal(version)
+        if version is None:
+            raise RuntimeError("the order table must be started from a full copy first")
+        return date.fromordinal(version)
 
     def start(self, items: DataFrame, options: DataFrame) -> None:
         """Store the orders of the full copy, unless the table exists."""
-        if self.last_applied() is None:
+        if self.table.version() is None:
             self.table.create(self.copied_on.toordinal(), changes.initial_states(items, options))
 
     def catch_up(self, item_changes: DataFrame, option_changes: DataFrame, through: DateLike) -> None:
         """Apply each day after the last one applied, in turn. A day's rows must be complete before it is."""
         through, last = as_date(through), self.last_applied()
-        if last is None:
-            raise RuntimeError("the order table must be started from a full copy first")
         if through <= last:
             return
         # The first day also takes any changes that are dated no later than the full copy.
@@ -70,16 +73,18 @@ class CurrentOrders:
 def roll_snapshots_forward(orders: CurrentOrders, lake: Lake) -> None:
     """Write the customer snapshot of every day that the order table has reached, each from the day before.
 
-    The job goes on after the last day with a finished snapshot; without one it first stores that of the full
-    copy. Each day sees the orders as they stood on that day, so later changes never alter it.
+    The job goes on after the last day with a finished snapshot. Each day sees the orders as they stood on that
+    day, so later changes never alter it. A snapshot that another job wrote may be restated and hold such
+    changes already; the day after it, like the very first, is therefore built from the order table instead.
     """
-    if orders.last_applied() is None:
-        raise RuntimeError("the order table must be started from a full copy first")
     days = each_day(orders.copied_on, orders.last_applied())
     finished = next((day for day in reversed(days) if lake.finished_at(CUSTOMER_SNAPSHOT, day)), None)
-    if finished is None:
-        finished = orders.copied_on
-        lake.write(CUSTOMER_SNAPSHOT, finished, customer_snapshot(orders.read(finished), finished))
-    for day in each_day(finished + timedelta(1), days[-1]):
-        previous = lake.read(CUSTOMER_SNAPSHOT, day - timedelta(1))
-        lake.write(CUSTOMER_SNAPSHOT, day, advance_snapshot(previous, orders.movements(day), orders.ledger(day), day))
+    for day in days if finished is None else each_day(finished + timedelta(1), days[-1]):
+        eve = day - timedelta(1)
+        can_roll = day > days[0] and lake.written_since(ROLL_LOG, eve, lake.finished_at(CUSTOMER_SNAPSHOT, eve))
+        if can_roll:
+            rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, eve), orders.movements(day), orders.ledger(day), day)
+        else:
+            rows = customer_snapshot(orders.read(day), day)
+        lake.write(CUSTOMER_SNAPSHOT, day, rows)
+        lake.write(ROLL_LOG, day, literal_table(lake.spark, [(can_roll, day)], ROLL_LOG.schema))
