@@ -145,6 +145,25 @@ def test_a_failed_rewrite_leaves_the_old_rows_readable(spark, source, lake):
     assert lake.written_since(ORDER_FACT, DAY, first_finished)
 
 
+def test_a_failed_write_is_not_taken_for_an_empty_table_and_resuming_repairs_it(source, lake):
+    extract(source, lake, DAY)
+    with pytest.raises(Exception, match="lost midway"):
+        lake.write(raw(OPTIONS), DAY, source.options.select(F.raise_error("lost midway").cast("int").alias("id")))
+    with pytest.raises(MissingPartitionError, match=OPTIONS):
+        curate(lake, DAY)
+
+    feed = daily_run(source, lake, DAY, resume=True)
+    assert tuples(feed.where("report = 'kpi_summary'"), "quantity", "amount") == {(2, 19): 1}
+
+
+def test_partitions_that_another_tool_wrote_can_be_read_once_they_are_whole(source, lake, tmp_path):
+    order_fact(source.items, source.options, DAY).write.partitionBy("as_of_date").parquet(lake.path(ORDER_FACT.folder))
+    assert lake.read(ORDER_FACT, DAY).count() == 2
+    (tmp_path / "lake" / ORDER_FACT.partition(DAY) / "_temporary").mkdir()
+    with pytest.raises(MissingPartitionError):
+        lake.read(ORDER_FACT, DAY)
+
+
 @pytest.mark.parametrize("tables_written", [1, 6])
 def test_a_stopped_daily_run_leaves_no_log_and_resumes_without_redoing_tables(source, lake, tables_written):
     with stopped_after(lake, tables_written) as failing:

@@ -1,5 +1,7 @@
 """The daily run: extract, curate, register and validate, all for one date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from tillbook.plans.audit import AuditError
 from tillbook.plans.curate import curate
 from tillbook.plans.extract import extract
 from tillbook.sources.catalog import CuratedCatalog
-from tillbook.sources.folder import Source
-from tillbook.sources.lake import CURATE_LOG, CUSTOMER_RFM, EXTRACT_LOG, LOCATION_PERFORMANCE, ORDER_FACT, Lake
+from tillbook.sources.folder import SOURCE_TABLES, Source
+from tillbook.sources.lake import CURATE_LOG, CUSTOMER_RFM, EXTRACT_LOG, LOCATION_PERFORMANCE, ORDER_FACT, Lake, raw
 
 
 def daily_run(
@@ -29,7 +31,7 @@ def daily_run(
     """
     day = as_date(run_date)
     catalog = CuratedCatalog(lake, namespace)
-    if not (resume and lake.written_since(EXTRACT_LOG, day, lake.finished_at(CURATE_LOG, day))):
+    if not (resume and _awaits_curating(lake, day)):
         extract(source, lake, day, resume=resume)
     curate(lake, day, rank_error=rank_error, resume=resume)
     catalog.register()
@@ -40,3 +42,9 @@ def daily_run(
     if (visible.row_count if visible else 0) != stored:
         raise AuditError(f"{catalog.name(ORDER_FACT)} does not show the {stored} orders stored for {day}")
     return reports.dashboard(fact, catalog.table(CUSTOMER_RFM), catalog.table(LOCATION_PERFORMANCE), day)
+
+
+def _awaits_curating(lake: Lake, day: date) -> bool:
+    """Whether the latest extract of a date ran to its end, and has not been curated since."""
+    copied = [lake.finished_at(raw(table), day) for table in SOURCE_TABLES]
+    return all(copied) and lake.written_since(EXTRACT_LOG, day, lake.finished_at(CURATE_LOG, day), *copied)

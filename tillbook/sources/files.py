@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Spark leaves this file in a folder once every task of a write has been committed.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Until then, the files of its tasks lie in this subfolder.
+PENDING_FILES = "_temporary"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -27,6 +29,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a whole write. Other tools may leave no marker; then it needs files, none pending."""
+    store, location = hadoop_path(spark, folder)
+    if store.exists(location.suffix(f"/{SUCCESS_MARKER}")):
+        return True
+    is_settled = store.exists(location) and not store.exists(location.suffix(f"/{PENDING_FILES}"))
+    return is_settled and store.listStatusIterator(location).hasNext()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a partition's folder is complete; a write to several marks only the folder above them."""
     store, marker = hadoop_path(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

@@ -14,7 +14,7 @@ from tillbook.sources import files
 
 
 class MissingPartitionError(FileNotFoundError):
-    """A job asked for a date that was never written."""
+    """A job asked for a date that was never written, or not to its end."""
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class Lake:
         table = self.path(dataset.folder)
         folders = [self.path(dataset.partition(day)) for day in days] or [table]
         for folder in folders:
-            if not files.exists(self.spark, folder):
+            if not files.is_complete(self.spark, folder):
                 raise MissingPartitionError(f"{dataset.name} has not been written to {folder}")
         if dataset.schema is None:
             return self.spark.read.parquet(*folders)
