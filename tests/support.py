@@ -112,6 +112,8 @@ def assert_same(actual, expected):
     actual, expected = (_comparable(rows) for rows in (actual, expected))
     assert actual.schema == expected.schema
     assert len(actual) == len(expected)
+    if actual.equals(expected):
+        return
     for ours, theirs in zip(actual.to_pylist(), expected.to_pylist()):
         assert ours == theirs or all(map(_close, ours.values(), theirs.values())), (ours, theirs)
 

@@ -63,7 +63,9 @@ def test_a_stream_and_a_query(spark, run, folder, tmp_path):
     inbox = tmp_path / "inbox" / "order_items"
     inbox.mkdir(parents=True)
     pq.write_table(arrow_table([item(1), item(2)], TABLES["order_items"]), inbox / "1.parquet")
-    run("stream", "hourly-sales", "--root", tmp_path / "lake", "--inbox", inbox.parent)
+    places = ("--root", tmp_path / "lake", "--inbox", inbox.parent)
+    assert "|2|20.0|" in run("stream", "active-spells", *places)
+    run("stream", "hourly-sales", *places)
     hourly = LiveHourlySales(spark, tmp_path / "lake/streams/hourly-sales").read()
     assert keyed(hourly, "restaurant_id", "orders") == {"r": 2}
 

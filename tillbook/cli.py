@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillbook import commands
-from tillbook.dates import as_date
+from tillbook.dates import as_date, today
 from tillbook.operators.rfm import DAILY_RANK_ERROR
 from tillbook.plans.audit import AuditError
 from tillbook.queries.listing import QUERIES, describe_queries
@@ -29,8 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (AnalysisException, AuditError, FileNotFoundError, ValueError) as problem:
         print(f"tillbook: {problem}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(args.rows, truncate=False)
+    result.show(args.rows, truncate=False)
     return 0
 
 
@@ -120,7 +119,7 @@ def _add_command(parsers, run: Callable, dated: bool = True, rooted: bool = True
 
 
 def _run_date(text: str) -> date:
-    return datetime.now(timezone.utc).date() if text == "today" else as_date(text)
+    return today() if text == "today" else as_date(text)
 
 
 def _repeated_pairs(meaning: str) -> dict:

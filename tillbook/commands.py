@@ -155,14 +155,15 @@ def run_score(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(*(lake.read(dataset, args.date) for dataset in inputs), lake, args.date).groupBy().avg()
 
 
-def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job over the Parquet files that arrive in <inbox>/<table>/."""
+def run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job over the Parquet files that arrive in <inbox>/<table>/, and show its table at the end."""
     job_class, inputs = STREAMING_JOBS[args.name]
     job = job_class(spark, Lake(spark, args.root).path(f"streams/{args.name}"), args.every)
     if args.full_copy and isinstance(job, LiveRestatements):
         export = FolderSource(spark, args.full_copy)
         job.load_full_copy(export.items, export.options)
     wait_for(job.start(*(file_stream(spark, f"{args.inbox}/{table}", schema) for table, schema in inputs.items())))
+    return job.read()
 
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:

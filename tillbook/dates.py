@@ -1,7 +1,7 @@
 """The dates that jobs are run for."""
 
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 DateLike = date | str
 
@@ -19,6 +19,11 @@ def as_date(value: DateLike) -> date:
     return day
 
 
+def today() -> date:
+    """The present day in UTC, the zone of all order dates."""
+    return datetime.now(timezone.utc).date()
+
+
 def distinct_dates(values: Iterable[DateLike]) -> list[date]:
     """The given dates, ascending and each once; at least one is required."""
     days = sorted({as_date(value) for value in values})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.dates import today
 from tillbook.functions import money
 from tillbook.functions.columns import flag
 from tillbook.functions.times import SECONDS_PER_HOUR, period_number, utc_instant
@@ -48,9 +49,9 @@ class LiveActiveSpells(StreamingJob):
             lines, lambda version, batch: self.table.merge(version, _united(batch, period), merge_spells)
         )
 
-    def read(self, as_of: date) -> DataFrame:
-        """The spells so far; one has ``lapsed`` if the pause after it is too long by the end of ``as_of``."""
-        day_end = utc_instant(F.lit((as_of + timedelta(1)).isoformat()))
+    def read(self, as_of: date | None = None) -> DataFrame:
+        """The spells so far; one has ``lapsed`` if its pause is too long by the end of ``as_of``, or of today."""
+        day_end = utc_instant(F.lit(((as_of or today()) + timedelta(1)).isoformat()))
         return self.table.read().withColumn("lapsed", _too_long(F.col("spell_end"), day_end))
 
 
