@@ -38,6 +38,8 @@ def test_a_day_from_source_to_reports_and_history(spark, run, folder, tmp_path):
     assert "false" not in run("audit", *dated)
     assert "|2026-03-13|2|" in run("register", *dated[:2])
     assert "reason" in run("screen", *dated)
+    assert "|ltv_deciles|marts/ltv_deciles/run_date=2026-03-13/|2|" in run("publish", "ltv_deciles", *dated)
+    assert "|10|1|9.0|9.0|9.0|" in run("report", "ltv_deciles", *dated)
     assert "|19.0|" in run("sql", "SELECT sum(ltv_to_date) FROM customer_daily_snapshot", *dated[:2])
     assert "avg(churn_probability)" in run("score", "churn", *dated)
     for model, figure in {"uplift": "uplift", "clusters": "distance", "forecast": "forecast_revenue"}.items():
@@ -57,6 +59,8 @@ def test_a_later_day_from_changes(run, folder, tmp_path):
     assert "source:order_items\n" in run("verify", *dated, "--folder", folder, status=1)
     assert "|2026-03-14|2026-03-13|" in run("curate", *dated, "--as-of", DAY)
     assert "|2026-03-14|1|" in run("catch-up", *dated, *changed)
+    assert "|2026-03-14|2026-03-14|" in run("catch-up", *dated, *changed, "--curate")
+    assert "|3|29.0|" in run("report", "kpi_summary", *dated)
 
 
 def test_a_stream_and_a_query(spark, run, folder, tmp_path):
@@ -78,6 +82,7 @@ def test_mistakes_end_with_a_message(run, tmp_path):
     dated = ("--root", tmp_path, "--date", DAY)
     assert "order_itemshasnotbeenwritten" in run("curate", *dated, status=1)
     assert "--folder" in run("extract", *dated, status=1)
+    assert "nomartweather" in run("publish", "weather", *dated, status=1)
     assert "Pathdoesnotexist" in run("extract", *dated[:3], "today", "--folder", tmp_path / "absent", status=1)
     assert "ithas:as_of" in run("query", "kpi_summary", "--folder", tmp_path, "--set", "colour=red", status=1)
     with pytest.raises(SystemExit):

@@ -19,13 +19,17 @@ from tests.support import (
 from tillbook import schemas
 from tillbook.dates import each_day
 from tillbook.operators.changes import apply_changes, arrived
+from tillbook.operators.rfm import EXACT
 from tillbook.operators.snapshots import customer_snapshot
+from tillbook.plans.audit import audit_curated, require_passed
+from tillbook.plans.curate import curate
 from tillbook.plans.drill import stopped_after
+from tillbook.plans.extract import ChangedSource, extract
 from tillbook.plans.history import SegmentHistory
-from tillbook.plans.incremental import ROLL_LOG, CurrentOrders, roll_snapshots_forward
+from tillbook.plans.incremental import ROLL_LOG, CurrentOrders, curate_current, roll_snapshots_forward
 from tillbook.queries.statements import statements
 from tillbook.sources.folder import ITEMS, OPTIONS, FolderSource
-from tillbook.sources.lake import CUSTOMER_SNAPSHOT
+from tillbook.sources.lake import CURATE_LOG, CURATED, CUSTOMER_SNAPSHOT, Lake
 from tillbook.sources.scratch import materialize
 
 
@@ -113,6 +117,29 @@ def test_a_restated_snapshot_is_kept_but_not_rolled_forward(spark, lake):
     assert keyed(lake.read(ROLL_LOG), "as_of_date", "from_previous_day") == {ago(-1): False, ago(-2): True}
 
 
+def test_curating_from_changes_equals_curating_a_new_full_copy(spark, messy, lake, tmp_path):
+    source, orders, day = FolderSource(spark, messy), CurrentOrders(lake, DAY), ago(-2)
+    orders.start(source.items, source.options)
+    orders.catch_up(source.changes(ITEMS), source.changes(OPTIONS), day)
+    roll_snapshots_forward(orders, lake)
+    rolled = file_states(lake, CUSTOMER_SNAPSHOT.folder)
+    curate_current(orders, lake, EXACT)
+
+    rebuilt = Lake(spark, tmp_path / "rebuilt")
+    extract(ChangedSource(source, DAY, day), rebuilt, day)
+    curate(rebuilt, day, rank_error=EXACT)
+    for dataset in (*CURATED, CURATE_LOG):
+        assert_same(lake.read(dataset, day), rebuilt.read(dataset, day))
+    assert file_states(lake, CUSTOMER_SNAPSHOT.folder) == rolled
+
+
+def test_curating_from_changes_replaces_a_snapshot_of_other_orders(spark, lake):
+    lake.write(CUSTOMER_SNAPSHOT, ago(-1), customer_snapshot(orders_of(spark, [item(9, user="other")]), ago(-1)))
+    curate_current(current_orders(lake, [item(1)], sent(1, item(2)), through=ago(-1)), lake)
+    assert keyed(lake.read(CUSTOMER_SNAPSHOT, ago(-1)), "user_id", "orders_to_date") == {"u": 2}
+    require_passed(audit_curated(lake, ago(-1)))
+
+
 def test_segment_history_closes_and_opens_intervals_once_and_allows_no_gap(spark, lake):
     segments = {"steady": "AAA", None: "ABA", "newcomer": "  B"}
     rows = [

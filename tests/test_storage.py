@@ -53,6 +53,33 @@ def test_a_backlog_is_merged_in_turn_and_the_ledger_adds_up_to_each_version(spar
         assert keyed(table.read(version), "name", "total") == keyed(add_up(signed), "name", "total") == expected
 
 
+def test_small_changes_are_folded_into_digests_until_these_have_cost_as_much_as_the_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, COUNTER, ["name"], fold_after=2)
+    expected = {None: 1, **{f"n{number}": 1 for number in range(7)}}
+    table.create(0, literal_table(spark, expected.items(), COUNTER))
+
+    for version, name in enumerate(["n0", None, "n0", "new", "n1", "new"], start=1):
+        table.merge(version, literal_table(spark, [(name, 10)], COUNTER), add_up, keep_replaced=True)
+        expected[name] = expected.get(name, 0) + 10
+        signed = table.ledger(version).withColumn("total", F.col("sign") * F.col("total"))
+        assert keyed(table.read(), "name", "total") == keyed(add_up(signed), "name", "total") == expected
+
+    def versions(kind):
+        return sorted(int(folder.name.removeprefix("version=")) for folder in tmp_path.glob(f"layer={kind}/*"))
+
+    assert (versions("digest"), versions("base")) == ([2, 3, 4], [0, 5])
+    assert keyed(table.read(2), "name", "total")["n0"] == 11
+    (tmp_path / "layer=digest/version=3/_SUCCESS").unlink()
+    assert keyed(table.read(3), "name", "total")["n0"] == 21
+
+
+def test_a_table_that_began_without_a_base_keeps_its_first_version_when_folded(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, COUNTER, ["name"], fold_after=2)
+    for version, totals in enumerate([dict.fromkeys("abcdef", 1), {"a": 2}, {"b": 3}, {"a": 4}, {"a": 5}]):
+        table.upsert(version, counters(spark, **totals))
+    assert keyed(table.read(), "name", "total") == dict.fromkeys("cdef", 1) | {"a": 5, "b": 3}
+
+
 def test_an_uncommitted_version_is_invisible_and_is_written_again(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, COUNTER, ["name"])
     table.create(0, counters(spark, a=1))

@@ -15,9 +15,12 @@ from tillbook import commands
 from tillbook.dates import as_date, today
 from tillbook.operators.rfm import DAILY_RANK_ERROR
 from tillbook.plans.audit import AuditError
+from tillbook.plans.marts import MARTS
 from tillbook.queries.listing import QUERIES, describe_queries
 from tillbook.session import build_session
 
+RANK_ERROR = {"type": float, "default": DAILY_RANK_ERROR, "help": "of the RFM cut-offs; 0 is exact"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if input is missing or wrong, or an audit fails."""
@@ -59,7 +62,7 @@ def _add_daily_jobs(command: Callable) -> None:
     for option in (extract, curate, daily):
         option("--resume", action="store_true", help="keep the tables that a stopped run had finished")
     for option in (curate, daily):
-        option("--rank-error", type=float, default=DAILY_RANK_ERROR, help="of the RFM cut-offs; 0 is exact")
+        option("--rank-error", **RANK_ERROR)
     for option in (daily, register):
         option("--namespace", help="catalog namespace; by default one derived from the root")
     curate("--as-of", type=as_date, nargs="+", help="restate these dates instead of curating --date itself")
@@ -71,6 +74,10 @@ def _add_further_jobs(command: Callable) -> None:
     command(commands.run_track_segments)
     command(commands.run_score)("model", choices=commands.MODELS)
 
+    option = command(commands.run_publish, epilog="\n".join(MARTS))
+    option("names", nargs="*", metavar="NAME", help="some of the marts below; by default all")
+    option("--resume", action="store_true", help="keep the marts that are newer than the curated tables")
+
     option = command(commands.run_backfill)
     option("table", choices=["snapshots", "rfm", "locations"])
     option("--since", type=as_date, required=True, help="first date to fill in")
@@ -79,6 +86,8 @@ def _add_further_jobs(command: Callable) -> None:
     option = command(commands.run_catch_up)
     option("--folder", required=True, help="folder with the full copy and its changes")
     option("--copied-on", type=as_date, required=True, help="date of the full copy")
+    option("--curate", action="store_true", help="also write all four curated tables of the last day applied")
+    option("--rank-error", **RANK_ERROR)
 
     option = command(commands.run_stream, dated=False)
     option("name", choices=commands.STREAMING_JOBS)
@@ -88,7 +97,9 @@ def _add_further_jobs(command: Callable) -> None:
 
 
 def _add_questions(command: Callable) -> None:
-    command(commands.run_report)("name", choices=commands.REPORTS)
+    shown = [*commands.REPORTS, *MARTS]
+    option = command(commands.run_report, epilog="\n".join(shown))
+    option("name", choices=shown, metavar="NAME", help="one of the reports and marts below")
 
     option = command(commands.run_sql, dated=False)
     option("statement")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.dates import each_day, month_ends
 from tillbook.operators import reports
-from tillbook.plans import audit, history, scoring
+from tillbook.plans import audit, history, marts, scoring
 from tillbook.plans.curate import curate_dates, read_raw_orders
 from tillbook.plans.daily import daily_run
 from tillbook.plans.extract import ChangedSource, extract
-from tillbook.plans.incremental import CurrentOrders, roll_snapshots_forward
+from tillbook.plans.incremental import CurrentOrders, curate_current, roll_snapshots_forward
 from tillbook.plans.screening import screen
 from tillbook.queries.listing import QUERIES, read_settings
 from tillbook.sources.catalog import CuratedCatalog
@@ -90,9 +90,17 @@ def run_register(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run_report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show one dashboard report from the curated tables."""
+    """Show one dashboard report from the curated tables, or one published mart."""
+    lake = Lake(spark, args.root)
+    if args.name in marts.MARTS:
+        return marts.read_mart(lake, args.name, args.date)
     report, dataset = REPORTS[args.name]
-    return report(Lake(spark, args.root).read(dataset, args.date), args.date)
+    return report(lake.read(dataset, args.date), args.date)
+
+
+def run_publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run analyses over the stored tables of --date, and store each result as a mart."""
+    return marts.publish(Lake(spark, args.root), args.date, args.names or marts.MARTS, args.resume)
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -145,6 +153,8 @@ def run_catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     orders.start(export.items, export.options)
     orders.catch_up(export.changes(ITEMS), export.changes(OPTIONS), args.date)
     roll_snapshots_forward(orders, lake)
+    if args.curate:
+        return curate_current(orders, lake, args.rank_error)
     return orders.read().groupBy("changed_on").count().orderBy("changed_on")
 
 

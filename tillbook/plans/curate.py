@@ -82,9 +82,7 @@ def curate(
         build(LOCATION_PERFORMANCE, lambda: location_performance(orders, day), (ORDER_FACT, day))
 
     run_together(lake.spark, build_customers, build_locations)
-
-    entries = [(dataset.name, dataset.folder, extract_date, day) for dataset in CURATED]
-    return lake.store(CURATE_LOG, day, literal_table(lake.spark, entries, CURATE_LOG.schema).coalesce(1))
+    return log_curated(lake, extract_date, day)
 
 
 def curate_dates(
@@ -102,6 +100,12 @@ def curate_dates(
     return lake.read(CURATE_LOG, first, *others)
 
 
+def log_curated(lake: Lake, extract_date: date, as_of: date) -> DataFrame:
+    """Record that all four tables of an as-of date are complete, and return that run log."""
+    entries = [(dataset.name, dataset.folder, extract_date, as_of) for dataset in CURATED]
+    return lake.store(CURATE_LOG, as_of, literal_table(lake.spark, entries, CURATE_LOG.schema).coalesce(1))
+
+
 def read_raw_orders(lake: Lake, extract_date: DateLike) -> tuple[DataFrame, DataFrame]:
     """The raw items and options of one extract; fails at once if a folder or a needed column is missing."""
     return (

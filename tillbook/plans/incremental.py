@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.dates import DateLike, as_date, each_day
 from tillbook.operators import changes
+from tillbook.operators.locations import location_performance
+from tillbook.operators.rfm import DAILY_RANK_ERROR, customer_rfm
 from tillbook.operators.snapshots import advance_snapshot, customer_snapshot
+from tillbook.plans.curate import log_curated
+from tillbook.session import run_together
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.lake import CUSTOMER_SNAPSHOT, Dataset, Lake
+from tillbook.sources.lake import CUSTOMER_RFM, CUSTOMER_SNAPSHOT, LOCATION_PERFORMANCE, ORDER_FACT, Dataset, Lake
 from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import materialize
 
@@ -80,11 +84,42 @@ def roll_snapshots_forward(orders: CurrentOrders, lake: Lake) -> None:
     days = each_day(orders.copied_on, orders.last_applied())
     finished = next((day for day in reversed(days) if lake.finished_at(CUSTOMER_SNAPSHOT, day)), None)
     for day in days if finished is None else each_day(finished + timedelta(1), days[-1]):
-        eve = day - timedelta(1)
-        can_roll = day > days[0] and lake.written_since(ROLL_LOG, eve, lake.finished_at(CUSTOMER_SNAPSHOT, eve))
-        if can_roll:
-            rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, eve), orders.movements(day), orders.ledger(day), day)
-        else:
-            rows = customer_snapshot(orders.read(day), day)
-        lake.write(CUSTOMER_SNAPSHOT, day, rows)
-        lake.write(ROLL_LOG, day, literal_table(lake.spark, [(can_roll, day)], ROLL_LOG.schema))
+        _write_snapshot(orders, lake, day)
+
+
+def curate_current(orders: CurrentOrders, lake: Lake, rank_error: float = DAILY_RANK_ERROR) -> DataFrame:
+    """Write all four curated tables of the last day applied, and their run log; return that log.
+
+    The dashboard then has that day without a new full copy: no raw row is read, parsed or shuffled again. A
+    snapshot that was rolled forward is kept. Any other is replaced, since it may rest on different orders.
+    """
+    day = orders.last_applied()
+
+    def build_customers() -> None:
+        if not _is_rolled(lake, day):
+            _write_snapshot(orders, lake, day)
+        lake.write(CUSTOMER_RFM, day, customer_rfm(lake.read(CUSTOMER_SNAPSHOT, day), rank_error))
+
+    def build_orders_and_locations() -> None:
+        fact = lake.store(ORDER_FACT, day, orders.read(day))
+        lake.write(LOCATION_PERFORMANCE, day, location_performance(fact, day))
+
+    run_together(lake.spark, build_customers, build_orders_and_locations)
+    return log_curated(lake, day, day)
+
+
+def _write_snapshot(orders: CurrentOrders, lake: Lake, day: date) -> None:
+    eve = day - timedelta(1)
+    can_roll = day > orders.copied_on and _is_rolled(lake, eve)
+    if can_roll:
+        rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, eve), orders.movements(day), orders.ledger(day), day)
+    else:
+        rows = customer_snapshot(orders.read(day), day)
+    lake.write(CUSTOMER_SNAPSHOT, day, rows)
+    lake.write(ROLL_LOG, day, literal_table(lake.spark, [(can_roll, day)], ROLL_LOG.schema))
+
+
+def _is_rolled(lake: Lake, day: date) -> bool:
+    """Whether a day has a snapshot that was written from the order table, and not since by another job."""
+    written = lake.finished_at(CUSTOMER_SNAPSHOT, day)
+    return written is not None and lake.written_since(ROLL_LOG, day, written)

@@ -16,9 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Order rows compress to some 20 bytes, so a megabyte is work enough to share among several cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_ACTIONS_AT_ONCE = 6
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,10 +50,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent actions at once, so that one fills the cores that another leaves idle.
+    """Submit independent actions several at a time, so that one fills the cores that another leaves idle.
 
     Returns their results in order. All actions have ended before the first failure is raised.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in pending]

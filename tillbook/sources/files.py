@@ -1,7 +1,5 @@
 """The few file system questions that the DataFrame API cannot ask, for any store that Spark can reach."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once every task of a write has been committed.
@@ -50,9 +48,9 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
     return store.getFileStatus(marker).getModificationTime() if store.exists(marker) else None
 
 
-def finished_partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of those ``column=value`` subfolders whose own write was committed."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    store, pattern = hadoop_path(spark, f"{literal_folder}/{column}=*/{SUCCESS_MARKER}")
-    markers = store.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName().partition("=")[2] for marker in markers]
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a folder's ``column=value`` subfolders, complete or not, from a single listing."""
+    store, location = hadoop_path(spark, folder)
+    entries = store.listStatus(location) if store.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]

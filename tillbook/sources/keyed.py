@@ -2,11 +2,16 @@
 
 Every upsert is a numbered version with its own folder, holding only the keys that it changed. A version
 counts once Spark has committed its write, so a job that stops midway leaves the table as it was. Readers take
-each key from its newest version. From time to time the versions are folded into a new base, which keeps reading
-cheap.
+each key from its newest version.
+
+To keep reading cheap, the versions since the base are folded from time to time into one digest of the changed keys.
+The base itself is written anew only once the digests have cost as much as that would, so a trickle of changes does
+not keep rewriting a large table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +23,20 @@ from tillbook.sources import files
 from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import cached, materialize
 
-BASE, CHANGES = "base", "changes"
+BASE, DIGEST, CHANGES = "base", "digest", "changes"
 # Up to this many arriving keys are broadcast, which spares shuffling the stored rows to look them up.
 MAX_BROADCAST_KEYS = 1_000_000
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
+class Layer(NamedTuple):
+    """One folder of a table: its base, a digest or the changes of a single version."""
+
+    kind: str
+    version: int
+
+
 class KeyedTable:
     """A version replaces all rows of the keys that it holds. A key may have several rows, but only a few.
 
@@ -43,7 +55,7 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The newest committed version, or None if there is none."""
-        return max((version for _, version in self._layers()), default=None)
+        return max((layer.version for layer in self._layers()), default=None)
 
     def has(self, version: int) -> bool:
         """Whether the table has got as far as ``version``."""
@@ -62,14 +74,14 @@ class KeyedTable:
 
     def movements(self, version: int) -> DataFrame:
         """The rows that a version wrote, with ``sign`` +1, and those that it recorded as replaced, with -1."""
-        return self._load([(CHANGES, version)]).select(*self.schema.names, "sign")
+        return self._load([Layer(CHANGES, version)]).select(*self.schema.names, "sign")
 
     def ledger(self, version: int) -> DataFrame:
         """The base and all :meth:`movements` since, which weighted by their signs add up to that version.
 
         Unlike :meth:`read` this takes no join, but every version must have recorded the rows that it replaced.
         """
-        return self._load(self._layers(version)).select(*self.schema.names, "sign")
+        return self._load(self._layers(version, folded=[BASE])).select(*self.schema.names, "sign")
 
     def create(self, version: int, rows: DataFrame) -> None:
         """Store the first content, unless the table has one."""
@@ -98,7 +110,7 @@ class KeyedTable:
         found = materialize(self._look_up(backlog))
         pending = [version for version in sorted(portions) if not self.has(version)]
         for done, version in enumerate(pending):
-            stored = found.unionByName(self._written([(CHANGES, each) for each in pending[:done]]))
+            stored = found.unionByName(self._written([Layer(CHANGES, each) for each in pending[:done]]))
             arrivals = schemas.conform(backlog.where(portions[version]), self.schema, self.folder)
             earlier = join_null_safe(stored, arrivals.select(self.key), self.key, "semi")
             self._store_combined(version, earlier, arrivals, combine, keep_replaced=True)
@@ -136,27 +148,41 @@ class KeyedTable:
         return rows.withColumn("newest", newest).where("version IS NULL OR version = newest").drop("newest")
 
     def _fold_if_due(self, version: int) -> None:
-        if len(self._layers()) > self.fold_after:
-            self._store(BASE, version, self.read(version).withColumn("sign", F.lit(1)).orderBy(self.key))
-
-    def _layers(self, through: int | None = None) -> list[tuple[str, int]]:
-        """The folders that make up the table, oldest first: the newest base, and the changes after it."""
-
-        def committed(kind: str) -> list[int]:
-            versions = map(int, files.finished_partitions(self.spark, f"{self.folder}/layer={kind}", "version"))
-            return sorted(each for each in versions if through is None or each <= through)
-
-        base = committed(BASE)[-1:]
-        later = [each for each in committed(CHANGES) if not base or each > base[0]]
-        return [(BASE, each) for each in base] + [(CHANGES, each) for each in later]
+        oldest, *later = self._layers()
+        if len(later) < self.fold_after:
+            return
+        # These counts come from the files' footers.
+        digests = list(self._committed(DIGEST, after=oldest.version))
+        rewritten = self._load(digests).count() + self._load(later).count()
+        if oldest.kind == BASE and rewritten < self._load([oldest]).count():
+            kind, rows = DIGEST, self._newest(self._written(later))
+        else:
+            kind, rows = BASE, self.read(version).withColumn("sign", F.lit(1))
+        self._store(kind, version, rows.orderBy(self.key))
+
+    def _layers(self, through: int | None = None, folded: Sequence[str] = (BASE, DIGEST)) -> list[Layer]:
+        """The folders that make up the table, oldest first: the newest of each folded kind, and the changes since."""
+        layers, reached = [], None
+        for kind in folded:
+            layers += islice(self._committed(kind, reached, through), 1)
+            reached = layers[-1].version if layers else None
+        return layers + sorted(self._committed(CHANGES, reached, through))
+
+    def _committed(self, kind: str, after: int | None, through: int | None = None) -> Iterator[Layer]:
+        """The complete folders of one kind within a span of versions, newest first. Older ones are not opened."""
+        versions = map(int, files.partition_values(self.spark, f"{self.folder}/layer={kind}", "version"))
+        for version in sorted(versions, reverse=True):
+            in_span = (after is None or version > after) and (through is None or version <= through)
+            if in_span and files.finished_at(self.spark, self._path(kind, version)) is not None:
+                yield Layer(kind, version)
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/layer={kind}/version={version}"
 
-    def _written(self, layers: list[tuple[str, int]]) -> DataFrame:
+    def _written(self, layers: list[Layer]) -> DataFrame:
         return self._load(layers).where("sign = 1")
 
-    def _load(self, layers: list[tuple[str, int]]) -> DataFrame:
+    def _load(self, layers: list[Layer]) -> DataFrame:
         schema = schemas.struct(self.schema, sign=schemas.INT, layer=schemas.STRING, version=schemas.BIGINT)
         if not layers:
             return literal_table(self.spark, [], schema)
