@@ -3,9 +3,11 @@
 from datetime import date
 from itertools import count
 
+import pytest
+
 from tests.support import CALENDAR, DAY, ago, calendar, frame, item, keyed, option, orders_of, tuples
 from tillbook import schemas
-from tillbook.operators import discounts, locations, menu, retention, sales
+from tillbook.operators import campaigns, discounts, locations, menu, retention, rfm, sales, tills
 
 
 def test_the_bridge_names_the_cause_of_every_change(spark):
@@ -83,3 +85,59 @@ def test_an_order_counts_under_each_of_its_offers(spark):
         "four off": (2, 1, 1, 8, 9),
         "voucher": (1, 1, 1, 6, 0),
     }
+
+
+def test_lookalike_orders_chain_across_slots_until_a_pause_is_too_long(spark):
+    times = ["23:45:00", "23:49:00", "23:59:00", "23:59:00"]
+    items = [item(n, at=f"2026-03-01T{time}Z") for n, time in enumerate(times)]
+    items += [item(4, at="2026-03-02T00:09:00Z"), item(5, at="2026-03-02T00:19:00.000001Z")]
+    unlike = [{"user": "other"}, {"restaurant": "other"}, {"price": "10.01"}, {"user": None}, {"user": None}]
+    items += [item(10 + n, at="2026-03-01T23:45:00Z", **differs) for n, differs in enumerate(unlike)]
+    items += [item(20, at="n/a"), item(21, at="n/a"), item(22), item(22)]
+    bursts = tills.double_submissions(frame(spark, items))
+    assert keyed(bursts, "lowest_order_id", "orders", "excess_revenue") == {0: (5, 40)}
+
+
+def test_a_restaurant_with_many_adjusted_lines_stands_out_from_the_chain(spark):
+    adjusted = [{"quantity": 0}, {"price": "0", "quantity": 0}, {"price": "0"}, {"price": "-4"}, {"quantity": -1}]
+    items = [item(1, restaurant="lax", **how) for how in adjusted]
+    items += [item(2, price=None), item(2, price="-1", quantity=-1), *[item(3)] * 18]
+    rates = tills.voids_and_refunds(frame(spark, items), DAY)
+    counts = keyed(rates, "restaurant_id", "voided_lines", "free_lines", "refunded_lines", "refunded_amount")
+    assert counts == {"lax": (2, 1, 2, 14), "r": (0, 0, 0, 0)}
+    assert keyed(rates, "restaurant_id", "surprise") == pytest.approx({"lax": 20**0.5, "r": -(5**0.5)})
+
+
+def test_repeats_raise_what_an_extra_earns_but_not_its_attach_rate(spark):
+    items = [item(1, item_name="Soup"), item(1, item_name="soup "), item(2, item_name="Soup"), item(3)]
+    options = [option(order, line, option_name="Bread") for order, line in [(1, "a"), (1, "a"), (2, "gone"), (3, "a")]]
+    options += [option(2, price="-1", option_name="Voucher"), option(2)]
+    extras = menu.extras_by_item(frame(spark, items), frame(spark, options, schemas.ORDER_OPTIONS))
+    assert tuples(extras, "item", "extra", "revenue", "attach_rate") == {("soup", "bread", 2, 0.5): 1}
+
+
+def test_the_win_back_list_holds_repeat_customers_at_risk_even_without_a_home_or_favourite(spark):
+    visits = [("gone", "b", "Tea"), ("gone", "b", "Soup"), ("gone", "a", "tea"), ("once", "a", "Tea")]
+    visits += [("vague", None, None), ("active", "a", "Tea"), (None, "a", "Tea")] * 2
+    items = [item(n, user=user, restaurant=where, item_name=what) for n, (user, where, what) in enumerate(visits)]
+    segments = dict.fromkeys(["gone", "once", "vague", None], "Churn_Risk") | {"active": "VIP"}
+    scores = [{"user_id": user, "segment": segment, "as_of_date": DAY} for user, segment in segments.items()]
+    listed = campaigns.win_back_list(
+        frame(spark, items), orders_of(spark, items), frame(spark, scores, schemas.CUSTOMER_RFM), DAY
+    )
+    assert keyed(listed, "user_id", "ltv", "home_restaurant_id", "favourite_item") == {
+        "gone": (30, "b", "tea"),
+        "vague": (20, None, None),
+    }
+
+
+def test_cutoffs_show_their_change_and_their_ties(spark):
+    spend = {ago(30): [0, 0, 0, 1, 2], DAY: [0, 1, 2, 3, 4]}
+    rows = [
+        {"as_of_date": day, "spend_last_90d": float(paid), "orders_last_90d": 1, "days_since_last_order": 1}
+        for day in spend
+        for paid in spend[day]
+    ]
+    history = rfm.cutoff_history(frame(spark, rows, schemas.CUSTOMER_SNAPSHOT)).where("measure = 'monetary_90d'")
+    assert set(tuples(history.where("tied"), "as_of_date", "quintile")) == {(ago(30), 2), (ago(30), 3)}
+    assert keyed(history.dropna(), "quintile", "change") == {1: 0, 2: 1, 3: 2, 4: 2}

@@ -45,6 +45,7 @@ def count_nodes(plan, name):
         "location_cross_visits",
         "location_monthly_rank",
         "location_top_customers",
+        "menu_item_extras",
         "offer_performance",
         "order_attribute_conflicts",
         "order_value_outliers",
@@ -52,6 +53,7 @@ def count_nodes(plan, name):
         "quarantine_raw_rows",
         "raw_extract_merge",
         "segment_menu_mix",
+        "win_back_list",
     ],
 )
 def test_results_stay_the_same_when_keys_count_as_hot_and_nothing_is_broadcast(spark, messy, monkeypatch, name):

@@ -9,10 +9,10 @@ from tillbook.functions import money
 from tillbook.functions.columns import flag, ratio_to_positive
 from tillbook.functions.text import menu_name
 from tillbook.functions.times import month_start
-from tillbook.operators.cleaning import LINE_KEY, clean_items, clean_options
+from tillbook.operators.cleaning import LINE_KEY, clean_items, clean_options, has_line_key
 from tillbook.operators.customers import customer_orders
 from tillbook.operators.orders import dated_through, order_lines
-from tillbook.operators.skew import balanced_join
+from tillbook.operators.skew import KeySpread, balanced_join
 from tillbook.sources.scratch import materialize
 
 
@@ -50,6 +50,32 @@ def item_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
     )
 
 
+def extras_by_item(items: DataFrame, options: DataFrame) -> DataFrame:
+    """How often each named extra is added to each named item, and what it earns there.
+
+    An extra is any option but a discount, so free wishes such as "no onion" count too. ``attach_rate`` is the
+    share of the item's lines that have the extra; a line counts once, however often either is repeated.
+    """
+    lines = materialize(
+        items.where(has_line_key()).groupBy(*LINE_KEY).agg(F.min(menu_name("item_name")).alias("item")).dropna()
+    )
+    extras = (
+        clean_options(options)
+        .withColumn("extra", menu_name("option_name"))
+        .where("is_discount_option = 0 AND extra IS NOT NULL")
+        .groupBy(*LINE_KEY, "extra")
+        .agg(money.total("option_revenue").alias("revenue"))
+    )
+    added = materialize(
+        KeySpread.measure(options, *LINE_KEY)
+        .join(extras, lines)
+        .groupBy("item", "extra")
+        .agg(F.count("*").alias("line_count"), money.total("revenue").alias("revenue"))
+    )
+    sold = lines.groupBy("item").agg(F.count("*").alias("item_lines"))
+    return balanced_join(added, sold, ["item"]).withColumn("attach_rate", F.col("line_count") / F.col("item_lines"))
+
+
 def price_history(items: DataFrame, through: date) -> DataFrame:
     """Each restaurant's list price of each item as validity intervals, which the source does not record.
 

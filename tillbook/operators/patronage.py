@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
+from tillbook.operators import ranks
 from tillbook.operators.customers import customer_orders
 from tillbook.operators.rfm import CHURN_RISK, SEGMENTS
 from tillbook.operators.skew import KeySpread, balanced_join
@@ -28,13 +29,13 @@ def visits(orders: DataFrame, through: date) -> DataFrame:
 
 def homes(customer_visits: DataFrame) -> DataFrame:
     """Each customer's ``home_restaurant_id``: where they ordered most often, the smallest id winning a tie."""
-    favourite = _leaders(customer_visits, "user_id", [F.desc("orders"), F.asc("restaurant_id")], 1)
+    favourite = ranks.leaders(customer_visits, "user_id", [F.desc("orders"), F.asc("restaurant_id")], 1)
     return favourite.select("user_id", F.col("restaurant_id").alias("home_restaurant_id"))
 
 
 def top_customers(orders: DataFrame, rfm: DataFrame, as_of: date, length: int = 10) -> DataFrame:
     """The customers who spent most at each restaurant, with their chain-wide segment, from stored orders."""
-    best = _leaders(visits(orders, as_of), "restaurant_id", [F.desc("revenue"), F.asc("user_id")], length)
+    best = ranks.leaders(visits(orders, as_of), "restaurant_id", [F.desc("revenue"), F.asc("user_id")], length)
     segments = rfm.where(F.col("as_of_date") == as_of).select("user_id", "segment")
     # A kiosk account heads the list of every restaurant, but nobody is on more lists than they have orders.
     spread = KeySpread.measure(orders, "user_id")
@@ -87,9 +88,3 @@ def cross_visits(orders: DataFrame, through: date) -> DataFrame:
     )
     share = (F.col("customers") / F.col("home_customers")).alias("customer_share")
     return balanced_join(flows, home_sizes, ["home_restaurant_id"]).select(*flows.columns, share)
-
-
-def _leaders(rows: DataFrame, group: str, order: list[Column], length: int) -> DataFrame:
-    """The first rows of each group. Spark applies the limit in every task before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= length)

@@ -73,3 +73,9 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     rows_before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     in_range = F.row_number().over(Window.partitionBy("range").orderBy(*order)).cast("bigint")
     return ranges.select(*rows.columns, (F.get(F.lit(rows_before), "range") + in_range).alias("place"))
+
+
+def leaders(rows: DataFrame, group: str, order: list[Column], length: int) -> DataFrame:
+    """Each group's first rows with their ``position``. Spark applies the limit in every task before it shuffles."""
+    position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= length)

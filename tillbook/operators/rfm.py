@@ -5,10 +5,11 @@ Every function takes customer snapshots of one date or of many. Each date is its
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.functions import money
 from tillbook.functions.columns import rows_of
 from tillbook.operators import ranks
 
@@ -80,6 +81,22 @@ def cutoff_listing(snapshots: DataFrame, rank_error: float = EXACT) -> DataFrame
     return cutoffs(snapshots, rank_error).select("as_of_date", "customers", rows_of(*entries))
 
 
+def cutoff_history(snapshots: DataFrame) -> DataFrame:
+    """The exact cut-offs of several dates, each with its ``change`` since the date before.
+
+    A cut-off is ``tied`` if it equals that of the quintile below. No customer can then get the score between them.
+    """
+    over_time = Window.partitionBy("measure", "quintile").orderBy("as_of_date")
+    upward = Window.partitionBy("as_of_date", "measure").orderBy("quintile")
+    cutoff = F.col("cutoff")
+    return cutoff_listing(snapshots).withColumns(
+        {
+            "change": money.to_the_cent(cutoff - F.lag(cutoff).over(over_time)),
+            "tied": cutoff.eqNullSafe(F.lag(cutoff).over(upward)),
+        }
+    )
+
+
 def with_rfm(snapshots: DataFrame, rank_error: float = EXACT) -> DataFrame:
     """The snapshot rows with their measures, scores and segment added. Reads its input twice.
 

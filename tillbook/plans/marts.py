@@ -16,6 +16,7 @@ from tillbook.dates import DateLike, as_date
 from tillbook.functions.joins import join_null_safe
 from tillbook.operators import (
     baskets,
+    campaigns,
     customers,
     discounts,
     households,
@@ -28,6 +29,7 @@ from tillbook.operators import (
     sales,
     segments,
     sketches,
+    tills,
 )
 from tillbook.operators.orders import order_revenue
 from tillbook.schemas import BIGINT, DATE, STRING, struct
@@ -48,9 +50,9 @@ class CuratedDay:
         self.lake = lake
         self.as_of = as_of
         self.extract_date = lake.read(CURATE_LOG, as_of).first().extract_date
-        logged = lake.finished_at(CURATE_LOG, as_of)
-        if newer := [dataset.name for dataset in CURATED if lake.written_since(dataset, as_of, logged)]:
-            raise ValueError(f"curate {as_of} again: its run log is older than {', '.join(newer)}")
+        # Curating writes the fact table first and the log last.
+        if lake.written_since(ORDER_FACT, as_of, lake.finished_at(CURATE_LOG, as_of)):
+            raise ValueError(f"curate {as_of} again: its run log is older than {ORDER_FACT.name}")
 
     @property
     def orders(self) -> DataFrame:
@@ -97,6 +99,7 @@ MARTS: dict[str, Callable[[CuratedDay], DataFrame]] = {
     "loyalty_before_after": lambda day: loyalty.before_and_after_joining(day.orders, day.as_of),
     "active_customers_approx": lambda day: sketches.active_customers(day.orders, day.calendar, day.as_of),
     "linked_account_ltv": lambda day: households.household_value(day.items, day.snapshot),
+    "win_back_list": lambda day: campaigns.win_back_list(day.items, day.orders, day.rfm, day.as_of),
     # Restaurants and sales
     "sales_period_rollup": lambda day: sales.period_rollup(day.orders, day.as_of),
     "holiday_sales_lift": lambda day: sales.holiday_lift(day.orders, day.calendar, day.as_of),
@@ -112,6 +115,7 @@ MARTS: dict[str, Callable[[CuratedDay], DataFrame]] = {
     "discount_depth_by_location": lambda day: discounts.depth_by_location(order_revenue(day.items, day.options)),
     "offer_performance": lambda day: discounts.offer_performance(day.options, order_revenue(day.items, day.options)),
     "menu_item_revenue": lambda day: menu.item_revenue(day.items, day.options),
+    "menu_item_extras": lambda day: menu.extras_by_item(day.items, day.options),
     "menu_price_history": lambda day: menu.price_history(day.items, day.as_of),
     "segment_menu_mix": lambda day: menu.mix_by_segment(day.items, day.rfm, day.as_of),
     "frequent_item_sets": lambda day: baskets.frequent_item_sets(day.items),
@@ -123,6 +127,8 @@ MARTS: dict[str, Callable[[CuratedDay], DataFrame]] = {
     "location_feed_gaps": lambda day: locations.feed_gaps(day.orders, day.calendar, day.as_of),
     "location_unusual_days": lambda day: locations.unusual_days(day.orders, day.calendar, day.as_of),
     "price_entry_errors": lambda day: menu.price_errors(day.items),
+    "double_submitted_orders": lambda day: tills.double_submissions(day.items),
+    "location_voids_and_refunds": lambda day: tills.voids_and_refunds(day.items, day.as_of),
     "split_account_audit": lambda day: households.split_accounts(day.scored),
 }
 
@@ -130,19 +136,23 @@ MARTS: dict[str, Callable[[CuratedDay], DataFrame]] = {
 def publish(lake: Lake, as_of: DateLike, names: Iterable[str] = tuple(MARTS), resume: bool = False) -> DataFrame:
     """Store the named marts under ``marts/<name>/run_date=<as_of>``, and return the folder and size of each.
 
-    A rerun replaces that date's folders and no others. With ``resume``, marts are kept that were published
-    after the date was last curated. A mart that fails does not keep the others from being stored.
+    A rerun replaces that date's folders and no others. With ``resume``, marts are kept that are newer than the
+    curated tables. If some fail, each is logged and the others are still stored before the first error is raised.
     """
     names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in MARTS]:
         raise ValueError(f"there is no mart {', '.join(unknown)}; there are: {', '.join(MARTS)}")
     day = CuratedDay(lake, as_date(as_of))
-    curated_at = lake.finished_at(CURATE_LOG, day.as_of)
+    inputs_written = [lake.finished_at(dataset, day.as_of) for dataset in CURATED]
 
     def store(name: str) -> tuple:
-        if not (resume and lake.written_since(_mart(name), day.as_of, curated_at)):
-            rows = MARTS[name](day)
-            lake.write(_mart(name, rows), day.as_of, rows)
+        if not (resume and lake.written_since(_mart(name), day.as_of, *inputs_written)):
+            try:
+                rows = MARTS[name](day)
+                lake.write(_mart(name, rows), day.as_of, rows)
+            except Exception as problem:
+                logger.error("could not publish %s: %s", name, problem)
+                raise
             logger.info("published %s", name)
         return name, _mart(name).partition(day.as_of), read_mart(lake, name, day.as_of).count()
 

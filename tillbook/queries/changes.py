@@ -18,7 +18,11 @@ from tillbook.sources.lake import CUSTOMER_SNAPSHOT, Lake, raw
 def raw_extract_merge(
     spark: SparkSession, folder: str, copied_on: date = AS_OF, day: date = CHANGES_THROUGH, root: str | None = None
 ) -> DataFrame:
-    """Write a later day's raw extract by merging the changes into the full copy, and return its rows."""
+    """Write a later day's raw extract by merging the changes into the full copy, and return its rows.
+
+    One row per item or option row. This spares the database another full copy. An order's latest version replaces
+    its earlier rows, for lines and options separately, and ``version_date`` says when each row came.
+    """
     lake = open_lake(spark, root)
     extract(ChangedSource(FolderSource(spark, folder), copied_on, day), lake, day, ORDER_TABLES)
     items, options = (
@@ -37,28 +41,44 @@ def raw_extract_merge(
 def fact_order_upsert(
     spark: SparkSession, folder: str, copied_on: date = AS_OF, day: date = CHANGES_THROUGH, root: str | None = None
 ) -> DataFrame:
-    """Bring the current order table up to ``day``, one upsert per day, and return it."""
+    """Bring the current order table up to ``day``, one upsert per day, and return it.
+
+    One row per order. A day writes only the orders that it touches, and a stopped run goes on after the last day
+    applied. Cancelled orders drop out. ``changed_on`` is the last day on which the order was sent, changed or not.
+    """
     return _orders_through(FolderSource(spark, folder), open_lake(spark, root), copied_on, day).read(day)
 
 
 def customer_snapshot_roll_forward(
     spark: SparkSession, folder: str, copied_on: date = AS_OF, days: int = 3, root: str | None = None
 ) -> DataFrame:
-    """Advance the stored customer snapshot by some days from each day's changes, and return those days."""
+    """Advance the stored customer snapshot by some days from each day's changes, and return those days.
+
+    One row per customer and day. Each day takes the day before, corrects it by the changed orders and lets old
+    orders leave the windows. The result equals a rebuild from what was known on that day.
+    """
     lake, last = open_lake(spark, root), copied_on + timedelta(days)
     roll_snapshots_forward(_orders_through(FolderSource(spark, folder), lake, copied_on, last), lake)
     return lake.read(CUSTOMER_SNAPSHOT, *each_day(copied_on + timedelta(1), last))
 
 
 def extract_order_diff(spark: SparkSession, folder: str, day: date = CHANGES_THROUGH) -> DataFrame:
-    """The orders that were added, removed or changed between the full copy and ``day``."""
+    """The orders that were added, removed or changed between the full copy and ``day``.
+
+    One row per differing order. Use it when yesterday's total has moved: ``net_change`` adds up to the movement,
+    and ``changed_columns`` says what was corrected. An order that was sent again unchanged does not appear.
+    """
     source = FolderSource(spark, folder)
     changes = (arrived(source.changes(table), day) for table in ORDER_TABLES)
     return effect_of_changes(source.items, source.options, *changes)
 
 
 def restatement_horizon(spark: SparkSession, folder: str, day: date = CHANGES_THROUGH) -> DataFrame:
-    """How many days back a daily restatement must reach to catch the late and corrected orders."""
+    """How many days back a daily restatement must reach to catch the late and corrected orders.
+
+    One row per horizon. Restating costs more the further back it goes. Choose the shortest horizon whose
+    ``revenue_missed`` is tolerable.
+    """
     source = FolderSource(spark, folder)
     changes = [arrived(source.changes(table), day) for table in ORDER_TABLES]
     return horizon_coverage(effect_of_changes(source.items, source.options, *changes), *changes)

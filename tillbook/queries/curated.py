@@ -14,21 +14,33 @@ from tillbook.sources.lake import CUSTOMER_RFM, CUSTOMER_SNAPSHOT, LOCATION_PERF
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines that have both ids, with their creation time read and their revenue computed."""
+    """Order lines that have both ids, with their creation time read and their revenue computed.
+
+    One row per usable item row. Repeated rows stay. ``creation_ts`` and its UTC day ``order_date`` are null if the
+    till's time cannot be read, and ``item_revenue`` is null without a price or a quantity.
+    """
     return cleaning.clean_items(FolderSource(spark, folder).items).select(
         *cleaning.LINE_KEY, "user_id", "restaurant_id", "is_loyalty", "creation_ts", "order_date", "item_revenue"
     )
 
 
 def clean_order_options(spark: SparkSession, folder: str) -> DataFrame:
-    """Options that have both ids, with their revenue and a flag for discounts."""
+    """Options that have both ids, with their revenue and a flag for discounts.
+
+    One row per usable option row. Repeated rows stay, and so do options whose line is unknown. The price alone
+    decides whether an option is a discount.
+    """
     return cleaning.clean_options(FolderSource(spark, folder).options).select(
         *cleaning.REQUIRED_OPTION_COLUMNS, "option_revenue", "is_discount_option"
     )
 
 
 def fact_order_revenue(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Store and return net revenue per order, from its lines and options."""
+    """Store and return net revenue per order, from its lines and options.
+
+    One row per order. Every order of the source is kept, undated or not; ``as_of`` only names the partition. Where
+    its lines disagree, the smallest ids and the earliest day win. ``docs/tables.md`` has the full rules.
+    """
     source = FolderSource(spark, folder)
     return open_lake(spark, root).store(ORDER_FACT, as_of, order_fact(source.items, source.options, as_of))
 
@@ -36,7 +48,11 @@ def fact_order_revenue(spark: SparkSession, folder: str, as_of: date = AS_OF, ro
 def customer_daily_snapshot(
     spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Store and return lifetime value, loyalty and rolling 30, 60 and 90 day spend per customer."""
+    """Store and return lifetime value, loyalty and rolling 30, 60 and 90 day spend per customer.
+
+    One row per customer. Only orders dated through ``as_of`` count, and a window includes both of its ends. Guests
+    share a null customer with lifetime figures but no rolling ones.
+    """
     return open_lake(spark, root).store(CUSTOMER_SNAPSHOT, as_of, customer_snapshot(orders_in(spark, folder), as_of))
 
 
@@ -47,28 +63,48 @@ def customer_rfm_daily(
     root: str | None = None,
     rank_error: float = rfm.DAILY_RANK_ERROR,
 ) -> DataFrame:
-    """Store and return each customer's RFM scores and segment, by default against approximate quintiles."""
+    """Store and return each customer's RFM scores and segment, by default against approximate quintiles.
+
+    One row per customer. Scores run from 1 to 5, the most recent, frequent and valuable fifth getting 5. A cut-off
+    may be off by ``rank_error`` of the population, which lets one pass find all twelve.
+    """
     scored = rfm.customer_rfm(snapshot_in(spark, folder, as_of), rank_error)
     return open_lake(spark, root).store(CUSTOMER_RFM, as_of, scored)
 
 
 def customer_rfm_exact(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """RFM scores and segments against exact quintiles, the same on every run."""
+    """RFM scores and segments against exact quintiles, the same on every run.
+
+    One row per customer. Use this to compare dates: with estimated cut-offs a customer near one can change segment
+    without having done anything.
+    """
     return rfm.customer_rfm(snapshot_in(spark, folder, as_of))
 
 
 def rfm_cutoffs_exact(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The exact quintiles of recency, frequency and spend over all customers."""
+    """The exact quintiles of recency, frequency and spend over all customers.
+
+    One row per measure and quintile. A cut-off is a value that some customer has, never an interpolated one.
+    Customers above the nth cut-off have left the lowest n fifths behind.
+    """
     return rfm.cutoff_listing(snapshot_in(spark, folder, as_of)).select("measure", "quintile", "cutoff")
 
 
 def rfm_cutoffs_approx(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The approximate quintiles that the daily scoring uses, with the size of the population."""
+    """The approximate quintiles that the daily scoring uses, with the size of the population.
+
+    One row per measure and quintile. Compare them with ``rfm_cutoffs_exact`` to see what estimating costs. Each is
+    some customer's value, within 0.1% of the population from its true position.
+    """
     listing = rfm.cutoff_listing(customer_snapshot(orders_in(spark, folder), as_of), rfm.DAILY_RANK_ERROR)
     return listing.select("measure", "quintile", "customers", "cutoff")
 
 
 def location_daily_perf(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Store and return revenue, orders, order value, loyalty share and discounted orders per restaurant."""
+    """Store and return revenue, orders, order value, loyalty share and discounted orders per restaurant.
+
+    One row per restaurant. All figures cover the whole history through ``as_of``. Orders that name no restaurant
+    share a null row, so the totals equal those of the customer snapshot.
+    """
     performance = location_performance(orders_in(spark, folder), as_of)
     return open_lake(spark, root).store(LOCATION_PERFORMANCE, as_of, performance)

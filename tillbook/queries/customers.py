@@ -4,66 +4,124 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import customers, households, loyalty, retention, rfm, segments, sketches
-from tillbook.queries.inputs import AS_OF, order_lines_in, orders_in, snapshot_in
+from tillbook.operators import campaigns, customers, households, loyalty, retention, rfm, segments, sketches
+from tillbook.queries.inputs import AS_OF, order_lines_in, orders_and_scores_in, orders_in, snapshot_in
 from tillbook.sources.folder import FolderSource
 
 
 def customer_ltv_history(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each customer's running lifetime value and trailing 90-day spend at every order."""
+    """Each customer's running lifetime value and trailing 90-day spend at every order.
+
+    One row per order. Orders of one day are taken by id and share their trailing spend. A customer's last
+    ``ltv_after_order`` is their lifetime value in the snapshot. Guests are left out.
+    """
     return customers.ltv_history(orders_in(spark, folder), as_of)
 
 
 def ltv_deciles(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Revenue by tenth of the customer base."""
+    """Revenue by tenth of the customer base.
+
+    One row per decile. It shows how much the chain depends on its best customers, who are decile 1. Guests are left
+    out.
+    """
     return customers.ltv_deciles(snapshot_in(spark, folder, as_of)).drop("as_of_date")
 
 
 def rfm_cell_profile(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Size, value and loyalty of each combination of RFM scores."""
+    """Size, value and loyalty of each combination of RFM scores.
+
+    One row per combination of scores. The cells are finer than the four segments, for sizing a campaign's audience
+    before choosing it.
+    """
     return segments.cell_profile(rfm.with_rfm(snapshot_in(spark, folder, as_of)))
 
 
 def churn_indicators(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each customer's absence against their own ordering rhythm, and their change in spend."""
+    """Each customer's absence against their own ordering rhythm, and their change in spend.
+
+    One row per customer. A month away is alarming for a weekly customer and normal for a rare one, which segments
+    cannot tell. ``overdue`` means more than twice their mean gap, and is null after a single order day.
+    """
     return customers.churn_indicators(orders_in(spark, folder), as_of)
 
 
 def cohort_retention_ltv(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Retention and cumulative value per customer for each monthly cohort of first orders."""
+    """Retention and cumulative value per customer for each monthly cohort of first orders.
+
+    One row per cohort and month since. It shows whether newer customers stay as long as earlier ones, and when a
+    cohort has earned back its cost. Months in which a cohort ordered nothing have no row.
+    """
     return retention.cohort_retention(orders_in(spark, folder), as_of)
 
 
 def customer_lifecycle_monthly(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Monthly counts of new, retained, reactivated and lapsed customers."""
+    """Monthly counts of new, retained, reactivated and lapsed customers.
+
+    One row per month. A customer lapses in the first calendar month without an order, and is reactivated by the
+    next order. Retained and lapsed add up to the active customers of the month before.
+    """
     return retention.monthly_lifecycle(order_lines_in(spark, folder), as_of)
 
 
 def revenue_bridge_monthly(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each month's change in revenue, split among new, returning, growing, shrinking and lost customers."""
+    """Each month's change in revenue, split among new, returning, growing, shrinking and lost customers.
+
+    One row per month. ``previous_revenue`` and the six ``from_*`` columns add up to ``revenue``. Guests cannot be
+    followed and have a column of their own.
+    """
     return retention.revenue_bridge(orders_in(spark, folder), as_of)
 
 
 def second_order_survival(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """How long new customers take to come back, with and without a discount on their first day."""
+    """How long new customers take to come back, with and without a discount on their first day.
+
+    One row per discount flag and duration. ``survival`` is the estimated share still away after that many days.
+    Recent customers count only for as long as they could be watched, so they do not pass for lost.
+    """
     return retention.second_order_survival(orders_in(spark, folder), as_of)
 
 
 def loyalty_comparison(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Loyalty members against other customers."""
+    """Loyalty members against other customers.
+
+    One row per loyalty flag. A member is anyone with a loyalty order. Keen customers are the likeliest to join, so
+    the difference overstates what the scheme does; ``loyalty_before_after`` compares members with themselves.
+    """
     return loyalty.members_and_others(snapshot_in(spark, folder, as_of))
 
 
 def loyalty_before_after(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Orders and spend in the 90 days before and after existing customers joined the loyalty scheme."""
+    """Orders and spend in the 90 days before and after existing customers joined the loyalty scheme.
+
+    One row per month of joining. A customer joins with their first loyalty order, and that day counts on neither
+    side. Those who joined with their very first order, or too recently, are left out.
+    """
     return loyalty.before_and_after_joining(orders_in(spark, folder), as_of)
 
 
 def active_customers_approx(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Estimated customers active in the trailing 30, 60 and 90 days, for every calendar day."""
+    """Estimated customers active in the trailing 30, 60 and 90 days, for every calendar day.
+
+    One row per day. The estimates have a standard error of under 1%, while ``orders_on_day`` is exact. Guests count
+    in neither.
+    """
     return sketches.active_customers(order_lines_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
 
 
 def linked_account_ltv(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Lifetime value per household of accounts that share loyalty cards."""
+    """Lifetime value per household of accounts that share loyalty cards.
+
+    One row per account. Accounts are joined through any chain of shared cards. One that has shown more than 20
+    cards is taken for a terminal and joins nobody. A household bears the smallest of its ids.
+    """
     return households.household_value(FolderSource(spark, folder).items, snapshot_in(spark, folder, as_of))
+
+
+def win_back_list(spark: SparkSession, folder: str, as_of: date = AS_OF, min_orders: int = 2) -> DataFrame:
+    """All repeat customers at risk of churning, each with their home restaurant and favourite item.
+
+    One row per listed customer. It is the input of a campaign: ``ltv`` says what winning someone back is worth, and
+    ``discount_share`` whether it is likely to take a voucher.
+    """
+    orders, scored = orders_and_scores_in(spark, folder, as_of, "order_id", "has_discount")
+    return campaigns.win_back_list(FolderSource(spark, folder).items, orders, scored, as_of, min_orders)

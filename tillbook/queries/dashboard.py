@@ -11,25 +11,44 @@ from tillbook.queries.inputs import AS_OF
 
 
 def kpi_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The headline: orders, revenue and average order value."""
+    """The headline: orders, revenue and average order value.
+
+    Always one row. Undated orders and those placed ahead count too, so revenue can exceed that of the restaurant
+    table.
+    """
     return reports.kpi_summary(fact_order_revenue(spark, folder, as_of), as_of)
 
 
 def segment_distribution(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Customers per RFM segment."""
+    """Customers per RFM segment.
+
+    One row per segment. The largest segment comes first. The cut-offs are exact, and all guests together count as
+    one customer.
+    """
     return reports.segment_distribution(customer_rfm_daily(spark, folder, as_of, rank_error=EXACT), as_of)
 
 
 def churn_risk_list(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The 50 customers at risk of churning who have stayed away longest."""
+    """The 50 customers at risk of churning who have stayed away longest.
+
+    One row per listed customer. Equal absences are ordered by id, so the list is the same on every run.
+    ``win_back_list`` has all those worth writing to.
+    """
     return reports.churn_risk_list(customer_rfm_daily(spark, folder, as_of, rank_error=EXACT), as_of)
 
 
 def top_locations(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The 25 restaurants with the most revenue to date."""
+    """The 25 restaurants with the most revenue to date.
+
+    One row per listed restaurant. Equal revenues are ordered by id. Orders without a restaurant compete as one.
+    """
     return reports.top_locations(location_daily_perf(spark, folder, as_of), as_of)
 
 
 def discount_effectiveness(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Orders, revenue and average order value with and without a discount."""
+    """Orders, revenue and average order value with and without a discount.
+
+    One row per discount flag. The two rows add up to ``kpi_summary``. They describe orders and prove no effect; see
+    ``discount_uplift_model`` for that question.
+    """
     return reports.discount_effectiveness(fact_order_revenue(spark, folder, as_of), as_of)

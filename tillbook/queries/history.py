@@ -15,21 +15,42 @@ from tillbook.sources.scratch import materialize
 def backfill_customer_snapshot(
     spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 30, root: str | None = None
 ) -> DataFrame:
-    """Store and return the customer snapshot of each of the last ``days`` days."""
+    """Store and return the customer snapshot of each of the last ``days`` days.
+
+    One row per customer and day. The orders are read once for all days. Every day looks at today's orders, late
+    ones included, and a rerun replaces only these days.
+    """
     return history.backfill_snapshots(orders_in(spark, folder), open_lake(spark, root), _last_days(as_of, days))
 
 
 def backfill_customer_rfm(
     spark: SparkSession, folder: str, as_of: date = AS_OF, since: date = TRADE_START, root: str | None = None
 ) -> DataFrame:
-    """Store and return exact RFM scores and segments for every month-end."""
+    """Store and return exact RFM scores and segments for every month-end.
+
+    One row per customer and month-end. Each month-end from ``since`` on is scored against the customers known by
+    then, as a daily run would have done. A rerun replaces only these dates.
+    """
     return history.backfill_rfm(orders_in(spark, folder), open_lake(spark, root), month_ends(since, as_of))
 
 
+def rfm_cutoff_history(spark: SparkSession, folder: str, as_of: date = AS_OF, since: date = TRADE_START) -> DataFrame:
+    """How the RFM cut-offs have moved from month-end to month-end, and where ties leave a score unused.
+
+    One row per month-end, measure and quintile. Scores are relative, so a VIP of today may spend less than a
+    regular customer of last year. The cut-offs show such drift, which the segments hide.
+    """
+    return rfm.cutoff_history(history.scoring_snapshots(orders_in(spark, folder), month_ends(since, as_of)))
+
+
 def backfill_location_perf(
     spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Store and return to-date restaurant performance for every calendar day."""
+    """Store and return to-date restaurant performance for every calendar day.
+
+    One row per restaurant and day. A restaurant appears from its first order on and carries its figures over days
+    without any. The history is stored as one table, since a folder per day would hold only tiny files.
+    """
     calendar = FolderSource(spark, folder).calendar
     return history.backfill_locations(orders_in(spark, folder), calendar, open_lake(spark, root), as_of)
 
@@ -37,7 +58,11 @@ def backfill_location_perf(
 def customer_segment_history(
     spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 30, root: str | None = None
 ) -> DataFrame:
-    """Store the segments of the last ``days`` days as validity intervals, merging in the last, and return them."""
+    """Store the segments of the last ``days`` days as validity intervals, merging in the last, and return them.
+
+    One row per customer and run of days. Few customers change segment on a given day, so this is far smaller than a
+    copy per day. ``valid_to`` is inclusive, and null for the current segment.
+    """
     scored = rfm.with_rfm(history.scoring_snapshots(orders_in(spark, folder), _last_days(as_of, days)))
     daily = materialize(scored.select("user_id", "as_of_date", "segment"))
     intervals = history.SegmentHistory(open_lake(spark, root))
@@ -47,14 +72,22 @@ def customer_segment_history(
 
 
 def segment_transitions(spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
-    """How customers and their spend moved between segments over the last ``days`` days."""
+    """How customers and their spend moved between segments over the last ``days`` days.
+
+    One row per pair of segments. Both dates have their own exact cut-offs. Customers who were not there yet come
+    from ``Unscored``, and those who stayed put have a row too.
+    """
     earlier = as_of - timedelta(days)
     scored = rfm.with_rfm(history.scoring_snapshots(orders_in(spark, folder), [earlier, as_of]))
     return segments.transitions(scored, earlier, as_of)
 
 
 def segment_outcomes(spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = 90) -> DataFrame:
-    """How many customers of each segment of ``days`` days ago have come back since, and what they spent."""
+    """How many customers of each segment of ``days`` days ago have come back since, and what they spent.
+
+    One row per segment. This checks the rules against what happened: most VIPs should have returned, and few of
+    those at risk.
+    """
     earlier = as_of - timedelta(days)
     scored = rfm.with_rfm(history.scoring_snapshots(orders_in(spark, folder), [earlier, as_of]))
     return segments.outcomes(scored, earlier, as_of)

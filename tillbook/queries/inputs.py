@@ -4,7 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.orders import order_lines, order_revenue
+from tillbook.operators.orders import dated_through, order_lines, order_revenue
+from tillbook.operators.rfm import with_rfm
 from tillbook.operators.snapshots import customer_snapshot
 from tillbook.sources.folder import FolderSource
 from tillbook.sources.lake import Lake
@@ -35,3 +36,10 @@ def order_lines_in(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_in(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     """The customer snapshot with its 90-day window, stored so that it can be read more than once."""
     return materialize(customer_snapshot(orders_in(spark, folder), as_of, windows=[90]))
+
+
+def orders_and_scores_in(spark: SparkSession, folder: str, as_of: date, *further: str) -> tuple[DataFrame, DataFrame]:
+    """The stored orders through ``as_of``, with any ``further`` columns, and the customers scored from them."""
+    needed = ["user_id", "restaurant_id", "order_date", "order_loyalty_flag", "net_order_revenue", *further]
+    orders = materialize(dated_through(orders_in(spark, folder), as_of).select(needed))
+    return orders, with_rfm(materialize(customer_snapshot(orders, as_of, windows=[90])))

@@ -47,5 +47,5 @@ def describe_queries() -> str:
     entries = []
     for name, query in QUERIES.items():
         settings = " ".join(f"{setting}={default}" for setting, default in default_settings(name).items())
-        entries.append(f"{name}  {settings}\n    {query.__doc__}")
+        entries.append(f"{name}  {settings}\n    {query.__doc__.splitlines()[0]}")
     return "\n".join(entries)

@@ -4,68 +4,101 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import locations, patronage, rfm, sales, sketches
-from tillbook.operators.orders import dated_through
-from tillbook.operators.snapshots import customer_snapshot
+from tillbook.operators import locations, patronage, sales, sketches
 from tillbook.plans.history import store_reach
-from tillbook.queries.inputs import AS_OF, open_lake, order_lines_in, orders_in
+from tillbook.queries.inputs import AS_OF, open_lake, order_lines_in, orders_and_scores_in, orders_in
 from tillbook.sources.folder import FolderSource
-from tillbook.sources.scratch import materialize
 
 
 def sales_period_rollup(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Sales by day, week, month and year, per restaurant and for the whole chain."""
+    """Sales by day, week, month and year, per restaurant and for the whole chain.
+
+    One row per grain, period and restaurant or chain. Weeks start on Monday. ``whole_chain`` tells the chain's rows
+    from those of orders without a restaurant. ``customers`` is exact and, unlike the other figures, cannot be added
+    up across rows.
+    """
     return sales.period_rollup(orders_in(spark, folder), as_of)
 
 
 def holiday_sales_lift(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each restaurant's holiday revenue against the same weekday in the four weeks before."""
+    """Each restaurant's holiday revenue against the same weekday in the four weeks before.
+
+    One row per holiday and restaurant. Use it to plan staff and stock. A ``lift`` of 1 is an ordinary day; other
+    holidays are kept out of the baseline.
+    """
     return sales.holiday_lift(orders_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
 
 
 def same_store_sales(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Monthly growth over the year before, free of the effect of openings and closures."""
+    """Monthly growth over the year before, free of the effect of openings and closures.
+
+    One row per month. Only restaurants count that were established a year earlier and still trade. An unfinished
+    month is compared with the same days of the earlier one.
+    """
     return sales.same_store_growth(orders_in(spark, folder), as_of)
 
 
 def location_peak_hours(spark: SparkSession, folder: str, as_of: date = AS_OF, zone: str = "UTC") -> DataFrame:
-    """Each restaurant's orders by weekday and hour, with the busiest hours ranked first."""
+    """Each restaurant's orders by weekday and hour, with the busiest hours ranked first.
+
+    One row per restaurant, weekday and hour. Use it to plan shifts. Weekday 1 is Monday, and hours follow the
+    clocks of ``zone``.
+    """
     return sales.peak_hours(FolderSource(spark, folder).items, as_of, zone)
 
 
 def location_monthly_rank(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The monthly league table of restaurants."""
+    """The monthly league table of restaurants.
+
+    One row per restaurant and month. Equal revenues share a rank. ``previous_rank`` and ``revenue_change`` are null
+    if the restaurant had no orders in the month before.
+    """
     return locations.monthly_league(orders_in(spark, folder), as_of)
 
 
 def location_top_customers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The ten most valuable customers of every restaurant, with their segment."""
-    return patronage.top_customers(*_orders_and_scores(spark, folder, as_of), as_of)
+    """The ten most valuable customers of every restaurant, with their segment.
+
+    One row per restaurant and rank. Revenue and orders are those at that restaurant, while the segment is
+    chain-wide, so a manager can see which of their best customers is slipping away.
+    """
+    return patronage.top_customers(*orders_and_scores_in(spark, folder, as_of), as_of)
 
 
 def location_segment_mix(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Segment mix and lifetime value at risk among each restaurant's own customers."""
-    return patronage.segment_mix(*_orders_and_scores(spark, folder, as_of), as_of)
+    """Segment mix and lifetime value at risk among each restaurant's own customers.
+
+    One row per restaurant. A customer belongs to the restaurant where they ordered most often, with all of their
+    lifetime value. ``ltv_at_risk`` is that of the customers in ``Churn_Risk``.
+    """
+    return patronage.segment_mix(*orders_and_scores_in(spark, folder, as_of), as_of)
 
 
 def location_cross_visits(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Where each restaurant's own customers also order."""
+    """Where each restaurant's own customers also order.
+
+    One row per home and visited restaurant. A customer's home is where they ordered most often. A high
+    ``customer_share`` means that two restaurants share trade, so that closing one would move revenue and not only
+    lose it.
+    """
     return patronage.cross_visits(orders_in(spark, folder), as_of)
 
 
 def location_reach_approx(
     spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per restaurant and month, and estimate distinct customers at every level from them."""
+    """Store a customer sketch per restaurant and month, and estimate distinct customers at every level from them.
+
+    One row per restaurant and month. A null restaurant or month stands for all of them. Sketches merge where counts
+    would not, so no total needs the orders again. The standard error is under 1%.
+    """
     return sketches.reach_rollup(store_reach(order_lines_in(spark, folder), open_lake(spark, root), as_of))
 
 
 def order_value_percentiles_approx(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Approximate percentiles of order value per restaurant, with and without a discount."""
-    return sketches.order_value_percentiles(orders_in(spark, folder), as_of)
-
+    """Approximate percentiles of order value per restaurant, with and without a discount.
 
-def _orders_and_scores(spark: SparkSession, folder: str, as_of: date) -> tuple[DataFrame, DataFrame]:
-    needed = ["user_id", "restaurant_id", "order_date", "order_loyalty_flag", "net_order_revenue"]
-    orders = materialize(dated_through(orders_in(spark, folder), as_of).select(needed))
-    return orders, rfm.with_rfm(materialize(customer_snapshot(orders, as_of, windows=[90])))
+    One row per restaurant and discount flag. A few catering orders drag an average along but not a median. Each
+    percentile is a real order's value, within 0.1% of the orders from its true position.
+    """
+    return sketches.order_value_percentiles(orders_in(spark, folder), as_of)

@@ -14,19 +14,31 @@ from tillbook.sources.scratch import materialize
 
 
 def discount_depth_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    """What discounts cost each restaurant, and order value by depth of discount."""
+    """What discounts cost each restaurant, and order value by depth of discount.
+
+    One row per restaurant and depth band. Depth is the discount as a percentage of the order's item revenue.
+    ``no_base`` holds discounted orders without positive item revenue.
+    """
     return discounts.depth_by_location(orders_in(spark, folder))
 
 
 def discount_repeat_rate(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Whether discounted orders are followed by more orders and spend within 30 days than others."""
+    """Whether discounted orders are followed by more orders and spend within 30 days than others.
+
+    One row per month and discount flag. Orders of the last 30 days are left out, since their follow-ups are not all
+    known yet, and so are guests. A second order on the same day is no follow-up.
+    """
     return discounts.repeat_rate(orders_in(spark, folder), as_of)
 
 
 def discount_by_prior_segment(
     spark: SparkSession, folder: str, as_of: date = AS_OF, since: date = TRADE_START
 ) -> DataFrame:
-    """Discount effectiveness by the segment that a customer was in before ordering."""
+    """Discount effectiveness by the segment that a customer was in before ordering.
+
+    One row per segment and discount flag. The segment is that of the previous month-end, so an order cannot have
+    earned it. Customers who had none yet are ``Unscored``, and orders without a customer are ``Guest``.
+    """
     needed = ["user_id", "order_date", "order_loyalty_flag", "has_discount", "net_order_revenue"]
     orders = materialize(orders_in(spark, folder).select(needed))
     scored = rfm.with_rfm(scoring_snapshots(orders, month_ends(since, as_of)))
@@ -34,28 +46,58 @@ def discount_by_prior_segment(
 
 
 def offer_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Reach and cost of each named discount, and how often it was stacked or made an order free."""
+    """Reach and cost of each named discount, and how often it was stacked or made an order free.
+
+    One row per offer. An order counts under every offer that it used, so only ``discount_amount`` can be added up
+    across rows.
+    """
     source = FolderSource(spark, folder)
     return discounts.offer_performance(source.options, order_revenue(source.items, source.options))
 
 
 def menu_item_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per menu item, including the extras and discounts on its lines."""
+    """Revenue per menu item, including the extras and discounts on its lines.
+
+    One row per item. Names are compared in lower case and without outer spaces. ``attach_rate`` is the share of the
+    item's lines that have a paid extra.
+    """
     source = FolderSource(spark, folder)
     return menu.item_revenue(source.items, source.options)
 
 
+def menu_item_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """Which extras are added to which menu items, how often, and what they earn.
+
+    One row per item and extra. Use it to choose what the till suggests with each item. Discounts are no extras;
+    ``offer_performance`` covers those.
+    """
+    source = FolderSource(spark, folder)
+    return menu.extras_by_item(source.items, source.options)
+
+
 def menu_price_history(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each restaurant's list price of each item over time, recovered from the prices rung up."""
+    """Each restaurant's list price of each item over time, recovered from the prices rung up.
+
+    One row per restaurant, item and price interval. A month's list price is the one rung up most often, so a typo
+    does not pass for a price change. ``valid_to`` is null for the current price.
+    """
     return menu.price_history(FolderSource(spark, folder).items, as_of)
 
 
 def segment_menu_mix(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Which sections of the menu each RFM segment favours."""
+    """Which sections of the menu each RFM segment favours.
+
+    One row per segment and menu section. An ``affinity`` above 1 means that the segment spends more of its money
+    there than customers in general do.
+    """
     scored = rfm.with_rfm(snapshot_in(spark, folder, as_of))
     return menu.mix_by_segment(FolderSource(spark, folder).items, scored, as_of)
 
 
 def frequent_item_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Sets of two to four menu items that are often ordered together."""
+    """Sets of two to four menu items that are often ordered together.
+
+    One row per set of items. These are candidates for bundles. A set must be in five baskets and in one of every
+    2,000. A ``lift`` above 1 means that its items meet more often than their popularity explains.
+    """
     return baskets.frequent_item_sets(FolderSource(spark, folder).items)

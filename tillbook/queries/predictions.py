@@ -14,38 +14,67 @@ from tillbook.sources.folder import FolderSource
 
 
 def churn_model(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Store each customer's chance of ordering nothing for 90 days, and test it on the latest 90."""
+    """Store each customer's chance of ordering nothing for 90 days, and test it on the latest 90.
+
+    One row per tested customer. The rows returned are the test: each customer as they stood 90 days before
+    ``as_of``, with the chance that the model gave then and whether they ``churned``. Today's scores go to
+    ``curated/scores/churn``.
+    """
     return scoring.score_churn(orders_in(spark, folder), open_lake(spark, root), as_of)
 
 
 def future_spend_model(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Store each customer's expected spend in the next 90 days, and test it on the latest 90."""
+    """Store each customer's expected spend in the next 90 days, and test it on the latest 90.
+
+    One row per tested customer. The rows returned are the test: what was predicted 90 days before ``as_of``, beside
+    the spend before and after. Today's predictions go to ``curated/scores/future_spend``.
+    """
     return scoring.score_spend(orders_in(spark, folder), open_lake(spark, root), as_of)
 
 
 def discount_uplift_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The extra spend that a discount would bring from each customer, and whether it would pay."""
+    """The extra spend that a discount would bring from each customer, and whether it would pay.
+
+    One row per customer. ``uplift`` covers the 30 days after an order. It is learned from past orders and not from
+    an experiment, so confirm a campaign with a hold-out group.
+    """
     return uplift.discount_uplift(orders_in(spark, folder), as_of)
 
 
 def segment_future_value(
     spark: SparkSession, folder: str, as_of: date = AS_OF, since: date = TRADE_START
 ) -> DataFrame:
-    """Expected revenue per customer of each segment over the next one to twelve months."""
+    """Expected revenue per customer of each segment over the next one to twelve months.
+
+    One row per segment and months ahead. Customers are assumed to keep moving between segments, and spending in
+    them, as they have from month to month. The difference between two segments is what moving a customer is worth.
+    """
     snapshots = scoring_snapshots(orders_in(spark, folder), month_ends(since, as_of))
     return segment_value.future_value(rfm.with_rfm(snapshots))
 
 
 def rfm_clusters(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Four customer groups learned from recency, frequency and spend, beside the rule-based segments."""
+    """Four customer groups learned from recency, frequency and spend, beside the rule-based segments.
+
+    One row per customer. The ``z_*`` columns are the logarithms of the measures, standardised. Clusters are
+    numbered by rising spend, and ``distance`` tells how untypical a customer is of theirs.
+    """
     return clusters.rfm_clusters(rfm.with_rfm(snapshot_in(spark, folder, as_of)))
 
 
 def location_revenue_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each restaurant's daily revenue forecast four weeks ahead, tested on the latest four weeks."""
+    """Each restaurant's daily revenue forecast four weeks ahead, tested on the latest four weeks.
+
+    One row per restaurant and day. The forecast knows nothing of those four weeks but their calendar.
+    ``naive_revenue`` repeats the week before them, and is the rule to beat.
+    """
     return forecast.backtest(orders_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
 
 
 def item_recommendations(spark: SparkSession, folder: str, as_of: date = AS_OF, test_days: int = 90) -> DataFrame:
-    """Five untried menu items per customer, tested on the latest ``test_days`` days."""
+    """Five untried menu items per customer, tested on the latest ``test_days`` days.
+
+    One row per customer and rank. The lists are learned from the purchases before the test. A ``hit`` is an item
+    that the customer then bought without being prompted.
+    """
     return recommend.backtest(FolderSource(spark, folder).items, as_of - timedelta(test_days), as_of)

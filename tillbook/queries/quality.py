@@ -4,60 +4,118 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import households, locations, menu, quality, rfm
+from tillbook.operators import households, locations, menu, quality, rfm, tills
 from tillbook.plans.screening import screen
 from tillbook.queries.inputs import AS_OF, open_lake, order_lines_in, orders_in, snapshot_in
 from tillbook.sources.folder import SOURCE_TABLES, FolderSource
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, blanks, distinct values and the longest text of every source column."""
+    """Nulls, blanks, distinct values and the longest text of every source column.
+
+    One row per table and column. Run it on a new or changed source before trusting the curated figures. Distinct
+    counts are exact, and text is blank if it is empty or all spaces.
+    """
     source = FolderSource(spark, folder)
     return quality.column_profile({table: source.read(table) for table in SOURCE_TABLES})
 
 
 def quarantine_raw_rows(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Store the order rows as accepted or quarantined, and return every defective one with its reason."""
+    """Store the order rows as accepted or quarantined, and return every defective one with its reason.
+
+    One row per defective row. ``dropped`` rows are those that curating ignores without a word: they lack an id or
+    belong to no order. The others still count, despite an unknown line, an unreadable time or a missing amount.
+    """
     source = FolderSource(spark, folder)
     return screen(source.items, source.options, open_lake(spark, root), day)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Where every row and cent of the source ends up: reported, undated, dated later, or dropped."""
+    """Where every row and cent of the source ends up: reported, undated, dated later, or dropped.
+
+    One row per table and fate. It explains why the source, the dashboard's headline and the restaurant table show
+    three different totals. A row shares the fate of its order.
+    """
     source = FolderSource(spark, folder)
     return quality.revenue_reconciliation(source.items, source.options, as_of)
 
 
 def order_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose lines disagree on customer, restaurant, day or loyalty."""
+    """Orders whose lines disagree on customer, restaurant, day or loyalty.
+
+    One row per order in conflict. The fact table has to pick one value for each. The ``*_values`` columns count the
+    candidates, and ``item_revenue`` tells how much rides on the choice.
+    """
     return quality.attribute_conflicts(FolderSource(spark, folder).items)
 
 
 def repeated_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines recorded more than once, and the revenue that their repeats add."""
+    """Order lines recorded more than once, and the revenue that their repeats add.
+
+    One row per repeated line. The fact table counts every copy. ``excess_revenue`` is what would go if only the
+    largest were kept; more than one of ``versions`` means that the copies differ in price or quantity.
+    """
     return quality.repeated_lines(FolderSource(spark, folder).items)
 
 
 def order_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders far outside their restaurant's usual value."""
+    """Orders far outside their restaurant's usual value.
+
+    One row per outlying order. An order is ``high`` or ``low`` beyond three interquartile ranges from the exact
+    quartiles. One mistyped quantity can make a VIP or lift a restaurant's average, so these are worth a look.
+    """
     return quality.value_outliers(orders_in(spark, folder))
 
 
 def location_feed_gaps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Stretches of three days or more in which a restaurant sent no orders."""
+    """Stretches of three days or more in which a restaurant sent no orders.
+
+    One row per gap. Either the restaurant was closed or its data is missing. An ``ongoing`` gap reaches ``as_of``;
+    the time before a restaurant's first order is no gap.
+    """
     return locations.feed_gaps(order_lines_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
 
 
 def location_unusual_days(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each restaurant's daily orders against its usual for the weekday, with an alert for spikes and slumps."""
+    """Each restaurant's daily orders against its usual for the weekday, with an alert for spikes and slumps.
+
+    One row per restaurant and day. It catches a feed that was half lost or sent twice, which leaves no gap.
+    Holidays are not scored.
+    """
     return locations.unusual_days(order_lines_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
 
 
 def price_entry_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines priced far from their item's usual price, and the revenue that this adds or loses."""
+    """Order lines priced far from their item's usual price, and the revenue that this adds or loses.
+
+    One row per suspect item row. A price is suspect at five times above or below the item's most common one, which
+    is most often a slipped decimal point.
+    """
     return menu.price_errors(FolderSource(spark, folder).items)
 
 
+def double_submitted_orders(spark: SparkSession, folder: str, minutes: int = 10) -> DataFrame:
+    """Orders that seem to have been sent again under a new id within minutes, and the revenue that this adds.
+
+    One row per burst of orders. Orders look alike if customer, restaurant, number of rows and item revenue are the
+    same. A shared kiosk account can produce such orders honestly, so treat a burst as a lead and not as proof.
+    """
+    return tills.double_submissions(FolderSource(spark, folder).items, minutes)
+
+
+def location_voids_and_refunds(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each restaurant's voided, free and refunded lines per month, against the whole chain.
+
+    One row per restaurant and month. Many adjusted lines point to a faulty till, untrained staff or theft. A
+    ``surprise`` above 3 is unlikely to be chance.
+    """
+    return tills.voids_and_refunds(FolderSource(spark, folder).items, as_of)
+
+
 def split_account_audit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Customers whose value is split over ids that differ only in case or outer spaces."""
+    """Customers whose value is split over ids that differ only in case or outer spaces.
+
+    One row per split customer. The curated tables take each spelling for a customer of its own. ``ltv_elsewhere``
+    is the value that the main spelling is missing.
+    """
     return households.split_accounts(rfm.with_rfm(snapshot_in(spark, folder, as_of)))

@@ -23,19 +23,32 @@ from tillbook.sources.scratch import materialize
 
 
 def extract_raw_tables(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Copy the three source tables into the raw layer, and return the run log."""
+    """Copy the three source tables into the raw layer, and return the run log.
+
+    One row per table. Later jobs read only this copy, so they put no load on the database and can be repeated on
+    the same rows. Nothing is cleaned or dropped. ``target_path`` is relative to the lake's root.
+    """
     return extract(FolderSource(spark, folder), open_lake(spark, root), day)
 
 
 def verify_raw_extract(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Extract one date, and check by checksums that each raw table holds exactly the rows of its source."""
+    """Extract one date, and check by checksums that each raw table holds exactly the rows of its source.
+
+    One row per table. A row count would miss a value that changed while it was being copied; ``identical`` does
+    not.
+    """
     source, lake = FolderSource(spark, folder), open_lake(spark, root)
     extract(source, lake, day)
     return verify_extract(source, lake, day)
 
 
 def build_curated_layer(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Extract and curate one date, and return the run log with each table's rows and money."""
+    """Extract and curate one date, and return the run log with each table's rows and money.
+
+    One row per curated table. The figures are read back from the stored tables. ``amount`` totals net revenue,
+    lifetime value, 90-day spend or revenue to date, whichever the table has; those of the snapshot and the
+    restaurant table must be equal.
+    """
     lake = open_lake(spark, root)
     extract(FolderSource(spark, folder), lake, day, ORDER_TABLES)
     log = curate(lake, day)
@@ -44,7 +57,12 @@ def build_curated_layer(spark: SparkSession, folder: str, day: date = AS_OF, roo
 
 
 def curated_table_audit(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
-    """Extract and curate one date, and return the checks of the stored tables against each other."""
+    """Extract and curate one date, and return the checks of the stored tables against each other.
+
+    One row per check. ``expected`` is measured on the table that another was built from and ``actual`` on that
+    other one, so a half-replaced date shows up. A stored schema that differs from the declared one raises
+    ``SchemaError``.
+    """
     lake = open_lake(spark, root)
     extract(FolderSource(spark, folder), lake, day, ORDER_TABLES)
     curate(lake, day)
@@ -54,7 +72,11 @@ def curated_table_audit(spark: SparkSession, folder: str, day: date = AS_OF, roo
 def register_curated_tables(
     spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Declare the catalog tables over the day before, add ``day``, and return what is then visible by name."""
+    """Declare the catalog tables over the day before, add ``day``, and return what is then visible by name.
+
+    One row per table and as-of date. The second date is written straight to the folders after the tables were
+    declared, as on any day but the first. It is visible only because the catalog then looks for new partitions.
+    """
     lake = open_lake(spark, root)
     catalog, eve = CuratedCatalog(lake), day - timedelta(1)
     extract(FolderSource(spark, folder), lake, day, ORDER_TABLES)
@@ -75,12 +97,20 @@ def register_curated_tables(
 def daily_run_to_dashboard(
     spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Do the whole daily run with exact RFM cut-offs, and return all five reports as one feed."""
+    """Do the whole daily run with exact RFM cut-offs, and return all five reports as one feed.
+
+    One row per report and position. This is what a scheduler runs each morning. Each report gives its own key as
+    ``label``, its count as ``quantity`` and its money as ``amount``, so that one feed can fill the whole dashboard.
+    """
     return daily_run(FolderSource(spark, folder), open_lake(spark, root), day, rank_error=EXACT)
 
 
 def daily_run_restart(spark: SparkSession, folder: str, day: date = AS_OF, root: str | None = None) -> DataFrame:
-    """A recovery drill: run ``day``, stop and resume both jobs of the next day, and return all control totals."""
+    """A recovery drill: run ``day``, stop and resume both jobs of the next day, and return all control totals.
+
+    One row per run date and dataset. The extract is stopped after one table and the curate job after two. The
+    totals must come out as if nothing had happened, which shows that a store is safe to resume on.
+    """
     lake, export, next_day = open_lake(spark, root), FolderSource(spark, folder), day + timedelta(1)
     extract(export, lake, day)
     curate(lake, day)
@@ -98,7 +128,11 @@ def daily_run_restart(spark: SparkSession, folder: str, day: date = AS_OF, root:
 def validate_partition_counts(
     spark: SparkSession, folder: str, first_day: date = AS_OF, root: str | None = None
 ) -> DataFrame:
-    """Store the fact table of three days, write the second again, and return the rows per as-of date."""
+    """Store the fact table of three days, write the second again, and return the rows per as-of date.
+
+    One row per as-of date. Each day holds all orders known by then. A count that doubled would mean that the rerun
+    appended instead of replacing. The latest date comes first.
+    """
     lake, export = open_lake(spark, root), FolderSource(spark, folder)
     days = each_day(first_day, first_day + timedelta(2))
     sent = [changes.arrived(export.changes(table), days[-1]) for table in ORDER_TABLES]
@@ -119,7 +153,11 @@ def validate_partition_counts(
 def restate_curated_date(
     spark: SparkSession, folder: str, day: date = AS_OF, newer: date = CHANGES_THROUGH, root: str | None = None
 ) -> DataFrame:
-    """Curate ``day`` and its eve, rebuild ``day`` alone from a newer extract, and return the restaurant table."""
+    """Curate ``day`` and its eve, rebuild ``day`` alone from a newer extract, and return the restaurant table.
+
+    One row per restaurant and as-of date. This is how late and corrected orders get into a past date. The eve keeps
+    the figures that it was first given.
+    """
     lake, export = open_lake(spark, root), FolderSource(spark, folder)
     extract(export, lake, day, ORDER_TABLES)
     run_together(
