@@ -1,8 +1,8 @@
-"""Joins on keys that may be null, as the id of guests is."""
+"""Joins on keys that may be null, as the id of guests is, or whose types differ between the sides."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     theirs = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types in which a join compares them. Only then do equal keys of both sides hash alike."""
+    both = left.select(*keys).union(right.select(*keys))
+    return [F.col(field.name).cast(field.dataType) for field in both.schema]

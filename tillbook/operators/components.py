@@ -13,39 +13,44 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import rows_of
 from tillbook.operators.skew import KeySpread
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (one of its members) for every node with a link to another.
+    """A stored table of ``node`` and ``component`` (one of its members) for every node with a link to another.
 
-    ``links`` has the columns ``node`` and ``other``; their direction and repeats do not matter.
+    ``links`` has the columns ``node`` and ``other``; their direction and repeats do not matter. The links of a
+    pass are removed as soon as those of the next are stored.
     """
-    passes = []
-    links = _both_ways(links)
-    while (spread := KeySpread.measure(links, "node")).rows:
-        leaders = materialize(_leaders(links, seed=len(passes)))
-        # A leader's followers are its neighbours, so only a hot node can be a hot leader.
-        passes.append((leaders, replace(spread, keys=("leader",))))
-        for _ in ("node", "other"):
-            links = spread.join(links, leaders).select(F.col("other").alias("node"), F.col("leader").alias("other"))
-        links = _both_ways(links)
-
-    components = (passes.pop()[0] if passes else links).toDF("node", "component")
-    for leaders, spread in reversed(passes):
-        merged = spread.join(leaders, components.withColumnRenamed("node", "leader"), "left")
-        components = merged.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+    with Workspace() as workspace:
+        passes = []
+        links = workspace.store(_both_ways(links))
+        while link_count := links.count():
+            leaders = workspace.store(_leaders(links, seed=len(passes)))
+            spread = KeySpread.of_counts(leaders, link_count, "node")
+            leaders, spent = leaders.drop("rows"), links
+            # A leader's followers are its neighbours, so only a hot node can be a hot leader.
+            passes.append((leaders, replace(spread, keys=("leader",))))
+            for _ in ("node", "other"):
+                links = spread.join(links, leaders).selectExpr("other AS node", "leader AS other")
+            links = workspace.store(_both_ways(links))
+            workspace.free(spent)
+
+        components = (passes.pop()[0] if passes else links).toDF("node", "component")
+        for leaders, spread in reversed(passes):
+            merged = spread.join(leaders, components.withColumnRenamed("node", "leader"), "left")
+            components = merged.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(components)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     mirrored = rows_of({"node": node, "other": other}, {"node": other, "other": node})
-    return materialize(links.where(node != other).select(mirrored).distinct())
+    return links.where(node != other).select(mirrored).distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     own, neighbour = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("place"), F.col(end).alias("id")) for end in ("node", "other")
     )
-    return links.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("leader"))
+    return links.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("leader"), F.count("*").alias("rows"))

@@ -7,13 +7,14 @@ split a skewed partition when the other side of the join comes straight from an
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tillbook.functions.joins import join_null_safe
+from tillbook.functions.joins import common_keys, join_null_safe
 
 MIN_HOT_ROWS = 20_000
 # The sketch tracks so many keys and reports the heaviest; any other key has under a thousandth of the rows.
@@ -36,6 +37,7 @@ class KeySpread:
     """How the rows of a table spread over a key. It steers where rows are processed, never the result."""
 
     keys: tuple[str, ...]
+    key_types: tuple[DataType, ...]
     rows: int
     hot_hashes: tuple[int, ...]
     salts: int
@@ -56,14 +58,26 @@ class KeySpread:
         for group in groups:
             total += group.rows
             counts.update(group.counts)
-        limit = fair_share(rows.sparkSession, total)
-        hot = {key: count for key, count in counts.most_common(MAX_HOT_KEYS) if count > limit}
+        return cls._of(rows.select(*keys), total, dict(counts.most_common(MAX_HOT_KEYS)))
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, total: int, *keys: str) -> "KeySpread":
+        """Without a sketch, from a stored table that has each key's number of ``rows``, ``total`` in all."""
+        share = fair_share(counts.sparkSession, total)
+        heavy = counts.where(F.col("rows") > share).select(F.xxhash64(*keys), "rows")
+        return cls._of(counts.select(*keys), total, dict(heavy.collect()) if total > share else {})
+
+    @classmethod
+    def _of(cls, keys: DataFrame, total: int, counts: Mapping[int, int]) -> "KeySpread":
+        limit = fair_share(keys.sparkSession, total)
+        hot = {key: count for key, count in counts.items() if count > limit}
         salts = min(MAX_SALTS, SALTS_PER_SHARE * math.ceil(max(hot.values(), default=0) / limit))
-        return cls(keys, total, tuple(hot), salts)
+        return cls(tuple(keys.columns), tuple(field.dataType for field in keys.schema), total, tuple(hot), salts)
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
+    def is_hot(self, keys: Sequence[Column] = ()) -> Column:
+        """Whether a row has one of the hot keys. A hash depends on the type, so it is taken in the measured one."""
+        typed = (key.try_cast(kind) for key, kind in zip(keys or map(F.col, self.keys), self.key_types))
+        return F.xxhash64(*typed).isin(list(self.hot_hashes))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
         """Join ``rows`` to ``lookup`` (inner, left, semi or anti), which has one row or few per key.
@@ -74,7 +88,7 @@ class KeySpread:
         """
         keys = list(self.keys)
         if self.hot_hashes:
-            is_hot = self.is_hot()
+            is_hot = self.is_hot(common_keys(rows, lookup, keys))
             dealt = F.spark_partition_id() % self.salts
             every_salt = F.sequence(F.lit(0), F.when(is_hot, self.salts - 1).otherwise(0))
             rows = rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))

@@ -38,10 +38,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table without lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(new_folder(rows.sparkSession, "table"), rows)
+
+
+class Workspace:
+    """Stored tables that are needed only during a ``with`` block, at the end of which they are removed."""
+
+    def __init__(self) -> None:
+        self._made: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.free(*(table for table, _ in self._made.values()))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`, for no longer than the block."""
+        folder = new_folder(rows.sparkSession, "step")
+        table = _stored_in(folder, rows)
+        self._made[id(table)] = (table, folder)
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned, once their last reader is done."""
+        for table in tables:
+            _, folder = self._made.pop(id(table))
+            store, location = files.hadoop_path(table.sparkSession, folder)
+            store.cancelDeleteOnExit(location)
+            store.delete(location, True)
 
 
 @contextmanager
@@ -52,3 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
