@@ -50,16 +50,18 @@ def test_a_pair_is_compatible_exactly_if_merging_leaves_it_alone(codec):
     runs = [token for token, spelling in enumerate(spelled) if set(spelling) in ({45}, {46}, {97})]
     pairs = [(draw.randrange(5_000), draw.randrange(50_000)) for _ in range(20_000)]
     pairs += [(left, right) for left in runs for right in runs]
-    expected = [vocabulary.merge(spelled[left] + spelled[right]) == [left, right] for left, right in pairs]
+    merged = vocabulary.merge(pa.array([spelled[left] + spelled[right] for left, right in pairs])).to_pylist()
+    expected = [tuple(ids) == pair for ids, pair in zip(merged, pairs)]
     assert vocabulary.compatible(*np.array(pairs).T).tolist() == expected
 
 
 def test_only_words_whose_proposal_is_wrong_are_merged(codec, monkeypatch):
     vocabulary, merged = codec.vocabulary, []
-    words, merge = prose(3, 500).encode().split(), vocabulary.merge
-    monkeypatch.setattr(vocabulary, "merge", lambda word: merged.append(word) or merge(word))
-    assert vocabulary.encode_words(words) == list(map(merge, words))
-    assert merged == [word for word in words if vocabulary.propose(word) != merge(word)]
+    words, merge = pa.array(prose(3, 500).encode().split()), vocabulary.merge
+    proposed, exact = vocabulary.propose(words).to_pylist(), merge(words).to_pylist()
+    monkeypatch.setattr(vocabulary, "merge", lambda failed: merged.extend(failed) or merge(failed))
+    assert vocabulary.encode_words(words).to_pylist() == exact
+    assert merged == [word for word, guess, truth in zip(words, proposed, exact) if guess != truth]
     assert 0 < len(merged) < len(words)
 
 

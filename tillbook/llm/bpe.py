@@ -13,6 +13,7 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from tillbook.llm.corpus import binary_array, bytes_of, list_array, offsets_of, sliced_udf, text_of
 from tillbook.llm.pretokens import WordSplitter
 
-# A task remembers the tokens of so many words, of up to so many bytes, and then starts over.
+SHORT_WORD = 64
+# A task remembers the tokens of so many short words, and then starts over.
 REMEMBERED_WORDS = 400_000
-REMEMBERED_LENGTH = 64
-NEVER = np.iinfo(np.int64).max
+# The rank of a pair that has no merge.
+NEVER = 1 << 31
 
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -77,7 +79,7 @@ class Codec:
         data, offsets = bytes_of(texts)
         word_offsets = self._splitter.word_offsets(data, offsets)
         words = binary_array(data, word_offsets).dictionary_encode()
-        packed, packed_offsets = bytes_of(self._packed_ids(words.dictionary.to_pylist()).take(words.indices))
+        packed, packed_offsets = bytes_of(self._packed_ids(words.dictionary).take(words.indices))
         first_tokens = packed_offsets[np.searchsorted(word_offsets, offsets)] // 4
         return list_array(packed.view(np.int32), first_tokens)
 
@@ -89,16 +91,19 @@ class Codec:
         texts = binary_array(data, offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         """Each word's ids as the bytes of 32-bit integers, so that laying words end to end lists a text's ids."""
         if len(self._remembered) > REMEMBERED_WORDS:
             self._remembered.clear()
+        words = distinct.to_pylist()
         packed = list(map(self._remembered.get, words))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self.vocabulary.encode_words([words[place] for place in new])):
-            packed[place] = np.array(ids, np.int32).tobytes()
-            if len(words[place]) <= REMEMBERED_LENGTH:
-                self._remembered[words[place]] = packed[place]
+        encoded = self.vocabulary.encode_words(distinct.take(pa.array(new, pa.int64())))
+        as_bytes = binary_array(encoded.values.to_numpy().astype(np.int32), 4 * encoded.offsets.to_numpy())
+        for place, ids in zip(new, as_bytes.to_pylist()):
+            packed[place] = ids
+            if len(words[place]) <= SHORT_WORD:
+                self._remembered[words[place]] = ids
         return pa.array(packed, pa.large_binary())
 
 
@@ -109,48 +114,57 @@ class Vocabulary:
         self.special = special
         self.spellings = pa.array(tokens, pa.large_binary())
         self.lengths = pc.binary_length(self.spellings).to_numpy()
-        self._byte_ids = {token[0]: token_id for token_id, token in enumerate(tokens) if len(token) == 1}
-        left, right, merged = merges.T
-        self._merged = merged.tolist()
-        self._ranks = {pair: rank for rank, pair in enumerate(zip(left.tolist(), right.tolist()))}
+        self._byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), self.spellings).to_numpy()
+        left, right, self._merged = merges.T
+        self._pairs = pd.Index(left * len(tokens) + right)
 
         # How each token was made; single bytes have rank -1.
-        self._left, self._right, self._made_at = np.full((3, len(tokens)), -1)
-        self._left[merged], self._right[merged], self._made_at[merged] = left, right, np.arange(len(merged))
-        pairs = np.append(left * len(tokens) + right, NEVER)
-        self._pair_ranks = np.argsort(pairs)
-        self._pairs = pairs[self._pair_ranks]
+        self._left, self._right, self._made_at = parts = np.full((3, len(tokens)), -1)
+        parts[:, self._merged] = left, right, np.arange(len(merges))
 
         # Only tokens that are the encoding of their own spelling may be proposed.
-        reachable = set(self._byte_ids.values())
-        for (one, two, token_id), meet in zip(merges.tolist(), self.compatible(left, right, np.arange(len(merged)))):
+        reachable = set(self._byte_ids.tolist())
+        for (one, two, made), meet in zip(merges.tolist(), self.compatible(left, right, np.arange(len(merges)))):
             if meet and one in reachable and two in reachable:
-                reachable.add(token_id)
-        self._prefixes = {tokens[each][:end]: -1 for each in reachable for end in range(1, len(tokens[each]))}
-        self._prefixes.update((tokens[each], each) for each in reachable)
-
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+                reachable.add(made)
+        # Their trie. Node n is the n-th prefix, and is found under its parent's number (the root is -1) and a byte.
+        prefixes = {tokens[each][:end]: -1 for each in reachable for end in range(1, len(tokens[each]))}
+        prefixes.update((tokens[each], each) for each in reachable)
+        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+        self._branches = pd.Index([nodes.get(prefix[:-1], -1) * 256 + prefix[-1] for prefix in prefixes])
+        self._node_tokens = np.array(list(prefixes.values()))
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
         """Propose, verify, and merge exactly where the proposal is wrong."""
-        proposals = [[self.special[word]] if word in self.special else self.propose(word) for word in words]
-        ids = np.array([token_id for proposal in proposals for token_id in proposal], np.int64)
-        word_of = np.repeat(np.arange(len(words)), [len(proposal) for proposal in proposals])
+        proposed = self.propose(words)
+        ids, word_of = proposed.values.to_numpy(), proposed.value_parent_indices().to_numpy()
         pairs = np.flatnonzero(word_of[:-1] == word_of[1:])
-        for failed in np.unique(word_of[pairs[~self.compatible(ids[pairs], ids[pairs + 1])]]).tolist():
-            proposals[failed] = self.merge(words[failed])
-        return proposals
-
-    def propose(self, word: bytes) -> list[int]:
-        """The longest token at the start of the word, then the longest after it, and so on."""
-        ids, start, prefixes = [], 0, self._prefixes
-        while start < len(word):
-            for end in range(start + 1, len(word) + 1):
-                if (found := prefixes.get(word[start:end])) is None:
-                    break
-                if found >= 0:
-                    longest, after = found, end
-            ids.append(longest)
-            start = after
-        return ids
+        failed = np.unique(word_of[pairs[~self.compatible(ids[pairs], ids[pairs + 1])]])
+
+        specials = pa.array([[each] for each in self.special.values()], proposed.type)
+        encodings = pa.concat_arrays([specials, proposed, self.merge(words.take(failed))])
+        chosen = len(specials) + np.arange(len(words))
+        chosen[failed] = len(specials) + len(words) + np.arange(len(failed))
+        return encodings.take(pc.coalesce(pc.index_in(words, pa.array(list(self.special), words.type)), chosen))
+
+    def propose(self, words: pa.Array) -> pa.ListArray:
+        """The longest token at the start of each word, then the longest after it, and so on."""
+        data, offsets = bytes_of(words)
+        word_ends, longest = np.repeat(offsets[1:], np.diff(offsets)), np.zeros(len(data), np.int64)
+        starts, nodes, depth = np.arange(len(data)), np.full(len(data), -1), 0
+        while len(starts):
+            nodes, depth = self._branches.get_indexer(nodes * 256 + data[starts + depth]), depth + 1
+            is_token = (nodes >= 0) & (self._node_tokens[nodes] >= 0)
+            longest[starts[is_token]] = self._node_tokens[nodes[is_token]]
+            goes_on = (nodes >= 0) & (starts + depth < word_ends[starts])
+            starts, nodes = starts[goes_on], nodes[goes_on]
+
+        is_taken, starts = np.zeros(len(data), bool), offsets[:-1]
+        while len(starts):
+            is_taken[starts] = True
+            ends = starts + self.lengths[longest[starts]]
+            starts = ends[ends < word_ends[starts]]
+        return list_array(longest[is_taken], offsets_of(is_taken)[offsets])
 
     def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | int = NEVER) -> np.ndarray:
         """For each pair of tokens, whether no merge of a rank below ``before`` would cross the seam between them.
@@ -160,9 +174,7 @@ class Vocabulary:
         """
         holds, open_pairs = np.ones(len(left), bool), np.arange(len(left))
         while len(open_pairs):
-            pairs = left * len(self.lengths) + right
-            places = np.searchsorted(self._pairs, pairs)
-            crossed = (self._pairs[places] == pairs) & (self._pair_ranks[places] < before)
+            crossed = self._ranks_of(left, right) < before
             holds[open_pairs[crossed]] = False
             left_rank, right_rank = self._made_at[left], self._made_at[right]
             undo_left = left_rank > right_rank
@@ -173,10 +185,32 @@ class Vocabulary:
             open_pairs = open_pairs[goes_on]
         return holds
 
-    def merge(self, word: bytes) -> list[int]:
-        """The exact encoding: apply the lowest-ranked merge, leftmost first, until none is left. O(n log n)."""
-        rank_of = self._ranks.get
-        ids = [None, *map(self._byte_ids.get, word), None]
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The exact encodings: apply the lowest-ranked merge, leftmost first, until none is left."""
+        is_short = pc.binary_length(words).to_numpy() <= SHORT_WORD
+        short = self._merge_together(words.filter(is_short))
+        long = pa.array(map(self._merge_alone, words.filter(~is_short).to_pylist()), short.type)
+        return pa.concat_arrays([long, short]).take(np.argsort(np.argsort(is_short, kind="stable")))
+
+    def _merge_together(self, words: pa.Array) -> pa.ListArray:
+        """One merge in every word per step, which takes time quadratic in a word's length."""
+        data, offsets = bytes_of(words)
+        ids, word_of = self._byte_ids[data].astype(np.int64), np.repeat(np.arange(len(words)), np.diff(offsets))
+        active = np.arange(len(ids))
+        while len(active):
+            starts = np.flatnonzero(np.diff(word_of[active], prepend=-1))
+            ranks = np.append(self._ranks_of(ids[active[:-1]], ids[active[1:]]), NEVER)
+            ranks[starts - 1] = NEVER
+            rank, place = np.divmod(np.minimum.reduceat(ranks * len(ids) + np.arange(len(active)), starts), len(ids))
+            merges = rank < NEVER
+            ids[active[place[merges]]], ids[active[place[merges] + 1]] = self._merged[rank[merges]], -1
+            active = active[np.repeat(merges, np.diff(starts, append=len(active))) & (ids[active] >= 0)]
+        return list_array(ids[ids >= 0], offsets_of(ids >= 0)[offsets])
+
+    def _merge_alone(self, word: bytes) -> list[int]:
+        """With a heap over a linked list, in O(n log n)."""
+        rank_of = self._rank_by_pair.get
+        ids = [None, *self._byte_ids[list(word)].tolist(), None]
         earlier, later = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
         queue = [(rank, place) for place, rank in enumerate(map(rank_of, zip(ids, ids[1:]))) if rank is not None]
         heapq.heapify(queue)
@@ -185,13 +219,21 @@ class Vocabulary:
             partner = later[place]
             if rank_of((ids[place], ids[partner])) != rank:
                 continue
-            ids[place], ids[partner] = self._merged[rank], None
+            ids[place], ids[partner] = self._merged.item(rank), None
             later[place], earlier[later[partner]] = later[partner], place
             for first in (earlier[place], place):
                 if (rank := rank_of((ids[first], ids[later[first]]))) is not None:
                     heapq.heappush(queue, (rank, first))
         return [token_id for token_id in ids if token_id is not None]
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(left * len(self.lengths) + right)
+        return np.where(ranks < 0, NEVER, ranks)
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, len(self.lengths)): rank for rank, pair in enumerate(self._pairs.tolist())}
+
 
 def read_tokenizer(path: str) -> dict:
     """The arguments of :class:`Vocabulary`, from the JSON file of a plain byte-level BPE tokenizer."""
