@@ -29,7 +29,9 @@ HASH_SEED = 42
 # At distance 2 this makes ten keys of about 38 bits, which chance rarely repeats even among 10^11 documents.
 SHARED_BLOCKS = 3
 MAX_BUCKET = 128
-SHINGLES_AT_ONCE = 1 << 16
+
+_BYTE_PLACES = 256 * np.arange(8)
+_BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(float)
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -41,10 +43,8 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[nth:] for nth in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    byte_counts = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _BYTE_PLACES).ravel(), minlength=8 * 256)
+    votes = byte_counts.reshape(8, 256) @ _BITS_OF_BYTES
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
