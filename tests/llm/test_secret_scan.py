@@ -44,7 +44,8 @@ def test_every_further_rule_finds_its_format(spark):
         "bearer": "Bearer " + "x" * 20,
         "url_password": "://nobody:xxxx@",
     }
-    found = scan_secrets(corpus(spark, enumerate(f"see ftp{s}" if ":" in s else f"look,  {s}" for s in examples.values())))
+    texts = [f"see ftp{secret}" if ":" in secret else f"look,  {secret}" for secret in examples.values()]
+    found = scan_secrets(corpus(spark, enumerate(texts)))
     assert keyed(found, "doc_id", "secrets") == {
         number: [(kind, 7, 7 + len(secret))] for number, (kind, secret) in enumerate(examples.items())
     }

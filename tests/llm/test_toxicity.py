@@ -26,10 +26,10 @@ def test_held_out_documents_are_classified_well(spark, medium):
 
 def test_scores_depend_on_whole_texts_and_never_on_held_out_labels(spark, tmp_path_factory):
     rows = with_odd_rows([*TEXTS, prose(1, 150_000) + " zorblax", prose(1, 150_000)])
-    flipped = [(n, toxic ^ (zlib.crc32(str(n).encode()) % 5 == 0)) for n, toxic in LABELS]
+    flipped = [(n, toxic ^ (zlib.crc32(str(n).encode()) % 5 == 0)) for n, toxic in LABELS] * 2
     folders = (
         write_corpus(tmp_path_factory.mktemp("corpus"), documents=documents, labels=labels)
-        for documents, labels in ((rows, LABELS), ([(*row, "xx") for row in rows], flipped * 2 + [(3, None), (None, 1)]))
+        for documents, labels in ((rows, LABELS), ([(*row, "xx") for row in rows], flipped + [(3, None), (None, 1)]))
     )
     scores, other = (tuples(queries.toxicity_scores(spark, each), "doc_id", "score", "predicted") for each in folders)
     assert scores == other and scores.total() == len(rows)
@@ -75,8 +75,8 @@ def test_rejection_follows_the_threshold_of_the_language(spark):
 
 @pytest.mark.parametrize("bound, most", [({"max_examples": 30}, 30), ({"max_bytes": 8_000}, 20)])
 def test_the_network_sees_no_more_than_its_bounds_allow(spark, monkeypatch, bound, most):
-    seen, fit = [], TextCnn.fit
-    with monkeypatch.context() as patched:
-        patched.setattr(TextCnn, "fit", lambda texts, *rest: seen.append(len(texts)) or patched.undo() or fit(texts, *rest))
-        ToxicityModel.train(corpus(spark, enumerate(TEXTS)), corpus(spark, LABELS, "labels"), steps=1, **bound)
-    assert most / 2 < seen[0] <= most
+    seen, examples = [], toxicity._examples
+    monkeypatch.setattr(toxicity, "_examples", lambda *tables: seen.append(examples(*tables)) or seen[0])
+    ToxicityModel.train(corpus(spark, enumerate(TEXTS)), corpus(spark, LABELS, "labels"), steps=1, **bound)
+    ((texts, _),) = seen
+    assert most / 2 < len(texts) <= most
