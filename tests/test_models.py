@@ -111,6 +111,17 @@ def test_the_same_absence_means_churn_for_a_weekly_customer_but_not_for_a_rare_o
     assert (spend.predicted_spend >= 0).all()
 
 
+@pytest.mark.parametrize("left", [100, 200])
+def test_churn_follows_the_base_rate_when_hardly_anyone_leaves(spark, lake, left):
+    ages = {n: [age for age in range(n % 45, 600, 45) if n >= 5 or age > left] for n in range(600)}
+    regulars = frame(spark, [order(age, 10, f"u{n}") for n in ages for age in ages[n]], ORDERS)
+    rows = scoring.score_churn(regulars, lake, DAY).toPandas()
+    assert rows.churned.sum() == 5
+    assert abs(rows.churn_probability.mean() - 5 / 600) < 0.02
+    by_recency = area_under_curve(rows.recency_days, rows.churned)
+    assert area_under_curve(rows.churn_probability, rows.churned) > by_recency - 0.02
+
+
 def test_without_history_to_learn_from_longer_absence_means_more_churn(spark, lake):
     young = frame(spark, [order(95, 10, "recent"), order(170, 10, "absent")], ORDERS)
     chance = keyed(scoring.score_churn(young, lake, DAY), "user_id", "churn_probability")
@@ -198,13 +209,28 @@ def test_suggestions_follow_a_planted_taste_rather_than_popularity(spark):
     assert tested.hit.sum() > 400 / 2
 
 
-@pytest.mark.parametrize("max_modelled", [2, 100])
-def test_lists_are_full_also_when_the_menu_outgrows_the_model(spark, max_modelled):
+def test_tastes_are_found_among_the_rarest_of_more_than_a_thousand_items(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_ITEMS", 500)
+    chance, tastes = random.Random(8), [*range(10)] * 300 + [10, 11] * 100
+    dishes = [(n, taste, dish) for n, taste in enumerate(tastes) for dish in chance.sample(range(100), 20)]
+    pairs = [(f"{taste} {n}", f"{taste} {dish}") for n, taste, dish in dishes]
+    table = materialize(literal_table(spark, pairs, schemas.struct(user_id=schemas.STRING, item=schemas.STRING)))
+
+    suggested = recommend.suggestions(table).toPandas()
+
+    assert len(suggested) == 5 * len(tastes)
+    assert (suggested["item"].str.split().str[0] == suggested.user_id.str.split().str[0]).all()
+
+
+@pytest.mark.parametrize("block", [1, 100])
+def test_lists_are_full_also_when_the_menu_spans_several_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(recommend, "BLOCK_ITEMS", block)
+    monkeypatch.setattr(recommend, "BLOCK_CUSTOMERS", block)
     tried = {"all": "abcdef", "most": "abcd", "gaps": "abce", "one": "a"}
     pairs = [(user, name) for user, names in tried.items() for name in names]
     table = literal_table(spark, pairs, schemas.struct(user_id=schemas.STRING, item=schemas.STRING))
     lists = defaultdict(dict)
-    for row in recommend.suggestions(table, length=3, max_modelled=max_modelled).collect():
+    for row in recommend.suggestions(table, length=3).collect():
         lists[row.user_id][row.item_rank] = row.item
     assert {user: sorted(ranks) for user, ranks in lists.items()} == {"most": [1, 2], "gaps": [1, 2], "one": [1, 2, 3]}
     assert all(len(set(names.values()) - set(tried[user])) == len(names) for user, names in lists.items())

@@ -40,14 +40,21 @@ def daily_revenue(orders: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def forecast(daily: DataFrame, calendar: DataFrame, cutoff: date) -> DataFrame:
+def forecast(
+    daily: DataFrame,
+    calendar: DataFrame,
+    cutoff: date,
+    level_days: int = LEVEL_DAYS,
+    holiday_days: int = HOLIDAY_MEMORY_DAYS,
+) -> DataFrame:
     """The four weeks after ``cutoff`` for each restaurant that traded in the four weeks through it.
 
-    ``daily`` is a stored :func:`daily_revenue`; its days after the cut-off are not looked at.
+    ``daily`` is a stored :func:`daily_revenue`; its days after the cut-off are not looked at. Levels and weekdays
+    are learned from the last ``level_days``, and holidays from the last ``holiday_days``.
     """
-    factors = _day_factors(daily, calendar, cutoff)
-    past = [cutoff - timedelta(age) for age in range(LEVEL_DAYS)]
-    weights = [0.5 ** (age / HALF_LIFE_DAYS) for age in range(LEVEL_DAYS)]
+    factors = _day_factors(daily, calendar, cutoff, level_days, holiday_days)
+    past = [cutoff - timedelta(age) for age in range(level_days)]
+    weights = [0.5 ** (age / HALF_LIFE_DAYS) for age in range(level_days)]
     # From each day through the cut-off: the weighted sum of the factors, and their plain sum after that day.
     exposures = accumulate(weight * factors[day] for day, weight in zip(past, weights))
     silences = accumulate((factors[day] for day in past[:-1]), initial=0.0)
@@ -78,12 +85,19 @@ def forecast(daily: DataFrame, calendar: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def backtest(orders: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
+def backtest(
+    orders: DataFrame,
+    calendar: DataFrame,
+    as_of: date,
+    level_days: int = LEVEL_DAYS,
+    holiday_days: int = HOLIDAY_MEMORY_DAYS,
+) -> DataFrame:
     """The forecast made four weeks before ``as_of``, beside what came and the same weekday of its last week."""
     cutoff = as_of - timedelta(HORIZON_DAYS)
-    daily = materialize(daily_revenue(orders, cutoff - timedelta(HOLIDAY_MEMORY_DAYS), as_of))
+    daily = materialize(daily_revenue(orders, cutoff - timedelta(max(level_days, holiday_days)), as_of))
     weeks_ahead = F.ceil(F.date_diff("forecast_date", F.lit(cutoff)) / 7).cast("int")
-    result = forecast(daily, calendar, cutoff).withColumn("naive_date", F.date_sub("forecast_date", weeks_ahead * 7))
+    result = forecast(daily, calendar, cutoff, level_days, holiday_days)
+    result = result.withColumn("naive_date", F.date_sub("forecast_date", weeks_ahead * 7))
     recent = daily.where(F.col("order_date") > cutoff - timedelta(7))
     for day, name in (("forecast_date", "actual_revenue"), ("naive_date", "naive_revenue")):
         known = recent.select("restaurant_id", F.col("order_date").alias(day), F.col("revenue").alias(name))
@@ -91,12 +105,14 @@ def backtest(orders: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     return result.select("restaurant_id", "forecast_date", "actual_revenue", "naive_revenue", "forecast_revenue")
 
 
-def _day_factors(daily: DataFrame, calendar: DataFrame, cutoff: date) -> dict[date, float]:
+def _day_factors(
+    daily: DataFrame, calendar: DataFrame, cutoff: date, level_days: int, holiday_days: int
+) -> dict[date, float]:
     """How busy each day around the cut-off is for its weekday and holiday; 1 is an average day.
 
-    Works on one chain-wide count per day of the last three years.
+    Works on one chain-wide count per day.
     """
-    first, last = cutoff - timedelta(HOLIDAY_MEMORY_DAYS), cutoff + timedelta(HORIZON_DAYS)
+    first, last = cutoff - timedelta(max(level_days, holiday_days)), cutoff + timedelta(HORIZON_DAYS)
     known = daily.where(F.col("order_date").between(first, cutoff))
     orders = Counter(dict(known.groupBy("order_date").agg(F.sum("orders")).collect()))
     marked = calendar.where(F.col("is_holiday") & F.col("date_key").between(first, last))
@@ -108,7 +124,7 @@ def _day_factors(daily: DataFrame, calendar: DataFrame, cutoff: date) -> dict[da
     def effect(seen: float, expected: float) -> float:
         return (seen + PRIOR_ORDERS) / (expected + PRIOR_ORDERS)
 
-    ordinary = [day for day in each_day(cutoff - timedelta(LEVEL_DAYS - 1), cutoff) if day not in holidays]
+    ordinary = [day for day in each_day(cutoff - timedelta(level_days - 1), cutoff) if day not in holidays]
     weekdays = [[day for day in ordinary if day.weekday() == weekday] for weekday in range(7)]
     by_weekday = [effect(mean_orders(days) * len(days), mean_orders(ordinary) * len(days)) for days in weekdays]
 
@@ -121,5 +137,5 @@ def _day_factors(daily: DataFrame, calendar: DataFrame, cutoff: date) -> dict[da
 
     return {
         day: by_weekday[day.weekday()] * effect(seen[holidays.get(day)], expected[holidays.get(day)])
-        for day in each_day(cutoff - timedelta(LEVEL_DAYS - 1), last)
+        for day in each_day(cutoff - timedelta(level_days - 1), last)
     }

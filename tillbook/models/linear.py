@@ -1,27 +1,31 @@
-"""Linear models that MLlib fits on the cluster and that come back as plain column expressions.
+"""Regularised linear models that are fitted on the cluster and come back as plain column expressions.
 
-The solvers used here need a handful of passes over the data, and scoring stays inside generated code.
+The same model is fitted at every size. Its weights are drawn toward a prior with a fixed strength, so a few
+examples move little but the intercept, which follows their base rate, and many make the prior irrelevant. The
+penalty also keeps the fit well defined when a feature is constant or only one outcome occurs.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples of either outcome, a fitted model would only be noise.
-MIN_EXAMPLES = 10
-RIDGE = 1e-3
+from tillbook.sources.scratch import Workspace
+
+# For features on a scale of about 1, such as logarithms and shares.
+WEIGHT_PENALTY, INTERCEPT_PENALTY = 0.25, 0.001
+MAX_STEPS, TOLERANCE = 100, 1e-6
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a weight for each feature column."""
 
-    intercept: float
-    weights: dict[str, float]
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
 
     def value(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
@@ -30,18 +34,67 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
-    """Logistic regression of a 0 or 1 label; None if either outcome is too rare to learn from."""
-    rarer = examples.agg(F.least(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1))).first()[0]
-    return _fit(examples, features, family="binomial", labelCol=label, tol=1e-4) if rarer >= MIN_EXAMPLES else None
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], label: str, prior: LinearModel = LinearModel()
+) -> LinearModel:
+    """Logistic regression of a 0 or 1 label."""
+    return _fit(examples, features, F.col(label), F.lit(1), prior, logistic=True)
 
 
-def fit_regression(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> LinearModel:
+def fit_regression(
+    examples: DataFrame, features: Sequence[str], label: str, weight: str, prior: LinearModel = LinearModel()
+) -> LinearModel:
     """Weighted least squares."""
-    return _fit(examples, features, family="gaussian", labelCol=label, weightCol=weight)
+    return _fit(examples, features, F.col(label), F.col(weight), prior, logistic=False)
+
+
+def summed_vectors(partial_sums: DataFrame, length: int) -> np.ndarray:
+    """The total of the arrays in the column ``sums``; zeros if there are none."""
+    total = np.zeros(length)
+    for place, value in partial_sums.select(F.posexplode("sums")).groupBy("pos").sum("col").collect():
+        total[place] = value
+    return total
+
+
+def _fit(
+    examples: DataFrame, features: Sequence[str], label: Column, weight: Column, prior: LinearModel, logistic: bool
+) -> LinearModel:
+    """Newton's method, one pass over the examples per step. A step that raises the loss is halved."""
+    centre = np.array([prior.intercept, *(prior.weights.get(name, 0.0) for name in features)])
+    penalty = np.array([INTERCEPT_PENALTY, *[WEIGHT_PENALTY] * len(features)])
+    with Workspace() as workspace:
+        values = F.array(label, weight, F.lit(1.0), *features).cast("array<double>")
+        rows = workspace.store(examples.select(values.alias("values")))
+        best, lowest, step = centre, np.inf, np.zeros_like(centre)
+        for _ in range(MAX_STEPS):
+            tried = best + step
+            loss, gradient, curvature = _derivatives(rows, tried, logistic)
+            loss += penalty @ (tried - centre) ** 2 / 2
+            if loss > lowest:
+                step /= 2
+                continue
+            gradient += penalty * (tried - centre)
+            best, lowest, step = tried, loss, -np.linalg.solve(curvature + np.diag(penalty), gradient)
+            if -gradient @ step < TOLERANCE * (1 + loss):
+                break
+    intercept, *weights = (best + step).tolist()
+    return LinearModel(intercept, dict(zip(features, weights)))
+
 
+def _derivatives(rows: DataFrame, coefficients: np.ndarray, logistic: bool) -> tuple[float, np.ndarray, np.ndarray]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy().reshape(-1, len(coefficients) + 2)
+            label, weight, x = values[:, 0], values[:, 1], values[:, 2:]
+            value = x @ coefficients
+            if logistic:
+                fitted = 0.5 + 0.5 * np.tanh(value / 2)
+                loss, slope = np.logaddexp(0, value) - label * value, fitted * (1 - fitted)
+            else:
+                fitted, loss, slope = value, (value - label) ** 2 / 2, 1.0
+            parts = [[weight @ loss], (weight * (fitted - label)) @ x, ((x.T * (weight * slope)) @ x).ravel()]
+            yield pa.record_batch({"sums": [np.concatenate(parts)]})
 
-def _fit(examples: DataFrame, features: Sequence[str], **settings) -> LinearModel:
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = GeneralizedLinearRegression(regParam=RIDGE, **settings).fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    size = len(coefficients)
+    total = summed_vectors(rows.mapInArrow(partial_sums, "sums array<double>"), 1 + size + size * size)
+    return total[0], total[1 : 1 + size], total[1 + size :].reshape(size, size)

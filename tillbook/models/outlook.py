@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.dates import distinct_dates
 from tillbook.functions import money
 from tillbook.functions.columns import flag
-from tillbook.models.linear import fit_classifier
+from tillbook.models.linear import LinearModel, fit_classifier
 from tillbook.operators.customers import customer_orders
 from tillbook.sources.scratch import materialize
 
@@ -95,11 +95,10 @@ def training_date(cutoff: date) -> date:
 def learn_churn(examples: DataFrame) -> Column:
     """The chance of no order within the horizon, as an expression over :func:`customer_outlooks`.
 
-    Without enough history to learn from, the odds simply grow with the days since the last order.
+    Before any example is seen, the odds are taken to be the days of absence over the length of the horizon.
     """
-    model = fit_classifier(examples, FEATURES, "churned")
-    absence = F.col("recency_days") + 1
-    return F.round(model.probability() if model else absence / (absence + HORIZON_DAYS), 6)
+    prior = LinearModel(-math.log(HORIZON_DAYS), {"log_recency": 1.0})
+    return F.round(fit_classifier(examples, FEATURES, "churned", prior).probability(), 6)
 
 
 def learn_spend(examples: DataFrame) -> Column:

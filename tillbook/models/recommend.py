@@ -2,35 +2,38 @@
 
 An item's score is its share of all purchases plus the customer's leaning toward it. Leanings are the
 customer's departures from those shares, kept only along the few directions in which many customers depart
-together (their tastes), in the manner of correspondence analysis. Learning takes one pass over the customers
-and scoring another; neither emits a row per pair of items, or per customer and item.
+together (their tastes), in the manner of correspondence analysis. The directions are found by reciprocal
+averaging: customers take the mean position of their items, and items that of their customers.
 
-The task functions are nested, so they travel with the task and executors need not have this package.
+Every item takes part, however long the menu. Positions stay in tables, and only a small matrix over the directions
+is ever collected. The task functions are nested, so executors need not have this package.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import menu_name
+from tillbook.models.linear import summed_vectors
 from tillbook.operators.cleaning import has_line_key
 from tillbook.operators.customers import customer_orders
 from tillbook.operators.orders import order_lines
-from tillbook.operators.ranks import numbered
-from tillbook.operators.skew import balanced_join
-from tillbook.schemas import INT, STRING, struct
-from tillbook.sources.literal import literal_table
-from tillbook.sources.scratch import materialize
-
-# Tastes are learned for this many of the most widely bought items, which bounds the model at 8 MB. Any further
-# items rank behind these, by their number of customers.
-MAX_MODELLED_ITEMS = 1_000
+from tillbook.operators.skew import KeySpread, balanced_join
+from tillbook.sources.scratch import Workspace, materialize
+
+DIRECTIONS, PASSES = 24, 5
 # A direction counts as a taste if it explains this many times the variance of an average direction.
 TASTE_STRENGTH = 3
+# So many average purchases are added to each customer, so that a first order does not define a taste.
+PRIOR_PURCHASES = 10
+# A task scores about so many customers against so many items at a time.
+BLOCK_CUSTOMERS, BLOCK_ITEMS = 2_000, 4_000
 
 
 def purchases(items: DataFrame, cutoff: date, through: date) -> DataFrame:
@@ -60,105 +63,93 @@ def backtest(items: DataFrame, cutoff: date, as_of: date, length: int = 5) -> Da
     )
 
 
-def suggestions(tried: DataFrame, length: int = 5, max_modelled: int = MAX_MODELLED_ITEMS) -> DataFrame:
+def suggestions(tried: DataFrame, length: int = 5) -> DataFrame:
     """The ``length`` best untried items of each customer, or all if fewer, from stored distinct purchases."""
-    reach = tried.groupBy("item").agg(F.count("*").alias("customers"))
-    widest_first = [F.desc("customers"), F.asc("item")]
-    leading = reach.orderBy(widest_first).take(max_modelled + 1)
-    menu = sorted(leading[:max_modelled])
-    names = [row.item for row in menu]
-    customers = np.array([row.customers for row in menu], dtype=float)
-    shares = customers / max(customers.sum(), 1)
-
-    codes = literal_table(tried.sparkSession, enumerate(names), struct(code=INT, item=STRING))
-    profiles = materialize(
-        tried.join(F.broadcast(codes), "item", "left")
-        .groupBy("user_id")
-        .agg(F.collect_list("code").alias("codes"), F.count("*").alias("tried"))
+    customers, menu, strengths = _learn_tastes(tried)
+
+    def best_untried(askers: pa.Table, offered: pa.Table) -> pa.Table:
+        # With the items in the order of their names, a stable sort breaks ties by name.
+        offered, known = offered.sort_by("item"), askers["tried"].combine_chunks()
+        tastes, places = (np.array(side["place"].to_pylist()).reshape(-1, DIRECTIONS) for side in (askers, offered))
+        scores = np.round(offered["share"].to_numpy() * (1 + tastes * strengths @ places.T), 9)
+        column = pc.index_in(known.flatten(), offered["item"].combine_chunks()).fill_null(-1).to_numpy()
+        scores[known.value_parent_indices().to_numpy()[column >= 0], column[column >= 0]] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :length]
+        row, nth = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        columns = [askers["user_id"].take(row), offered["item"].take(best[row, nth]), scores[row, best[row, nth]]]
+        return pa.table(columns, ["user_id", "item", "score"])
+
+    blocks = {"user_id": customers.count() / BLOCK_CUSTOMERS, "item": menu.count() / BLOCK_ITEMS}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        own_count, other_count = (max(1, math.ceil(blocks[key])) for key in (own, other))
+        placed = rows.withColumn(f"{own}_block", F.pmod(F.hash(own), F.lit(own_count)))
+        repeated = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        return repeated.groupBy("user_id_block", "item_block")
+
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item"))
+    return (
+        dealt(customers, "user_id", "item")
+        .cogroup(dealt(menu, "item", "user_id"))
+        .applyInArrow(best_untried, "user_id string, item string, score double")
+        .select("user_id", rank.alias("item_rank"), "item", "score")
+        .where(F.col("item_rank") <= length)
     )
-    model = tried.sparkSession.sparkContext.broadcast((names, shares, _learn_tastes(profiles, shares)))
-    departures = _departures(shares)
 
-    def best_untried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_names, base, tastes = model.value
+
+def _learn_tastes(tried: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Stored customers and items, each with its ``place``, and how far each direction counts as a taste."""
+    by_item, by_customer = KeySpread.measure(tried, "item"), KeySpread.measure(tried, "user_id")
+    share = F.count("*") / by_item.rows
+
+    def customers_of(menu: DataFrame, *further: Column) -> DataFrame:
+        place = _summed_places(f"count(*) + {PRIOR_PURCHASES}")
+        return by_item.join(tried, menu).groupBy("user_id").agg(place, *further)
+
+    scattered = F.expr(f"transform(sequence(1, {DIRECTIONS}), nth -> xxhash64(item, nth) / 1e19)").alias("place")
+    menu = tried.groupBy("item").agg(share.alias("share"), scattered)
+    with Workspace() as workspace:
+        menu, variances = _standardised(workspace.store(menu))
+        for _ in range(PASSES):
+            bought = by_customer.join(tried, customers_of(menu)).groupBy("item")
+            menu = bought.agg(share.alias("share"), _summed_places(f"count(*) / {by_item.rows}"))
+            menu, variances = _standardised(workspace.store(menu))
+        menu = materialize(menu)
+
+    variance = (F.sum(1 / F.col("share")) - F.count("*") ** 2) / (F.count("*") + PRIOR_PURCHASES)
+    customers = materialize(customers_of(menu, F.collect_list("item").alias("tried"), variance.alias("variance")))
+    total, customer_count = customers.agg(F.zeroifnull(F.sum("variance")), F.count("*")).first()
+    average = max(total, 1e-6) / max(1, min(customer_count, menu.count()))
+    # A smooth threshold, so that two directions of nearly equal variance are never told apart by chance.
+    odds = (variances / (TASTE_STRENGTH * average)) ** 4
+    return customers, menu, odds / (1 + odds)
+
+
+def _summed_places(divisor: str) -> Column:
+    return F.expr(f"array({', '.join(f'sum(place[{nth}]) / ({divisor})' for nth in range(DIRECTIONS))}) AS place")
+
+
+def _standardised(menu: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Centre, decorrelate and scale the stored places, weighting items by share; and by how much each axis shrank."""
+
+    def places_of(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["place"].flatten().to_numpy().reshape(-1, DIRECTIONS)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            has_tried, departure, _ = departures(batch)
-            scores = np.where(has_tried, -np.inf, np.round(base + departure @ tastes, 9))
-            # Codes follow the names' order, so a stable sort breaks ties by name.
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :length]
-            row, place = np.nonzero(~np.take_along_axis(has_tried, best, axis=1))
-            yield pa.record_batch(
-                {
-                    "user_id": batch.column("user_id").take(row),
-                    "item_rank": (place + 1).astype(np.int32),
-                    "item": pa.array(item_names, batch.column("user_id").type).take(best[row, place]),
-                    "score": scores[row, best[row, place]],
-                }
-            )
-
-    ranked = profiles.mapInArrow(best_untried, "user_id string, item_rank int, item string, score double")
-    if len(leading) > len(menu):
-        places = materialize(numbered(reach, *widest_first))
-        ranked = ranked.unionByName(_beyond_the_model(profiles, tried, places, len(menu), length))
-    return ranked
-
-
-def _departures(shares: np.ndarray) -> Callable:
-    """A task helper giving, for a batch of profiles: what was tried, how that departs from the shares, and a weight."""
-
-    def departures(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = batch.column("codes")
-        counts = codes.value_lengths().to_numpy()
-        has_tried = np.zeros((len(codes), len(shares)), dtype=bool)
-        has_tried[np.repeat(np.arange(len(codes)), counts), codes.flatten().to_numpy()] = True
-        # Ten average purchases are added to each customer, so that a first order does not define a taste.
-        evidence = counts[:, None] + 10.0
-        return has_tried, (has_tried - counts[:, None] * shares) / (evidence * np.sqrt(shares)), evidence
-
-    return departures
-
-
-def _learn_tastes(profiles: DataFrame, shares: np.ndarray) -> np.ndarray:
-    """The matrix that turns a customer's departures into their leanings."""
-    size, departures = len(shares), _departures(shares)
-
-    def partial_covariance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+            weighted = places_of(batch).T * batch["share"].to_numpy()
+            yield pa.record_batch({"sums": [np.append(weighted.sum(axis=1), weighted @ places_of(batch))]})
+
+    sums = summed_vectors(menu.mapInArrow(moments, "sums array<double>"), DIRECTIONS * (DIRECTIONS + 1))
+    mean, squares = sums[:DIRECTIONS], sums[DIRECTIONS:].reshape(DIRECTIONS, DIRECTIONS)
+    spreads, axes = np.linalg.eigh(squares - np.outer(mean, mean))
+    # A short menu spans fewer directions; what is left of the others is rounding noise.
+    scales = np.sqrt(np.where(spreads > 1e-10 * max(squares.trace(), 1e-6), spreads, 0))
+    turn = np.divide(axes, scales, out=np.zeros_like(axes), where=scales > 0)
+
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, departure, evidence = departures(batch)
-            total += (departure * evidence).T @ departure
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
-
-    sums = profiles.select("codes").mapInArrow(partial_covariance, "cell bigint, value double")
-    cells, values = sums.groupBy("cell").agg(F.sum("value")).toArrow().columns
-    covariance = np.zeros((size, size))
-    covariance.flat[cells.to_numpy()] = values.to_numpy()
-    if covariance.trace() < 1e-12:
-        return np.zeros_like(covariance)
-    variances, directions = np.linalg.eigh(covariance)
-    # A smooth threshold, so that two directions of nearly equal variance are never told apart by chance.
-    strength = (variances / (TASTE_STRENGTH * variances.mean())) ** 4
-    return (directions * (strength / (1 + strength))) @ directions.T * np.sqrt(shares)
-
-
-def _beyond_the_model(
-    profiles: DataFrame, tried: DataFrame, places: DataFrame, modelled: int, length: int
-) -> DataFrame:
-    """Fill the lists of customers who have tried nearly every modelled item with the most popular other items."""
-    # Among this many of the most popular items, at least ``length`` are untried.
-    enough = F.col("tried") + length
-    candidates = (
-        profiles.withColumn("filled", modelled - F.size("codes"))
-        .where(F.col("filled") < length)
-        .select("user_id", "filled", F.explode(F.sequence(F.lit(modelled + 1), enough)).alias("place"))
-        .join(places, "place")
-        .join(tried, ["user_id", "item"], "anti")
-    )
-    return (
-        candidates.withColumn("nth", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
-        .where(F.col("nth") <= length)
-        .withColumns({"item_rank": F.col("filled") + F.col("nth"), "score": -1.0 * F.col("place")})
-        .where(F.col("item_rank") <= length)
-        .select("user_id", "item_rank", "item", "score")
-    )
+            places = pa.array(list((places_of(batch) - mean) @ turn), pa.list_(pa.float64()))
+            yield batch.select(["item", "share"]).append_column("place", places)
+
+    return menu.mapInArrow(turned, "item string, share double, place array<double>"), scales

@@ -32,22 +32,22 @@ def discount_uplift(orders: DataFrame, as_of: date) -> DataFrame:
 
     ``expected_spend`` is their spend in the following 30 days without a discount and ``uplift`` what one would
     add. ``discount_cost`` is what a discount has cost on average, and ``worth_discounting`` says whether the
-    uplift exceeds it. Without enough examples of both kinds, every uplift is 0.
+    uplift exceeds it. The fewer the examples of either kind, the closer to 0 every uplift stays.
     """
     visits = materialize(_visits(orders, as_of))
     examples = visits.where(F.col("day") <= -FOLLOW_UP_DAYS)
-    mean_discount = F.avg(F.when(F.col("treated") == 1, F.col("discount")))
-    cost, outcome_spread = examples.agg(mean_discount, F.var_pop("outcome")).first()
-    propensity = fit_classifier(examples, COVARIATES, "treated") if outcome_spread else None
+    cost, *means = examples.where("treated = 1").groupBy().avg("discount", *COVARIATES).fillna(0).first()
+    # Centred on the discounted visits, a covariate that does not vary among them takes no share of their effect.
+    centred = {name: F.col(name) - mean for name, mean in zip(COVARIATES, means)}
+    visits, examples = visits.withColumns(centred), examples.withColumns(centred)
+    propensity = fit_classifier(examples, COVARIATES, "treated")
 
-    untreated, effect = LinearModel(1.0, {}), LinearModel(0.0, {})
-    if propensity:
-        crossed = {f"treated_{name}": F.col("treated") * F.col(name) for name in COVARIATES}
-        weighted = examples.withColumns({**crossed, "overlap": F.abs(F.col("treated") - propensity.probability())})
-        fitted = fit_regression(weighted, [*COVARIATES, "treated", *crossed], "outcome", "overlap")
-        weights = fitted.weights
-        untreated = LinearModel(fitted.intercept, {name: weights[name] for name in COVARIATES})
-        effect = LinearModel(weights["treated"], {name: weights[f"treated_{name}"] for name in COVARIATES})
+    crossed = {f"treated_{name}": F.col("treated") * F.col(name) for name in COVARIATES}
+    weighted = examples.withColumns({**crossed, "overlap": F.abs(F.col("treated") - propensity.probability())})
+    fitted = fit_regression(weighted, [*COVARIATES, "treated", *crossed], "outcome", "overlap", LinearModel(1.0))
+    weights = fitted.weights
+    untreated = LinearModel(fitted.intercept, {name: weights[name] for name in COVARIATES})
+    effect = LinearModel(weights["treated"], {name: weights[f"treated_{name}"] for name in COVARIATES})
 
     usual = F.col("usual_spend")
     return (
@@ -56,7 +56,7 @@ def discount_uplift(orders: DataFrame, as_of: date) -> DataFrame:
             "user_id",
             money.to_the_cent(usual * F.greatest(untreated.value(), F.lit(0.0))).alias("expected_spend"),
             money.to_the_cent(usual * effect.value()).alias("uplift"),
-            money.to_the_cent(F.lit(max(cost or 0.0, 0.0))).alias("discount_cost"),
+            money.to_the_cent(F.lit(max(cost, 0.0))).alias("discount_cost"),
         )
         .withColumn("worth_discounting", F.col("uplift") > F.col("discount_cost"))
     )
@@ -100,6 +100,6 @@ def _visits(orders: DataFrame, as_of: date) -> DataFrame:
         F.log1p(F.count("*").over(lately)).alias("log_recent_visits"),
         F.log1p(absence).alias("log_absence"),
         F.log(usual / MIN_USUAL_SPEND).alias("log_usual_spend"),
-        (F.zeroifnull(F.sum("treated").over(before)) / (visits + 1)).alias("discount_share"),
-        (F.zeroifnull(F.sum("loyal").over(before)) / (visits + 1)).alias("loyalty_share"),
+        F.zeroifnull(F.avg("treated").over(before)).alias("discount_share"),
+        F.zeroifnull(F.avg("loyal").over(before)).alias("loyalty_share"),
     )

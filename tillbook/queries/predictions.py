@@ -62,13 +62,20 @@ def rfm_clusters(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataF
     return clusters.rfm_clusters(rfm.with_rfm(snapshot_in(spark, folder, as_of)))
 
 
-def location_revenue_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def location_revenue_forecast(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    level_days: int = forecast.LEVEL_DAYS,
+    holiday_days: int = forecast.HOLIDAY_MEMORY_DAYS,
+) -> DataFrame:
     """Each restaurant's daily revenue forecast four weeks ahead, tested on the latest four weeks.
 
     One row per restaurant and day. The forecast knows nothing of those four weeks but their calendar.
     ``naive_revenue`` repeats the week before them, and is the rule to beat.
     """
-    return forecast.backtest(orders_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
+    calendar = FolderSource(spark, folder).calendar
+    return forecast.backtest(orders_in(spark, folder), calendar, as_of, level_days, holiday_days)
 
 
 def item_recommendations(spark: SparkSession, folder: str, as_of: date = AS_OF, test_days: int = 90) -> DataFrame:
