@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, frame, item, keyed, orders_of, tuples
-from tillbook.operators import baskets, ranks
+from tillbook.operators import baskets, ranks, sparse
 from tillbook.operators.components import connected_components
 from tillbook.operators.customers import ltv_deciles
 from tillbook.operators.households import household_value
@@ -91,14 +91,14 @@ def test_terminals_strangers_and_empty_cards_link_nobody(spark):
     }
 
 
-@pytest.mark.parametrize("max_shared_sets", [baskets.MAX_SHARED_SETS, 0])
-def test_item_sets_equal_plain_counting_with_and_without_sharing(spark, monkeypatch, max_shared_sets):
-    monkeypatch.setattr(baskets, "BASKETS_PER_BLOCK", 1)
+@pytest.mark.parametrize("filter_slots", [sparse.SLOTS, 1])
+def test_item_sets_equal_plain_counting_however_full_the_filter_is(spark, monkeypatch, filter_slots):
+    monkeypatch.setattr(sparse, "SLOTS", filter_slots)
     chance, menu = random.Random(5), [f"dish {number}" for number in range(40)]
     orders = [set(chance.choices(menu, [1 / (n + 1) for n in range(40)], k=chance.randrange(1, 8))) for _ in range(400)]
     orders += [set(menu[25:])] * 5 + [set(menu)]
     items = [item(order, name, item_name=name) for order, names in enumerate(orders) for name in names]
 
     counts = Counter(each for names in orders for size in (2, 3, 4) for each in combinations(sorted(names), size))
-    found = baskets.frequent_item_sets(frame(spark, items), max_shared_sets=max_shared_sets)
+    found = baskets.frequent_item_sets(frame(spark, items))
     assert keyed(found, "item_set", "baskets") == {" | ".join(each): n for each, n in counts.items() if n >= 5}

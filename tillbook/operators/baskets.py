@@ -1,40 +1,28 @@
 """Menu items that are often ordered together.
 
-Sets are counted one size at a time, each task counting in its own baskets and Spark adding up the counts
-(Agrawal and Shafer, "Parallel mining of association rules", 1996). A task extends only sets already known to
-be frequent and emits one count per set, so a catering order of a hundred items never turns into its millions
-of subsets. Spark's own FP-growth cannot stop at a given size, and would try to list every subset of such an
-order once it is repeated.
+Sets are counted one size at a time (Agrawal and Srikant, "Fast algorithms for mining association rules", 1994).
+A basket is held as families: a frequent set, and the later items of the basket that each extend it to another
+frequent set. Only two items of one family make a candidate of the next size, so a catering order of a hundred items
+never turns into its millions of subsets. Spark's own FP-growth cannot stop at a given size, and would try to list
+every subset of such an order once it is repeated.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import menu_name
 from tillbook.operators.cleaning import has_line_key
-from tillbook.operators.skew import balanced_join
-from tillbook.sources.scratch import materialize
-
-# Frequent sets of one size are sent to the tasks only up to this many. Beyond it the tasks do without that
-# shortcut and count more candidates, with the same result.
-MAX_SHARED_SETS = 200_000
-BASKETS_PER_BLOCK = 200_000
+from tillbook.operators.skew import KeySpread, balanced_join
+from tillbook.operators.sparse import split_by_keys
+from tillbook.sources.scratch import Workspace, materialize
 
 
 def frequent_item_sets(
-    items: DataFrame,
-    min_baskets: int = 5,
-    min_support: Fraction = Fraction(1, 2000),
-    max_size: int = 4,
-    max_shared_sets: int = MAX_SHARED_SETS,
+    items: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(1, 2000), max_size: int = 4
 ) -> DataFrame:
     """Every set of two to ``max_size`` items that reaches both thresholds, with its support and lift.
 
@@ -44,94 +32,56 @@ def frequent_item_sets(
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, got {max_size}")
     named = items.where(has_line_key()).select("order_id", menu_name("item_name").alias("item"))
-    contents = materialize(named.distinct().where(F.col("item").isNotNull()))
-    basket_count = contents.select("order_id").distinct().count()
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(basket_count * min_support))
-
-    singles = materialize(contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
-    # No basket outgrows the frequent items, of which there are at most the mean basket size over min_support.
-    baskets = materialize(
-        balanced_join(contents, singles, ["item"], "semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
-    )
-
-    found, known = [], {}
-    for size in range(2, max_size + 1):
-        counter = _set_counter(size, items.sparkSession.sparkContext.broadcast(known), BASKETS_PER_BLOCK)
-        counts = baskets.where(F.size("items") >= size).mapInArrow(counter, "items array<string>, baskets bigint")
-        found.append(materialize(counts.groupBy("items").agg(F.sum("baskets").alias("baskets")).where(is_frequent)))
-        if size == max_size or not (sets := found[-1].take(max_shared_sets + 1)):
-            break
-        if len(sets) <= max_shared_sets:
-            known[size] = {tuple(row["items"]) for row in sets}
-
-    supports = singles.select("item", (F.col("baskets") / basket_count).alias("item_support"))
+    with Workspace() as workspace:
+        contents = workspace.store(named.distinct().where(F.col("item").isNotNull()))
+        basket_count = contents.select("order_id").distinct().count()
+        is_frequent = F.col("rows") >= max(min_baskets, math.ceil(basket_count * min_support))
+        counted = contents.groupBy("item").agg(F.count("*").alias("rows"))
+        singles = materialize(counted.where(is_frequent).withColumn("code_1", F.monotonically_increasing_id()))
+        held = KeySpread.of_counts(singles, basket_count, "item").join(contents, singles)
+        held, found = held.selectExpr("order_id AS family", "1 AS copies", "code_1"), []
+
+        for size in range(2, max_size + 1):
+            codes = [f"code_{nth}" for nth in range(1, size + 1)]
+            candidates = _extended(workspace.store(_families(held, codes[:-1])), *codes[-2:])
+            frequent = materialize(candidates.groupBy(codes).agg(F.sum("copies").alias("rows")).where(is_frequent))
+            found.append(frequent.select(F.array(codes).alias("codes"), F.col("rows").alias("baskets")))
+            likely, _ = split_by_keys(candidates, frequent, codes)
+            held = KeySpread.of_counts(frequent, basket_count, *codes).join(likely, frequent, "semi")
+
+    members = reduce(DataFrame.union, found).withColumn("code_1", F.explode("codes"))
     support = F.col("baskets") / basket_count
     return (
-        reduce(DataFrame.unionByName, found)
-        .withColumn("item", F.explode("items"))
-        .join(supports, "item")
-        .groupBy("items", "baskets")
-        .agg(F.product("item_support").alias("independent_support"))
+        balanced_join(members, singles, ["code_1"])
+        .groupBy("codes", "baskets")
+        .agg(F.collect_list("item").alias("items"), F.product(F.col("rows") / basket_count).alias("by_chance"))
         .select(
-            F.array_join("items", " | ").alias("item_set"),
+            F.array_join(F.sort_array("items"), " | ").alias("item_set"),
             F.size("items").alias("set_size"),
             "baskets",
             support.alias("support"),
-            (support / F.col("independent_support")).alias("lift"),
+            (support / F.col("by_chance")).alias("lift"),
         )
     )
 
 
-def _set_counter(size: int, known: Broadcast, block_rows: int) -> Callable:
-    """A task function that counts the sets of ``size`` items in sorted baskets.
+def _families(held: DataFrame, codes: list[str]) -> DataFrame:
+    """Group the frequent sets that baskets hold by all but their last item. Equal families are counted as copies.
 
-    ``known`` maps sizes to their frequent sets. Everything is nested here so that it travels with the task,
-    and executors need not have this package installed.
+    No family outgrows the frequent items, of which there are at most the mean basket size over ``min_support``.
     """
+    *shared, last = codes
+    return (
+        held.groupBy("family", "copies", *shared)
+        .agg(F.sort_array(F.collect_list(last)).alias("endings"))
+        .where(F.size("endings") >= 2)
+        .groupBy(*shared, "endings")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("family", F.monotonically_increasing_id())
+    )
 
-    def count_block(block: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-        baskets = pa.concat_arrays(block)
-        encoded = baskets.flatten().dictionary_encode()
-        codes, names = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-        lengths = baskets.value_lengths().to_numpy()
-        basket_end = np.repeat(np.cumsum(lengths), lengths)
-
-        def rest_of_baskets(positions: np.ndarray) -> np.ndarray:
-            left = basket_end[positions] - positions - 1
-            return np.repeat(positions + 1 - (np.cumsum(left) - left), left) + np.arange(left.sum())
-
-        def extend(prefix: tuple[int, ...], positions: np.ndarray) -> Iterator[pa.RecordBatch]:
-            """``positions`` are those of all items that follow ``prefix`` in the baskets holding it."""
-            if not len(positions):
-                return
-            followers, counts = np.unique(codes[positions], return_counts=True)
-            if len(prefix) == size - 1:
-                sets = np.column_stack([np.tile(prefix, (len(followers), 1)), followers])
-                offsets = np.arange(0, sets.size + 1, size, dtype=np.int32)
-                spelled = pa.ListArray.from_arrays(offsets, encoded.dictionary.take(sets.ravel()))
-                yield pa.record_batch({"items": spelled, "baskets": counts})
-                return
-            frequent = known.value.get(len(prefix) + 1)
-            by_follower = np.split(positions[np.argsort(codes[positions])], np.cumsum(counts)[:-1])
-            for follower, places in zip(followers, by_follower):
-                longer = (*prefix, follower)
-                if frequent is None or tuple(names[code] for code in longer) in frequent:
-                    yield from extend(longer, rest_of_baskets(places))
-
-        yield from extend((), np.arange(len(codes)))
-
-    def count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = []
-        for batch in batches:
-            block.append(batch.column("items"))
-            if sum(map(len, block)) >= block_rows:
-                yield from count_block(block)
-                block = []
-        if block:
-            yield from count_block(block)
 
-    return count_sets
+def _extended(families: DataFrame, first: str, second: str) -> DataFrame:
+    later = F.slice("endings", F.col("place") + 2, F.size("endings"))
+    with_first = families.select("*", F.posexplode("endings").alias("place", first))
+    return with_first.withColumn(second, F.explode(later)).drop("endings", "place")
