@@ -127,3 +127,11 @@ def test_totals_equal_decimal_arithmetic_however_rows_are_partitioned(spark, par
     items = frame(spark, [item(1, price=price, quantity=quantity) for price, quantity in amounts])
     total = clean_items(items.repartition(partitions)).agg(money.total("item_revenue")).first()[0]
     assert total == float(sum(price * quantity for price, quantity in amounts))
+
+
+def test_a_huge_typo_and_its_refund_cancel_without_losing_a_cent(spark):
+    typo = {"price": "99999999.99", "quantity": 2_000_000}
+    refund = {**typo, "quantity": -2_000_000}
+    items = [item(1, **typo), item(1, price="10.01"), item(1, **refund), item(2, **typo), item(2, price="10.01")]
+    orders = orders_of(spark, items, [option(2, **refund)])
+    assert keyed(orders, "order_id", "net_order_revenue") == {1: 10.01, 2: 10.01}

@@ -6,6 +6,9 @@ total depends neither on row order nor on partitioning, and equal amounts compar
 ten trillion currency units, about where a double stops resolving cents at all; an absurd price beyond it
 loses its last digits instead of overflowing and failing the job. Unlike wide decimals, the sums stay on
 primitive values inside generated code.
+
+Only the lines of one order are added as decimals. There a mistyped line and its refund may each be far beyond
+that range, and must still cancel without taking the cents of the other lines along.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnLike, column
 
+EXACT = "decimal(26, 2)"
+
 
 def cents(amount: ColumnLike) -> Column:
     """An amount as a whole number of cents."""
@@ -30,6 +35,21 @@ def line_amount(price: ColumnLike, quantity: ColumnLike) -> Column:
     return to_the_cent(column(price).cast("double") * column(quantity))
 
 
+def exact_line_amount(price: str, quantity: str) -> str:
+    """The SQL for price times quantity as a decimal, whatever their numeric types."""
+    return f"try_cast(try_multiply({price} * 1BD, {quantity}) AS {EXACT})"
+
+
+def exact(amount: ColumnLike) -> Column:
+    """An amount as a decimal."""
+    return column(amount).try_cast(EXACT)
+
+
+def exact_total(amount: ColumnLike) -> Column:
+    """The decimal sum of a group's amounts; 0 if there are none."""
+    return F.zeroifnull(F.sum(exact(amount)))
+
+
 def total_or_null(amount: ColumnLike, over: WindowSpec | None = None) -> Column:
     """Sum of the non-null amounts of a group, or of a window if ``over`` is given; null if there are none."""
     summed = F.sum(cents(amount))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions import money
-from tillbook.operators.cleaning import clean_items, clean_options
-from tillbook.operators.skew import KeySpread
+from tillbook.operators.cleaning import LINE_KEY, clean_items, clean_options, has_line_key
 
 # What a typed item or option row gives to the columns of its order.
 LINE_VALUES = {
@@ -17,21 +16,25 @@ LINE_VALUES = {
     "restaurant_id": "restaurant_id",
     "order_date": "order_date",
     "order_loyalty_flag": "try_cast(is_loyalty AS int)",
-    "gross_item_revenue": "item_revenue",
+    "gross_item_revenue": money.exact_line_amount("item_price", "item_quantity"),
 }
-OPTION_VALUES = {"option_revenue": "option_revenue", "has_discount": "is_discount_option"}
+OPTION_VALUES = {
+    "option_revenue": money.exact_line_amount("option_price", "option_quantity"),
+    "has_discount": "is_discount_option",
+}
+AMOUNTS = ("gross_item_revenue", "option_revenue")
 
 # How those values combine. Each rule gives the same answer in any order and can be applied to its own partial
 # results, so batch jobs, upserts and streams all share them. Where lines disagree, the smallest id and the
-# earliest day win.
+# earliest day win. Amounts stay decimals until the order is complete.
 LINE_RULES = {
     "user_id": F.min,
     "restaurant_id": F.min,
     "order_date": F.min,
     "order_loyalty_flag": F.max,
-    "gross_item_revenue": money.total,
+    "gross_item_revenue": money.exact_total,
 }
-OPTION_RULES = {"option_revenue": money.total, "has_discount": F.max}
+OPTION_RULES = {"option_revenue": money.exact_total, "has_discount": F.max}
 
 
 def combined(rules: Mapping[str, Callable], values: Mapping[str, str] | None = None) -> list[Column]:
@@ -41,35 +44,33 @@ def combined(rules: Mapping[str, Callable], values: Mapping[str, str] | None = N
 
 def order_lines(items: DataFrame, *further: Column) -> DataFrame:
     """One row per order with its customer, restaurant, day, loyalty, gross revenue and any further aggregates."""
-    return clean_items(items).groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES), *further)
+    return _as_doubles(_line_totals(items, *further))
 
 
 def counted_order_lines(items: DataFrame) -> DataFrame:
-    """:func:`order_lines` with ``lineitems_count``, the number of distinct lines.
+    """:func:`order_lines` with decimal revenue and ``lineitems_count``, the number of distinct lines.
 
-    For a distinct count Spark shuffles every line twice, by line and then by order. That is right when an order
-    is too large for a task. When a quick look at the ids shows that none is, one shuffle serves both steps.
+    A distinct count shuffles by line and then by order, which spreads even an order that is too large for a task.
+    Only the two ids take that way; all other columns are reduced per order before their single shuffle.
     """
-    lines = clean_items(items)
-    if not KeySpread.measure(items.where(F.col("order_id").isNotNull()), "order_id").hot_hashes:
-        lines = lines.repartition("order_id")
-    count = F.count_distinct("lineitem_id").alias("lineitems_count")
-    return lines.groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES), count)
+    counts = items.where(has_line_key()).select(*LINE_KEY).distinct().groupBy("order_id").count()
+    return _line_totals(items).join(counts.toDF("order_id", "lineitems_count").hint("merge"), "order_id")
 
 
 def order_options(options: DataFrame) -> DataFrame:
-    """One row per order with the revenue of its options, and what its discounts took off."""
+    """One row per order with the decimal revenue of its options, and what its discounts took off."""
     discount = money.total("-option_revenue * is_discount_option").alias("discount_amount")
     return clean_options(options).groupBy("order_id").agg(*combined(OPTION_RULES, OPTION_VALUES), discount)
 
 
-def order_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
+def order_revenue(items: DataFrame, options: DataFrame, *further: Column) -> DataFrame:
     """One row per order that has a line, with its gross, option and net revenue and ``discount_amount``.
 
     Options count toward their order even if they name an unknown line. Both sides are reduced to one row per
-    order before they meet, so the join needs no shuffle of its own and no order can skew it.
+    order before they meet, so the join needs no shuffle of its own and no order can skew it. ``further`` are
+    more aggregates over its lines.
     """
-    return _with_options(order_lines(items), options)
+    return _with_options(_line_totals(items, *further), options)
 
 
 def order_fact(items: DataFrame, options: DataFrame, as_of: date) -> DataFrame:
@@ -81,8 +82,8 @@ def order_fact(items: DataFrame, options: DataFrame, as_of: date) -> DataFrame:
 def with_net_revenue(orders: DataFrame) -> DataFrame:
     """Add ``net_order_revenue``; an order without options gets no option revenue and no discount."""
     of_options = [name for name in (*OPTION_RULES, "discount_amount") if name in orders.columns]
-    net = money.to_the_cent("gross_item_revenue + option_revenue")
-    return orders.fillna(0, of_options).withColumn("net_order_revenue", net)
+    net = money.exact("gross_item_revenue") + money.exact("option_revenue")
+    return _as_doubles(orders.fillna(0, of_options).withColumn("net_order_revenue", net.cast("double")))
 
 
 def dated_through(orders: DataFrame, day: date) -> DataFrame:
@@ -90,6 +91,14 @@ def dated_through(orders: DataFrame, day: date) -> DataFrame:
     return orders.where(F.col("order_date") <= day)
 
 
+def _line_totals(items: DataFrame, *further: Column) -> DataFrame:
+    return clean_items(items).groupBy("order_id").agg(*combined(LINE_RULES, LINE_VALUES), *further)
+
+
+def _as_doubles(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({name: F.col(name).cast("double") for name in AMOUNTS if name in orders.columns})
+
+
 def _with_options(orders: DataFrame, options: DataFrame) -> DataFrame:
     # Both sides leave their aggregation partitioned by order; a broadcast would only add a step.
     return with_net_revenue(orders.join(order_options(options).hint("merge"), "order_id", "left"))
