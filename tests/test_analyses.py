@@ -5,9 +5,24 @@ from itertools import count
 
 import pytest
 
-from tests.support import CALENDAR, DAY, ago, calendar, frame, item, keyed, option, orders_of, tuples
+from tests.support import (
+    CALENDAR,
+    DAY,
+    ago,
+    calendar,
+    frame,
+    item,
+    keyed,
+    option,
+    orders_of,
+    sent,
+    tuples,
+    write_source,
+)
 from tillbook import schemas
+from tillbook.dates import each_day
 from tillbook.operators import campaigns, discounts, locations, menu, retention, rfm, sales, tills
+from tillbook.queries.changes import restatement_horizon
 
 
 def test_the_bridge_names_the_cause_of_every_change(spark):
@@ -57,10 +72,48 @@ def test_a_doubled_and_a_halved_feed_raise_alerts_but_a_holiday_does_not(spark):
     unusual, ids = {0: 200, 1: 50, 2: 300}, count()
     items = [item(next(ids), at=ago(age)) for age in range(35) for _ in range(unusual.get(age, 100))]
     days = frame(spark, calendar(ago(40), DAY, {ago(2): "Feast"}), CALENDAR)
-    alerts = keyed(locations.unusual_days(orders_of(spark, items), days, DAY), "order_date", "alert")
+    scored = locations.unusual_days(frame(spark, items), days, DAY)
+    alerts = keyed(scored.where("NOT whole_chain"), "order_date", "alert")
     assert alerts == {DAY: "spike", ago(1): "slump", **{ago(age): None for age in range(3, 7)}}
 
 
+def test_resent_and_half_lost_feeds_show_even_at_six_orders_a_day(spark):
+    ids, items = count(), []
+    for age in range(35):
+        feed = [item(next(ids), restaurant=f"r{n}", at=ago(age)) for n in range(40) for _ in range(6)]
+        items += {0: feed * 2, 1: feed[::2], 2: feed + feed[:1]}.get(age, feed)
+    scored = locations.unusual_days(frame(spark, items), frame(spark, calendar(ago(40), DAY), CALENDAR), DAY)
+    assert tuples(scored.dropna(subset="alert"), "order_date", "whole_chain", "orders", "repeated_rows", "alert") == {
+        (DAY, False, 6, 6, "resent"): 40,
+        (DAY, True, 240, 240, "resent"): 1,
+        (ago(1), True, 120, 0, "slump"): 1,
+    }
+
+
+def test_a_closure_within_a_month_is_no_decline(spark):
+    last_days, ids = {"open": date(2026, 2, 28), "closing": date(2026, 2, 1)}, count()
+    trade = [(name, day) for name in last_days for day in each_day(date(2025, 1, 31), last_days[name])]
+    growth = sales.same_store_growth(orders_of(spark, [item(next(ids), restaurant=n, at=day) for n, day in trade]), DAY)
+    assert keyed(growth, "month_start", "orders", "prior_orders", "revenue_growth") == {date(2026, 2, 1): (29, 29, 0)}
+
+
+def test_a_typo_that_is_the_only_line_of_its_month_sets_no_list_price(spark):
+    prices = [("2026-01-05", 5), ("2026-01-06", 5), ("2026-02-05", 500), ("2026-03-05", 5)]
+    items = frame(spark, [item(n, at=day, price=price, item_name="Soup") for n, (day, price) in enumerate(prices)])
+    assert keyed(menu.price_history(items, DAY), "price", "valid_from", "valid_to") == {5: (date(2026, 1, 1), None)}
+
+
+def test_a_redated_order_leaves_its_old_day_wrong_and_a_resend_changes_nothing(spark, tmp_path):
+    raised = item(2, at=DAY, price="17")
+    folder = write_source(
+        tmp_path,
+        order_items=[item(1, at=ago(199), price="100"), item(2, at=DAY), item(3, at=ago(50))],
+        order_items_delta=sent(1, item(1, at=ago(-1), price="100"), raised) + sent(7, raised, item(3, at=ago(50))),
+    )
+    missed = keyed(restatement_horizon(spark, folder), "horizon_days", "orders_missed", "revenue_missed")
+    assert missed == {0: (2, 107), **dict.fromkeys([1, 3, 7, 14, 30, 60, 90, 180], (1, 100)), 365: (0, 0)}
+
+
 def test_a_mistyped_price_is_an_error_and_not_a_price_change(spark):
     prices = {"2026-01-05": [5, 5], "2026-02-05": [5, 5, 500, 0, 0, 0], "2026-03-05": [6]}
     ids = count()

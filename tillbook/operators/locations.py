@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.times import month_start
 from tillbook.operators import ranks
+from tillbook.operators.cleaning import clean_items
 from tillbook.operators.orders import dated_through
 from tillbook.operators.skew import balanced_join
 from tillbook.sources.scratch import materialize
@@ -97,28 +98,56 @@ def feed_gaps(orders: DataFrame, calendar: DataFrame, through: date, min_days: i
     )
 
 
-def unusual_days(orders: DataFrame, calendar: DataFrame, through: date, weeks: int = 8, limit: float = 3) -> DataFrame:
-    """Each restaurant's daily orders against its mean on that weekday, to catch a feed half lost or sent twice.
+def unusual_days(
+    items: DataFrame, calendar: DataFrame, through: date, weeks: int = 8, limit: float = 3, min_change: float = 0.3
+) -> DataFrame:
+    """Daily orders and repeated rows against their usual on that weekday, to catch a feed half lost or sent twice.
 
-    Holidays are left out, and so are days without orders, which :func:`feed_gaps` reports. A day is scored if
-    the restaurant traded on its weekday in at least half of the ``weeks`` before. ``surprise`` is in standard
-    deviations of a Poisson count; beyond ``limit``, the ``alert`` is ``spike`` or ``slump``.
+    Each restaurant has rows, and so has the ``whole_chain``, where a loss shows that is too small to tell from
+    chance in any one. A feed that is sent twice repeats its ids, so it adds no orders but ``repeated_rows``.
+    Holidays are left out, and so are days without orders, which :func:`feed_gaps` reports. A day is scored if there
+    was trade on its weekday in at least half of the ``weeks`` before. ``surprise`` is in standard deviations of a
+    Poisson count. The ``alert`` is ``resent``, ``spike`` or ``slump`` when a figure is off by more than ``limit`` of
+    these and by the share ``min_change``; large counts always drift by more than chance.
     """
+    lines = clean_items(items).groupBy("order_id").agg(
+        F.min("restaurant_id").alias("restaurant_id"),
+        F.min("order_date").alias("order_date"),
+        F.count("*").alias("rows"),
+        F.count_distinct("lineitem_id").alias("lines"),
+    )
     ordinary_days = calendar.where(~F.col("is_holiday").eqNullSafe(True)).select(F.col("date_key").alias("order_date"))
     same_weekday = Window.partitionBy("restaurant_id", "weekday").orderBy("day").rangeBetween(-7 * weeks, -1)
-    surprise = F.col("surprise")
+    usual_share = F.sum("repeated_rows").over(same_weekday) / F.sum("lines").over(same_weekday)
+
+    def surprise(figure: str, usual: str) -> Column:
+        return 2 * (F.sqrt(figure) - F.sqrt(usual))
+
+    def exceeds(figure: str, other: str, base: str) -> Column:
+        return (surprise(figure, other) > limit) & (F.col(figure) - F.col(other) > min_change * F.col(base))
+
+    alert = (
+        F.when(exceeds("repeated_rows", "usual_repeats", "lines"), "resent")
+        .when(exceeds("orders", "usual_orders", "usual_orders"), "spike")
+        .when(exceeds("usual_orders", "orders", "usual_orders"), "slump")
+    )
     return (
-        dated_through(orders, through)
-        .where(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id", "order_date")
-        .agg(F.count("*").alias("orders"))
+        dated_through(lines, through)
+        .groupingSets([["order_date", "restaurant_id"], ["order_date"]], "order_date", "restaurant_id")
+        .agg(
+            (F.grouping("restaurant_id") == 1).alias("whole_chain"),
+            F.count("*").alias("orders"),
+            F.sum("lines").alias("lines"),
+            F.sum(F.col("rows") - F.col("lines")).alias("repeated_rows"),
+        )
+        .where("whole_chain OR restaurant_id IS NOT NULL")
         .join(ordinary_days, "order_date", "semi")
         .withColumns({"weekday": F.weekday("order_date"), "day": F.unix_date("order_date")})
         .withColumns({"weeks": F.count("*").over(same_weekday), "usual_orders": F.avg("orders").over(same_weekday)})
+        .withColumn("usual_repeats", F.col("lines") * usual_share)
         .where(2 * F.col("weeks") >= weeks)
-        .select("restaurant_id", "order_date", "orders", "usual_orders")
-        .withColumn("surprise", 2 * (F.sqrt("orders") - F.sqrt("usual_orders")))
-        .withColumn("alert", F.when(surprise > limit, "spike").when(surprise < -limit, "slump"))
+        .withColumns({"surprise": surprise("orders", "usual_orders"), "alert": alert})
+        .drop("lines", "weekday", "day", "weeks", "usual_repeats")
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
@@ -11,7 +11,7 @@ from tillbook.functions.text import menu_name
 from tillbook.functions.times import month_start
 from tillbook.operators.cleaning import LINE_KEY, clean_items, clean_options, has_line_key
 from tillbook.operators.customers import customer_orders
-from tillbook.operators.orders import dated_through, order_lines
+from tillbook.operators.orders import order_lines
 from tillbook.operators.skew import KeySpread, balanced_join
 from tillbook.sources.scratch import materialize
 
@@ -76,16 +76,18 @@ def extras_by_item(items: DataFrame, options: DataFrame) -> DataFrame:
     return balanced_join(added, sold, ["item"]).withColumn("attach_rate", F.col("line_count") / F.col("item_lines"))
 
 
-def price_history(items: DataFrame, through: date) -> DataFrame:
+def price_history(items: DataFrame, through: date, factor: int = 5) -> DataFrame:
     """Each restaurant's list price of each item as validity intervals, which the source does not record.
 
-    A month's list price is the positive price rung up most often. An interval starts with the month in which
-    that changed; ``valid_to`` is inclusive, and null for the current price.
+    A month's list price is the positive price rung up most often, leaving out what :func:`price_errors` flags. An
+    interval starts with the month in which that changed; ``valid_to`` is inclusive, and null for the current price.
     """
-    lines = dated_through(_priced_lines(items), through).withColumn("valid_from", month_start("order_date"))
+    month = F.when(F.col("order_date") <= through, month_start("order_date")).alias("valid_from")
+    rung_up = materialize(_priced_lines(items).groupBy("restaurant_id", "item", month, "item_price").count())
+    plausible = balanced_join(rung_up.dropna(), _usual_prices(rung_up, "item"), ["item"]).where(~_is_mistyped(factor))
     in_turn = Window.partitionBy("restaurant_id", "item").orderBy("valid_from")
     return (
-        _usual_prices(lines.where(F.col("restaurant_id").isNotNull()), "restaurant_id", "item", "valid_from")
+        _usual_prices(plausible, "restaurant_id", "item", "valid_from")
         .withColumn("previous_price", F.lag("usual_price").over(in_turn))
         .where(~F.col("usual_price").eqNullSafe(F.col("previous_price")))
         .select(
@@ -107,8 +109,8 @@ def price_errors(items: DataFrame, factor: int = 5) -> DataFrame:
     lines = _priced_lines(items).select(*LINE_KEY, "restaurant_id", "item", "item_price", "item_quantity")
     price, usual = F.col("item_price"), F.col("usual_price")
     return (
-        balanced_join(lines, materialize(_usual_prices(lines, "item")), ["item"])
-        .where((price >= usual * factor) | (usual >= price * factor))
+        balanced_join(lines, materialize(_usual_prices(lines.groupBy("item", "item_price").count(), "item")), ["item"])
+        .where(_is_mistyped(factor))
         .select(*lines.columns, usual, money.line_amount(price - usual, "item_quantity").alias("excess_revenue"))
     )
 
@@ -145,7 +147,12 @@ def _priced_lines(items: DataFrame) -> DataFrame:
     return clean_items(items).withColumn("item", menu_name("item_name")).where("item IS NOT NULL AND item_price > 0")
 
 
-def _usual_prices(lines: DataFrame, *groups: str) -> DataFrame:
-    """Each group's most common price as ``usual_price``; the lowest wins a tie."""
+def _usual_prices(counted: DataFrame, *groups: str) -> DataFrame:
+    """Each group's price with the highest total ``count`` as ``usual_price``; the lowest wins a tie."""
     commonest = F.min(F.struct((-F.col("count")).alias("place"), "item_price"))["item_price"]
-    return lines.groupBy(*groups, "item_price").count().groupBy(*groups).agg(commonest.alias("usual_price"))
+    totals = counted.groupBy(*groups, "item_price").agg(F.sum("count").alias("count"))
+    return totals.groupBy(*groups).agg(commonest.alias("usual_price"))
+
+
+def _is_mistyped(factor: int) -> Column:
+    return F.greatest("item_price", "usual_price") >= F.least("item_price", "usual_price") * factor

@@ -101,42 +101,28 @@ def holiday_lift(orders: DataFrame, calendar: DataFrame, through: date) -> DataF
 
 
 def same_store_growth(orders: DataFrame, through: date) -> DataFrame:
-    """Each month against the same month a year before, over only the restaurants that traded in both.
+    """Each month against the same month a year before, over only the days on which a restaurant traded in both.
 
-    That takes openings and closures out of the chain's growth. A restaurant must also have traded in the month
-    before the earlier one, lest a partial first month flatter it, and an unfinished month is compared with the
-    same days of the earlier one.
+    That takes openings, pauses and closures out of the chain's growth, also those within a month, and compares an
+    unfinished month with the same days of the earlier one. A restaurant must also have traded in the month before
+    the earlier one, lest its first weeks flatter it.
     """
-    is_compared = F.add_months("order_date", 12) <= through
-    monthly = (
+    day = F.col("order_date")
+    same_day = Window.partitionBy("restaurant_id").orderBy(32 * month_number(day) + F.day(day))
+    year_before = same_day.rangeBetween(-32 * 12, -32 * 12)
+    month_before_that = Window.partitionBy("restaurant_id").orderBy(month_number(day)).rangeBetween(-13, -13)
+    totals = (
         dated_through(orders, through)
         .where(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id", month_start("order_date").alias("month_start"))
-        .agg(
-            F.count("*").alias("orders"),
-            money.total("net_order_revenue").alias("revenue"),
-            F.count_if(is_compared).alias("compared_orders"),
-            money.total_where(is_compared, "net_order_revenue").alias("compared_revenue"),
-        )
-    )
-
-    def months_ago(months: int, figure: str) -> Column:
-        in_turn = Window.partitionBy("restaurant_id").orderBy("month_number")
-        return F.max(figure).over(in_turn.rangeBetween(-months, -months))
-
-    totals = (
-        monthly.withColumn("month_number", month_number("month_start"))
-        .withColumns(
-            {
-                "prior_orders": months_ago(12, "compared_orders"),
-                "prior_revenue": months_ago(12, "compared_revenue"),
-                "was_established": months_ago(13, "orders").isNotNull(),
-            }
-        )
+        .groupBy("restaurant_id", "order_date")
+        .agg(F.count("*").alias("orders"), money.total("net_order_revenue").alias("revenue"))
+        .withColumns({f"prior_{name}": F.max(name).over(year_before) for name in ("orders", "revenue")})
+        .withColumn("was_established", F.count("*").over(month_before_that) > 0)
         .where("was_established AND prior_orders > 0")
+        .withColumn("month_start", month_start(day))
         .groupBy("month_start")
         .agg(
-            F.count("*").alias("restaurants"),
+            F.count_distinct("restaurant_id").alias("restaurants"),
             *(F.sum(name).alias(name) for name in ("orders", "prior_orders")),
             *(money.total(name).alias(name) for name in ("revenue", "prior_revenue")),
         )

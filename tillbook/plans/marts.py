@@ -125,7 +125,7 @@ MARTS: dict[str, Callable[[CuratedDay], DataFrame]] = {
     "repeated_line_audit": lambda day: quality.repeated_lines(day.items),
     "order_value_outliers": lambda day: quality.value_outliers(day.orders),
     "location_feed_gaps": lambda day: locations.feed_gaps(day.orders, day.calendar, day.as_of),
-    "location_unusual_days": lambda day: locations.unusual_days(day.orders, day.calendar, day.as_of),
+    "location_unusual_days": lambda day: locations.unusual_days(day.items, day.calendar, day.as_of),
     "price_entry_errors": lambda day: menu.price_errors(day.items),
     "double_submitted_orders": lambda day: tills.double_submissions(day.items),
     "location_voids_and_refunds": lambda day: tills.voids_and_refunds(day.items, day.as_of),

@@ -3,16 +3,15 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.dates import each_day
-from tillbook.operators.changes import arrived, effect_of_changes, horizon_coverage
-from tillbook.operators.cleaning import LINE_KEY
+from tillbook.operators.changes import arrived, day_corrections, effect_of_changes, horizon_coverage
+from tillbook.plans.curate import read_raw_orders
 from tillbook.plans.extract import ChangedSource, extract
 from tillbook.plans.incremental import CurrentOrders, roll_snapshots_forward
-from tillbook.queries.inputs import AS_OF, CHANGES_THROUGH, open_lake
+from tillbook.queries.inputs import AS_OF, CHANGES_THROUGH, items_and_options, open_lake
 from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES, FolderSource
-from tillbook.sources.lake import CUSTOMER_SNAPSHOT, Lake, raw
+from tillbook.sources.lake import CUSTOMER_SNAPSHOT, Lake
 
 
 def raw_extract_merge(
@@ -25,17 +24,7 @@ def raw_extract_merge(
     """
     lake = open_lake(spark, root)
     extract(ChangedSource(FolderSource(spark, folder), copied_on, day), lake, day, ORDER_TABLES)
-    items, options = (
-        lake.read(raw(table), day).select(
-            F.lit(table).alias("source_table"),
-            *LINE_KEY,
-            F.col(f"{kind}_price").alias("price"),
-            F.col(f"{kind}_quantity").alias("quantity"),
-            "version_date",
-        )
-        for table, kind in ((ITEMS, "item"), (OPTIONS, "option"))
-    )
-    return items.unionByName(options)
+    return items_and_options(*read_raw_orders(lake, day), "version_date")
 
 
 def fact_order_upsert(
@@ -77,11 +66,11 @@ def restatement_horizon(spark: SparkSession, folder: str, day: date = CHANGES_TH
     """How many days back a daily restatement must reach to catch the late and corrected orders.
 
     One row per horizon. Restating costs more the further back it goes. Choose the shortest horizon whose
-    ``revenue_missed`` is tolerable.
+    ``revenue_missed`` is tolerable. A re-dated order counts twice: on the day that it left and the one that it joined.
     """
     source = FolderSource(spark, folder)
     changes = [arrived(source.changes(table), day) for table in ORDER_TABLES]
-    return horizon_coverage(effect_of_changes(source.items, source.options, *changes), *changes)
+    return horizon_coverage(day_corrections(source.items, source.options, *changes))
 
 
 def _orders_through(source: FolderSource, lake: Lake, copied_on: date, day: date) -> CurrentOrders:

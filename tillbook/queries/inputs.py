@@ -3,11 +3,13 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.operators.cleaning import LINE_KEY
 from tillbook.operators.orders import dated_through, order_lines, order_revenue
 from tillbook.operators.rfm import with_rfm
 from tillbook.operators.snapshots import customer_snapshot
-from tillbook.sources.folder import FolderSource
+from tillbook.sources.folder import ITEMS, OPTIONS, FolderSource
 from tillbook.sources.lake import Lake
 from tillbook.sources.scratch import materialize, new_folder
 
@@ -43,3 +45,18 @@ def orders_and_scores_in(spark: SparkSession, folder: str, as_of: date, *further
     needed = ["user_id", "restaurant_id", "order_date", "order_loyalty_flag", "net_order_revenue", *further]
     orders = materialize(dated_through(orders_in(spark, folder), as_of).select(needed))
     return orders, with_rfm(materialize(customer_snapshot(orders, as_of, windows=[90])))
+
+
+def items_and_options(items: DataFrame, options: DataFrame, *further: str) -> DataFrame:
+    """The rows of both order tables as one result: their table, ids, price, quantity and any ``further`` columns."""
+    lines, extras = (
+        rows.select(
+            F.lit(table).alias("source_table"),
+            *LINE_KEY,
+            F.col(f"{kind}_price").alias("price"),
+            F.col(f"{kind}_quantity").alias("quantity"),
+            *further,
+        )
+        for rows, table, kind in ((items, ITEMS, "item"), (options, OPTIONS, "option"))
+    )
+    return lines.unionByName(extras)

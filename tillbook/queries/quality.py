@@ -79,10 +79,11 @@ def location_feed_gaps(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 def location_unusual_days(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each restaurant's daily orders against its usual for the weekday, with an alert for spikes and slumps.
 
-    One row per restaurant and day. It catches a feed that was half lost or sent twice, which leaves no gap.
-    Holidays are not scored.
+    One row per day and restaurant or chain. It catches a feed that was half lost or sent twice, which leaves no
+    gap: the first as a ``slump``, at least of the whole chain, and the second as ``resent``. Holidays are not scored.
     """
-    return locations.unusual_days(order_lines_in(spark, folder), FolderSource(spark, folder).calendar, as_of)
+    source = FolderSource(spark, folder)
+    return locations.unusual_days(source.items, source.calendar, as_of)
 
 
 def price_entry_errors(spark: SparkSession, folder: str) -> DataFrame:

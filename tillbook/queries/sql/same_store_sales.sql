@@ -1,17 +1,15 @@
-WITH dated AS (
-    SELECT *, date_trunc('month', order_date)::DATE AS month_start FROM $due_orders
-), months AS (
-    SELECT restaurant_id, month_start, count(*) AS orders, sum(net) AS net FROM dated GROUP BY ALL
-), year_before AS (
-    SELECT restaurant_id, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, count(*) AS orders, sum(net) AS net
-    FROM dated WHERE order_date <= DATE '2025-03-13' GROUP BY ALL
+WITH days AS (
+    SELECT restaurant_id, date_trunc('month', order_date)::DATE AS month_start, day(order_date) AS day_of_month,
+        count(*) AS orders, sum(net) AS net
+    FROM $due_orders GROUP BY ALL
 )
-SELECT m.month_start, count(*) AS restaurants,
+SELECT m.month_start, count(DISTINCT m.restaurant_id) AS restaurants,
     sum(m.orders)::BIGINT AS orders, sum(p.orders)::BIGINT AS prior_orders,
     sum(m.net)::DOUBLE AS revenue, sum(p.net)::DOUBLE AS prior_revenue,
     sum(m.orders - p.orders) / prior_orders AS order_growth,
     CASE WHEN prior_revenue > 0 THEN sum(m.net - p.net)::DOUBLE / prior_revenue END AS revenue_growth
-FROM months m
-JOIN year_before p USING (restaurant_id, month_start)
-JOIN months e ON e.restaurant_id = m.restaurant_id AND e.month_start = m.month_start - INTERVAL 13 MONTH
+FROM days m
+JOIN days p ON p.restaurant_id = m.restaurant_id AND p.day_of_month = m.day_of_month
+    AND p.month_start + INTERVAL 12 MONTH = m.month_start
+SEMI JOIN days e ON e.restaurant_id = m.restaurant_id AND e.month_start + INTERVAL 13 MONTH = m.month_start
 GROUP BY m.month_start
