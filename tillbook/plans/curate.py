@@ -50,20 +50,21 @@ def curate(
     Args:
         as_of: The extract date unless given. An earlier one restates that date with late and corrected orders.
         rank_error: That of the RFM cut-offs; 0 makes them exact.
-        resume: Keep the tables that a stopped attempt with the same arguments had finished, unless their input
-            has been written again since.
+        resume: Keep the tables that a stopped attempt had finished from the very same inputs and settings. Each
+            table is stored with a note of these, so another extract date or rank error rebuilds it.
         facts_from: Another as-of date that was curated from the same extract. Its orders are the same, so they
             are copied instead of being built again.
     """
     extract_date = as_date(extract_date)
     day = extract_date if as_of is None else as_date(as_of)
     items, options = read_raw_orders(lake, extract_date)
-    last_logged = lake.finished_at(CURATE_LOG, day)
 
-    def build(dataset: Dataset, rows: Callable[[], DataFrame], *inputs: tuple[Dataset, date]) -> DataFrame:
-        inputs_written = (lake.finished_at(*each) for each in inputs)
-        if not (resume and lake.written_since(dataset, day, last_logged, *inputs_written)):
+    def build(dataset: Dataset, rows: Callable[[], DataFrame], *inputs: tuple[Dataset, date], **settings) -> DataFrame:
+        # The last run log is part of the origin, so the tables of an earlier, finished run are never resumed from.
+        origin = {each.partition(on): lake.write_id(each, on) for each, on in (*inputs, (CURATE_LOG, day))} | settings
+        if not (resume and lake.origin(dataset, day) == origin):
             lake.write(dataset, day, rows())
+            lake.record_origin(dataset, day, origin)
             logger.info("wrote %s", dataset.partition(day))
         return lake.read(dataset, day)
 
@@ -76,7 +77,7 @@ def curate(
 
     def build_customers() -> None:
         snapshot = build(CUSTOMER_SNAPSHOT, lambda: customer_snapshot(orders, day), (ORDER_FACT, day))
-        build(CUSTOMER_RFM, lambda: customer_rfm(snapshot, rank_error), (CUSTOMER_SNAPSHOT, day))
+        build(CUSTOMER_RFM, lambda: customer_rfm(snapshot, rank_error), (CUSTOMER_SNAPSHOT, day), rank_error=rank_error)
 
     def build_locations() -> None:
         build(LOCATION_PERFORMANCE, lambda: location_performance(orders, day), (ORDER_FACT, day))

@@ -1,5 +1,8 @@
 """The few file system questions that the DataFrame API cannot ask, for any store that Spark can reach."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once every task of a write has been committed.
@@ -48,6 +51,33 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
     return store.getFileStatus(marker).getModificationTime() if store.exists(marker) else None
 
 
+def write_id(spark: SparkSession, folder: str) -> str | None:
+    """What tells one write to a folder from the next, whatever the clocks say: Spark names its files after the job."""
+    store, location = hadoop_path(spark, folder)
+    entries = store.listStatusIterator(location) if store.exists(location) else None
+    while entries and entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return re.sub(r"^part-\d+-|[-.]c\d{3}\..*", "", name)
+    return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short note."""
+    store, location = hadoop_path(spark, path)
+    with closing(store.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A note of :func:`write_text`; empty if there is none."""
+    store, location = hadoop_path(spark, path)
+    if not store.exists(location):
+        return ""
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of a folder's ``column=value`` subfolders, complete or not, from a single listing."""
     store, location = hadoop_path(spark, folder)

@@ -1,6 +1,7 @@
 """The lake: Parquet datasets under one root, each with one folder per date."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +13,9 @@ from tillbook import schemas
 from tillbook.dates import DateLike, as_date
 from tillbook.sources import files
 
+# A note in a date's folder on what its rows were built from. The next write of that date takes it away.
+ORIGIN_NOTE = "_ORIGIN"
+
 
 class MissingPartitionError(FileNotFoundError):
     """A job asked for a date that was never written, or not to its end."""
@@ -68,7 +72,7 @@ class Lake:
 
     def write(self, dataset: Dataset, day: date, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
         """Replace one date's rows. A declared table keeps its old ones readable until the new ones are complete."""
-        if dataset.schema is not None and self.finished_at(dataset, day) is not None:
+        if dataset.schema is not None and not subfolders and self.finished_at(dataset, day) is not None:
             self.write_dates(dataset, [day], rows.withColumn(dataset.date_column, F.lit(day)))
         else:
             self._write_folder(dataset, day, rows, subfolders)
@@ -112,6 +116,23 @@ class Lake:
         """When :meth:`write` last completed for that date, or None."""
         return files.finished_at(self.spark, self.path(dataset.partition(day)))
 
+    def finished_dates(self, dataset: Dataset) -> list[date]:
+        """The dates whose write completed, in order."""
+        days = map(as_date, files.partition_values(self.spark, self.path(dataset.folder), dataset.date_column))
+        return sorted(day for day in days if self.finished_at(dataset, day) is not None)
+
+    def write_id(self, dataset: Dataset, day: date) -> str | None:
+        """An id that changes with every write of that date."""
+        return files.write_id(self.spark, self.path(dataset.partition(day)))
+
+    def record_origin(self, dataset: Dataset, day: date, origin: Mapping[str, object]) -> None:
+        """Note what the rows just written were built from, in values that JSON can hold."""
+        files.write_text(self.spark, self.path(dataset.partition(day)) + ORIGIN_NOTE, json.dumps(origin))
+
+    def origin(self, dataset: Dataset, day: date) -> dict[str, object]:
+        """What was noted about the present rows of a date; empty if nothing was."""
+        return json.loads(files.read_text(self.spark, self.path(dataset.partition(day)) + ORIGIN_NOTE) or "{}")
+
     def written_since(self, dataset: Dataset, day: date, *moments: int | None) -> bool:
         """Whether that date is complete and newer than each of the given :meth:`finished_at` moments."""
         finished = self.finished_at(dataset, day)
