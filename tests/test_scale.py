@@ -5,17 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, ago, assert_same, item, sql_result, write_source
-from tillbook.operators import reports, skew
+from tests.support import DAY, ago, assert_same, item, sent, sql_result, tuples, write_source
+from tillbook.operators import reports, skew, sparse
+from tillbook.operators.changes import apply_changes
 from tillbook.operators.orders import order_fact
-from tillbook.operators.snapshots import customer_snapshot
+from tillbook.operators.snapshots import advance_snapshot, customer_snapshot
+from tillbook.plans.incremental import CUSTOMER_DAYS, CurrentOrders, roll_snapshots_forward
 from tillbook.queries.inputs import orders_in
 from tillbook.queries.listing import QUERIES
 from tillbook.queries.statements import statements
 from tillbook.session import session_settings
-from tillbook.sources import keyed
 from tillbook.sources.folder import FolderSource
-from tillbook.sources.lake import ORDER_FACT
+from tillbook.sources.lake import CUSTOMER_SNAPSHOT, ORDER_FACT
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -59,7 +60,7 @@ def count_nodes(plan, name):
 def test_results_stay_the_same_when_keys_count_as_hot_and_nothing_is_broadcast(spark, messy, monkeypatch, name):
     monkeypatch.setattr(skew, "fair_share", lambda *_: 3)
     monkeypatch.setattr(skew, "MAX_SALTS", 5)
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(sparse, "SLOTS", 8)
     with session_settings(spark, NO_BROADCASTS):
         assert_same(QUERIES[name](spark, messy), sql_result(messy, statements()[name]))
 
@@ -93,11 +94,71 @@ def test_hot_keys_are_found_whether_they_lie_together_or_everywhere(spark):
     assert {row.key for row in rows.where(spread.is_hot()).distinct().collect()} == {-1, -2}
 
 
-def test_orders_take_one_shuffle_per_table_and_read_only_what_they_need(spark, small, plan_of):
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("string", "int")])
+def test_a_hot_key_keeps_every_row_when_the_sides_differ_in_type(spark, types):
+    rows = spark.range(0, 100_000, 1, 8).select(F.lit("007").cast(types[0]).alias("key"))
+    lookup = spark.range(10).select(F.col("id").cast(types[1]).alias("key"))
+    assert skew.balanced_join(rows, lookup, ["key"]).count() == 100_000
+    assert sparse.sparse_join(rows, lookup, ["key"]).count() == 100_000
+
+
+@pytest.mark.parametrize("slots", [2, sparse.SLOTS])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, monkeypatch, slots, how):
+    monkeypatch.setattr(sparse, "SLOTS", slots)
+    rows = spark.range(2_000).selectExpr("nullif(id % 500, 0) AS key", "id")
+    lookup = spark.range(0, 900, 15).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    assert tuples(sparse.sparse_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
+
+
+def test_merging_changes_shuffles_only_the_changed_orders(spark, tmp_path):
+    changes = sent(1, *(item(order, price="5") for order in range(0, 30_000, 1_000)))
+    folder = write_source(tmp_path, order_items=map(item, range(30_000)), order_items_delta=changes)
+    source = FolderSource(spark, folder)
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        merged = apply_changes(source.items, source.changes("order_items"), DAY)
+        assert len(merged.collect()) == 30_000
+    assert 30 <= rows_shuffled(merged._jdf.queryExecution().executedPlan()) < 300
+
+
+def rows_shuffled(node):
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(node.children().apply(nth)) for nth in range(node.children().size()))
+
+
+def test_rolling_forward_reads_only_the_dates_that_cross_a_window(spark, lake, plan_of, tmp_path):
+    items, orders = [item(age, at=ago(age)) for age in range(400)], CurrentOrders(lake, DAY)
+    folder = write_source(tmp_path / "source", order_items=items, order_items_delta=sent(1, item(-1)))
+    source = FolderSource(spark, folder)
+    orders.start(source.items, source.options)
+    orders.catch_up(source.changes("order_items"), source.changes("order_item_options"), ago(-1))
+    roll_snapshots_forward(orders, lake)
+
+    moved, ledger = lake.read(CUSTOMER_DAYS, ago(-1)), lake.read(CUSTOMER_DAYS, DAY, ago(-1))
+    plan = plan_of(advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, DAY), moved, ledger, ago(-1)))
+
+    assert count_nodes(plan, "Scan") == 3
+    assert re.search(r"PartitionFilters: \[order_month#\d+ IN \(24315,24314,24313,24312\)", plan)
+    assert "In(order_date, [2025-12-13,2026-01-12,2026-02-11,2026-03-14])" in plan
+
+
+def test_planning_the_fact_table_starts_no_job(spark, small):
+    source, tracker = FolderSource(spark, small), spark.sparkContext.statusTracker()
+    items, options = source.items, source.options
+    spark.sparkContext.setJobGroup("planning", "planning the fact table")
+    order_fact(items, options, DAY)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getJobIdsForGroup("planning") == []
+
+
+def test_orders_take_one_wide_shuffle_per_table_and_read_only_what_they_need(spark, small, plan_of):
     source = FolderSource(spark, small)
-    for orders in (orders_in(spark, small), order_fact(source.items, source.options, DAY)):
+    # Counting distinct lines adds two shuffles of the ids alone, the first of which spreads a huge order.
+    for orders, by_line in ((orders_in(spark, small), 0), (order_fact(source.items, source.options, DAY), 1)):
         plan = plan_of(orders)
-        assert count_nodes(plan, "Exchange") == 2
+        assert count_nodes(plan, "Exchange") == 2 + 2 * by_line
+        assert len(re.findall(r"\) Exchange\nInput \[2\]", plan)) == 2 * by_line
+        assert len(re.findall(r"hashpartitioning\(order_id#\d+L, lineitem_id", plan)) == by_line
         assert "IsNotNull(lineitem_id)" in plan
         assert "item_note" not in plan and "option_name" not in plan
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import keyed, tuples
 from tillbook.schemas import BIGINT, STRING, struct
-from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.keyed import KeyedTable, SummedTable
 from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import materialize, shared_folder
 
@@ -22,6 +22,10 @@ def add_up(rows):
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
 
+def merge(table, version, arrivals):
+    table.merge_backlog(arrivals, {version: F.lit(True)}, add_up)
+
+
 @pytest.mark.parametrize("fold_after", [2, 24])
 def test_each_version_counts_once_and_stays_readable(spark, tmp_path, fold_after):
     table = KeyedTable(spark, tmp_path, COUNTER, ["name"], fold_after)
@@ -30,7 +34,7 @@ def test_each_version_counts_once_and_stays_readable(spark, tmp_path, fold_after
     table.create(0, counters(spark, a=1, z=1, null=1))
     table.create(0, counters(spark, a=100))
     for version, arrivals in [(1, {"a": 1}), (1, {"a": 1}), (2, {"null": 5}), (3, {}), (4, {"a": 1, "b": 1})]:
-        table.merge(version, counters(spark, **arrivals), add_up, keep_replaced=True)
+        merge(table, version, counters(spark, **arrivals))
     for _ in range(2):
         table.upsert(5, counters(spark, z=7))
 
@@ -41,7 +45,7 @@ def test_each_version_counts_once_and_stays_readable(spark, tmp_path, fold_after
 
 
 @pytest.mark.parametrize("fold_after", [2, 24])
-def test_a_backlog_is_merged_in_turn_and_the_ledger_adds_up_to_each_version(spark, tmp_path, fold_after):
+def test_a_backlog_is_merged_in_turn(spark, tmp_path, fold_after):
     table = KeyedTable(spark, tmp_path, COUNTER, ["name"], fold_after)
     table.create(0, counters(spark, a=100, z=100))
     backlog = counters(spark, a=1, null=1).union(counters(spark, a=2, null=3))
@@ -49,8 +53,17 @@ def test_a_backlog_is_merged_in_turn_and_the_ledger_adds_up_to_each_version(spar
         table.merge_backlog(backlog, {n: F.col("total") == n for n in range(1, through + 1)}, add_up)
 
     for version, expected in {1: {"a": 101, "z": 100, None: 1}, 3: {"a": 103, "z": 100, None: 4}}.items():
-        signed = table.ledger(version).withColumn("total", F.col("sign") * F.col("total"))
-        assert keyed(table.read(version), "name", "total") == keyed(add_up(signed), "name", "total") == expected
+        assert keyed(table.read(version), "name", "total") == expected
+
+
+@pytest.mark.parametrize("fold_after", [2, 24])
+def test_a_summed_table_adds_each_version_once(spark, tmp_path, fold_after):
+    table = SummedTable(spark, tmp_path, COUNTER, ["name"], add_up)
+    table.fold_after = fold_after
+    table.create(0, counters(spark, **dict.fromkeys("abcdef", 100)))
+    for version in (1, 2, 2, 3, 4, 4):
+        table.upsert(version, counters(spark, a=-version, null=1))
+    assert keyed(table.read(), "name", "total") == dict.fromkeys("bcdef", 100) | {"a": 90, None: 4}
 
 
 def test_small_changes_are_folded_into_digests_until_these_have_cost_as_much_as_the_table(spark, tmp_path):
@@ -59,10 +72,9 @@ def test_small_changes_are_folded_into_digests_until_these_have_cost_as_much_as_
     table.create(0, literal_table(spark, expected.items(), COUNTER))
 
     for version, name in enumerate(["n0", None, "n0", "new", "n1", "new"], start=1):
-        table.merge(version, literal_table(spark, [(name, 10)], COUNTER), add_up, keep_replaced=True)
+        merge(table, version, literal_table(spark, [(name, 10)], COUNTER))
         expected[name] = expected.get(name, 0) + 10
-        signed = table.ledger(version).withColumn("total", F.col("sign") * F.col("total"))
-        assert keyed(table.read(), "name", "total") == keyed(add_up(signed), "name", "total") == expected
+        assert keyed(table.read(), "name", "total") == expected
 
     def versions(kind):
         return sorted(int(folder.name.removeprefix("version=")) for folder in tmp_path.glob(f"layer={kind}/*"))
@@ -83,11 +95,11 @@ def test_a_table_that_began_without_a_base_keeps_its_first_version_when_folded(s
 def test_an_uncommitted_version_is_invisible_and_is_written_again(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, COUNTER, ["name"])
     table.create(0, counters(spark, a=1))
-    table.merge(1, counters(spark, a=1), add_up)
+    merge(table, 1, counters(spark, a=1))
     (tmp_path / "layer=changes/version=1/_SUCCESS").unlink()
 
     assert (table.version(), keyed(table.read(), "name", "total")) == (0, {"a": 1})
-    table.merge(1, counters(spark, a=1), add_up)
+    merge(table, 1, counters(spark, a=1))
     assert keyed(table.read(), "name", "total") == {"a": 2}
 
 

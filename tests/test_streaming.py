@@ -87,6 +87,29 @@ def test_a_late_line_moves_an_order_to_another_customer(spark, feed):
     assert set(tuples(job.read())) == {("a", 41, 2, DAY, 1, 1), ("b", 10, 1, ago(9), 0, 0)}
 
 
+@pytest.mark.parametrize("job_class", [LiveCustomerValue, LiveActiveSpells, LiveRestatements])
+def test_a_batch_reads_none_of_the_stored_history(spark, feed, tmp_path, job_class):
+    job, history = job_class(spark, feed.job_folder), [item(n, user=f"u{n}", at=ago(n)) for n in range(500)]
+    late_line = item(7, "b", user="u7", at=ago(7))
+    tables = [ITEMS] if job_class is LiveActiveSpells else [ITEMS, OPTIONS]
+    if job_class is LiveRestatements:
+        source = FolderSource(spark, write_source(tmp_path / "full", order_items=history))
+        job.load_full_copy(source.items, source.options)
+        tables = [f"{table}_delta" for table in tables]
+    feed.deliver(job.start, **dict(zip(tables, [sent(1, *history), []])))
+
+    # The stored files are corrupted on purpose, so that a batch that opened one would fail.
+    stored = {file: file.read_bytes() for file in feed.job_folder.rglob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"unreadable")
+    feed.deliver(job.start, **dict(zip(tables, [sent(1, late_line), []])))
+    for file, content in stored.items():
+        file.write_bytes(content)
+
+    assert job.table.movements(2).count() == 1
+    assert sum(20 in tuple(row) for row in job.read().collect()) == 1
+
+
 def test_hourly_sales_take_rows_however_late(spark, feed, messy):
     job = LiveHourlySales(spark, feed.job_folder)
     feed.scramble(job.start, ITEMS)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tillbook.dates import DateLike, distinct_dates, each_day
 from tillbook.functions import money
 from tillbook.functions.columns import flag
-from tillbook.functions.joins import join_null_safe
+from tillbook.functions.times import month_number
 from tillbook.operators.orders import dated_through
+from tillbook.operators.sparse import sparse_join
+from tillbook.schemas import BIGINT, DATE, DOUBLE, STRING, struct
 from tillbook.sources.scratch import materialize
 
 # Lengths of the rolling windows in days. A window reaches that far back, with both of its ends included.
 ROLLING_DAYS = (30, 60, 90)
+CUSTOMER_DAY = struct(user_id=STRING, order_date=DATE, revenue=DOUBLE, orders=BIGINT, loyal_orders=BIGINT)
 
 
 def customer_snapshot(orders: DataFrame, as_of: date, windows: Sequence[int] = ROLLING_DAYS) -> DataFrame:
@@ -67,37 +70,45 @@ def customer_snapshots(
     return _finish(states.withColumn("as_of_date", F.explode(holds_on)), F.col("as_of_date"), windows)
 
 
+def customer_days(orders: DataFrame, sign: Column | None = None) -> DataFrame:
+    """One ``CUSTOMER_DAY`` row for each customer and order date. An order whose ``sign`` is -1 is taken off."""
+    weight = F.lit(1) if sign is None else sign
+    amounts = {name: weight * amount for name, amount in _of_one_order().items()}
+    return add_up_days(orders.where(F.col("order_date").isNotNull()).withColumns(amounts))
+
+
+def add_up_days(days: DataFrame) -> DataFrame:
+    """One ``CUSTOMER_DAY`` row from all those of the same customer and date."""
+    return days.groupBy("user_id", "order_date").agg(
+        money.total("revenue").alias("revenue"), *(F.sum(name).alias(name) for name in ("orders", "loyal_orders"))
+    )
+
+
 def advance_snapshot(
-    previous: DataFrame, movements: DataFrame, ledger: DataFrame, day: date, windows: Sequence[int] = ROLLING_DAYS
+    previous: DataFrame, moved: DataFrame, ledger: DataFrame, day: date, windows: Sequence[int] = ROLLING_DAYS
 ) -> DataFrame:
     """The snapshot of ``day`` from that of the day before.
 
-    ``movements`` holds the orders that changed in between, the old version with ``sign`` -1 and the new one
-    with +1; ``ledger`` holds all orders after the change in the same form. It is asked only for the few dates
-    that enter or leave a window overnight, and for those customers who lost an order of their last order day.
+    ``moved`` holds the :func:`customer_days` by which the orders changed in between. ``ledger`` holds such rows that
+    add up to all orders after the change, and is partitioned by their ``order_month``. Only the few dates that enter
+    or leave a window overnight are taken from it, and the days of customers whose last order day lost an order.
     """
-    eve = day - timedelta(1)
-    sign = F.col("sign")
-    moved = dated_through(movements, eve)
-    corrections = moved.select(*_shares(sign, lambda days: sign * _in_window(eve, days), windows))
-
-    # Signs are netted first, or an order placed ahead and since withdrawn would still set the last order date.
-    crossing = (
-        ledger.where(F.col("order_date").isin(day, *(eve - timedelta(days) for days in windows)))
-        .groupBy("user_id", "order_date", "order_loyalty_flag", "net_order_revenue")
-        .agg(F.sum(sign).alias("sign"))
-    )
+    eve, amounts = day - timedelta(1), {name: F.col(name) for name in _of_one_order()}
+    moved = dated_through(moved, eve)
+    corrections = moved.select(*_shares(F.lit(1), lambda days: _in_window(eve, days), windows, amounts))
+
+    # The rows are netted first, or an order placed ahead and since withdrawn would still set the last order date.
+    dates = [day, *(eve - timedelta(days) for days in windows)]
+    in_their_months = F.col("order_month").isin([month_number(F.lit(each)) for each in dates])
+    crossing = add_up_days(ledger.where(in_their_months & F.col("order_date").isin(dates)))
     is_new = flag(F.col("order_date") == day)
-    ageing = crossing.select(
-        *_shares(sign * is_new, lambda days: sign * (_in_window(day, days) - _in_window(eve, days)), windows)
-    )
-    confirmed = _confirmed_last_orders(previous, moved, dated_through(ledger, day))
+    ageing = _shares(is_new, lambda days: _in_window(day, days) - _in_window(eve, days), windows, amounts)
 
     totals = (
         previous.select(corrections.columns)
         .unionByName(corrections)
-        .unionByName(ageing)
-        .unionByName(confirmed, allowMissingColumns=True)
+        .unionByName(crossing.select(*ageing))
+        .unionByName(_confirmed_last_orders(previous, moved, dated_through(ledger, day)), allowMissingColumns=True)
         .groupBy("user_id")
         .agg(*_sums(windows), F.max("confirmed_last").alias("confirmed_last"))
         .where(F.col("orders_to_date") > 0)
@@ -106,38 +117,42 @@ def advance_snapshot(
     return _finish(totals, F.lit(day), windows)
 
 
-def _confirmed_last_orders(previous: DataFrame, movements: DataFrame, ledger: DataFrame) -> DataFrame:
+def _confirmed_last_orders(previous: DataFrame, moved: DataFrame, ledger: DataFrame) -> DataFrame:
     """The last order date, looked up afresh, of the customers whose last order day has lost an order."""
-    customer_day, balance = ["user_id", "order_date"], F.sum("sign").alias("orders")
     last_days = previous.select("user_id", F.col("last_order_date").alias("order_date"))
-    emptier_days = movements.groupBy(customer_day).agg(balance).where("orders < 0")
-    # Stored, their number is known: if they are few, Spark picks out their orders before it aggregates.
-    in_doubt = materialize(join_null_safe(last_days, emptier_days, customer_day, "semi").select("user_id"))
-    return (
-        join_null_safe(ledger.groupBy(customer_day).agg(balance), in_doubt, ["user_id"], "semi")
-        .groupBy("user_id")
-        .agg(F.max(F.when(F.col("orders") > 0, F.col("order_date"))).alias("confirmed_last"))
-    )
+    in_doubt = materialize(sparse_join(last_days, moved.where("orders < 0"), last_days.columns, "semi", null_safe=True))
+    theirs = ledger.limit(0) if in_doubt.isEmpty() else sparse_join(ledger, in_doubt, ["user_id"], "semi", True)
+    last_day = F.max(F.when(F.col("orders") > 0, F.col("order_date")))
+    return add_up_days(theirs).groupBy("user_id").agg(last_day.alias("confirmed_last"))
 
 
 def _in_window(as_of: date, days: int) -> Column:
     return flag(F.col("order_date").between(as_of - timedelta(days), as_of))
 
 
-def _shares(lifetime: Column, rolling: Callable[[int], Column], windows: Sequence[int]) -> list[Column]:
-    """What an order adds to each figure, given how often it counts for the lifetime and for each window."""
-    revenue = F.col("net_order_revenue")
+def _of_one_order() -> dict[str, Column]:
+    return {"revenue": F.col("net_order_revenue"), "orders": F.lit(1), "loyal_orders": flag("order_loyalty_flag = 1")}
+
+
+def _shares(
+    lifetime: Column, rolling: Callable[[int], Column], windows: Sequence[int], amounts: dict[str, Column] | None = None
+) -> list[Column]:
+    """What a row adds to each figure, given how often it counts for the lifetime and for each window.
+
+    The row is an order, unless its ``amounts`` are given.
+    """
+    revenue, orders, loyal_orders = (amounts or _of_one_order()).values()
     is_customer = flag(F.col("user_id").isNotNull())
     shares = [
         F.col("user_id"),
         (lifetime * revenue).alias("ltv_to_date"),
-        lifetime.alias("orders_to_date"),
-        F.when(lifetime > 0, F.col("order_date")).alias("last_order_date"),
-        (lifetime * flag(F.col("order_loyalty_flag") == 1)).alias("loyal_orders_to_date"),
+        (lifetime * orders).alias("orders_to_date"),
+        F.when(lifetime * orders > 0, F.col("order_date")).alias("last_order_date"),
+        (lifetime * loyal_orders).alias("loyal_orders_to_date"),
     ]
     for days in windows:
         weight = is_customer * rolling(days)
-        shares += [(weight * revenue).alias(f"spend_last_{days}d"), weight.alias(f"orders_last_{days}d")]
+        shares += [(weight * revenue).alias(f"spend_last_{days}d"), (weight * orders).alias(f"orders_last_{days}d")]
     return shares
 
 

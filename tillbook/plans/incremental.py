@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.dates import DateLike, as_date, each_day
+from tillbook.functions.times import month_number
 from tillbook.operators import changes
 from tillbook.operators.locations import location_performance
 from tillbook.operators.rfm import DAILY_RANK_ERROR, customer_rfm
-from tillbook.operators.snapshots import advance_snapshot, customer_snapshot
+from tillbook.operators.snapshots import CUSTOMER_DAY, advance_snapshot, customer_days, customer_snapshot
 from tillbook.plans.curate import log_curated
 from tillbook.session import run_together
 from tillbook.sources.keyed import KeyedTable
@@ -19,6 +20,12 @@ from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import materialize
 
 ROLL_LOG = Dataset("logs/roll_forward", schemas.struct(from_previous_day=schemas.BOOLEAN, as_of_date=schemas.DATE))
+# All totals per customer and order date where a snapshot was built afresh, and their changes on each day after.
+CUSTOMER_DAYS = Dataset(
+    "curated/current/customer_days", schemas.struct(CUSTOMER_DAY, as_of_date=schemas.DATE, order_month=schemas.INT)
+)
+# After so many days of changes the totals are stored afresh, which bounds the folders that a day has to list.
+MAX_LEDGER_DAYS = 90
 
 
 class CurrentOrders:
@@ -69,10 +76,6 @@ class CurrentOrders:
         """The orders that a day withdrew (``sign`` -1) and put in their place (+1)."""
         return changes.standing_orders(self.table.movements(day.toordinal()))
 
-    def ledger(self, day: date) -> DataFrame:
-        """Orders with a ``sign``, which weighted by it add up to the table after a day."""
-        return changes.standing_orders(self.table.ledger(day.toordinal()))
-
 
 def roll_snapshots_forward(orders: CurrentOrders, lake: Lake) -> None:
     """Write the customer snapshot of every day that the order table has reached, each from the day before.
@@ -96,7 +99,7 @@ def curate_current(orders: CurrentOrders, lake: Lake, rank_error: float = DAILY_
     day = orders.last_applied()
 
     def build_customers() -> None:
-        if not _is_rolled(lake, day):
+        if _ledger_start(lake, day) is None:
             _write_snapshot(orders, lake, day)
         lake.write(CUSTOMER_RFM, day, customer_rfm(lake.read(CUSTOMER_SNAPSHOT, day), rank_error))
 
@@ -110,16 +113,26 @@ def curate_current(orders: CurrentOrders, lake: Lake, rank_error: float = DAILY_
 
 def _write_snapshot(orders: CurrentOrders, lake: Lake, day: date) -> None:
     eve = day - timedelta(1)
-    can_roll = day > orders.copied_on and _is_rolled(lake, eve)
+    since = _ledger_start(lake, eve) if day > orders.copied_on else None
+    can_roll = since is not None and (day - since).days <= MAX_LEDGER_DAYS
     if can_roll:
-        rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, eve), orders.movements(day), orders.ledger(day), day)
+        _write_customer_days(lake, day, customer_days(orders.movements(day), F.col("sign")))
+        moved, ledger = lake.read(CUSTOMER_DAYS, day), lake.read(CUSTOMER_DAYS, *each_day(since, day))
+        rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, eve), moved, ledger, day)
     else:
-        rows = customer_snapshot(orders.read(day), day)
+        _write_customer_days(lake, day, customer_days(orders.read(day)))
+        rows, since = customer_snapshot(orders.read(day), day), day
     lake.write(CUSTOMER_SNAPSHOT, day, rows)
     lake.write(ROLL_LOG, day, literal_table(lake.spark, [(can_roll, day)], ROLL_LOG.schema))
+    lake.record_origin(CUSTOMER_SNAPSHOT, day, {"ledger_since": since.isoformat()})
+
+
+def _write_customer_days(lake: Lake, day: date, rows: DataFrame) -> None:
+    by_month = rows.withColumn("order_month", month_number("order_date")).hint("rebalance", "order_month")
+    lake.write(CUSTOMER_DAYS, day, by_month.sortWithinPartitions("order_month", "order_date"), ["order_month"])
 
 
-def _is_rolled(lake: Lake, day: date) -> bool:
-    """Whether a day has a snapshot that was written from the order table, and not since by another job."""
-    written = lake.finished_at(CUSTOMER_SNAPSHOT, day)
-    return written is not None and lake.written_since(ROLL_LOG, day, written)
+def _ledger_start(lake: Lake, day: date) -> date | None:
+    """The first of the ``CUSTOMER_DAYS`` behind a day's snapshot; None unless this job was the last to write it."""
+    since = lake.origin(CUSTOMER_SNAPSHOT, day).get("ledger_since")
+    return since and as_date(since)

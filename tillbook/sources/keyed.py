@@ -15,17 +15,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.joins import join_null_safe
+from tillbook.operators.sparse import sparse_join
 from tillbook.sources import files
 from tillbook.sources.literal import literal_table
-from tillbook.sources.scratch import cached, materialize
+from tillbook.sources.scratch import Workspace
 
 BASE, DIGEST, CHANGES = "base", "digest", "changes"
-# Up to this many arriving keys are broadcast, which spares shuffling the stored rows to look them up.
-MAX_BROADCAST_KEYS = 1_000_000
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -76,13 +75,6 @@ class KeyedTable:
         """The rows that a version wrote, with ``sign`` +1, and those that it recorded as replaced, with -1."""
         return self._load([Layer(CHANGES, version)]).select(*self.schema.names, "sign")
 
-    def ledger(self, version: int) -> DataFrame:
-        """The base and all :meth:`movements` since, which weighted by their signs add up to that version.
-
-        Unlike :meth:`read` this takes no join, but every version must have recorded the rows that it replaced.
-        """
-        return self._load(self._layers(version, folded=[BASE])).select(*self.schema.names, "sign")
-
     def create(self, version: int, rows: DataFrame) -> None:
         """Store the first content, unless the table has one."""
         if self.version() is None:
@@ -93,54 +85,25 @@ class KeyedTable:
         self._store(CHANGES, version, rows.withColumn("sign", F.lit(1)))
         self._fold_if_due(version)
 
-    def merge(self, version: int, arrivals: DataFrame, combine: Combine, keep_replaced: bool = False) -> None:
-        """Upsert what ``combine`` makes of the arrivals and the stored rows of their keys, once per version.
-
-        With ``keep_replaced``, the version also records those stored rows, for :meth:`movements`.
-        """
-        if not self.has(version):
-            with cached(schemas.conform(arrivals, self.schema, self.folder)) as arrivals:
-                self._store_combined(version, self._look_up(arrivals), arrivals, combine, keep_replaced)
-
     def merge_backlog(self, backlog: DataFrame, portions: Mapping[int, Column], combine: Combine) -> None:
-        """:meth:`merge` several versions in turn, each from the rows of a stored backlog that meet its condition.
-
-        The table is searched once for all of them, and each records the rows that it replaced.
-        """
-        found = materialize(self._look_up(backlog))
-        pending = [version for version in sorted(portions) if not self.has(version)]
-        for done, version in enumerate(pending):
-            stored = found.unionByName(self._written([Layer(CHANGES, each) for each in pending[:done]]))
-            arrivals = schemas.conform(backlog.where(portions[version]), self.schema, self.folder)
-            earlier = join_null_safe(stored, arrivals.select(self.key), self.key, "semi")
-            self._store_combined(version, earlier, arrivals, combine, keep_replaced=True)
-
-    def _store_combined(
-        self, version: int, earlier: DataFrame, arrivals: DataFrame, combine: Combine, keep_replaced: bool
-    ) -> None:
-        inputs = self._newest(earlier.unionByName(arrivals, allowMissingColumns=True))
-        rows = combine(inputs).withColumn("sign", F.lit(1))
-        if keep_replaced:
-            replaced = inputs.where("version IS NOT NULL").withColumn("sign", F.lit(-1))
-            rows = rows.unionByName(replaced, allowMissingColumns=True)
-        self._store(CHANGES, version, rows)
-        self._fold_if_due(version)
+        """Write the versions that the table lacks, each from the rows of a stored backlog that meet its condition.
 
-    def _look_up(self, arrivals: DataFrame) -> DataFrame:
-        """The stored rows of the arrivals' keys, in all versions.
-
-        If the key starts with a whole number, only the arrivals' range of it is read. Where that number grows
-        with time, as order ids do, Parquet's statistics let the scan skip the older part of the table.
+        A version is what ``combine`` makes of these arrivals and the stored rows of their keys, and it records those
+        rows for :meth:`movements`. The table is searched once for all versions.
         """
-        keys, stored = arrivals.select(self.key), self._written(self._layers())
-        if isinstance(self.schema[self.key[0]].dataType, IntegralType):
-            lead = F.col(self.key[0])
-            count, lowest, highest = keys.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-            stored = stored.where(lead.between(lowest, highest) | lead.isNull())
-        else:
-            count = keys.count()
-        wanted = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-        return join_null_safe(stored, wanted, self.key, "semi")
+        with Workspace() as workspace:
+            keys = backlog.select(self.key)
+            found = workspace.store(sparse_join(self._written(self._layers()), keys, self.key, "semi", null_safe=True))
+            pending = [version for version in sorted(portions) if not self.has(version)]
+            for done, version in enumerate(pending):
+                stored = found.unionByName(self._written([Layer(CHANGES, each) for each in pending[:done]]))
+                arrivals = schemas.conform(backlog.where(portions[version]), self.schema, self.folder)
+                earlier = join_null_safe(stored, arrivals.select(self.key), self.key, "semi")
+                inputs = self._newest(earlier.unionByName(arrivals, allowMissingColumns=True))
+                replaced = inputs.where("version IS NOT NULL").withColumn("sign", F.lit(-1))
+                rows = combine(inputs).withColumn("sign", F.lit(1)).unionByName(replaced, allowMissingColumns=True)
+                self._store(CHANGES, version, rows)
+                self._fold_if_due(version)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Each key's rows of its newest version, and any rows that have no version yet."""
@@ -160,10 +123,10 @@ class KeyedTable:
             kind, rows = BASE, self.read(version).withColumn("sign", F.lit(1))
         self._store(kind, version, rows.orderBy(self.key))
 
-    def _layers(self, through: int | None = None, folded: Sequence[str] = (BASE, DIGEST)) -> list[Layer]:
+    def _layers(self, through: int | None = None) -> list[Layer]:
         """The folders that make up the table, oldest first: the newest of each folded kind, and the changes since."""
         layers, reached = [], None
-        for kind in folded:
+        for kind in (BASE, DIGEST):
             layers += islice(self._committed(kind, reached, through), 1)
             reached = layers[-1].version if layers else None
         return layers + sorted(self._committed(CHANGES, reached, through))
@@ -192,3 +155,17 @@ class KeyedTable:
     def _store(self, kind: str, version: int, rows: DataFrame) -> None:
         rows = schemas.conform(rows, schemas.struct(self.schema, sign=schemas.INT), self.folder)
         rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(self._path(kind, version))
+
+
+class SummedTable(KeyedTable):
+    """A table whose versions hold amounts to add, so writing one reads nothing. Readers and folds ``add_up``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], add_up: Combine):
+        super().__init__(spark, folder, schema, key)
+        self.add_up = add_up
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._newest(self._written(self._layers(version))).select(self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self.add_up(rows).withColumn("sign", F.lit(1))

@@ -7,8 +7,6 @@ reading them back gives the optimizer true sizes, column pruning and filter push
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,16 +67,6 @@ class Workspace:
             store.delete(location, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors during a ``with`` block; lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions import money
 from tillbook.functions.columns import flag
-from tillbook.operators import changes
+from tillbook.operators.changes import order_parts
 from tillbook.operators.orders import dated_through
+from tillbook.operators.snapshots import CUSTOMER_DAY, add_up_days, customer_days
 from tillbook.schemas import BIGINT, DATE, DOUBLE, INT, STRING, struct
-from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.keyed import SummedTable
 from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.movements import CHAINED_AGGREGATES, order_movements, touched_orders
 
-CUSTOMER_DAY = struct(user_id=STRING, order_date=DATE, revenue=DOUBLE, orders=BIGINT, loyal_orders=BIGINT)
 CUSTOMER_VALUE = struct(
     user_id=STRING,
     ltv_to_date=DOUBLE,
@@ -29,45 +30,26 @@ class LiveCustomerValue(StreamingJob):
     """Keeps lifetime value, orders, last order and loyalty per customer; guests share the null customer.
 
     A later line can move a whole order to another customer or day, so a running sum per customer would be
-    wrong. Each batch updates its orders, withdraws what they counted for before and adds what they count for
-    now. Those amounts are kept per customer and day, so that the last order date can fall back as well.
+    wrong. Each batch withdraws what its orders counted for before and adds what they count for now, and stores
+    only these amounts: it costs as much as its own rows, however long the history. They are kept per customer and
+    day, so that the last order date can fall back as well.
     """
 
     @property
-    def table(self) -> KeyedTable:
-        return self._table("customers", CUSTOMER_VALUE, ["user_id"])
+    def table(self) -> SummedTable:
+        key = ["user_id", "order_date"]
+        return SummedTable(self.spark, f"{self.folder}/customer_days", CUSTOMER_DAY, key, add_up_days)
 
     def start(self, items: DataFrame, options: DataFrame, through: date = date.max) -> StreamingQuery:
         """Start the job, counting orders dated through ``through``, which must be the same at every start."""
-        orders = self._table("orders", changes.ORDER_STATE, ["order_id"])
-        days = self._table("customer_days", CUSTOMER_DAY, ["user_id"])
 
-        def store(version: int, parts: DataFrame) -> None:
-            arrivals = changes.order_versions(parts, whole=False)
-            orders.merge(version, arrivals, changes.merge_versions, keep_replaced=True)
-            sign = F.col("sign")
-            moved = dated_through(changes.standing_orders(orders.movements(version)), through).select(
-                "user_id",
-                "order_date",
-                (sign * F.col("net_order_revenue")).alias("revenue"),
-                sign.alias("orders"),
-                (sign * flag(F.col("order_loyalty_flag") == 1)).alias("loyal_orders"),
-            )
-            days.merge(version, _per_day(moved), _per_day)
-            self.table.upsert(version, _per_customer(days.movements(version)))
+        def store(version: int, touched: DataFrame) -> None:
+            self.table.upsert(version, customer_days(dated_through(order_movements(touched), through), F.col("sign")))
 
-        return self._for_each_batch(changes.order_parts(items, options), store)
+        return self._for_each_batch(touched_orders(order_parts(items, options)), store, CHAINED_AGGREGATES)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("orders_to_date > 0")
-
-
-def _per_day(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("user_id", "order_date").agg(
-        money.total("revenue").alias("revenue"),
-        F.sum("orders").alias("orders"),
-        F.sum("loyal_orders").alias("loyal_orders"),
-    )
+        return _per_customer(self.table.read()).where("orders_to_date > 0").select(CUSTOMER_VALUE.names)
 
 
 def _per_customer(days: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ time. Each writes batch number N as version N + 1 of its tables. A batch that Sp
 therefore replaces or skips its own version, and never counts twice.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,12 @@ class StreamingJob:
         location = f"{self.folder}/checkpoints/{checkpoint}"
         return stream.writeStream.option("checkpointLocation", location).trigger(**self.trigger)
 
-    def _for_each_batch(self, stream: DataFrame, store: Callable[[int, DataFrame], None]) -> StreamingQuery:
+    def _for_each_batch(
+        self, stream: DataFrame, store: Callable[[int, DataFrame], None], settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         """Start the stream, handing the new or updated rows of each batch to ``store`` with their version."""
         writer = self._writer(stream).outputMode("update")
-        with session_settings(self.spark, STATE_SETTINGS):
+        with session_settings(self.spark, {**STATE_SETTINGS, **(settings or {})}):
             return writer.foreachBatch(lambda rows, batch: store(batch + 1, rows)).start()
 
 

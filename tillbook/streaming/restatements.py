@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions import money
 from tillbook.operators import changes
-from tillbook.schemas import BIGINT, DATE, DOUBLE, STRING, struct
-from tillbook.sources.keyed import KeyedTable
+from tillbook.schemas import BIGINT, DATE, DOUBLE, STRING, conform, struct
+from tillbook.sources.keyed import SummedTable
 from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.movements import CHAINED_AGGREGATES, order_movements, touched_orders
 
 KEY = ("restaurant_id", "order_date")
 DAILY_TOTALS = struct(
@@ -24,44 +25,48 @@ DAILY_TOTALS = struct(
 class LiveRestatements(StreamingJob):
     """Keeps each restaurant's daily orders and revenue as first reported and as they stand after all changes.
 
-    The rows of one version may be split over batches, and an old version that arrives late replaces nothing.
+    The rows of one version may be split over batches, and an old version that arrives late replaces nothing. The
+    first batch takes the orders of the full copy into Spark's state. Every later one reads only its own rows, and
+    stores only the amounts by which it moves the totals.
     """
 
     @property
-    def orders(self) -> KeyedTable:
-        return self._table("orders", changes.ORDER_STATE, ["order_id"])
+    def table(self) -> SummedTable:
+        return SummedTable(self.spark, f"{self.folder}/daily_totals", DAILY_TOTALS, KEY, _added_up)
 
     @property
-    def table(self) -> KeyedTable:
-        return self._table("daily_totals", DAILY_TOTALS, KEY)
+    def _full_copy(self) -> str:
+        return f"{self.folder}/full_copy"
 
     def load_full_copy(self, items: DataFrame, options: DataFrame) -> None:
         """Store the orders and totals that the changes will be measured against, unless that has been done."""
-        self.orders.create(0, changes.order_versions(changes.order_parts(items, options), whole=False))
-        self.table.create(0, _daily_totals(self.orders.read(0), before=F.lit(1), after=F.lit(1)))
+        if not self.table.has(0):
+            states = changes.order_versions(changes.order_parts(items, options), whole=False)
+            conform(states, changes.ORDER_STATE, "full copy").write.mode("overwrite").parquet(self._full_copy)
+            stored = self.spark.read.schema(changes.ORDER_STATE).parquet(self._full_copy)
+            self.table.create(0, _daily_totals(changes.standing_orders(stored), before=F.lit(1), after=F.lit(1)))
 
     def start(self, item_changes: DataFrame, option_changes: DataFrame) -> StreamingQuery:
         if not self.table.has(0):
             raise ValueError("load the full copy before streaming its changes")
 
-        def store(version: int, parts: DataFrame) -> None:
-            arrivals = changes.order_versions(parts, whole=False)
-            self.orders.merge(version, arrivals, changes.merge_versions, keep_replaced=True)
-            moved = _daily_totals(self.orders.movements(version), before=F.lit(0), after=F.col("sign"))
-            self.table.merge(version, moved, _added_up)
+        def store(version: int, touched: DataFrame) -> None:
+            self.table.upsert(version, _daily_totals(order_movements(touched), before=F.lit(0), after=F.col("sign")))
 
-        return self._for_each_batch(changes.order_parts(item_changes, option_changes, versioned=True), store)
+        parts = changes.order_parts(item_changes, option_changes, versioned=True)
+        full_copy = self.spark.readStream.schema(changes.ORDER_STATE).parquet(self._full_copy)
+        return self._for_each_batch(touched_orders(parts, full_copy), store, CHAINED_AGGREGATES)
 
     def read(self) -> DataFrame:
         """The restaurants and days whose order count or revenue is no longer what was first reported."""
         return self.table.read().where("orders_before != orders_after OR revenue_before != revenue_after")
 
 
-def _daily_totals(states: DataFrame, **weights: Column) -> DataFrame:
+def _daily_totals(orders: DataFrame, **weights: Column) -> DataFrame:
     shares = {}
     for side, weight in weights.items():
         shares |= {f"orders_{side}": weight, f"revenue_{side}": weight * F.col("net_order_revenue")}
-    return _added_up(changes.standing_orders(states).withColumns(shares))
+    return _added_up(orders.withColumns(shares))
 
 
 def _added_up(shares: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ class LiveActiveSpells(StreamingJob):
     """Keeps each customer's runs of lines with no pause of more than 30 days; a late line can unite two.
 
     Spark's session windows need a watermark to emit changes, and sort all lines of a customer in one task.
-    Here a batch is first reduced to one piece per customer and 30-day period, within which no pause can be too
-    long. The pieces are then merged with the stored spells of the same customers.
+    Here Spark's state holds one piece per customer and 30-day period, within which no pause can be too long. A
+    batch stores only the pieces that it changed, however long the history, and :meth:`read` unites neighbours.
     """
 
     @property
     def table(self) -> KeyedTable:
-        return self._table("spells", SPELL, ["user_id"])
+        return self._table("spells", struct(SPELL, period=BIGINT), ["user_id", "period"])
 
     def start(self, items: DataFrame, through: date = date.max) -> StreamingQuery:
         """Start the job, leaving out lines rung up after the UTC day ``through``."""
@@ -44,15 +44,13 @@ class LiveActiveSpells(StreamingJob):
                 "item_revenue",
             )
         )
-        period = period_number("spell_start", LONGEST_PAUSE_SECONDS)
-        return self._for_each_batch(
-            lines, lambda version, batch: self.table.merge(version, _united(batch, period), merge_spells)
-        )
+        period = period_number("spell_start", LONGEST_PAUSE_SECONDS).alias("period")
+        return self._for_each_batch(_united(lines, period), self.table.upsert)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         """The spells so far; one has ``lapsed`` if its pause is too long by the end of ``as_of``, or of today."""
         day_end = utc_instant(F.lit(((as_of or today()) + timedelta(1)).isoformat()))
-        return self.table.read().withColumn("lapsed", _too_long(F.col("spell_end"), day_end))
+        return merge_spells(self.table.read()).withColumn("lapsed", _too_long(F.col("spell_end"), day_end))
 
 
 def merge_spells(pieces: DataFrame) -> DataFrame:
@@ -60,11 +58,11 @@ def merge_spells(pieces: DataFrame) -> DataFrame:
     in_turn = Window.partitionBy("user_id").orderBy("spell_start", "spell_end")
     reached = F.max("spell_end").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     starts = pieces.withColumn("starts_anew", flag(_too_long(reached, F.col("spell_start"))))
-    return _united(starts.withColumn("spell", F.sum("starts_anew").over(in_turn)), F.col("spell"))
+    return _united(starts.withColumn("spell", F.sum("starts_anew").over(in_turn)), F.col("spell")).drop("spell")
 
 
 def _united(pieces: DataFrame, by: Column) -> DataFrame:
-    return pieces.groupBy("user_id", by.alias("spell")).agg(
+    return pieces.groupBy("user_id", by).agg(
         F.min("spell_start").alias("spell_start"),
         F.max("spell_end").alias("spell_end"),
         F.sum("row_count").alias("row_count"),
