@@ -11,6 +11,7 @@ from tests.support import ago, calendar, item, option, sent
 # U+FF5E sorts before U+1F354 by code point, but after it in UTF-16.
 USERS = [None, "", " ", "kiosk", "KIOSK", "kiosk ", "～", "\U0001f354", *(f"u{number}" for number in range(150))]
 RESTAURANTS = [None, "", "é", *(f"r{number}" for number in range(28))]
+ZONES = [None, "", "unknown", "UTC", "America/Chicago", "America/Phoenix", "Asia/Kolkata"]
 NAMES = [None, "", "  ", "Soup", " soup ", "CRÈME", "crème", "Wrap", "Tea", "a | b", "\U0001f354", "～", "\ttab"]
 NOTES = [None, None, "", "   ", 'two\nlines, "quoted"', "辛い \U0001f336" * 50]
 PRICES = [None, "0", "-4.10", "0.10", "0.20", "10", "10", "10", "19.99", "1095"]
@@ -92,6 +93,11 @@ def messy_tables(seed, orders=900):
     def changed_lines(order):
         return sometimes(0.2, [item(order, None, price=None, quantity=None)], lines(order))
 
+    def listing(name):
+        days = ("opened_on", "closed_on", "paused_from", "paused_to")
+        known = {day: sometimes(0.5, ago(chance.choice(AGES)), None) for day in days}
+        return {"restaurant_id": name, "time_zone": chance.choice(ZONES), **known}
+
     ids = [sign * (5_000_000_000 + 9_001 * number) for number in range(orders // 2) for sign in (1, -1)]
     holidays = {ago(days): f"Feast {days % 3}" for days in (-7, 0, 7, 14, 21, 28, 35, 60, 399, 400)}
     days = [day for day in calendar(ago(400), date(2026, 4, 30), holidays) if day["date_key"] != ago(88)]
@@ -105,4 +111,10 @@ def messy_tables(seed, orders=900):
         "order_items_delta": changes(changed_lines) + sent(2, *misdated, misdated[0]) + sent(0, item(9)),
         "order_item_options_delta": changes(options),
         "date_dim": days,
+        "restaurants": [listing(name) for name in [*RESTAURANTS[1:-3], "never opened"]],
+        "discount_campaigns": [
+            {"user_id": user, "sent_on": ago(age), "held_out": chance.random() < share}
+            for age, size, share in [(27, 50, 0.5), (28, 200, 0.4), (89, 200, 0.4), (120, 9, 0), (150, 1, 1)]
+            for user in chance.choices([*USERS[1:], "stranger"], k=size)
+        ],
     }

@@ -26,6 +26,8 @@ TABLES = {
     "order_items_delta": schemas.ORDER_ITEM_CHANGES,
     "order_item_options_delta": schemas.ORDER_OPTION_CHANGES,
     "date_dim": CALENDAR,
+    "restaurants": schemas.RESTAURANTS,
+    "discount_campaigns": schemas.DISCOUNT_CAMPAIGNS,
 }
 
 

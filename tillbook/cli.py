@@ -18,6 +18,7 @@ from tillbook.plans.audit import AuditError
 from tillbook.plans.marts import MARTS
 from tillbook.queries.listing import QUERIES, describe_queries
 from tillbook.session import build_session
+from tillbook.sources.folder import SOURCE_TABLES
 
 RANK_ERROR = {"type": float, "default": DAILY_RANK_ERROR, "help": "of the RFM cut-offs; 0 is exact"}
 
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
     _add_daily_jobs(command)
     _add_further_jobs(command)
+    _add_upkeep(command)
     _add_questions(command)
     return parser
 
@@ -86,7 +88,7 @@ def _add_further_jobs(command: Callable) -> None:
     option = command(commands.run_catch_up)
     option("--folder", required=True, help="folder with the full copy and its changes")
     option("--copied-on", type=as_date, required=True, help="date of the full copy")
-    option("--curate", action="store_true", help="also write all four curated tables of the last day applied")
+    option("--curate", action="store_true", help="also write the raw extract and curated tables of the last day")
     option("--rank-error", **RANK_ERROR)
 
     option = command(commands.run_stream, dated=False)
@@ -96,7 +98,24 @@ def _add_further_jobs(command: Callable) -> None:
     option("--full-copy", help="for the first start of restatements: folder with the full copy")
 
 
+def _add_upkeep(command: Callable) -> None:
+    option = command(commands.run_advance, epilog="\n".join(MARTS))
+    option("names", nargs="*", metavar="NAME", help="some of the marts below; by default all")
+    option("--folder", required=True, help="folder with the change tables")
+    option("--rank-error", **RANK_ERROR)
+
+    command(commands.run_archive, dated=False)("table", choices=SOURCE_TABLES)
+    option = command(commands.run_restore)
+    option("table", choices=SOURCE_TABLES)
+    option("--output", required=True, help="the new folder")
+
+    option = command(commands.run_erase, dated=False)
+    option("--retention-days", type=int, required=True, help="erase customers who have been away for longer")
+    option("--rank-error", **RANK_ERROR)
+
+
 def _add_questions(command: Callable) -> None:
+    command(commands.run_dashboard)
     shown = [*commands.REPORTS, *MARTS]
     option = command(commands.run_report, epilog="\n".join(shown))
     option("name", choices=shown, metavar="NAME", help="one of the reports and marts below")

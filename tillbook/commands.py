@@ -9,16 +9,21 @@ from tillbook import schemas
 from tillbook.dates import each_day, month_ends
 from tillbook.operators import reports
 from tillbook.plans import audit, history, marts, scoring
+from tillbook.plans.archive import RawArchive
+from tillbook.plans.catch_up import catch_up_lake
 from tillbook.plans.curate import curate_dates, read_raw_orders
 from tillbook.plans.daily import daily_run
+from tillbook.plans.dashboard import stored_dashboard
+from tillbook.plans.erasure import erase_inactive
 from tillbook.plans.extract import ChangedSource, extract
 from tillbook.plans.incremental import CurrentOrders, curate_current, roll_snapshots_forward
 from tillbook.plans.screening import screen
 from tillbook.queries.listing import QUERIES, read_settings
 from tillbook.sources.catalog import CuratedCatalog
-from tillbook.sources.folder import CALENDAR, ITEMS, OPTIONS, FolderSource, Source
+from tillbook.sources.folder import CALENDAR, ITEMS, OPTIONS, ORDER_TABLES, FolderSource, Source
 from tillbook.sources.jdbc import JdbcSource
-from tillbook.sources.lake import CUSTOMER_RFM, LOCATION_PERFORMANCE, ORDER_FACT, Lake, raw
+from tillbook.sources.lake import CUSTOMER_RFM, EXTRACT_LOG, LOCATION_PERFORMANCE, ORDER_FACT, Lake, raw
+from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.streams import file_stream
 from tillbook.streaming.customer_ltv import LiveCustomerValue
@@ -98,6 +103,11 @@ def run_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return report(lake.read(dataset, args.date), args.date)
 
 
+def run_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show all five reports of --date from the curated tables."""
+    return stored_dashboard(Lake(spark, args.root), args.date)
+
+
 def run_publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run analyses over the stored tables of --date, and store each result as a mart."""
     return marts.publish(Lake(spark, args.root), args.date, args.names or marts.MARTS, args.resume)
@@ -154,10 +164,38 @@ def run_catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     orders.catch_up(export.changes(ITEMS), export.changes(OPTIONS), args.date)
     roll_snapshots_forward(orders, lake)
     if args.curate:
+        reached = orders.last_applied()
+        if lake.finished_at(EXTRACT_LOG, reached) is None:
+            extract(ChangedSource(export, args.copied_on, reached), lake, reached, resume=True)
         return curate_current(orders, lake, args.rank_error)
     return orders.read().groupBy("changed_on").count().orderBy("changed_on")
 
 
+def run_advance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge pending changes into the lake's last raw extract, then curate and publish --date."""
+    changes = {table: FolderSource(spark, args.folder).changes(table) for table in ORDER_TABLES}
+    return catch_up_lake(Lake(spark, args.root), changes, args.date, args.names or marts.MARTS, args.rank_error)
+
+
+def run_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold the new raw extracts of a table into its history, and count the runs that each date opened."""
+    archive = RawArchive(Lake(spark, args.root), args.table)
+    archive.add_pending()
+    return archive.runs().groupBy("valid_from").count().orderBy("valid_from")
+
+
+def run_restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the rows that a table had in the extract of --date to a new folder, from its history alone."""
+    RawArchive(Lake(spark, args.root), args.table).restore(args.date).write.mode("errorifexists").parquet(args.output)
+    return spark.read.parquet(args.output).groupBy().count()
+
+
+def run_erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the personal data of long-inactive customers from every raw and curated date. This cannot be undone."""
+    erased = erase_inactive(Lake(spark, args.root), args.retention_days, args.rank_error)
+    return literal_table(spark, [(erased,)], schemas.struct(erased_customers=schemas.BIGINT))
+
+
 def run_score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn a model from the stored tables of --date, store what it says, and show the means of the result."""
     lake = Lake(spark, args.root)

@@ -1,6 +1,6 @@
 """Reading the times that tills send. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnLike, column
@@ -36,12 +36,17 @@ def utc_hour(instant: ColumnLike) -> Column:
     return F.timestamp_seconds(period_number(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
-def wall_clock(instant: ColumnLike, zone: str) -> Column:
+def wall_clock(instant: ColumnLike, zone: Column | str) -> Column:
     """What a clock in ``zone`` shows at an instant, to the second, as a time without a zone."""
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def zone_names(spark: SparkSession) -> list[str]:
+    """The names of the time zones that Spark knows; it fails on any other."""
+    return str(spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString()).strip("[]").split(", ")
+
+
 def month_start(day: ColumnLike) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

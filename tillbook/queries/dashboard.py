@@ -1,54 +1,72 @@
-"""The dashboard's reports, each answered from the curated table that it first stores."""
+"""The dashboard's reports, each answered from one date of a curated table.
+
+If the lake under ``root`` holds that date, nothing else is read. Otherwise the table is first built from the source.
+"""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import reports
 from tillbook.operators.rfm import EXACT
 from tillbook.queries.curated import customer_rfm_daily, fact_order_revenue, location_daily_perf
-from tillbook.queries.inputs import AS_OF
+from tillbook.queries.inputs import AS_OF, open_lake
+from tillbook.sources.lake import CUSTOMER_RFM, LOCATION_PERFORMANCE, ORDER_FACT, Dataset
+
+_BUILDERS = {
+    ORDER_FACT: fact_order_revenue,
+    CUSTOMER_RFM: partial(customer_rfm_daily, rank_error=EXACT),
+    LOCATION_PERFORMANCE: location_daily_perf,
+}
 
 
-def kpi_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def kpi_summary(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
     """The headline: orders, revenue and average order value.
 
     Always one row. Undated orders and those placed ahead count too, so revenue can exceed that of the restaurant
     table.
     """
-    return reports.kpi_summary(fact_order_revenue(spark, folder, as_of), as_of)
+    return reports.kpi_summary(_table(ORDER_FACT, spark, folder, as_of, root), as_of)
 
 
-def segment_distribution(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def segment_distribution(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
     """Customers per RFM segment.
 
     One row per segment. The largest segment comes first. The cut-offs are exact, and all guests together count as
     one customer.
     """
-    return reports.segment_distribution(customer_rfm_daily(spark, folder, as_of, rank_error=EXACT), as_of)
+    return reports.segment_distribution(_table(CUSTOMER_RFM, spark, folder, as_of, root), as_of)
 
 
-def churn_risk_list(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def churn_risk_list(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
     """The 50 customers at risk of churning who have stayed away longest.
 
     One row per listed customer. Equal absences are ordered by id, so the list is the same on every run.
     ``win_back_list`` has all those worth writing to.
     """
-    return reports.churn_risk_list(customer_rfm_daily(spark, folder, as_of, rank_error=EXACT), as_of)
+    return reports.churn_risk_list(_table(CUSTOMER_RFM, spark, folder, as_of, root), as_of)
 
 
-def top_locations(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def top_locations(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
     """The 25 restaurants with the most revenue to date.
 
     One row per listed restaurant. Equal revenues are ordered by id. Orders without a restaurant compete as one.
     """
-    return reports.top_locations(location_daily_perf(spark, folder, as_of), as_of)
+    return reports.top_locations(_table(LOCATION_PERFORMANCE, spark, folder, as_of, root), as_of)
 
 
-def discount_effectiveness(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def discount_effectiveness(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
     """Orders, revenue and average order value with and without a discount.
 
     One row per discount flag. The two rows add up to ``kpi_summary``. They describe orders and prove no effect; see
     ``discount_uplift_model`` for that question.
     """
-    return reports.discount_effectiveness(fact_order_revenue(spark, folder, as_of), as_of)
+    return reports.discount_effectiveness(_table(ORDER_FACT, spark, folder, as_of, root), as_of)
+
+
+def _table(dataset: Dataset, spark: SparkSession, folder: str, as_of: date, root: str | None) -> DataFrame:
+    lake = open_lake(spark, root)
+    if lake.finished_at(dataset, as_of) is None:
+        return _BUILDERS[dataset](spark, folder, as_of, lake.root)
+    return lake.read(dataset, as_of)

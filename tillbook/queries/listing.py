@@ -18,11 +18,13 @@ from tillbook.queries import (
     predictions,
     quality,
     runs,
+    upkeep,
 )
 
+_MODULES = (runs, upkeep, curated, dashboard, changes, history, quality, customers, locations, offers, predictions)
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (runs, curated, dashboard, changes, history, quality, customers, locations, offers, predictions)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import locations, patronage, sales, sketches
+from tillbook.operators import locations, patronage, sales, sketches, trading_days
 from tillbook.plans.history import store_reach
 from tillbook.queries.inputs import AS_OF, open_lake, order_lines_in, orders_and_scores_in, orders_in
-from tillbook.sources.folder import FolderSource
+from tillbook.sources.folder import RESTAURANTS, FolderSource
 
 
 def sales_period_rollup(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -32,12 +32,22 @@ def holiday_sales_lift(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 def same_store_sales(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Monthly growth over the year before, free of the effect of openings and closures.
 
-    One row per month. Only restaurants count that were established a year earlier and still trade. An unfinished
-    month is compared with the same days of the earlier one.
+    One row per month. A restaurant counts if it was established a year earlier, and only with the days of the month
+    on which it traded in both years.
     """
     return sales.same_store_growth(orders_in(spark, folder), as_of)
 
 
+def location_trading_calendar(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each restaurant's sales by local business day, telling known closures from days on which it sent nothing.
+
+    One row per restaurant and calendar day. ``silent`` days are those to look into: the list of restaurants says
+    that the place was open. Orders are counted whatever the status.
+    """
+    source = FolderSource(spark, folder)
+    return trading_days.trading_calendar(source.items, source.options, source.read(RESTAURANTS), source.calendar, as_of)
+
+
 def location_peak_hours(spark: SparkSession, folder: str, as_of: date = AS_OF, zone: str = "UTC") -> DataFrame:
     """Each restaurant's orders by weekday and hour, with the busiest hours ranked first.
 

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.dates import month_ends
-from tillbook.operators import baskets, discounts, menu, rfm
+from tillbook.operators import baskets, discounts, menu, rfm, trials
 from tillbook.operators.orders import order_revenue
 from tillbook.plans.history import scoring_snapshots
 from tillbook.queries.inputs import AS_OF, TRADE_START, orders_in, snapshot_in
-from tillbook.sources.folder import FolderSource
+from tillbook.sources.folder import CAMPAIGNS, FolderSource
 from tillbook.sources.scratch import materialize
 
 
@@ -45,6 +45,16 @@ def discount_by_prior_segment(
     return discounts.by_prior_segment(orders, scored, as_of)
 
 
+def campaign_lift(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """What each discount campaign earned in its 28 days, against the customers who were held out.
+
+    One row per finished campaign. Trust a ``lift`` that exceeds about twice its ``standard_error``, and only if
+    ``prior_gap``, the same difference in the 28 days before, is small beside it.
+    """
+    campaigns = FolderSource(spark, folder).read(CAMPAIGNS)
+    return trials.campaign_lift(trials.campaign_trials(campaigns, orders_in(spark, folder), as_of))
+
+
 def offer_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Reach and cost of each named discount, and how often it was stacked or made an order free.
 

@@ -43,6 +43,10 @@ ORDER_OPTIONS = struct(
 )
 ORDER_ITEM_CHANGES = struct(ORDER_ITEMS, extract_date=DATE, extracted_at_utc=TIMESTAMP)
 ORDER_OPTION_CHANGES = struct(ORDER_OPTIONS, extract_date=DATE, extracted_at_utc=TIMESTAMP)
+RESTAURANTS = struct(
+    restaurant_id=STRING, time_zone=STRING, opened_on=DATE, closed_on=DATE, paused_from=DATE, paused_to=DATE
+)
+DISCOUNT_CAMPAIGNS = struct(user_id=STRING, sent_on=DATE, offer=STRING, held_out=BOOLEAN)
 
 ORDER_REVENUE = struct(
     order_id=BIGINT,

@@ -11,6 +11,9 @@ OPTIONS = "order_item_options"
 CALENDAR = "date_dim"
 ORDER_TABLES = (ITEMS, OPTIONS)
 SOURCE_TABLES = (*ORDER_TABLES, CALENDAR)
+# Lists that are kept apart from the order database, and are not extracted.
+RESTAURANTS = "restaurants"
+CAMPAIGNS = "discount_campaigns"
 
 
 class Source(Protocol):
