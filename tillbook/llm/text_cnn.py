@@ -1,7 +1,7 @@
 """A small convolutional text classifier (Kim, "Convolutional neural networks for sentence classification", 2014).
 
-A word's vector is the sum of three rows of one hashed table: two for the word, so that a collision in one matters
-little, and one for its first letters, which inflected forms share. Filters of several widths slide over the
+A word's vector is the sum of four rows of one hashed table: two for the word, so that a collision in one matters
+little, and two for its first letters, which inflected forms share. Filters of several widths slide over the
 vectors, each keeps its strongest response anywhere in the text, and a logistic unit weighs those responses.
 """
 
@@ -16,12 +16,12 @@ from tillbook.llm.words import HASH_BASE, rolling_hashes, unicode_words
 
 # The table has 2^20 rows of 8 floats, 32 MB, whatever it is trained on. Row 0 pads texts and stays zero.
 ROW_BITS, DIMENSIONS = 20, 8
-STEM_BYTES = 5
+STEM_BYTES = (4, 5)
 WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
 WORDS_AT_ONCE = 1 << 16
 COMMON_TEXTS, INITIAL_SPREAD = 10, 0.05
 BATCH_SIZE = 32
-EMBEDDING_RATE, LAYER_RATE, WEIGHT_DECAY = 0.5, 0.1, 0.01
+EMBEDDING_RATE, LAYER_RATE, WEIGHT_DECAY = 0.1, 0.1, 0.01
 
 _SPAN = max(WIDTHS)
 _WITHIN_WIDTH = (np.arange(_SPAN) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
@@ -32,8 +32,10 @@ def hashed_words(texts: pa.Array) -> list[np.ndarray]:
     words = unicode_words(texts)
     letters, bounds = bytes_of(words.values)
     starts, ends = bounds[:-1], bounds[1:]
-    whole, stem = rolling_hashes(letters, starts, np.array([ends, np.minimum(ends, starts + STEM_BYTES)]))
-    rows = np.array([whole, whole << ROW_BITS, stem * np.uint64(HASH_BASE)]) >> 64 - ROW_BITS
+    stem_ends = (np.minimum(ends, starts + size) for size in STEM_BYTES)
+    whole, *stems = rolling_hashes(letters, starts, np.array([ends, *stem_ends]))
+    stems = ((stem + size) * HASH_BASE for stem, size in zip(stems, STEM_BYTES))
+    rows = np.array([whole, whole << ROW_BITS, *stems]) >> 64 - ROW_BITS
     return np.split(rows.astype(np.int32), words.offsets.to_numpy()[1:-1], axis=1)
 
 
@@ -66,7 +68,7 @@ class TextCnn:
 
         layers = (network.filters, network.output, network.bias)
         squares = [np.full(layer.shape, 1e-2) for layer in layers]
-        for _ in range(steps if len(texts) else 0):
+        for step in range(steps if len(texts) else 0):
             batch = random.integers(len(texts), size=BATCH_SIZE)
             rows, of_rows, of_layers = network.gradients([texts[each] for each in batch], labels[batch])
             np.subtract.at(embeddings, rows, EMBEDDING_RATE * of_rows)
@@ -74,7 +76,7 @@ class TextCnn:
             for layer, square, gradient in zip(layers, squares, of_layers):
                 gradient = gradient + WEIGHT_DECAY * layer * (layer is not network.bias)
                 square += gradient**2
-                layer -= LAYER_RATE * gradient / np.sqrt(square)
+                layer -= LAYER_RATE * (1 - step / steps) * gradient / np.sqrt(square)
         return network
 
     def score(self, text: np.ndarray) -> float:

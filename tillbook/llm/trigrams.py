@@ -131,8 +131,8 @@ def _any_of(alternatives: list[list[frozenset[str]]]) -> Query:
     """Clauses that hold if all clauses of any alternative do. Pairing them up keeps their number from multiplying."""
     if not all(alternatives):
         return frozenset()
-    rounds = range(max(map(len, alternatives)))
-    return frozenset(frozenset().union(*(clauses[n % len(clauses)] for clauses in alternatives)) for n in rounds)
+    places = range(max(map(len, alternatives)))
+    return frozenset(frozenset().union(*(clauses[n % len(clauses)] for clauses in alternatives)) for n in places)
 
 
 def _sequence(parts: Iterable[tuple]) -> _Known:
