@@ -66,8 +66,8 @@ def test_a_later_day_from_changes(run, folder, tmp_path):
 def test_upkeep_after_curating_from_changes(run, folder, tmp_path):
     dated = ("--root", tmp_path / "lake", "--date", ago(-1))
     run("catch-up", *dated, "--folder", folder, "--copied-on", DAY, "--curate")
-    assert "=2026-03-14/|1|" in run("publish", "menu_item_revenue", "location_feed_gaps", *dated)
-    assert "=2026-03-15/|1|" in run("advance", "menu_item_revenue", *dated[:3], ago(-2), "--folder", folder)
+    assert "=2026-03-14/|3|" in run("publish", "menu_item_revenue", "location_feed_gaps", *dated)
+    assert "=2026-03-15/|3|" in run("advance", "menu_item_revenue", *dated[:3], ago(-2), "--folder", folder)
     assert "|kpi_summary|1|NULL|3|29.0|" in run("dashboard", *dated)
     assert "|0|" in run("erase", *dated[:2], "--retention-days", 365)
     assert "|2026-03-14|3|" in run("archive", "order_items", *dated[:2])

@@ -13,7 +13,8 @@ from tillbook.functions import money
 from tillbook.functions.columns import by_name, flag, rows_of
 from tillbook.operators import ranks
 from tillbook.operators.cleaning import LINE_KEY, clean_items, has_line_key, typed_items, typed_options
-from tillbook.operators.skew import KeySpread, balanced_join
+from tillbook.operators.skew import balanced_join
+from tillbook.operators.sparse import sparse_join, split_by_keys
 from tillbook.sources.folder import ITEMS, OPTIONS
 from tillbook.sources.literal import literal_table
 from tillbook.sources.scratch import materialize
@@ -73,17 +74,14 @@ def screen_items(items: DataFrame) -> DataFrame:
 
 def screen_options(options: DataFrame, items: DataFrame) -> DataFrame:
     """As :func:`screen_items`, also finding options whose order or line is not among the items."""
-    usable = items.where(has_line_key())
-    matched = typed_options(options)
-    for keys, found in ((LINE_KEY, "line_exists"), (["order_id"], "order_exists")):
-        known = usable.select(*keys).distinct().withColumn(found, F.lit(True))
-        matched = KeySpread.measure(options, *keys).join(matched, known, "left")
-    reason = (
-        _missing_key()
-        .when(F.col("order_exists").isNull(), "no_order")
-        .when(F.col("line_exists").isNull(), "unknown_line")
-        .when(F.col("option_revenue").isNull(), "null_amount")
-    )
+    lines, named = (rows.where(has_line_key()).select(*LINE_KEY).distinct() for rows in (items, options))
+    unknown = materialize(named.join(lines, list(LINE_KEY), "anti"))
+    their_orders, _ = split_by_keys(items.where(has_line_key()).select("order_id"), unknown, ["order_id"])
+    orders = their_orders.distinct().withColumn("_lack", F.lit("unknown_line"))
+    # Only ids are shuffled to find the few lines that are missing; the options of all others stay where they are.
+    missing = materialize(balanced_join(unknown, orders, ["order_id"], "left").fillna({"_lack": "no_order"}))
+    matched = sparse_join(typed_options(options), missing, LINE_KEY, "left")
+    reason = F.coalesce(_missing_key(), "_lack", F.when(F.col("option_revenue").isNull(), "null_amount"))
     return _with_verdict(matched, options.columns, reason)
 
 

@@ -116,8 +116,7 @@ def read_raw_orders(lake: Lake, extract_date: DateLike) -> tuple[DataFrame, Data
 
 
 def _stored_facts(lake: Lake, as_of: date, extract_date: date) -> DataFrame:
-    extracted = (lake.finished_at(raw(table), extract_date) for table in ORDER_TABLES)
-    is_current = lake.written_since(CURATE_LOG, as_of, lake.finished_at(ORDER_FACT, as_of), *extracted)
-    if not (is_current and lake.read(CURATE_LOG, as_of).first().extract_date == extract_date):
+    extracted = {raw(table).partition(extract_date): lake.write_id(raw(table), extract_date) for table in ORDER_TABLES}
+    if not extracted.items() <= lake.origin(ORDER_FACT, as_of).items():
         raise ValueError(f"{as_of} has not been curated from the present extract of {extract_date}")
     return lake.read(ORDER_FACT, as_of)

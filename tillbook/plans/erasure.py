@@ -67,15 +67,18 @@ def folders_naming(lake: Lake, customers: DataFrame) -> list[str]:
 
 def _clean_items(lake: Lake, day: date, erased: DataFrame) -> None:
     """The cleaned rows are stored in the lake before the raw folder is replaced, so a stop can lose neither."""
+    is_clean = False
     if lake.finished_at(raw(ITEMS), day) is not None:
         items = lake.read(raw(ITEMS), day)
         marked = sparse_join(items, erased.withColumn("_erased", F.lit(True)), ["user_id"], "left")
-        if not marked.where("_erased").isEmpty():
+        is_clean = marked.where("_erased").isEmpty()
+        if not is_clean:
             blanked = {name: F.when(F.col("_erased").isNull(), F.col(name)) for name in PERSONAL_COLUMNS}
             columns = (blanked.get(name, by_name(name)).alias(name) for name in items.columns)
             lake.write(CLEANED_ITEMS, day, marked.select(*columns))
     if _has_rows(lake, CLEANED_ITEMS, day):
-        lake.write(raw(ITEMS), day, lake.read(CLEANED_ITEMS, day))
+        if not is_clean:
+            lake.write(raw(ITEMS), day, lake.read(CLEANED_ITEMS, day))
         _empty(lake, CLEANED_ITEMS, day)
 
 
