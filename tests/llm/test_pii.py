@@ -66,6 +66,14 @@ def test_validators_and_context_decide_on_further_spans(text, kinds):
     assert [span["kind"] for span in pii.spans_in(text)] == kinds
 
 
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "BE68539007547034", "ES91 2100 0418 4502 0005 1332"])
+@pytest.mark.parametrize("after", ["", " EUR", " BIC GKCCBEBB", " 2026", " {0}", " {0} {0}"])
+def test_an_account_number_is_found_whatever_follows_it(account, after):
+    text = f"pay {account}{after.format(account)} today"
+    found = [text[span["start"] : span["end"]] for span in pii.spans_in(text) if span["kind"] == "iban"]
+    assert found == [account] * text.count(account)
+
+
 def test_context_moves_the_score_of_a_base_span_but_never_removes_it():
     scores = [pii.spans_in(f"{word} 192.0.2.1")[0]["score"] for word in ("Version", "see", "Host")]
     assert scores == pytest.approx([0.25, 0.6, 0.95])

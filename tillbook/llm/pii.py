@@ -71,7 +71,8 @@ class Recognizer:
     """A kind of personal data. A text without a match of the cheaper pattern ``hint`` is not searched.
 
     Confirmed spans of a ``base`` recognizer are always reported. Those of the others must reach the least score
-    asked for, and not lie within a base span.
+    asked for, and not lie within a base span. The pattern of an ``open_ended`` one may run on into the next words,
+    so the longest run of its first words that the validator confirms is taken.
     """
 
     kind: str
@@ -81,17 +82,26 @@ class Recognizer:
     validator: Callable[[str], bool] = bool
     hint: str = "[0-9]"
     base: bool = False
+    open_ended: bool = False
 
     def spans(self, text: str) -> Iterator[dict]:
         """The leftmost non-overlapping matches that the validator confirms, with their scores."""
-        for match in regex.finditer(self.pattern, text):
-            if self.validator(match[0]):
-                start, end = match.span()
-                around = f"{text[max(0, start - CONTEXT_REACH) : start]} {text[end : end + CONTEXT_REACH]}"
-                words = set(WORD.findall(around.lower()))
-                leaning = bool(words.intersection(self.context)) - bool(words & COUNTER_WORDS)
-                score = min(1.0, max(0.0, self.score + CONTEXT_WEIGHT * leaning))
-                yield {"kind": self.kind, "start": start, "end": end, "score": score}
+        for start, end in self._confirmed(text):
+            around = f"{text[max(0, start - CONTEXT_REACH) : start]} {text[end : end + CONTEXT_REACH]}"
+            words = set(WORD.findall(around.lower()))
+            leaning = bool(words.intersection(self.context)) - bool(words & COUNTER_WORDS)
+            score = min(1.0, max(0.0, self.score + CONTEXT_WEIGHT * leaning))
+            yield {"kind": self.kind, "start": start, "end": end, "score": score}
+
+    def _confirmed(self, text: str) -> Iterator[tuple[int, int]]:
+        pattern, place = regex.compile(self.pattern), 0
+        while place < len(text) and (match := pattern.search(text, place)):
+            start, end = match.span()
+            cuts = range(match[0].count(" ") + 1) if self.open_ended else [0]
+            if reading := next(filter(self.validator, (match[0].rsplit(" ", cut)[0] for cut in cuts)), None):
+                end = start + len(reading)
+                yield start, end
+            place = max(end, start + 1)
 
 
 # Words that announce each kind, in English, German, French and Spanish.
@@ -129,6 +139,7 @@ FURTHER_RECOGNIZERS = (
         0.85,
         _BANK,
         passes_mod_97,
+        open_ended=True,
     ),
     Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.5, ("ssn", "social"), is_issued_ssn),
 )
