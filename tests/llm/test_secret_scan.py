@@ -51,6 +51,25 @@ def test_every_further_rule_finds_its_format(spark):
     }
 
 
+def test_the_span_of_a_private_key_covers_the_key_itself(spark):
+    begin, end = (f"-----{edge} MADE UP PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,XX\n"
+    plain, encrypted = (f"{begin}\n{body}\n{end}" for body in ("xxxx\n" * 100_000, f"{headers}\nxx=="))
+    found = scan_secrets(corpus(spark, enumerate([f"{plain} after", encrypted, f"{begin} {encrypted}"])))
+    assert keyed(found, "doc_id", "secrets") == {
+        0: [("private_key", 0, len(plain))],
+        1: [("private_key", 0, len(encrypted))],
+        2: [("private_key", 0, len(begin)), ("private_key", len(begin) + 1, len(f"{begin} {encrypted}"))],
+    }
+
+
+@pytest.mark.parametrize("group, min_length", [(0, 5), (1, 4)])
+def test_a_least_length_holds_for_a_rule_that_looks_around_its_match(spark, group, min_length):
+    rule = SecretRule("pin", r"(?<=till )#([0-9]+)(?=;)", group, min_length)
+    found = scan_secrets(corpus(spark, [(1, "till #123; till #1234; door #12345;")]), [rule])
+    assert keyed(found, "doc_id", "secrets") == {1: [("pin", 16, 21)]}
+
+
 def test_only_rules_without_mandatory_trigrams_scan_everything():
     assert [rule.kind for rule in RULES if not trigram_query(rule.pattern)] == ["hex"]
     assert trigram_query("AKIA[A-Z]+") == {frozenset({"aki"}), frozenset({"kia"})}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import text_of
-from tillbook.llm.spans import match_spans
+from tillbook.llm.spans import match_spans, once
 from tillbook.llm.trigrams import matching_documents, shortest_match, trigram_postings, trigram_query
 from tillbook.operators.sparse import sparse_join
 from tillbook.sources.scratch import materialize
@@ -37,9 +37,11 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
-# The published formats of common keys and tokens.
+# The published formats of common keys and tokens. A private key counts up to its last line, if that is there; the
+# only hyphens between are the few in its headers.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:[^-]*(?:-[^-]+){{0,8}}-----END {_KEY_LABEL})?"),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -85,12 +87,14 @@ def scan_secrets(
 
 
 def _verified(rule: SecretRule, order: int) -> Column:
-    def is_long_enough(span: Column) -> Column:
-        return F.length(F.regexp_extract(span["match"], rule.pattern, rule.group)) >= rule.min_length
+    def long_enough(groups: Column) -> Column:
+        return F.filter(spans, lambda _, place: F.length(F.get(groups, place)) >= rule.min_length)
 
     def described(span: Column) -> Column:
         fields = {"start": span["start"], "order": F.lit(order), "end": span["end"], "kind": F.lit(rule.kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     spans = match_spans(F.col("text"), rule.pattern)
-    return F.transform(F.filter(spans, is_long_enough) if rule.min_length else spans, described)
+    # Groups are taken from the whole text, since a pattern may look at what stands around its match.
+    groups = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group)
+    return F.transform(once(groups, long_enough) if rule.min_length else spans, described)
