@@ -9,6 +9,8 @@ from tests.llm.support import corpus, prose, with_odd_rows, write_corpus
 from tests.support import keyed, tuples
 from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated, find_contamination, greedy_tiles
+from tillbook.operators import skew
+from tillbook.session import session_settings
 
 
 def plain_tiles(item, document, min_match):
@@ -70,3 +72,22 @@ def test_seeds_lose_no_pair_even_where_items_share_stock_phrases(spark):
                 expected[number].append((item_id, share, tiles))
     found = find_contamination(corpus(spark, enumerate(texts)), corpus(spark, enumerate(items), "benchmark"))
     assert keyed(found, "doc_id", "leaks") == expected
+
+
+def test_an_item_that_a_third_of_the_corpus_holds_is_salted_and_loses_no_document(spark, monkeypatch):
+    salted, join = [], skew.KeySpread.join
+
+    def noting_join(spread, rows, lookup, *others):
+        if spread.hot_hashes:
+            salted.extend(spread.keys)
+        return join(spread, rows, lookup, *others)
+
+    monkeypatch.setattr(skew, "fair_share", lambda *_: 10)
+    monkeypatch.setattr(skew.KeySpread, "join", noting_join)
+    common, rare = prose(1, 20), prose(2, 20)
+    texts = [rare, *(f"{prose(10 + n, 20)} {common * (n % 3 == 0)}" for n in range(1, 90))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        benchmark = corpus(spark, enumerate([common, common, rare]), "benchmark")
+        found = find_contamination(corpus(spark, enumerate(texts)), benchmark).select("doc_id", "leaks.item_id")
+    assert keyed(found, "doc_id", "item_id") == {n: [0, 1] * (n % 3 == 0) for n in range(90)} | {0: [2]}
+    assert salted == ["gram", "item", "item"]

@@ -5,8 +5,8 @@ words that a document and an item share, and no word is in two tiles. Tiles may
 found even if its sentences were reordered or set apart.
 
 Runs of the shortest tile length are the seeds. Their join bounds the coverage of each pair from above, and only
-the pairs that could reach the threshold are tiled. Neither side is broadcast, and only the seeds and texts that
-pass a Bloom filter are shuffled.
+the pairs that could reach the threshold are tiled. Neither side has to fit in a broadcast, and only the seeds and
+texts that pass a Bloom filter are shuffled. Seeds and items that a large share of the corpus holds are salted.
 """
 
 import heapq
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.joins import join_null_safe
 from tillbook.llm.corpus import KEY, fetch, keyed, select_documents, sliced_udf, text_of
 from tillbook.llm.words import unicode_words, word_grams, words_of
-from tillbook.operators.skew import balanced_join
-from tillbook.operators.sparse import sparse_join
+from tillbook.operators.skew import KeySpread, balanced_join
+from tillbook.operators.sparse import split_by_keys
 from tillbook.sources.scratch import Workspace, materialize
 
 MIN_MATCH = 4
@@ -71,17 +71,19 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, min_match: int, min_cover
         item_grams = workspace.store(word_grams(items.select("item", "needed", "text"), unicode_words, min_match))
         seeds = workspace.store(_seeds(item_grams, min_match))
         grams = word_grams(keyed(documents, "text"), unicode_words, min_match).drop("position")
+        likely_seeds, _ = split_by_keys(grams, seeds, ["gram"])
         pairs = workspace.store(
-            sparse_join(grams, seeds, ["gram"])
+            balanced_join(workspace.store(likely_seeds), seeds, ["gram"])
             .groupBy(*KEY, "item", "needed")
             .agg(_words_under(F.collect_set("position"), min_match).alias("seeded"))
             .where("seeded >= needed")
             .select(*KEY, "item")
         )
         suspects = F.collect_list(F.struct("item", "words", "needed")).alias("items")
-        candidates = workspace.store(balanced_join(pairs, items, ["item"]).groupBy(*KEY).agg(suspects))
+        by_item = KeySpread.measure(pairs, "item")
+        candidates = workspace.store(by_item.join(pairs, items).groupBy(*KEY).agg(suspects))
         tiled = _tiled(fetch(documents, candidates), min_match)
-        return materialize(tiled.join(listed.select("item", "item_id"), "item"))
+        return materialize(by_item.join(tiled, listed.select("item", "item_id")))
 
 
 def _seeds(grams: DataFrame, length: int) -> DataFrame:
