@@ -279,3 +279,27 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_discounts(s
     assert len(result) == 4000 and (result.discount_cost == 2).all()
     assert 8 < by_kind.uplift[False] < 30 and by_kind.worth_discounting[False] > 0.95
     assert abs(by_kind.uplift[True]) < by_kind.uplift[False] / 3
+
+
+def test_offer_response_follows_the_trials_and_neither_the_season_nor_the_tested_campaign(spark, lake):
+    # Only non-members respond, by 15. The campaign of the rich season reached most customers, and in the tested one
+    # the roles are reversed, which the model must not know.
+    chance, rows, campaigns = random.Random(3), [], []
+    for number in range(2000):
+        member = number % 2
+        user = f"{'member' if member else 'other'}{number}"
+        rows.append(order(500, 20, user, loyal=member))
+        for age, share_sent, usual, responder in ((400, 0.8, 40, 0), (200, 0.3, 10, 0), (28, 0.5, 10, 1)):
+            is_sent = chance.random() < share_sent
+            campaigns.append({"user_id": user, "sent_on": ago(age), "held_out": not is_sent})
+            spend = usual + chance.randrange(5) + 15 * (is_sent and member == responder)
+            rows.append(order(age - 5, spend, user, loyal=member))
+    campaigns.append({"user_id": "stranger", "sent_on": ago(28), "held_out": False})
+
+    sources = frame(spark, rows, ORDERS), frame(spark, campaigns, schemas.DISCOUNT_CAMPAIGNS)
+    tested = scoring.score_response(*sources, lake, DAY).toPandas()
+
+    by_kind = tested.groupby(tested.user_id.str.rstrip("0123456789")).predicted_uplift.mean()
+    assert len(tested) == 2001 and set(tested.sent_on) == {ago(28)}
+    assert 11 < by_kind["other"] < 19 and abs(by_kind["member"]) < 4 and by_kind["stranger"] == 0
+    assert lake.read(scoring.RESPONSE_SCORES, DAY).count() == 2000

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillbook.dates import DateLike, as_date
-from tillbook.models import clusters, forecast, outlook, recommend, uplift
+from tillbook.models import clusters, forecast, outlook, recommend, response, uplift
 from tillbook.operators.orders import order_revenue
+from tillbook.operators.trials import OFFER_DAYS, campaign_trials
 from tillbook.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, struct
 from tillbook.sources.lake import Dataset, Lake
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Workspace, materialize
 
 
 def _scores(name: str, **columns: DataType) -> Dataset:
@@ -24,9 +25,11 @@ SPEND_SCORES = _scores("future_spend", user_id=STRING, predicted_spend=DOUBLE)
 UPLIFT_SCORES = _scores(
     "uplift", user_id=STRING, expected_spend=DOUBLE, uplift=DOUBLE, discount_cost=DOUBLE, worth_discounting=BOOLEAN
 )
+RESPONSE_SCORES = _scores("offer_response", user_id=STRING, predicted_uplift=DOUBLE)
 CLUSTERS = _scores("clusters", user_id=STRING, segment=STRING, cluster=INT, distance=DOUBLE)
 SUGGESTIONS = _scores("suggestions", user_id=STRING, item_rank=INT, item=STRING, score=DOUBLE)
 FORECAST = _scores("revenue_forecast", restaurant_id=STRING, forecast_date=DATE, forecast_revenue=DOUBLE)
+CUSTOMER_SCORES = (CHURN_SCORES, SPEND_SCORES, UPLIFT_SCORES, RESPONSE_SCORES, CLUSTERS, SUGGESTIONS)
 
 
 def score_churn(orders: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
@@ -50,6 +53,28 @@ def score_uplift(items: DataFrame, options: DataFrame, lake: Lake, as_of: DateLi
     return lake.store(UPLIFT_SCORES, as_of, uplift.discount_uplift(order_revenue(items, options), as_of))
 
 
+def score_response(orders: DataFrame, campaigns: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
+    """Store the extra spend that an offer would bring from each customer; return the test on the latest campaign.
+
+    The model learns only from the campaigns that had run out when that one was sent. A customer who had not ordered
+    by then has no history to judge by, and gets 0.
+    """
+    as_of = as_date(as_of)
+    with Workspace() as workspace:
+        needed = ("user_id", "order_date", "net_order_revenue", "order_loyalty_flag", "has_discount")
+        orders = workspace.store(orders.select(*needed))
+        trials = materialize(campaign_trials(campaigns, orders, as_of))
+        days = [day for (day,) in trials.select("sent_on").distinct().collect()]
+        customers = outlook.customer_outlooks(orders, [*days, as_of]).drop("past_spend", "actual_spend")
+
+    tested_on, key, day = max(days, default=as_of), ["user_id", "sent_on"], F.col("sent_on")
+    customers = customers.withColumnRenamed("as_of_date", "sent_on")
+    examples = trials.where(day <= tested_on - timedelta(OFFER_DAYS)).join(customers, key)
+    scored = customers.select(*key, response.learn_response(examples).alias("predicted_uplift"))
+    lake.write(RESPONSE_SCORES, as_of, scored.where(day == as_of))
+    return trials.where(day == tested_on).join(scored, key, "left").fillna({"predicted_uplift": 0.0})
+
+
 def assign_clusters(rfm: DataFrame, lake: Lake, as_of: DateLike) -> DataFrame:
     """Store and return the learned group of each customer in one date of the RFM table."""
     as_of = as_date(as_of)

@@ -10,7 +10,7 @@ from tillbook.operators import rfm
 from tillbook.plans import scoring
 from tillbook.plans.history import scoring_snapshots
 from tillbook.queries.inputs import AS_OF, TRADE_START, open_lake, orders_in, snapshot_in
-from tillbook.sources.folder import FolderSource
+from tillbook.sources.folder import CAMPAIGNS, FolderSource
 
 
 def churn_model(spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None) -> DataFrame:
@@ -41,6 +41,19 @@ def discount_uplift_model(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return uplift.discount_uplift(orders_in(spark, folder), as_of)
 
 
+def campaign_response_model(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, root: str | None = None
+) -> DataFrame:
+    """Store the extra spend that an offer would bring from each customer, and test it on the latest campaign.
+
+    One row per tested customer. It is learned from the random hold-out groups of the earlier campaigns. Among rows of
+    similar ``predicted_uplift``, those not ``held_out`` should have that much more ``actual_spend``. Today's
+    predictions go to ``curated/scores/offer_response``.
+    """
+    campaigns = FolderSource(spark, folder).read(CAMPAIGNS)
+    return scoring.score_response(orders_in(spark, folder), campaigns, open_lake(spark, root), as_of)
+
+
 def segment_future_value(
     spark: SparkSession, folder: str, as_of: date = AS_OF, since: date = TRADE_START
 ) -> DataFrame:
