@@ -9,26 +9,28 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import by_name
 from tillbook.operators.rfm import DAILY_RANK_ERROR
 from tillbook.operators.sparse import sparse_join
-from tillbook.plans import history
+from tillbook.plans import history, marts
+from tillbook.plans.archive import RawArchive
 from tillbook.plans.audit import AuditError
 from tillbook.plans.curate import curate
+from tillbook.plans.scoring import CUSTOMER_SCORES
 from tillbook.session import run_together
 from tillbook.sources.folder import ITEMS
 from tillbook.sources.lake import CURATE_LOG, CUSTOMER_RFM, CUSTOMER_SNAPSHOT, ORDER_FACT, Dataset, Lake, raw
+from tillbook.sources.scratch import Workspace
 
 PERSONAL_COLUMNS = ("user_id", "loyalty_card", "item_note")
-# While the job runs, these hold whom it erases and each cleaned raw folder. Both are emptied when they have served.
+# While the job runs, its folder holds whom it erases and each cleaned folder. All are emptied when they have served.
 PENDING_CUSTOMERS = Dataset("_erasure/customers")
-CLEANED_ITEMS = Dataset(f"_erasure/{ITEMS}", date_column="extract_date")
 
 
 def erase_inactive(lake: Lake, retention_days: int, rank_error: float = DAILY_RANK_ERROR) -> int:
     """Erase the customers who, in the latest curated snapshot, have been away for more than ``retention_days``.
 
-    Their raw item rows lose the personal columns on every date, and all curated and backfilled dates are built
-    again. Returns the number of customers. At the end every table under the root is searched for their ids, and an
-    ``AuditError`` names the folders that still hold one, such as marts, which their own jobs must then replace.
-    A run that stopped or failed is finished by the next, for the same customers.
+    Their item rows lose the personal columns on every raw and archived date, their scores are dropped, and all
+    curated, published and backfilled dates are built again. Returns the number of customers. At the end every table
+    under the root is searched for their ids, and an ``AuditError`` names the folders that still hold one, such as a
+    stream's tables. A run that stopped or failed is finished by the next, for the same customers.
     """
     curated = lake.finished_dates(CURATE_LOG)
     if not curated or retention_days < 0:
@@ -43,9 +45,18 @@ def erase_inactive(lake: Lake, retention_days: int, rank_error: float = DAILY_RA
 
     def rebuild(day: date) -> None:
         curate(lake, lake.read(CURATE_LOG, day).first().extract_date, day, rank_error)
-
-    extracts = {*lake.finished_dates(raw(ITEMS)), *lake.finished_dates(CLEANED_ITEMS)}
-    run_together(lake.spark, *(partial(_clean_items, lake, day, erased) for day in extracts))
+        if names := marts.published(lake, day):
+            marts.publish(lake, day, names)
+
+    archive = RawArchive(lake, ITEMS)
+    for dataset in (archive.extracts, archive.history):
+        _recover(lake, dataset)
+    run_together(
+        lake.spark,
+        partial(_clean_archive, archive, erased),
+        *(partial(_clean_items, lake, day, erased) for day in lake.finished_dates(raw(ITEMS))),
+        *(partial(_drop_scores, lake, dataset, erased) for dataset in CUSTOMER_SCORES),
+    )
     run_together(lake.spark, *(partial(rebuild, day) for day in curated))
     for dataset, backfill in ((CUSTOMER_SNAPSHOT, history.backfill_snapshots), (CUSTOMER_RFM, history.backfill_rfm)):
         if backfilled := sorted(set(lake.finished_dates(dataset)) - set(curated)):
@@ -66,20 +77,49 @@ def folders_naming(lake: Lake, customers: DataFrame) -> list[str]:
 
 
 def _clean_items(lake: Lake, day: date, erased: DataFrame) -> None:
-    """The cleaned rows are stored in the lake before the raw folder is replaced, so a stop can lose neither."""
-    is_clean = False
-    if lake.finished_at(raw(ITEMS), day) is not None:
-        items = lake.read(raw(ITEMS), day)
-        marked = sparse_join(items, erased.withColumn("_erased", F.lit(True)), ["user_id"], "left")
-        is_clean = marked.where("_erased").isEmpty()
-        if not is_clean:
-            blanked = {name: F.when(F.col("_erased").isNull(), F.col(name)) for name in PERSONAL_COLUMNS}
-            columns = (blanked.get(name, by_name(name)).alias(name) for name in items.columns)
-            lake.write(CLEANED_ITEMS, day, marked.select(*columns))
-    if _has_rows(lake, CLEANED_ITEMS, day):
-        if not is_clean:
-            lake.write(raw(ITEMS), day, lake.read(CLEANED_ITEMS, day))
-        _empty(lake, CLEANED_ITEMS, day)
+    items = lake.read(raw(ITEMS), day)
+    blanked, others = _blanked(items, erased), sparse_join(items, erased, ["user_id"], "anti")
+    if not blanked.isEmpty():
+        _replace(lake, raw(ITEMS), day, blanked.unionByName(others).select(*map(by_name, items.columns)))
+
+
+def _clean_archive(archive: RawArchive, erased: DataFrame) -> None:
+    archive.revise(partial(_blanked, erased=erased), partial(_replace, archive.lake, archive.history))
+
+
+def _drop_scores(lake: Lake, dataset: Dataset, erased: DataFrame) -> None:
+    if days := lake.finished_dates(dataset):
+        with Workspace() as workspace:
+            kept = workspace.store(sparse_join(lake.read(dataset, *days), erased, ["user_id"], "anti"))
+            lake.write_dates(dataset, days, kept)
+
+
+def _blanked(items: DataFrame, erased: DataFrame) -> DataFrame:
+    """The item rows of the erased customers, without their personal data."""
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in items.schema if field.name in PERSONAL_COLUMNS}
+    return sparse_join(items, erased, ["user_id"], "semi").withColumns(nulls)
+
+
+def _replace(lake: Lake, dataset: Dataset, day: date, rows: DataFrame) -> None:
+    """The new rows are stored in the lake before the folder is replaced, so a stop can lose neither."""
+    staged = lake.store(_staging(dataset), day, rows)
+    lake.record_origin(_staging(dataset), day, {"replaces": dataset.folder})
+    lake.write(dataset, day, staged)
+    _empty(lake, _staging(dataset), day)
+
+
+def _recover(lake: Lake, dataset: Dataset) -> None:
+    """Complete any folder that a stopped run was replacing."""
+    staging = _staging(dataset)
+    for day in lake.finished_dates(staging):
+        if lake.origin(staging, day):
+            if lake.finished_at(dataset, day) is None:
+                lake.write(dataset, day, lake.read(staging, day))
+            _empty(lake, staging, day)
+
+
+def _staging(dataset: Dataset) -> Dataset:
+    return Dataset(f"_erasure/{dataset.folder}", date_column=dataset.date_column)
 
 
 def _has_rows(lake: Lake, dataset: Dataset, day: date) -> bool:

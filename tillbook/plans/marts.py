@@ -160,6 +160,11 @@ def publish(lake: Lake, as_of: DateLike, names: Iterable[str] = tuple(MARTS), re
     return literal_table(lake.spark, entries, PUBLISHED)
 
 
+def published(lake: Lake, as_of: date) -> list[str]:
+    """The names of the marts that are stored for a date."""
+    return [name for name in MARTS if lake.finished_at(_mart(name), as_of) is not None]
+
+
 def read_mart(lake: Lake, name: str, as_of: DateLike) -> DataFrame:
     """The rows that :func:`publish` stored for a mart and date."""
     return lake.read(_mart(name), as_of)
