@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,6 +10,7 @@ from tests.llm.support import corpus, prose, with_odd_rows, write_corpus
 from tests.support import keyed, tuples
 from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated, find_contamination, greedy_tiles
+from tillbook.llm.words import unicode_words
 from tillbook.operators import skew
 from tillbook.session import session_settings
 
@@ -91,3 +93,16 @@ def test_an_item_that_a_third_of_the_corpus_holds_is_salted_and_loses_no_documen
         found = find_contamination(corpus(spark, enumerate(texts)), benchmark).select("doc_id", "leaks.item_id")
     assert keyed(found, "doc_id", "item_id") == {n: [0, 1] * (n % 3 == 0) for n in range(90)} | {0: [2]}
     assert salted == ["gram", "item", "item"]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.text("aBÉ7ж 。-😀水𠀀のカ", max_size=12), max_size=4))
+def test_words_are_runs_of_letters_or_single_characters_of_scripts_without_spaces(texts):
+    words = unicode_words(pa.array(texts, pa.string())).cast(pa.list_(pa.string()))
+    assert words.to_pylist() == [re.findall("[abé7ж]+|[水𠀀のカ]", text.lower()) for text in texts]
+
+
+def test_a_reordered_item_is_caught_in_a_text_without_spaces(spark):
+    documents = corpus(spark, [(1, "今天的题目是他吃了两个还剩几个而小明有五个苹果呢"), (2, "小明有五本书")])
+    found = find_contamination(documents, corpus(spark, [(1, "小明有五个苹果，他吃了两个，还剩几个？")], "benchmark"))
+    assert keyed(found.select("doc_id", "leaks.coverage"), "doc_id", "coverage") == {1: [1.0], 2: []}

@@ -26,15 +26,22 @@ def ascii_words(texts: pa.Array) -> pa.ListArray:
 
 
 def unicode_words(texts: pa.Array) -> pa.ListArray:
-    """In lower case, the runs of letters, marks and digits of any script."""
+    """In lower case, the runs of letters, marks and digits of any script.
+
+    Chinese and Japanese put no spaces between words, so each of their characters counts as one.
+    """
     data, offsets = bytes_of(pc.utf8_lower(texts))
     beyond_ascii = np.flatnonzero(data >= 0x80)
     bounds = np.append(np.flatnonzero(data[beyond_ascii] >= 0xC0), len(beyond_ascii))
     characters = binary_array(data[beyond_ascii], bounds).cast(pa.string()).dictionary_encode()
-    is_letter = pc.match_substring_regex(characters.dictionary, r"[\pL\pM\pN]").take(characters.indices)
+    is_letter, stands_alone = (
+        pc.match_substring_regex(characters.dictionary, kind).take(characters.indices).to_numpy(zero_copy_only=False)
+        for kind in (r"[\pL\pM\pN]", r"[\p{Han}\p{Hiragana}\p{Katakana}]")
+    )
     in_word = _IS_WORD_BYTE.take(data)
-    in_word[beyond_ascii] = np.repeat(is_letter.to_numpy(zero_copy_only=False), np.diff(bounds))
-    return _runs(data, offsets, in_word)
+    in_word[beyond_ascii] = np.repeat(is_letter, np.diff(bounds))
+    starts = beyond_ascii[bounds[:-1][stands_alone]]
+    return _runs(data, offsets, in_word, starts, starts + np.diff(bounds)[stands_alone])
 
 
 def words_of(reader: WordReader) -> Column:
@@ -69,9 +76,9 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return (hashes ^ hashes >> 32) * HASH_BASE
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> pa.ListArray:
+def _runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray) -> pa.ListArray:
     after_gap = np.concatenate([[True], ~in_word])
-    after_gap[offsets] = True
+    after_gap[np.concatenate([offsets, *breaks])] = True
     is_start = in_word & after_gap[:-1]
     letters = data[in_word]
     words = binary_array(letters, np.append(np.flatnonzero(is_start[in_word]), len(letters)))
