@@ -79,7 +79,7 @@ def test_upserts_insert_update_cancel_and_revive_orders(spark, lake):
     }
 
 
-@pytest.mark.parametrize("tables_written", [3, 4, 5, 6])
+@pytest.mark.parametrize("tables_written", [3, 5, 6, 7, 8])
 def test_rolling_forward_resumes_after_the_last_finished_day(spark, messy, lake, tables_written):
     source, orders = FolderSource(spark, messy), CurrentOrders(lake, DAY)
     orders.start(source.items, source.options)

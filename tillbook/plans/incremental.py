@@ -1,6 +1,7 @@
 """Keeping tables current from daily changes, instead of rebuilding them from a full copy."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +87,8 @@ def roll_snapshots_forward(orders: CurrentOrders, lake: Lake) -> None:
     """
     days = each_day(orders.copied_on, orders.last_applied())
     finished = next((day for day in reversed(days) if lake.finished_at(CUSTOMER_SNAPSHOT, day)), None)
-    for day in days if finished is None else each_day(finished + timedelta(1), days[-1]):
-        _write_snapshot(orders, lake, day)
+    if pending := [day for day in days if finished is None or day > finished]:
+        _write_snapshots(orders, lake, pending)
 
 
 def curate_current(orders: CurrentOrders, lake: Lake, rank_error: float = DAILY_RANK_ERROR) -> DataFrame:
@@ -100,7 +101,7 @@ def curate_current(orders: CurrentOrders, lake: Lake, rank_error: float = DAILY_
 
     def build_customers() -> None:
         if _ledger_start(lake, day) is None:
-            _write_snapshot(orders, lake, day)
+            _write_snapshots(orders, lake, [day])
         lake.write(CUSTOMER_RFM, day, customer_rfm(lake.read(CUSTOMER_SNAPSHOT, day), rank_error))
 
     def build_orders_and_locations() -> None:
@@ -111,23 +112,27 @@ def curate_current(orders: CurrentOrders, lake: Lake, rank_error: float = DAILY_
     return log_curated(lake, day, day)
 
 
-def _write_snapshot(orders: CurrentOrders, lake: Lake, day: date) -> None:
-    eve = day - timedelta(1)
-    since = _ledger_start(lake, eve) if day > orders.copied_on else None
-    can_roll = since is not None and (day - since).days <= MAX_LEDGER_DAYS
-    if can_roll:
-        _write_customer_days(lake, day, customer_days(orders.movements(day), F.col("sign")))
-        moved, ledger = lake.read(CUSTOMER_DAYS, day), lake.read(CUSTOMER_DAYS, *each_day(since, day))
-        rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, eve), moved, ledger, day)
-    else:
-        _write_customer_days(lake, day, customer_days(orders.read(day)))
-        rows, since = customer_snapshot(orders.read(day), day), day
-    lake.write(CUSTOMER_SNAPSHOT, day, rows)
-    lake.write(ROLL_LOG, day, literal_table(lake.spark, [(can_roll, day)], ROLL_LOG.schema))
-    lake.record_origin(CUSTOMER_SNAPSHOT, day, {"ledger_since": since.isoformat()})
+def _write_snapshots(orders: CurrentOrders, lake: Lake, days: list[date]) -> None:
+    """Of consecutive days. Only the snapshots have to wait for each other, so all totals are written first."""
+    since = _ledger_start(lake, days[0] - timedelta(1)) if days[0] > orders.copied_on else None
+    starts = {}
+    for day in days:
+        starts[day] = since = since if since and (day - since).days <= MAX_LEDGER_DAYS else day
+    run_together(lake.spark, *(partial(_write_customer_days, orders, lake, *each) for each in starts.items()))
 
+    for day, since in starts.items():
+        if since < day:
+            moved, ledger = lake.read(CUSTOMER_DAYS, day), lake.read(CUSTOMER_DAYS, *each_day(since, day))
+            rows = advance_snapshot(lake.read(CUSTOMER_SNAPSHOT, day - timedelta(1)), moved, ledger, day)
+        else:
+            rows = customer_snapshot(orders.read(day), day)
+        lake.write(CUSTOMER_SNAPSHOT, day, rows)
+        lake.write(ROLL_LOG, day, literal_table(lake.spark, [(since < day, day)], ROLL_LOG.schema))
+        lake.record_origin(CUSTOMER_SNAPSHOT, day, {"ledger_since": since.isoformat()})
 
-def _write_customer_days(lake: Lake, day: date, rows: DataFrame) -> None:
+
+def _write_customer_days(orders: CurrentOrders, lake: Lake, day: date, since: date) -> None:
+    rows = customer_days(orders.movements(day), F.col("sign")) if since < day else customer_days(orders.read(day))
     by_month = rows.withColumn("order_month", month_number("order_date")).hint("rebalance", "order_month")
     lake.write(CUSTOMER_DAYS, day, by_month.sortWithinPartitions("order_month", "order_date"), ["order_month"])
 
