@@ -19,6 +19,7 @@ from tillbook.operators.orders import order_revenue
 from tillbook.queries.statements import expand
 
 DAY = date(2026, 3, 13)
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 CALENDAR = schemas.struct(date_key=schemas.DATE, is_holiday=schemas.BOOLEAN, holiday_name=schemas.STRING)
 TABLES = {
     "order_items": schemas.ORDER_ITEMS,
@@ -126,6 +127,20 @@ def file_states(lake, relative):
     return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in files if file.is_file()}
 
 
+def executed_steps(rows):
+    """Run a query that was planned without adaptive execution, and return the steps of its plan."""
+    rows.collect()
+    pending, steps = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        steps.append(step := pending.pop())
+        pending += [step.children().apply(nth) for nth in range(step.children().size())]
+    return steps
+
+
+def shuffled(rows, metric="shuffleRecordsWritten"):
+    return sum(step.metrics().apply(metric).value() for step in executed_steps(rows) if step.nodeName() == "Exchange")
+
+
 def _comparable(rows):
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = [each.cast(pa.timestamp("us")) if pa.types.is_timestamp(each.type) else each for each in table.columns]
