@@ -1,6 +1,6 @@
 """The curate job: one raw extract in, four curated tables and a run log out.
 
-Each table is built from the stored table before it, so the raw rows are parsed and shuffled once and all four
+Each table is built from the stored table before it, so the raw rows are parsed and grouped once and all four
 tables rest on the very same orders.
 """
 
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 
 from tillbook import schemas
 from tillbook.dates import DateLike, as_date, distinct_dates
-from tillbook.operators.cleaning import REQUIRED_ITEM_COLUMNS, REQUIRED_OPTION_COLUMNS
+from tillbook.operators.buckets import bucketed
+from tillbook.operators.cleaning import REQUIRED_ITEM_COLUMNS, REQUIRED_OPTION_COLUMNS, has_line_key
 from tillbook.operators.locations import location_performance
 from tillbook.operators.orders import order_fact
 from tillbook.operators.rfm import DAILY_RANK_ERROR, customer_rfm
 from tillbook.operators.snapshots import customer_snapshot
+from tillbook.operators.sparse import sparse_join
 from tillbook.session import run_together
 from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES
 from tillbook.sources.lake import (
@@ -31,6 +33,7 @@ from tillbook.sources.lake import (
     raw,
 )
 from tillbook.sources.literal import literal_table
+from tillbook.sources.scratch import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +45,7 @@ def curate(
     rank_error: float = DAILY_RANK_ERROR,
     resume: bool = False,
     facts_from: DateLike | None = None,
+    changed_orders: DataFrame | None = None,
 ) -> DataFrame:
     """Build the curated tables of one as-of date, write the run log last, and return that log.
 
@@ -54,6 +58,8 @@ def curate(
             table is stored with a note of these, so another extract date or rank error rebuilds it.
         facts_from: Another as-of date that was curated from the same extract. Its orders are the same, so they
             are copied instead of being built again.
+        changed_orders: A stored table with the ``order_id`` of every order that now differs from this date's stored
+            fact table. These are built from the extract, and the others are copied.
     """
     extract_date = as_date(extract_date)
     day = extract_date if as_of is None else as_date(as_of)
@@ -68,12 +74,19 @@ def curate(
             logger.info("wrote %s", dataset.partition(day))
         return lake.read(dataset, day)
 
-    def facts() -> DataFrame:
-        if facts_from is None:
-            return order_fact(items, options, day)
-        return _stored_facts(lake, as_date(facts_from), extract_date)
+    def facts(workspace: Workspace) -> DataFrame:
+        if facts_from is not None:
+            return _stored_facts(lake, as_date(facts_from), extract_date)
+        needed = [items.select(*REQUIRED_ITEM_COLUMNS), options.select(*REQUIRED_OPTION_COLUMNS)]
+        needed = [rows.where(has_line_key()) for rows in needed]
+        if changed_orders is None:
+            return order_fact(*bucketed(needed, "order_id", workspace.store), day)
+        rebuilt = order_fact(*(sparse_join(rows, changed_orders, ["order_id"], "semi") for rows in needed), day)
+        kept = sparse_join(lake.read(ORDER_FACT, day), changed_orders, ["order_id"], "anti")
+        return kept.unionByName(schemas.conform(rebuilt, ORDER_FACT.schema, ORDER_FACT.name))
 
-    orders = build(ORDER_FACT, facts, *((raw(table), extract_date) for table in ORDER_TABLES))
+    with Workspace() as workspace:
+        orders = build(ORDER_FACT, lambda: facts(workspace), *((raw(table), extract_date) for table in ORDER_TABLES))
 
     def build_customers() -> None:
         snapshot = build(CUSTOMER_SNAPSHOT, lambda: customer_snapshot(orders, day), (ORDER_FACT, day))
@@ -115,8 +128,13 @@ def read_raw_orders(lake: Lake, extract_date: DateLike) -> tuple[DataFrame, Data
     )
 
 
-def _stored_facts(lake: Lake, as_of: date, extract_date: date) -> DataFrame:
+def has_current_facts(lake: Lake, as_of: date, extract_date: date) -> bool:
+    """Whether the fact table of an as-of date was built from the files that the extract holds now."""
     extracted = {raw(table).partition(extract_date): lake.write_id(raw(table), extract_date) for table in ORDER_TABLES}
-    if not extracted.items() <= lake.origin(ORDER_FACT, as_of).items():
+    return extracted.items() <= lake.origin(ORDER_FACT, as_of).items()
+
+
+def _stored_facts(lake: Lake, as_of: date, extract_date: date) -> DataFrame:
+    if not has_current_facts(lake, as_of, extract_date):
         raise ValueError(f"{as_of} has not been curated from the present extract of {extract_date}")
     return lake.read(ORDER_FACT, as_of)

@@ -12,7 +12,7 @@ from tillbook.operators.sparse import sparse_join
 from tillbook.plans import history, marts
 from tillbook.plans.archive import RawArchive
 from tillbook.plans.audit import AuditError
-from tillbook.plans.curate import curate
+from tillbook.plans.curate import curate, has_current_facts
 from tillbook.plans.scoring import CUSTOMER_SCORES
 from tillbook.session import run_together
 from tillbook.sources.folder import ITEMS
@@ -43,14 +43,19 @@ def erase_inactive(lake: Lake, retention_days: int, rank_error: float = DAILY_RA
     if not (count := erased.count()):
         return 0
 
+    archive = RawArchive(lake, ITEMS)
+    for dataset in (archive.extracts, archive.history):
+        _recover(lake, dataset)
+    extracts = {day: lake.read(CURATE_LOG, day).first().extract_date for day in curated}
+    current = {day for day in curated if has_current_facts(lake, day, extracts[day])}
+
     def rebuild(day: date) -> None:
-        curate(lake, lake.read(CURATE_LOG, day).first().extract_date, day, rank_error)
+        with Workspace() as workspace:
+            changed = workspace.store(_orders_of(lake, day, erased)) if day in current else None
+            curate(lake, extracts[day], day, rank_error, changed_orders=changed)
         if names := marts.published(lake, day):
             marts.publish(lake, day, names)
 
-    archive = RawArchive(lake, ITEMS)
-    for dataset in (archive.extracts, archive.history):
-        _recover(lake, dataset)
     run_together(
         lake.spark,
         partial(_clean_archive, archive, erased),
@@ -76,6 +81,12 @@ def folders_naming(lake: Lake, customers: DataFrame) -> list[str]:
     return sorted(row.folder.removeprefix(f"{lake.root}/") for row in named.select("folder").distinct().collect())
 
 
+def _orders_of(lake: Lake, day: date, erased: DataFrame) -> DataFrame:
+    """The orders that erasing changes. An order takes the smallest id on its lines, so losing another is no change."""
+    orders = lake.read(ORDER_FACT, day).select("order_id", "user_id")
+    return sparse_join(orders, erased, ["user_id"], "semi").select("order_id")
+
+
 def _clean_items(lake: Lake, day: date, erased: DataFrame) -> None:
     items = lake.read(raw(ITEMS), day)
     blanked, others = _blanked(items, erased), sparse_join(items, erased, ["user_id"], "anti")

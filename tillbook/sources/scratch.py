@@ -7,6 +7,7 @@ reading them back gives the optimizer true sizes, column pruning and filter push
 import re
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,13 @@ from tillbook.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class Buckets(NamedTuple):
+    """How a stored table is divided: into this ``number`` of buckets, by the hash of the column ``key``."""
+
+    number: int
+    key: str
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -34,9 +42,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a stored table without lineage."""
-    return _stored_in(new_folder(rows.sparkSession, "table"), rows)
+    return _stored_in(new_folder(rows.sparkSession, "table"), rows, buckets)
 
 
 class Workspace:
@@ -51,10 +59,10 @@ class Workspace:
     def __exit__(self, *failure: object) -> None:
         self.free(*(table for table, _ in self._made.values()))
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """As :func:`materialize`, for no longer than the block."""
         folder = new_folder(rows.sparkSession, "step")
-        table = _stored_in(folder, rows)
+        table = _stored_in(folder, rows, buckets)
         self._made[id(table)] = (table, folder)
         return table
 
@@ -67,6 +75,15 @@ class Workspace:
             store.delete(location, True)
 
 
-def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _stored_in(folder: str, rows: DataFrame, buckets: Buckets | None) -> DataFrame:
+    spark = rows.sparkSession
+    if buckets is None:
+        rows.write.mode("append").parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+    # Spark learns of buckets only from the catalog. Once the table is opened its entry can go; the files stay.
+    name = f"tillbook_{uuid.uuid4().hex}"
+    rows.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=folder, **files.COMPACT_PARQUET)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
