@@ -9,6 +9,7 @@ from tillbook.functions import money
 from tillbook.functions.columns import flag, ratio_to_positive
 from tillbook.functions.text import menu_name
 from tillbook.functions.times import month_start
+from tillbook.operators.buckets import bucketed
 from tillbook.operators.cleaning import LINE_KEY, clean_items, clean_options, has_line_key
 from tillbook.operators.customers import customer_orders
 from tillbook.operators.orders import order_lines
@@ -29,9 +30,9 @@ def item_revenue(items: DataFrame, options: DataFrame) -> DataFrame:
         *LINE_KEY, "option_revenue", flag(F.col("option_price") > 0).alias("is_paid_extra")
     )
     amounts = [money.total(name).alias(name) for name in ("item_revenue", "option_revenue")]
+    (rows,) = bucketed([item_rows.unionByName(option_rows, allowMissingColumns=True)], "order_id")
     lines = (
-        item_rows.unionByName(option_rows, allowMissingColumns=True)
-        .groupBy(*LINE_KEY)
+        rows.groupBy(*LINE_KEY)
         .agg(
             F.max("is_line").alias("is_line"),
             F.min("item").alias("item"),
