@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, ago, assert_same, item, sent, sql_result, tuples, write_source
+from tests.support import DAY, FIXED_PLANS, ago, assert_same, executed_steps, item, sent, sql_result, tuples, write_source
 from tillbook.operators import reports, skew, sparse
 from tillbook.operators.changes import apply_changes
 from tillbook.operators.orders import order_fact
@@ -53,6 +53,7 @@ def count_nodes(plan, name):
         "price_entry_errors",
         "quarantine_raw_rows",
         "raw_extract_merge",
+        "repeated_line_audit",
         "segment_menu_mix",
         "win_back_list",
     ],
@@ -126,6 +127,16 @@ def rows_shuffled(node):
     return own + sum(rows_shuffled(node.children().apply(nth)) for nth in range(node.children().size()))
 
 
+def test_only_lines_that_may_repeat_are_grouped_by_their_ids(spark, tmp_path):
+    folder = write_source(tmp_path, order_items=[*map(item, range(30_000)), item(7), item(8, quantity=3)])
+    with session_settings(spark, FIXED_PLANS):
+        audit = QUERIES["repeated_line_audit"](spark, folder)
+        groupings = [step for step in executed_steps(audit) if step.nodeName() == "HashAggregate"]
+    by_ids = [step for step in groupings if "lineitem_id" in step.groupingExpressions().toString()]
+    assert 2 <= max(step.metrics().apply("numOutputRows").value() for step in by_ids) < 30
+    assert set(tuples(audit)) == {(7, "a", 2, 1, 20, 10), (8, "a", 2, 2, 40, 10)}
+
+
 def test_rolling_forward_reads_only_the_dates_that_cross_a_window(spark, lake, plan_of, tmp_path):
     items, orders = [item(age, at=ago(age)) for age in range(400)], CurrentOrders(lake, DAY)
     folder = write_source(tmp_path / "source", order_items=items, order_items_delta=sent(1, item(-1)))

@@ -155,8 +155,15 @@ def attribute_conflicts(items: DataFrame) -> DataFrame:
 
 
 def repeated_lines(items: DataFrame) -> DataFrame:
-    """Lines recorded more than once, and the revenue that they add beyond their largest single row."""
-    versions = items.where(has_line_key()).groupBy(*LINE_KEY, "item_price", "item_quantity").count()
+    """Lines recorded more than once, and the revenue that they add beyond their largest single row.
+
+    Few lines repeat. They are found by counting hashes of the two ids, and only their rows are grouped by the ids
+    themselves. A line that merely shares a hash drops out there.
+    """
+    lines = items.where(has_line_key()).withColumn("_hash", F.xxhash64(*LINE_KEY))
+    repeated = lines.groupBy("_hash").count().where("count > 1")
+    in_doubt, _ = split_by_keys(lines, repeated, ["_hash"])
+    versions = in_doubt.groupBy(*LINE_KEY, "item_price", "item_quantity").count()
     revenue = F.coalesce(money.line_amount("item_price", "item_quantity"), F.lit(0.0))
     counted = money.total(revenue * F.col("count"))
     return (
