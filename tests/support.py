@@ -141,6 +141,13 @@ def shuffled(rows, metric="shuffleRecordsWritten"):
     return sum(step.metrics().apply(metric).value() for step in executed_steps(rows) if step.nodeName() == "Exchange")
 
 
+def scanned(rows):
+    """The folders that the plan of a query reads, once for each scan."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    steps = (leaves.apply(nth) for nth in range(leaves.size()))
+    return [step.relation().location().rootPaths().mkString() for step in steps if "Scan parquet" in step.nodeName()]
+
+
 def _comparable(rows):
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = [each.cast(pa.timestamp("us")) if pa.types.is_timestamp(each.type) else each for each in table.columns]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import DAY, FIXED_PLANS, assert_same, item, shuffled, write_source
+from tests.support import DAY, FIXED_PLANS, assert_same, item, scanned, shuffled, write_source
 from tillbook import schemas
 from tillbook.operators import buckets
 from tillbook.operators.orders import order_fact
@@ -20,12 +20,13 @@ def every_table_is_large(monkeypatch):
 
 @pytest.mark.parametrize("folder", ["messy", "empty"])
 def test_curating_builds_the_same_orders_without_a_shuffle(request, spark, tmp_path, folder):
-    source, moved = FolderSource(spark, request.getfixturevalue(folder)), []
+    source, moved, scans = FolderSource(spark, request.getfixturevalue(folder)), [], []
 
     class WatchedLake(Lake):
         def write(self, dataset, day, rows):
             if dataset == ORDER_FACT:
                 moved.append(shuffled(rows))
+                scans.extend(scanned(rows))
             super().write(dataset, day, rows)
 
     lake, tables = WatchedLake(spark, tmp_path / "a lake"), spark.catalog.listTables()
@@ -34,6 +35,7 @@ def test_curating_builds_the_same_orders_without_a_shuffle(request, spark, tmp_p
         curate(lake, DAY)
 
     assert moved == [0]
+    assert len(scans) == len(set(scans)) == 2
     expected = schemas.conform(order_fact(source.items, source.options, DAY), ORDER_FACT.schema, ORDER_FACT.name)
     assert_same(lake.read(ORDER_FACT, DAY), expected)
     assert spark.catalog.listTables() == tables

@@ -47,12 +47,15 @@ def order_lines(items: DataFrame, *further: Column) -> DataFrame:
     return _as_doubles(_line_totals(items, *further))
 
 
-def counted_order_lines(items: DataFrame) -> DataFrame:
+def counted_order_lines(items: DataFrame, one_scan: bool = False) -> DataFrame:
     """:func:`order_lines` with decimal revenue and ``lineitems_count``, the number of distinct lines.
 
     A distinct count shuffles by line and then by order, which spreads even an order that is too large for a task.
     Only the two ids take that way; all other columns are reduced per order before their single shuffle.
+    With ``one_scan`` the items are read once and all columns take that way, which suits few or bucketed rows.
     """
+    if one_scan:
+        return _line_totals(items, F.count_distinct("lineitem_id").alias("lineitems_count"))
     counts = items.where(has_line_key()).select(*LINE_KEY).distinct().groupBy("order_id").count()
     return _line_totals(items).join(counts.toDF("order_id", "lineitems_count").hint("merge"), "order_id")
 
@@ -73,9 +76,9 @@ def order_revenue(items: DataFrame, options: DataFrame, *further: Column) -> Dat
     return _with_options(_line_totals(items, *further), options)
 
 
-def order_fact(items: DataFrame, options: DataFrame, as_of: date) -> DataFrame:
+def order_fact(items: DataFrame, options: DataFrame, as_of: date, one_scan: bool = False) -> DataFrame:
     """The fact table of one as-of date: all orders of the extract, including undated and later ones."""
-    orders = _with_options(counted_order_lines(items), options)
+    orders = _with_options(counted_order_lines(items, one_scan), options)
     return orders.select(*schemas.ORDER_REVENUE.names, F.lit(as_of).alias("as_of_date"))
 
 

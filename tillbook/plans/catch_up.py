@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillbook.dates import DateLike, as_date
-from tillbook.operators.changes import LINEAGE, apply_changes, arrived
+from tillbook.operators.changes import LINEAGE, apply_changes, arrived, changed_order_ids
 from tillbook.operators.rfm import DAILY_RANK_ERROR
-from tillbook.plans.curate import curate
+from tillbook.plans.curate import curate, has_current_facts
 from tillbook.plans.extract import extract
 from tillbook.plans.marts import MARTS, publish
+from tillbook.sources.folder import ORDER_TABLES
 from tillbook.sources.lake import CURATE_LOG, EXTRACT_LOG, Lake, MissingPartitionError, raw
 
 
@@ -27,19 +28,33 @@ def catch_up_lake(
     The source is not needed: the new extract is a full copy made from the stored one, so every mart finds the raw
     rows that its run log names. Earlier dates are only read. Finished steps are skipped, so the same call completes
     a stopped run and changes nothing after a finished one. Returns the list of published marts.
+
+    If the last extract has been curated, only the orders that the changes name are built; the others are copied.
     """
     extracts = lake.finished_dates(EXTRACT_LOG)
     if not extracts:
         raise MissingPartitionError(f"{lake.root} has no finished extract to catch up from")
     day = max(as_date(through), extracts[-1])
-    is_pending = day > extracts[-1]
-    if is_pending:
-        extract(_ChangedExtract(lake, extracts[-1], changes, day), lake, day, resume=True)
-    if is_pending or lake.finished_at(CURATE_LOG, day) is None:
+    if day > extracts[-1]:
+        _advance(lake, extracts[-1], changes, day, rank_error)
+    elif lake.finished_at(CURATE_LOG, day) is None:
         curate(lake, day, rank_error=rank_error, resume=True)
     return publish(lake, day, marts, resume=True)
 
 
+def _advance(lake: Lake, last: date, changes: Mapping[str, DataFrame], day: date, rank_error: float) -> None:
+    """Extract and curate ``day`` from the extract of ``last`` and the changes since."""
+    source = _ChangedExtract(lake, last, changes, day)
+    # The tables that a stopped attempt left are kept, and may hold other changes than these.
+    is_resumed = any(lake.finished_at(raw(table), day) is not None for table in ORDER_TABLES)
+    extract(source, lake, day, resume=True)
+    changing = [table for table in ORDER_TABLES if table in changes]
+    facts_from = changed = None
+    if changing and not is_resumed and has_current_facts(lake, last, last):
+        facts_from, changed = last, changed_order_ids(map(source.pending, changing))
+    curate(lake, day, rank_error=rank_error, resume=True, facts_from=facts_from, changed_orders=changed)
+
+
 @dataclass
 class _ChangedExtract:
     """The source as it stood on ``day``, from the stored extract of ``extracted_on`` and the changes since."""
@@ -57,6 +72,13 @@ class _ChangedExtract:
         rows = self.lake.read(raw(table), self.extracted_on)
         if table not in self.changes:
             return rows.drop(*LINEAGE)
+        return apply_changes(rows, self._missing_from(rows, table), self.extracted_on)
+
+    def pending(self, table: str) -> DataFrame:
+        """The change rows that :meth:`read` merges into a table."""
+        return self._missing_from(self.lake.read(raw(table), self.extracted_on), table)
+
+    def _missing_from(self, rows: DataFrame, table: str) -> DataFrame:
         # A copy straight from the source has taken in no changes yet, not even those of its own day.
         after = self.extracted_on if "version_date" in rows.columns else None
-        return apply_changes(rows, arrived(self.changes[table], self.day, after), self.extracted_on)
+        return arrived(self.changes[table], self.day, after)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.dates import DateLike, as_date, distinct_dates
@@ -18,7 +19,7 @@ from tillbook.operators.locations import location_performance
 from tillbook.operators.orders import order_fact
 from tillbook.operators.rfm import DAILY_RANK_ERROR, customer_rfm
 from tillbook.operators.snapshots import customer_snapshot
-from tillbook.operators.sparse import sparse_join
+from tillbook.operators.sparse import split_by_keys
 from tillbook.session import run_together
 from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES
 from tillbook.sources.lake import (
@@ -56,10 +57,10 @@ def curate(
         rank_error: That of the RFM cut-offs; 0 makes them exact.
         resume: Keep the tables that a stopped attempt had finished from the very same inputs and settings. Each
             table is stored with a note of these, so another extract date or rank error rebuilds it.
-        facts_from: Another as-of date that was curated from the same extract. Its orders are the same, so they
-            are copied instead of being built again.
-        changed_orders: A stored table with the ``order_id`` of every order that now differs from this date's stored
-            fact table. These are built from the extract, and the others are copied.
+        facts_from: Another as-of date, whose orders are copied instead of being built again. Unless
+            ``changed_orders`` says where they differ, it must have been curated from the same extract.
+        changed_orders: Stored rows with the ``order_id`` of every order that now differs from the fact table of
+            ``facts_from``, or else of this date. These are built from the extract, and the others are copied.
     """
     extract_date = as_date(extract_date)
     day = extract_date if as_of is None else as_date(as_of)
@@ -75,15 +76,21 @@ def curate(
         return lake.read(dataset, day)
 
     def facts(workspace: Workspace) -> DataFrame:
-        if facts_from is not None:
+        if facts_from is not None and changed_orders is None:
             return _stored_facts(lake, as_date(facts_from), extract_date)
         needed = [items.select(*REQUIRED_ITEM_COLUMNS), options.select(*REQUIRED_OPTION_COLUMNS)]
         needed = [rows.where(has_line_key()) for rows in needed]
         if changed_orders is None:
-            return order_fact(*bucketed(needed, "order_id", workspace.store), day)
-        rebuilt = order_fact(*(sparse_join(rows, changed_orders, ["order_id"], "semi") for rows in needed), day)
-        kept = sparse_join(lake.read(ORDER_FACT, day), changed_orders, ["order_id"], "anti")
-        return kept.unionByName(schemas.conform(rebuilt, ORDER_FACT.schema, ORDER_FACT.name))
+            tables = bucketed(needed, "order_id", workspace.store)
+        else:
+            tables = [_split_by_orders(rows, changed_orders)[0] for rows in needed]
+        # A second scan keeps the shuffles narrow, which pays only if the whole extract has to be shuffled.
+        one_scan = tables[0] is not needed[0]
+        built = order_fact(*tables, day, one_scan)
+        if changed_orders is None:
+            return built
+        _, kept = _split_by_orders(lake.read(ORDER_FACT, facts_from or day), changed_orders)
+        return kept.unionByName(schemas.conform(built, ORDER_FACT.schema, ORDER_FACT.name))
 
     with Workspace() as workspace:
         orders = build(ORDER_FACT, lambda: facts(workspace), *((raw(table), extract_date) for table in ORDER_TABLES))
@@ -134,6 +141,16 @@ def has_current_facts(lake: Lake, as_of: date, extract_date: date) -> bool:
     return extracted.items() <= lake.origin(ORDER_FACT, as_of).items()
 
 
+def _split_by_orders(rows: DataFrame, orders: DataFrame) -> list[DataFrame]:
+    """The rows that may belong to one of the ``orders``, and those that do not.
+
+    Ids are compared in the fact table's type, so an order falls on the same side in every table. No exact join is
+    needed then: one that passes the filter by chance is built again, and comes out as it was.
+    """
+    key = F.col("order_id").cast(ORDER_FACT.schema["order_id"].dataType).alias("_order")
+    return [part.drop("_order") for part in split_by_keys(rows.select("*", key), orders.select(key), ["_order"])]
+
+
 def _stored_facts(lake: Lake, as_of: date, extract_date: date) -> DataFrame:
     if not has_current_facts(lake, as_of, extract_date):
         raise ValueError(f"{as_of} has not been curated from the present extract of {extract_date}")
