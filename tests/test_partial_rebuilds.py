@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, ago, assert_same, item, keyed, option, sent, write_source
+from tests.support import DAY, ago, assert_same, file_states, frame, item, keyed, option, scanned, sent, write_source
 from tillbook import schemas
 from tillbook.operators import buckets, sparse
 from tillbook.operators.orders import order_fact
 from tillbook.plans.catch_up import catch_up_lake
 from tillbook.plans.curate import curate, read_raw_orders
 from tillbook.plans.drill import stopped_after
+from tillbook.plans.erasure import PERSONAL_COLUMNS, erase_inactive
 from tillbook.plans.extract import extract
 from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES, FolderSource
-from tillbook.sources.lake import ORDER_FACT, raw
+from tillbook.sources.lake import CUSTOMER_SNAPSHOT, ORDER_FACT, Lake, raw
 
 
 @pytest.fixture
@@ -91,3 +92,41 @@ def test_orders_that_pass_the_filter_by_chance_are_neither_lost_nor_doubled(spar
 
     assert set(range(20)) < built[0] < set(range(200))
     assert_as_if_built_in_full(lake, DAY, DAY)
+
+
+def test_erasing_cleans_an_extract_in_one_join_and_changes_nothing_else(spark, lake, monkeypatch):
+    monkeypatch.setattr(sparse, "SLOTS", 1)
+    # The card and the note are made up for the test.
+    personal = {"loyalty_card": "007", "item_note": "no onions"}
+    gone = [item(order, user=f"gone{order}", at=ago(400), **personal) for order in range(20)]
+    gone += [gone[0], gone[1] | {"order_id": None}, gone[2] | {"lineitem_id": None}]
+    users = [None, "", "GONE1", "gone1 ", *map(str, range(50))]
+    staying = [item(order, user=user, **personal) for order, user in enumerate(users, 100)] * 2
+    lake.write(raw(ITEMS), DAY, frame(spark, gone + staying))
+    lake.write(raw(ITEMS), ago(1), frame(spark, gone[-2:]))
+    lake.write(raw(ITEMS), ago(2), frame(spark, staying))
+    lake.write(raw(OPTIONS), DAY, frame(spark, [option(0), option(100)], schemas.ORDER_OPTIONS))
+    curate(lake, DAY)
+    snapshot = lake.read(CUSTOMER_SNAPSHOT, DAY)
+    lake.write(CUSTOMER_SNAPSHOT, DAY, snapshot.union(snapshot))
+    unaffected, scans = file_states(lake, raw(ITEMS).partition(ago(2))), []
+
+    def watch(owner, name):
+        def watched(*arguments, action=getattr(owner, name)):
+            scans.extend(scanned(arguments[-1]))
+            return action(*arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(Lake, "write")
+    watch(type(snapshot), "isEmpty")
+    erased = erase_inactive(lake, 365)
+
+    # Once for each side of the Bloom filter, and once to build the changed orders.
+    assert scans.count(lake.path(raw(ITEMS).partition(DAY)).rstrip("/")) == 3
+    assert erased == 20
+    blanked = [row | dict.fromkeys(PERSONAL_COLUMNS) for row in gone]
+    assert_same(lake.read(raw(ITEMS), DAY), frame(spark, blanked + staying))
+    assert_same(lake.read(raw(ITEMS), ago(1)), frame(spark, blanked[-2:]))
+    assert file_states(lake, raw(ITEMS).partition(ago(2))) == unaffected
+    assert_as_if_built_in_full(lake, DAY, DAY)

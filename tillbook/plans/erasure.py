@@ -38,7 +38,7 @@ def erase_inactive(lake: Lake, retention_days: int, rank_error: float = DAILY_RA
     latest = curated[-1]
     if not _has_rows(lake, PENDING_CUSTOMERS, latest):
         away = lake.read(CUSTOMER_SNAPSHOT, latest).where(F.col("days_since_last_order") > retention_days)
-        lake.write(PENDING_CUSTOMERS, latest, away.select("user_id").dropna())
+        lake.write(PENDING_CUSTOMERS, latest, away.select("user_id").dropna().distinct())
     erased = lake.read(PENDING_CUSTOMERS, latest)
     if not (count := erased.count()):
         return 0
@@ -47,22 +47,25 @@ def erase_inactive(lake: Lake, retention_days: int, rank_error: float = DAILY_RA
     for dataset in (archive.extracts, archive.history):
         _recover(lake, dataset)
     extracts = {day: lake.read(CURATE_LOG, day).first().extract_date for day in curated}
-    current = {day for day in curated if has_current_facts(lake, day, extracts[day])}
+    current = [day for day in curated if has_current_facts(lake, day, extracts[day])]
 
-    def rebuild(day: date) -> None:
-        with Workspace() as workspace:
-            changed = workspace.store(_orders_of(lake, day, erased)) if day in current else None
-            curate(lake, extracts[day], day, rank_error, changed_orders=changed)
+    def rebuild(day: date, changed_orders: DataFrame | None) -> None:
+        curate(lake, extracts[day], day, rank_error, changed_orders=changed_orders)
         if names := marts.published(lake, day):
             marts.publish(lake, day, names)
 
-    run_together(
-        lake.spark,
-        partial(_clean_archive, archive, erased),
-        *(partial(_clean_items, lake, day, erased) for day in lake.finished_dates(raw(ITEMS))),
-        *(partial(_drop_scores, lake, dataset, erased) for dataset in CUSTOMER_SCORES),
-    )
-    run_together(lake.spark, *(partial(rebuild, day) for day in curated))
+    with Workspace() as workspace:
+        searches = (partial(workspace.store, _orders_of(lake, day, erased)) for day in current)
+        changed = dict(zip(current, run_together(lake.spark, *searches)))
+        # An order has its customer from one of its lines, so these extracts are known to name an erased one.
+        affected = {extracts[day] for day, orders in changed.items() if not orders.isEmpty()}
+        run_together(
+            lake.spark,
+            partial(_clean_archive, archive, erased),
+            *(partial(_clean_items, lake, day, erased, day in affected) for day in lake.finished_dates(raw(ITEMS))),
+            *(partial(_drop_scores, lake, dataset, erased) for dataset in CUSTOMER_SCORES),
+        )
+        run_together(lake.spark, *(partial(rebuild, day, changed.get(day)) for day in curated))
     for dataset, backfill in ((CUSTOMER_SNAPSHOT, history.backfill_snapshots), (CUSTOMER_RFM, history.backfill_rfm)):
         if backfilled := sorted(set(lake.finished_dates(dataset)) - set(curated)):
             backfill(lake.read(ORDER_FACT, latest), lake, backfilled)
@@ -87,11 +90,10 @@ def _orders_of(lake: Lake, day: date, erased: DataFrame) -> DataFrame:
     return sparse_join(orders, erased, ["user_id"], "semi").select("order_id")
 
 
-def _clean_items(lake: Lake, day: date, erased: DataFrame) -> None:
+def _clean_items(lake: Lake, day: date, erased: DataFrame, known_affected: bool) -> None:
     items = lake.read(raw(ITEMS), day)
-    blanked, others = _blanked(items, erased), sparse_join(items, erased, ["user_id"], "anti")
-    if not blanked.isEmpty():
-        _replace(lake, raw(ITEMS), day, blanked.unionByName(others).select(*map(by_name, items.columns)))
+    if known_affected or not _blanked(items, erased).isEmpty():
+        _replace(lake, raw(ITEMS), day, _blanked(items, erased, "left"))
 
 
 def _clean_archive(archive: RawArchive, erased: DataFrame) -> None:
@@ -105,10 +107,11 @@ def _drop_scores(lake: Lake, dataset: Dataset, erased: DataFrame) -> None:
             lake.write_dates(dataset, days, kept)
 
 
-def _blanked(items: DataFrame, erased: DataFrame) -> DataFrame:
-    """The item rows of the erased customers, without their personal data."""
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in items.schema if field.name in PERSONAL_COLUMNS}
-    return sparse_join(items, erased, ["user_id"], "semi").withColumns(nulls)
+def _blanked(items: DataFrame, erased: DataFrame, how: str = "inner") -> DataFrame:
+    """The item rows of the erased customers without their personal data; a left join adds all others as they are."""
+    marked = sparse_join(items, erased.withColumn("_erased", F.lit(True)), ["user_id"], how)
+    personal = {name: F.when(F.isnull("_erased"), F.col(name)) for name in items.columns if name in PERSONAL_COLUMNS}
+    return marked.withColumns(personal).select(*map(by_name, items.columns))
 
 
 def _replace(lake: Lake, dataset: Dataset, day: date, rows: DataFrame) -> None:
