@@ -12,8 +12,9 @@ from tillbook.plans.curate import curate, read_raw_orders
 from tillbook.plans.drill import stopped_after
 from tillbook.plans.erasure import PERSONAL_COLUMNS, erase_inactive
 from tillbook.plans.extract import extract
+from tillbook.queries.runs import restate_curated_date
 from tillbook.sources.folder import ITEMS, OPTIONS, ORDER_TABLES, FolderSource
-from tillbook.sources.lake import CUSTOMER_SNAPSHOT, ORDER_FACT, Lake, raw
+from tillbook.sources.lake import CURATE_LOG, CUSTOMER_SNAPSHOT, ORDER_FACT, Lake, raw
 
 
 @pytest.fixture
@@ -130,3 +131,13 @@ def test_erasing_cleans_an_extract_in_one_join_and_changes_nothing_else(spark, l
     assert_same(lake.read(raw(ITEMS), ago(1)), frame(spark, blanked[-2:]))
     assert file_states(lake, raw(ITEMS).partition(ago(2))) == unaffected
     assert_as_if_built_in_full(lake, DAY, DAY)
+
+
+def test_restating_builds_only_the_changed_orders_and_keeps_no_cancelled_one(spark, export, lake, built):
+    locations = restate_curated_date(spark, export.folder, root=lake.root)
+
+    assert built == [{1, 2, 3, 4, 5}, {3, 5, 6}]
+    assert_as_if_built_in_full(lake, DAY, ago(-7))
+    assert_as_if_built_in_full(lake, ago(1), DAY)
+    assert keyed(locations, "restaurant_id", "as_of_date", "revenue_to_date") == {"r": (DAY, 150)}
+    assert lake.read(CURATE_LOG, DAY).first().extract_date == ago(-7)

Restate a date by building only its changed orders

Symptom: restate_curated_date built every order a second time, although the newer extract differs only in the orders that its changes name.
Evidence: At 0.1 GB the restated fact table took a hot-key scan, an 86 MB bucketed copy and a grouping of all lines, 19.4M rows read in all.
Fix: Hand the changed order ids to the curate job, which builds them from the newer extract and copies the others. All four tables and the run log are still replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1512 -> 1234 s, shuffle 0.74 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 7.39 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 889 -> 570 MB; at 6 GB of input CPU 8684 -> 5397 s, shuffle 5.74 -> 6.71 GB, spill 4.89 -> 6.18 GB, read 58.29 -> 45.60 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 889 -> 1051 MB; with hot keys, at 1 GB of input CPU 1739 -> 1232 s, shuffle 3.84 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 6.58 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -156,7 +156,7 @@ def restate_curated_date(
     """Curate ``day`` and its eve, rebuild ``day`` alone from a newer extract, and return the restaurant table.
 
     One row per restaurant and as-of date. This is how late and corrected orders get into a past date. The eve keeps
-    the figures that it was first given.
+    the figures that it was first given. Orders that no change names are alike in both extracts, and are built once.
     """
     lake, export = open_lake(spark, root), FolderSource(spark, folder)
     extract(export, lake, day, ORDER_TABLES)
@@ -165,5 +165,6 @@ def restate_curated_date(
         partial(curate_dates, lake, day, [day - timedelta(1), day]),
         partial(extract, ChangedSource(export, day, newer), lake, newer, ORDER_TABLES),
     )
-    curate(lake, newer, as_of=day)
+    changed = changes.changed_order_ids(changes.arrived(export.changes(table), newer) for table in ORDER_TABLES)
+    curate(lake, newer, as_of=day, changed_orders=changed)
     return lake.read(LOCATION_PERFORMANCE)
